@@ -1,0 +1 @@
+SELECT f[1] AS _c0, f[2] AS _c1, f[3] AS _c2, f[4] AS _c3, f[5] AS _c4 FROM csv_lines
