@@ -9,7 +9,13 @@ from quaywork.catalog.tables import replace_partitions
 
 
 def quarantine_lines(
-    lines: DataFrame, table: str, origin: str, reason: Column | str, *, covering: Iterable = ()
+    lines: DataFrame,
+    table: str,
+    origin: str,
+    reason: Column | str,
+    *,
+    covering: Iterable = (),
+    regroup: bool = True,
 ) -> None:
     """Keep ``line_id``, ``line`` and a ``reason``, partitioned by the column ``origin``.
 
@@ -17,4 +23,4 @@ def quarantine_lines(
     ``covering`` lists the origins loaded; one that is clean now is cleared.
     """
     kept = lines.select("line_id", F.lit(reason).alias("reason"), "line", origin)
-    replace_partitions(kept, table, [origin], covering=covering)
+    replace_partitions(kept, table, [origin], covering=covering, regroup=regroup)

@@ -2,8 +2,7 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -11,18 +10,23 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaywork.session import settings
+from quaywork.session import SharedSettings
 from quaywork.storage.location import Location
 
 # The folder name that Spark gives to the partition of null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_PARTITIONED_WRITE = {
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "hive.exec.dynamic.partition.mode": "nonstrict",
-    # Merging small tasks saves no file here; it only makes one task open them one after another.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
+# ``with partitioned_write(spark):`` makes overwriting replace only the partitions that get rows.
+partitioned_write = SharedSettings(
+    {
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "hive.exec.dynamic.partition.mode": "nonstrict",
+        # Merging small tasks saves no file here; it only makes one task open them one by one.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        # A task that meets only a few partitions keeps their files open and need not sort.
+        "spark.sql.maxConcurrentOutputFileWriters": "16",
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -106,17 +110,18 @@ def overwrite_table(
     Pass ``regroup=False`` for rows that are grouped by partition already, to save the shuffle.
     """
     _create_database_of(rows.sparkSession, name)
-    with grouped_for_writing(rows, partition_by if regroup else ()) as grouped:
-        writer = grouped.write.format("parquet").partitionBy(*partition_by)
+    rows = regrouped(rows, partition_by) if regroup else rows
+    with partitioned_write(rows.sparkSession):
+        writer = rows.write.format("parquet").partitionBy(*partition_by)
         writer.mode("overwrite").saveAsTable(sql_name(name))
 
 
 def append_rows(rows: DataFrame, name: str, *, regroup: bool = True) -> None:
     """Append by column position. The last columns pick, and if needed create, the partition."""
-    partition_by = describe(rows.sparkSession, name).partition_by if regroup else ()
-    last_columns = rows.columns[len(rows.columns) - len(partition_by) :]
-    with grouped_for_writing(rows, last_columns) as grouped:
-        grouped.write.insertInto(sql_name(name))
+    if regroup and (levels := len(describe(rows.sparkSession, name).partition_by)):
+        rows = regrouped(rows, rows.columns[-levels:])
+    with partitioned_write(rows.sparkSession):
+        rows.write.insertInto(sql_name(name))
 
 
 def replace_partitions(
@@ -126,12 +131,13 @@ def replace_partitions(
     *,
     covering: Iterable = (),
     regroup: bool = True,
-) -> None:
+) -> list[str]:
     """Replace the partitions that ``rows`` fall into and leave all others untouched.
 
     Columns match by name, and a missing table is created. Old files go only after all new ones
     are written, so ``rows`` may be computed from the table itself. ``covering`` lists the values
     of the first partition column that ``rows`` stand for; those left without a row are dropped.
+    Returns, as text, the values that got rows.
     """
     spark = rows.sparkSession
     create_table(spark, name, rows.schema, partition_by)
@@ -139,24 +145,20 @@ def replace_partitions(
         raise ValueError(f"{name} is not partitioned by {', '.join(partition_by)}")
 
     rows = rows.select(*map(sql_name, spark.read.table(sql_name(name)).columns))
+    rows = regrouped(rows, partition_by) if regroup else rows
     filled = Observation()
     label = F.coalesce(F.col(partition_by[0]).cast("string"), F.lit(NULL_PARTITION))
-    with grouped_for_writing(rows, partition_by if regroup else ()) as grouped:
-        watched = grouped.observe(filled, F.to_json(F.collect_set(label)).alias("labels"))
+    watched = rows.observe(filled, F.to_json(F.collect_set(label)).alias("labels"))
+    with partitioned_write(spark):
         watched.write.insertInto(sql_name(name), overwrite=True)
-    if covered := {_partition_label(value) for value in covering}:
-        drop_partitions(spark, name, covered - set(json.loads(filled.get["labels"])))
-
+    written = sorted(json.loads(filled.get["labels"]))
+    drop_partitions(spark, name, set(map(_partition_label, covering)).difference(written))
+    return written
 
-@contextmanager
-def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
-    """``rows`` arranged for a partitioned write that happens inside the ``with`` block.
 
-    A small partition goes to one task and so to one file, while a large one is split by size.
-    Overwriting inside the block replaces only the partitions that get rows.
-    """
-    with settings(rows.sparkSession, _PARTITIONED_WRITE):
-        yield rows.hint("rebalance", *map(F.col, partition_by)) if partition_by else rows
+def regrouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``rows`` shuffled so that a small partition becomes one file and a large one is split."""
+    return rows.hint("rebalance", *map(F.col, partition_by)) if partition_by else rows
 
 
 def partition_values(spark: SparkSession, name: str) -> list[str]:

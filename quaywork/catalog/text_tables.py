@@ -3,13 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from quaywork.catalog.tables import append_rows, create_table, read_table, sql_name
 from quaywork.functions.delimited import plain_fields_sql, plain_line
 from quaywork.schemas import schema_of
-from quaywork.sources.lines import read_lines
+from quaywork.sources.lines import read_text
 from quaywork.sources.plain_text import column_sql
 
 
@@ -72,7 +71,7 @@ class TextTable:
         """
         if self.partition_by:
             raise ValueError(f"{self.name} is partitioned; append rows to it instead")
-        lines = read_lines(self.spark, source).select("line")
+        lines = read_text(self.spark, source)
         lines.write.insertInto(sql_name(self.lines_table), overwrite=True)
 
     def append(self, rows: DataFrame, *, regroup: bool = True) -> None:
@@ -81,7 +80,7 @@ class TextTable:
 
     def as_lines(self, rows: DataFrame) -> DataFrame:
         """``rows``, matched by position, in the layout of ``<name>_lines``."""
-        typed = {column.name: F.col(column.name).cast(column.dataType) for column in self.schema}
-        named = rows.toDF(*self.schema.names, *self.partition_by).withColumns(typed)
+        layout = schema_of(self.schema, **dict.fromkeys(self.partition_by, StringType()))
+        named = rows.toDF(*layout.names).to(layout)
         line = plain_line(self.schema.names, self.sep)
         return named.select(line.alias("line"), *self.partition_by)

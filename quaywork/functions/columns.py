@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def computed_once(value: Column) -> Column:
-    """``value``, shielded from being recomputed by every later filter that mentions it.
+def computed_once(*columns: Column | str) -> Column:
+    """Named columns for a ``select``, shielded from being recomputed by every later filter.
 
-    Spark pushes a filter below a projection by pasting the projected expression into it. It does
+    Spark pushes a filter below a projection by pasting the projected expressions into it. It does
     not push one below a generator, and this generator yields exactly one row per input row.
     """
-    return F.explode(F.array(value))
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def among(column: str, values: Iterable) -> Column:

@@ -4,8 +4,10 @@ r"""Fields of the two delimited formats.
 inside it separators are data, ``\"`` is a quote and ``\\`` a backslash. An empty field is null.
 
 *Plain text* is the format of warehouse text tables. Every separator ends a field and quotes are
-data. ``\N`` is null, empty text stays empty, and a number that cannot be read becomes null. Its
-rules are given as SQL text, so that DataFrames and catalog views share one definition.
+data. ``\N`` is null, empty text stays empty, and a number that cannot be read becomes null.
+
+Lines and fields are passed as column names or other SQL text, so that DataFrames and catalog views
+share one definition of the rules.
 """
 
 from collections.abc import Iterable
@@ -22,27 +24,19 @@ _PLAIN_INTEGER = r"^[+-]?[0-9]++(\.[0-9]*+)?\z"
 _PLAIN_DECIMAL = r"^ *+[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?|NaN|Infinity) *+\z"
 
 
-def _separator_pattern(sep: str) -> str:
-    if len(sep) != 1 or sep in '"\\\r\n':
-        raise ValueError(f"not a usable field separator: {sep!r}")
-    return sep if sep in ",;" else rf"\x{{{ord(sep):x}}}"
-
-
-def csv_tokens(line: Column, sep: str = ",") -> Column:
+def csv_tokens(line: str, sep: str = ",") -> Column:
     """A CSV line's fields, however many, still quoted. Lines without quotes are simply split."""
-    pattern = _separator_pattern(sep)
-    token = F.lit(f"(?s){pattern}((?:{_OPEN_QUOTED})?[^{pattern}]*+)")
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(sep), line), token)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, pattern))
+    return F.expr(_csv_tokens_sql(line, sep))
 
 
-def csv_value(token: Column) -> Column:
+def csv_value(token: str) -> Column:
     """The text that one of :func:`csv_tokens` stands for; null if it is empty."""
-    return (
-        F.when(token.isin("", '"', '""'), None)
-        .when(token.startswith('"'), F.regexp_replace(token, _QUOTING, "$1"))
-        .otherwise(token)
-    )
+    return F.expr(_csv_value_sql(token))
+
+
+def csv_values(line: str, sep: str = ",") -> Column:
+    """The texts of all of a CSV line's fields."""
+    return F.expr(f"transform({_csv_tokens_sql(line, sep)}, token -> {_csv_value_sql('token')})")
 
 
 def plain_fields_sql(line: str, sep: str = ",") -> str:
@@ -68,8 +62,29 @@ def plain_line(columns: Iterable[str], sep: str = ",") -> Column:
     The format cannot hold a separator or a line break inside a value. Such a row fails the job,
     because writing it would silently shift columns or split it in two.
     """
-    values = [F.coalesce(F.col(name).cast("string"), F.lit(PLAIN_NULL)) for name in columns]
-    line = F.concat_ws(sep, *values)
-    unwritable = F.concat(*values).rlike(rf"[{_separator_pattern(sep)}\r\n]")
-    refusal = F.raise_error(F.lit("a plain text value holds a separator or a line break"))
-    return F.when(unwritable, refusal).otherwise(line)
+    values = ", ".join(f"coalesce(string(`{name}`), r'{PLAIN_NULL}')" for name in columns)
+    return F.expr(
+        rf"""CASE WHEN concat({values}) RLIKE r'[{_separator_pattern(sep)}\r\n]'
+            THEN raise_error('a plain text value holds a separator or a line break')
+            ELSE concat_ws(r"{sep}", {values}) END"""
+    )
+
+
+def _separator_pattern(sep: str) -> str:
+    if len(sep) != 1 or sep in '"\\\r\n':
+        raise ValueError(f"not a usable field separator: {sep!r}")
+    return sep if sep in ",;" else rf"\x{{{ord(sep):x}}}"
+
+
+def _csv_tokens_sql(line: str, sep: str) -> str:
+    pattern = _separator_pattern(sep)
+    token = f"(?s){pattern}((?:{_OPEN_QUOTED})?[^{pattern}]*+)"
+    return f"""CASE WHEN contains({line}, '"')
+        THEN regexp_extract_all(concat(r"{sep}", {line}), r'{token}')
+        ELSE {plain_fields_sql(line, sep)} END"""
+
+
+def _csv_value_sql(token: str) -> str:
+    return f"""CASE WHEN {token} IN ('', '"', '""') THEN NULL
+        WHEN startswith({token}, '"') THEN regexp_replace({token}, r'{_QUOTING}', '$1')
+        ELSE {token} END"""

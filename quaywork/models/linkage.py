@@ -11,7 +11,7 @@ expectation-maximisation. Together they give the block's probability: the same r
 rare names and leave two common ones apart. Trusted blocks are then chained into persons.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from quaywork.catalog.tables import overwrite_table
 from quaywork.functions.text import folded
 from quaywork.models.ages import plausible_age
 from quaywork.operators.components import connected_groups
-from quaywork.operators.lookup import lookup_join
+from quaywork.operators.lookup import fits_broadcast, lookup_join
 from quaywork.operators.picking import last_per_key
 from quaywork.plans.customers.identity import usable_name
 from quaywork.session import small_frame
@@ -74,7 +74,7 @@ def link_customers(
     with Scratch(spark) as scratch:
         profiles = scratch.store(_profiles(records)).rows
         ids = scratch.store(profiles.select("id").distinct())
-        members = _block_members(_with_frequencies(profiles, ids.count, scratch), ids.count)
+        members = _block_members(_with_vocabulary(profiles, ids.count, scratch), ids.count)
         blocks = scratch.store(_shared_blocks(members)).rows
 
         model = small_frame(spark, _fit_duplicate_rates(blocks, ids.count), _MODEL)
@@ -106,32 +106,47 @@ def _profiles(records: DataFrame) -> DataFrame:
     return cleaned.distinct()
 
 
-def _with_frequencies(profiles: DataFrame, id_count: int, scratch: Scratch) -> DataFrame:
-    """Add, per attribute, the ``<attribute>_share`` of all ids that have the same value.
+def _with_vocabulary(profiles: DataFrame, id_count: int, scratch: Scratch) -> DataFrame:
+    """Add, per attribute, the ``_share`` of all ids with the same value, and its ``_near`` keys.
 
     Age and profession depend on each other, so their pair gets a ``joint_share`` of its own.
     """
-    groupings = {f"{name}_share": [name] for name in _ATTRIBUTES}
-    groupings["joint_share"] = ["custage", "custprofession"]
-    values = F.array(
-        *(
-            F.struct(F.lit(share).alias("kind"), F.xxhash64(*columns).alias("value"))
-            for share, columns in groupings.items()
-        )
-    )
-    cells = profiles.select("*", F.inline(values))
-    shares = cells.groupBy("kind", "value").agg((F.count_distinct("id") / id_count).alias("share"))
-    return (
-        lookup_join(cells, scratch.store(shares), ["kind", "value"])
-        .groupBy(*profiles.columns)
-        .agg(*(F.max(F.when(F.col("kind") == n, F.col("share"))).alias(n) for n in groupings))
-        .transform(lambda rows: scratch.store(rows).rows)
-    )
+    values = {name: F.col(name).cast("string") for name in _ATTRIBUTES}
+    values["joint"] = F.concat("custage", F.lit(","), "custprofession")
+    cells = profiles.withColumns(values).unpivot("id", list(values), "kind", "value")
+    counted = cells.dropna().groupBy("kind", "value")
+    shares = scratch.store(counted.agg((F.count_distinct("id") / id_count).alias("share"))).rows
+    near = _near_names(shares.where(F.col("kind").isin(*_NAMES)))
+    vocabulary = scratch.store(shares.join(near, ["kind", "value"], "left"))
+
+    for kind, value in values.items():
+        entries = vocabulary.rows.where(F.col("kind") == kind).drop("kind")
+        lookup = replace(vocabulary, rows=entries.toDF("value", f"{kind}_share", f"{kind}_near"))
+        profiles = lookup_join(profiles.withColumn("value", value), lookup, ["value"]).drop("value")
+        if not fits_broadcast(vocabulary):
+            profiles = scratch.store(profiles).rows
+    # Two ages share one of these keys if they are at most a year apart.
+    age = F.col("custage").cast("long")
+    return profiles.withColumn("custage_near", F.array(age, age + 1))
+
+
+def _near_names(names: DataFrame) -> DataFrame:
+    """Per name, the ``near`` keys that it shares with some name one typing error away.
+
+    A name's keys are itself and all ways of leaving out one letter, which catches a missing, extra
+    or wrong letter and two swapped ones. Keys that no other name has can never find anything.
+    """
+    name, length = F.col("value"), F.length("value")
+    places = F.sequence(F.when(length >= _SHORTEST_MISSPELT, 1).otherwise(length + 1), length + 1)
+    keys = F.transform(places, lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1)))
+    keyed = names.select("kind", "value", F.explode(F.array_distinct(keys)).alias("key"))
+    shared = keyed.groupBy("kind", "key").count().where(F.col("count") > 1)
+    useful = keyed.join(shared, ["kind", "key"], "semi")
+    return useful.groupBy("kind", "value").agg(F.collect_list("key").alias("near"))
 
 
 def _block_members(profiles: DataFrame, id_count: int) -> DataFrame:
     """One row per profile and block, with the strangers expected in that block by ``chance``."""
-    prepared = profiles.withColumns({f"{name}_near": _near_keys(name) for name in _ATTRIBUTES[:3]})
     blocks = [
         F.struct(
             F.lit(rule.name).alias("rule"),
@@ -140,26 +155,10 @@ def _block_members(profiles: DataFrame, id_count: int) -> DataFrame:
         )
         for rule in RULES
     ]
-    per_rule = prepared.select("id", *_ATTRIBUTES, F.inline(F.array(*blocks)))
+    per_rule = profiles.select("id", *_ATTRIBUTES, F.inline(F.array(*blocks)))
     return per_rule.withColumn("key", F.explode("keys")).drop("keys")
 
 
-def _near_keys(attribute: str) -> Column:
-    """Keys of which two values share one if they are near each other.
-
-    For a name these are itself and all ways of leaving out one letter, which catches a missing,
-    extra or wrong letter and two swapped ones. For an age they are itself and the next.
-    """
-    value = F.col(attribute)
-    if attribute == "custage":
-        return F.array(value.cast("long"), value.cast("long") + 1)
-    length = F.length(value)
-    places = F.sequence(F.when(length >= _SHORTEST_MISSPELT, 1).otherwise(length + 1), length + 1)
-    return F.array_distinct(
-        F.transform(places, lambda place: F.xxhash64(F.overlay(value, F.lit(""), place, 1)))
-    )
-
-
 def _block_keys(rule: Rule) -> Column:
     """A profile's 128-bit block keys under a rule; null if it lacks a value that the rule needs."""
     exact = [name for name in _ATTRIBUTES if getattr(rule, name) == SAME]

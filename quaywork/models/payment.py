@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quaywork.functions.numbers import finite
 from quaywork.functions.text import folded
+from quaywork.operators.lookup import lookup_join
 from quaywork.session import small_frame
 from quaywork.storage.scratch import Scratch
 
@@ -56,12 +57,19 @@ def train_cash_model(transactions: DataFrame, model_path: str) -> None:
 
 
 def score_cash(transactions: DataFrame, model_path: str) -> DataFrame:
-    """Add ``p_cash``, strictly between 0 and 1, from a saved model. Any feature may be unknown."""
-    prepared = transactions.select("*", _magnitude()).withColumns(_features())
-    scored = PipelineModel.load(model_path).transform(prepared)
+    """Add ``p_cash``, strictly between 0 and 1, from a saved model. Any feature may be unknown.
+
+    The model scores each different cell once, and the rows look their cell up.
+    """
+    keyed = transactions.withColumn("cell", F.struct(_magnitude(), "category", "state"))
+    cells = transactions.select(_magnitude(), "category", "state").distinct()
+    prepared = cells.withColumn("cell", F.struct(*cells.columns)).withColumns(_features())
+
     p_cash = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(p_cash, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    return scored.select(*transactions.columns, bounded.alias("p_cash"))
+    scored = PipelineModel.load(model_path).transform(prepared).select("cell", bounded.alias("p_cash"))
+    scores = Scratch(transactions.sparkSession).store(scored)
+    return lookup_join(keyed, scores, ["cell"]).drop("cell")
 
 
 def _magnitude() -> Column:

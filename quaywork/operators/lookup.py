@@ -1,14 +1,16 @@
 """A left join for facts with hot keys and a lookup side of any size."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaywork.storage.scratch import Stored
+from quaywork.storage.scratch import Scratch, Stored
 
 _HOT_KEYS = 500
 _SAMPLE_SHARE = 0.01
+_BLOCK_BITS = (0, 4, 10, 16)
 
 
 def fits_broadcast(stored: Stored) -> bool:
@@ -35,16 +37,21 @@ def lookup_join(facts: DataFrame, lookup: Stored, keys: Sequence[str]) -> DataFr
     return joined.select(*facts.columns, *(c for c in lookup.rows.columns if c not in keys))
 
 
-def narrow_to(facts: DataFrame, wanted: Stored, key: str) -> DataFrame:
-    """Thin out ``facts`` before a shuffle, keeping at least those whose key is ``wanted``.
+def narrow_to(facts: DataFrame, wanted: Stored, key: str, scratch: Scratch) -> DataFrame:
+    """Thin out ``facts`` before a shuffle, keeping at least those whose integer key is ``wanted``.
 
-    The wanted range of keys is pushed into the scan, where it skips whole files. If ``wanted``
-    is small enough to broadcast, facts inside that range are filtered as well.
+    The wanted range is pushed into the scan, where it skips whole files. Inside it, facts are
+    filtered by a broadcast of the wanted keys. If those are too many, ever larger blocks of
+    neighbouring keys stand in for them, which loses little when keys are serial numbers.
     """
     low, high = wanted.rows.agg(F.min(key), F.max(key)).first()
     in_range = facts.where(F.col(key).between(low, high))
-    if fits_broadcast(wanted):
-        return in_range.join(F.broadcast(wanted.rows.select(key).distinct()), key, "semi")
+    for bits in _BLOCK_BITS:
+        block = F.shiftright(key, bits)
+        blocks = wanted.rows.select(block.alias("wanted_block")).distinct()
+        measured = scratch.store(blocks) if bits else replace(wanted, rows=blocks)
+        if fits_broadcast(measured):
+            return in_range.join(F.broadcast(measured.rows), block == F.col("wanted_block"), "semi")
     return in_range
 
 

@@ -1,6 +1,8 @@
 """Change and inspect how rows are split over tasks."""
 
-from pyspark.sql import DataFrame, GroupedData
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MERGE_GROUPS = 256
@@ -29,11 +31,12 @@ def file_sizes(rows: DataFrame) -> DataFrame:
     return by_file.agg(F.count("*").alias("row_count"))
 
 
-def in_merge_groups(rows: DataFrame) -> GroupedData:
-    """Group rows by their task, for building a sketch of a whole table in two levels.
+def sketch_whole(rows: DataFrame, build: Sequence[Column], merge: Sequence[Column]) -> DataFrame:
+    """One row of sketches over all ``rows``, or no row if there are none.
 
-    A global aggregate would leave one task to merge the sketches of all others.
+    The aggregates ``build`` run per group of tasks and ``merge`` combines their results. A single
+    global aggregate would leave one task to merge the sketches of all others.
     """
-    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(
-        "merge_group"
-    )
+    grouped = rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    parts = grouped.groupBy("merge_group").agg(*build)
+    return parts.groupBy(F.lit(True).alias("whole")).agg(*merge).drop("whole")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaywork.operators.partitions import in_merge_groups
+from quaywork.operators.partitions import sketch_whole
 from quaywork.storage.scratch import Scratch
 
 # At this size the rank error of a quantile sketch stays below about 0.1%.
@@ -73,16 +73,14 @@ def range_borders(rows: DataFrame, column: str, ranges: int) -> list[int]:
     """
     if ranges < 2:
         return []
-    parts = in_merge_groups(rows.select(column).dropna()).agg(
-        F.kll_sketch_agg_bigint(column, QUANTILE_SKETCH_SIZE).alias("sketch")
-    )
-    sketched = parts.agg(
-        F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
-        F.count("*").alias("parts"),
+    sketched = sketch_whole(
+        rows.select(column).dropna(),
+        build=[F.kll_sketch_agg_bigint(column, QUANTILE_SKETCH_SIZE).alias("sketch")],
+        merge=[F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")],
     )
     shares = F.lit([step / ranges for step in range(1, ranges)])
-    borders = F.when(F.col("parts") > 0, F.kll_sketch_get_quantile_bigint("sketch", shares))
-    return sketched.select(borders).first()[0] or []
+    found = sketched.select(F.kll_sketch_get_quantile_bigint("sketch", shares)).first()
+    return found[0] if found else []
 
 
 def _set_positions(bits: Column) -> Column:

@@ -65,9 +65,9 @@ def infer_layouts(lines: DataFrame, min_percent: int = 95) -> DataFrame:
     The suggestion is the narrowest integer type that fits at least ``min_percent`` of the filled
     values, or else ``string``.
     """
-    fields = non_blank(lines).select("file_name", F.posexplode(csv_tokens(F.col("line"))))
+    fields = non_blank(lines).select("file_name", F.posexplode(csv_tokens("line")))
     values = fields.select(
-        "file_name", (F.col("pos") + 1).alias("field_no"), csv_value(F.col("col")).alias("value")
+        "file_name", (F.col("pos") + 1).alias("field_no"), csv_value("col").alias("value")
     ).withColumn("number", strict_integer(F.col("value")))
 
     def mostly_fits(bits: int) -> Column:

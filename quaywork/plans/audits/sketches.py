@@ -12,7 +12,7 @@ from quaywork.catalog.tables import read_table
 from quaywork.functions.dates import load_date
 from quaywork.functions.numbers import finite
 from quaywork.operators.merge import merge_into
-from quaywork.operators.partitions import in_merge_groups
+from quaywork.operators.partitions import sketch_whole
 from quaywork.operators.sequences import QUANTILE_SKETCH_SIZE
 from quaywork.schemas import schema_of
 from quaywork.sources.parquet import read_parquet
@@ -96,13 +96,14 @@ def find_heavy_keys(history: DataFrame) -> DataFrame:
 
     Every value in at least 1% of the rows is listed, null included, and none in less than 0.5%.
     """
-    parts = in_merge_groups(history).agg(
-        F.count("*").alias("rows"),
-        *(F.expr(f"approx_top_k_accumulate({key}, {_TRACKED_VALUES}) {key}") for key in KEY_COLUMNS),
-    )
-    merged = parts.agg(
-        F.sum("rows").alias("rows"),
-        *(F.expr(f"approx_top_k_combine({key}, {_TRACKED_VALUES}) {key}") for key in KEY_COLUMNS),
+
+    def per_key(function: str) -> list[Column]:
+        return [F.expr(f"{function}({key}, {_TRACKED_VALUES}) AS {key}") for key in KEY_COLUMNS]
+
+    merged = sketch_whole(
+        history,
+        build=[F.count("*").alias("rows"), *per_key("approx_top_k_accumulate")],
+        merge=[F.sum("rows").alias("rows"), *per_key("approx_top_k_combine")],
     )
 
     def most_frequent(key: str) -> Column:

@@ -7,12 +7,11 @@ from pyspark.sql.types import IntegralType, NumericType
 from quaywork.catalog.quarantine import quarantine_lines
 from quaywork.catalog.tables import replace_partitions
 from quaywork.functions.columns import computed_once, first_label
-from quaywork.functions.delimited import PLAIN_NULL, csv_tokens
+from quaywork.functions.delimited import PLAIN_NULL, csv_tokens, csv_values
 from quaywork.functions.text import is_blank
 from quaywork.operators.counting import count_by
 from quaywork.operators.sampling import sample_per_group
 from quaywork.schemas import TRANSACTION, TRANSACTION_COLUMNS
-from quaywork.sources.csv import field
 from quaywork.sources.plain_text import plain_fields, type_fields
 from quaywork.sources.transactions import parse_transactions
 from quaywork.storage.scratch import Scratch
@@ -60,24 +59,20 @@ def load_repairing_quotes(lines: DataFrame, table: str, quarantine: str) -> None
     other is ``suspect``: it is loaded as usual and also kept, unchanged, in the quarantine. The
     table is columnar, so commas stay inside their values, and the load dates given are replaced.
     """
-    too_wide = F.size("split") > _WIDTH
-    outcome = first_label(
-        {"plain": F.size("split") == _WIDTH, "repaired": F.array_size("tokens") == _WIDTH},
-        default="suspect",
-    )
-    judged = (
-        lines.withColumn("split", computed_once(plain_fields()))
-        .withColumn("tokens", computed_once(F.when(too_wide, csv_tokens(F.col("line")))))
-        .withColumn("outcome", outcome)
-    )
-    mended = F.array(*map(field, range(_WIDTH)))
-    fields = F.when(F.col("outcome") == "repaired", mended).otherwise(F.col("split"))
-    typed = type_fields(judged, fields, TRANSACTION)
-
-    rows = typed.select("line_id", "outcome", *TRANSACTION_COLUMNS, "load_dt")
-    replace_partitions(rows, table, ["load_dt"])
+    width = F.size(plain_fields())
+    mendable = (width > _WIDTH) & (F.size(csv_tokens("line")) == _WIDTH)
+    outcome = first_label({"plain": width == _WIDTH, "repaired": mendable}, default="suspect")
+    judged = lines.select("line_id", "load_dt", "line", computed_once(outcome.alias("outcome")))
+
+    def typed(selected: Column, fields: Column) -> DataFrame:
+        rows = type_fields(judged.where(selected), fields, TRANSACTION)
+        return rows.select("line_id", "outcome", *TRANSACTION_COLUMNS, "load_dt")
+
+    repaired = F.col("outcome") == "repaired"
+    rows = typed(~repaired, plain_fields()).union(typed(repaired, csv_values("line")))
+    days = replace_partitions(rows, table, ["load_dt"])
     suspect = judged.where(F.col("outcome") == "suspect")
-    quarantine_lines(suspect, quarantine, "load_dt", "suspect", covering=count_by(lines, "load_dt"))
+    quarantine_lines(suspect, quarantine, "load_dt", "suspect", covering=days)
 
 
 def draw_audit_sample(

@@ -1,11 +1,12 @@
 """The daily customer cycle: copy the drop, refresh the table, export it."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import SparkSession
 
+from quaywork.functions.dates import Stamp
 from quaywork.operators.reconcile import require_equal
 from quaywork.plans.customers.refresh import loaded_file, refresh_table
 from quaywork.plans.transfers.copies import copy_outbound
@@ -25,6 +26,13 @@ class Run:
     run_ts: datetime
     run_id: int
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """A run from ``TIME`` or ``ID@TIME``, in ISO form. The id defaults to the time's stamp."""
+        run_id, _, moment = text.rpartition("@")
+        run_ts = datetime.fromisoformat(moment)
+        return cls(run_ts, int(run_id or Stamp.SNAPSHOT.text(run_ts)))
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -40,7 +48,7 @@ class RunReport:
 
 def run_cycle(
     spark: SparkSession,
-    runs: Iterable[Run],
+    runs: list[Run],
     source_root: str,
     copy_root: str,
     table: str,

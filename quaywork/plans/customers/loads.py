@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType
+from pyspark.sql.types import DateType, IntegerType, StringType
 
 from quaywork.catalog.quarantine import quarantine_lines
 from quaywork.catalog.tables import (
@@ -17,7 +17,7 @@ from quaywork.catalog.tables import (
 from quaywork.functions.columns import first_label
 from quaywork.operators.reconcile import LineBalance, balance_lines
 from quaywork.schemas import CUSTOMER, CUSTOMER_COLUMNS, schema_of
-from quaywork.sources.csv import field, parse_csv
+from quaywork.sources.csv import parse_csv
 from quaywork.sources.drops import (
     Landing,
     drop_customers,
@@ -27,6 +27,7 @@ from quaywork.sources.drops import (
 )
 
 _WIDTH = len(CUSTOMER)
+_WIDE_LINE = schema_of(CUSTOMER, extra_field=StringType())
 _NARROW_TABLE = schema_of(CUSTOMER, field_count=IntegerType(), drop_date=DateType())
 
 
@@ -65,8 +66,8 @@ def load_widening(
 
     def judged(selected: list[date]) -> DataFrame:
         lines = only_drops(read_drop_lines(spark, source_root, selected))
-        added = {"reason": first_label(_layout_faults(_WIDTH + 1)), "extra_field": field(_WIDTH)}
-        return parse_csv(lines, CUSTOMER).withColumns(added)
+        reason = first_label(_layout_faults(len(_WIDE_LINE)))
+        return parse_csv(lines, _WIDE_LINE).withColumn("reason", reason)
 
     def load(selected: list[date]) -> None:
         if selected:
@@ -74,18 +75,20 @@ def load_widening(
             rows = judged(selected).where(F.isnull("reason")).select(*columns)
             replace_partitions(rows, table, ["drop_date"], covering=selected, regroup=False)
 
+    # The pass that fills the quarantine also finds the first drop that needs the new column.
+    seen = Observation()
+    is_wide = F.isnull("reason") & (F.col("field_count") > _WIDTH)
+    first_wide = F.min(F.when(is_wide, F.col("drop_date"))).cast("string").alias("first_wide")
+    unfit = judged(days).observe(seen, first_wide).where(F.isnotnull("reason"))
+    quarantine_lines(unfit, quarantine, "drop_date", F.col("reason"), covering=days, regroup=False)
+    widens_on = seen.get["first_wide"]
+    narrow_days = [day for day in days if not widens_on or day.isoformat() < widens_on]
+
     create_table(spark, table, _NARROW_TABLE, ["drop_date"])
-    unfit = judged(days).where(F.isnotnull("reason"))
-    quarantine_lines(unfit, quarantine, "drop_date", F.col("reason"), covering=days)
-
-    widens_on = None
-    if "extra_field" not in read_table(spark, table).columns:
-        wide = judged(days).where(F.isnull("reason") & (F.col("field_count") > _WIDTH))
-        widens_on = wide.agg(F.min("drop_date")).first()[0]
-    load([day for day in days if not widens_on or day < widens_on])
-    if widens_on:
+    load(narrow_days)
+    if widens_on and "extra_field" not in read_table(spark, table).columns:
         spark.sql(f"ALTER TABLE {sql_name(table)} ADD COLUMN extra_field STRING")
-        load([day for day in days if day >= widens_on])
+    load([day for day in days if day not in narrow_days])
 
 
 def backfill_drops(spark: SparkSession, source_root: str, table: str) -> Landing:

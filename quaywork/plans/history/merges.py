@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quaywork.catalog.quarantine import quarantine_lines
 from quaywork.catalog.tables import append_rows, create_table, read_table, replace_partitions
 from quaywork.operators.counting import count_by
-from quaywork.operators.lookup import lookup_join, narrow_to
+from quaywork.operators.lookup import fits_broadcast, lookup_join, narrow_to
 from quaywork.operators.picking import first_per_key, last_per_key
 from quaywork.schemas import HISTORY, HISTORY_COLUMNS
 from quaywork.sources.transactions import (
@@ -35,8 +35,8 @@ def append_new_only(
     numbered = _numbered_lines(spark, source_root, quarantine, load_dates)
     with Scratch(spark) as scratch:
         offered = scratch.store(first_per_key(numbered, ["txnno"], _SENDING_ORDER).drop("line_id"))
-        known = narrow_to(read_table(spark, table).select("txnno"), offered, "txnno").distinct()
-        new = Scratch(spark).store(offered.rows.join(known, "txnno", "anti"))
+        known = narrow_to(read_table(spark, table).select("txnno"), offered, "txnno", scratch)
+        new = Scratch(spark).store(offered.rows.join(known.distinct(), "txnno", "anti"))
     if new.count:
         append_rows(new.rows, table)
     return new
@@ -62,22 +62,30 @@ def merge_corrections(
     numbered = _numbered_lines(spark, source_root, quarantine, load_dates)
     with Scratch(spark) as scratch:
         offered = scratch.store(last_per_key(numbered, ["txnno"], _SENDING_ORDER).drop("line_id"))
-        held = narrow_to(history.select("txnno", "load_dt"), offered, "txnno").distinct()
+        held = narrow_to(history.select("txnno", "load_dt"), offered, "txnno", scratch).distinct()
         held = held.groupBy("txnno").agg(F.collect_list("load_dt").alias("held_on"))
         is_new = F.isnull("held_on")
         applicable = is_new | (F.array_max("held_on") <= F.col("load_dt"))
         applied = scratch.store(offered.rows.join(held, "txnno", "left").where(applicable)).rows
-
+        _rewrite_affected(history, applied, table, scratch)
         kind = F.when(is_new, "inserted").otherwise("replaced")
-        changes = Scratch(spark).store(applied.select("txnno", kind.alias("change_kind")))
-        left_days = applied.select(F.explode("held_on").alias("load_dt"))
-        affected = list(count_by(left_days.union(applied.select("load_dt")), "load_dt"))
+        return Scratch(spark).store(applied.select("txnno", kind.alias("change_kind")))
+
+
+def _rewrite_affected(history: DataFrame, applied: DataFrame, table: str, scratch: Scratch) -> None:
+    """Rewrite the dates that get an ``applied`` row, or on which its number was ``held_on``."""
+    old_days = applied.select(F.explode("held_on").alias("load_dt"))
+    affected = list(count_by(old_days.union(applied.select("load_dt")), "load_dt"))
+    corrected = applied.where(F.isnotnull("held_on")).select("txnno", F.lit(True).alias("corrected"))
+    corrected = scratch.store(corrected)
 
-        marked = lookup_join(history.where(F.col("load_dt").isin(affected)), changes, ["txnno"])
-        kept = marked.where(F.isnull("change_kind")).select(*HISTORY_COLUMNS)
-        rewritten = kept.union(applied.select(*HISTORY_COLUMNS))
-        replace_partitions(rewritten, table, ["load_dt"], covering=affected)
-    return changes
+    marked = lookup_join(history.where(F.col("load_dt").isin(affected)), corrected, ["txnno"])
+    kept = marked.where(F.isnull("corrected")).select(*HISTORY_COLUMNS)
+    added = applied.select(*HISTORY_COLUMNS)
+    # After a broadcast join the kept rows still lie by date, and only the added ones need to move.
+    in_place = fits_broadcast(corrected)
+    rows = kept.union(added.hint("rebalance", "load_dt") if in_place else added)
+    replace_partitions(rows, table, ["load_dt"], covering=affected, regroup=not in_place)
 
 
 def _numbered_lines(

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywork.catalog.tables import describe, read_table
+from quaywork.catalog.tables import describe, partitioned_write, read_table
 from quaywork.errors import DestinationExists
-from quaywork.functions.dates import Stamp, load_date
+from quaywork.functions.dates import Stamp
 from quaywork.operators.counting import count_by
 from quaywork.operators.reconcile import require_equal
 from quaywork.operators.sequences import range_borders
@@ -67,9 +67,13 @@ def export_changed_dates(
     if not due:
         return {}
 
-    folders = {day: Stamp.DAY.text(date.fromisoformat(day), HISTORY_EXPORT_PREFIX) for day in due}
-    _write_date_folders(history, destination, set(folders.values()))
-    paths = [(destination / folder).literal for folder in set(folders.values())]
+    folders = {day: Stamp.DAY.text(date.fromisoformat(day), HISTORY_EXPORT_PREFIX) for day in states}
+    due_folders = {folders[day]: [] for day in due}
+    for day, folder in folders.items():
+        if folder in due_folders:
+            due_folders[folder].append(day)
+    _write_date_folders(history, destination, due_folders)
+    paths = [(destination / folder).literal for folder in due_folders]
     read_back = count_by(spark.read.schema("load_dt string").json(paths), "load_dt")
 
     expected = {day: state["rows"] for day, state in due.items()}
@@ -118,16 +122,25 @@ def _date_states(history: DataFrame) -> dict[str, dict[str, int]]:
     return {day: {"rows": rows, "files": digest} for day, rows, digest in states.collect()}
 
 
-def _write_date_folders(history: DataFrame, destination: Location, folders: set[str]) -> None:
-    """Replace existing folders one by one, and write all new ones in a single job."""
-    folder = Stamp.DAY.column(load_date(), HISTORY_EXPORT_PREFIX)
-    existing = folders.intersection(destination.names())
-    for name in sorted(existing):
-        write_json(history.where(folder == name), (destination / name).uri, replace=True)
-    if new := sorted(folders - existing):
-        with OwnFolder(destination, "_writing-") as hidden:
-            staged = hidden / "dates"
-            rows = history.where(folder.isin(new)).withColumn("folder", folder)
-            rows.write.partitionBy("folder").json(staged.uri, ignoreNullFields=True)
-            for name in new:
-                (staged / f"folder={name}").move_to(destination / name)
+def _write_date_folders(
+    history: DataFrame, destination: Location, days_by_folder: dict[str, list[str]]
+) -> None:
+    """Write all new folders in a single job, and replace existing ones one by one.
+
+    Dates that are a century apart have the same folder name, and share that folder.
+    """
+    existing, new = set(destination.names()), {}
+    for folder, days in days_by_folder.items():
+        if folder in existing or len(days) > 1:
+            rows = history.where(F.col("load_dt").isin(days))
+            write_json(rows, (destination / folder).uri, replace=True)
+        else:
+            new[days[0]] = folder
+    if not new:
+        return
+    rows = history.where(F.col("load_dt").isin(list(new))).withColumn("day", F.col("load_dt"))
+    with OwnFolder(destination, "_writing-") as hidden, partitioned_write(history.sparkSession):
+        staged = hidden / "dates"
+        rows.write.partitionBy("day").json(staged.uri, ignoreNullFields=True)
+        for day, folder in new.items():
+            (staged / f"day={day}").move_to(destination / folder)

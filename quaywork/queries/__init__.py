@@ -4,3 +4,34 @@ A query sets up the files and tables that its job expects in a fresh workspace,
 returns what the job left behind. Where the result can be stated in SQL, a ``.sql`` file of the same
 name lies beside it.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quaywork.errors import JobError
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of this package by name: its public functions of ``spark`` and ``sf_dir``."""
+    found = {}
+    for module in pkgutil.walk_packages(__path__, f"{__name__}."):
+        functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        for name, function in functions:
+            is_query = list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+            if is_query and not name.startswith("_"):
+                found[name] = function
+    return dict(sorted(found.items()))
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run one of the ready-made queries on a folder of Parquet tables."""
+    queries = all_queries()
+    if name not in queries:
+        raise JobError(f"there is no query {name}; choose one of {', '.join(queries)}")
+    return queries[name](spark, data_dir)

@@ -6,12 +6,12 @@ from pathlib import Path
 
 
 def plain_sql(query: Callable) -> str | None:
-    """The statement in the ``.sql`` file beside a query, or ``None`` if it has none.
-
-    The shared definitions of ``line_formats.sql`` are put in front, so it runs by itself.
-    """
+    """The statement in the ``.sql`` file beside a query, ready to run; ``None`` if it has none."""
     statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not statement.exists():
-        return None
+    return with_line_formats(statement.read_text(encoding="utf-8")) if statement.exists() else None
+
+
+def with_line_formats(statement: str) -> str:
+    """A statement with the shared definitions of ``line_formats.sql`` put in front."""
     shared = Path(__file__).with_name("line_formats.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{statement})"

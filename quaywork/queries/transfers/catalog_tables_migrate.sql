@@ -1,22 +1,23 @@
-WITH cells AS (
+WITH layouts AS (
     SELECT 'cust_master' AS table_name,
-        unnest(range(1, 6)) AS column_no,
+        unnest(range(1, 6))::INT AS column_no,
         unnest(['id', 'custfname', 'custlname', 'custage', 'custprofession']) AS column_name,
-        unnest(['bigint', 'string', 'string', 'smallint', 'string']) AS column_type,
-        unnest([id::VARCHAR, custfname, custlname, custage::VARCHAR, custprofession]) AS cell
-    FROM cust_master
+        unnest(['bigint', 'string', 'string', 'smallint', 'string']) AS column_type
     UNION ALL
     SELECT 'txn_history',
-        unnest(range(1, 11)),
+        unnest(range(1, 11))::INT,
         unnest(['txnno', 'txndate', 'custno', 'amount', 'category', 'product', 'city', 'state', 'spendby', 'load_dt']),
-        unnest(['bigint', 'string', 'bigint', 'double', 'string', 'string', 'string', 'string', 'string', 'string']),
-        unnest([txnno::VARCHAR, txndate, custno::VARCHAR, amount::VARCHAR, category, product, city, state, spendby, load_dt])
-    FROM txn_history
+        unnest(['bigint', 'string', 'bigint', 'double', 'string', 'string', 'string', 'string', 'string', 'string'])
+),
+cells AS (
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM cust_master) UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*)))
+    UNION ALL
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM txn_history) UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*)))
 )
-SELECT table_name, column_no::INT AS column_no, column_name, column_type,
+SELECT table_name, column_no, column_name, column_type,
     column_name = 'load_dt' AS is_partition,
-    count(*) AS row_count,
-    count(*) - count(cell) AS null_count,
+    count(name) AS row_count,
+    count(name) - count(cell) AS null_count,
     CASE WHEN column_type = 'string' THEN coalesce(sum(strlen(cell)), 0)::BIGINT END AS text_bytes
-FROM cells
+FROM layouts LEFT JOIN cells ON name = column_name
 GROUP BY table_name, column_no, column_name, column_type

@@ -16,7 +16,7 @@ from quaywork.plans.transfers.sync import PIECE_LINES, sync_folder
 from quaywork.progress import log_step
 from quaywork.queries.workspace import RUN_TS, Workspace, with_one_stop
 from quaywork.session import report_frame, small_frame
-from quaywork.sources.csv import field, tokenize
+from quaywork.sources.csv import split_csv
 from quaywork.sources.drops import drop_name
 from quaywork.sources.lines import non_blank, percent_decoded, read_lines
 
@@ -25,7 +25,7 @@ def transfer_validated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the whole landing folder, as wide as its earliest line, and reconcile the counts."""
     space = Workspace(spark, sf_dir)
     earliest = non_blank(space.input("cust_drop_lines")).orderBy("line_id").limit(1)
-    width = earliest.select(F.size(csv_tokens(F.col("line")))).first() or [0]
+    width = earliest.select(F.size(csv_tokens("line"))).first() or [0]
     transfer = copies.transfer_validated(
         spark, space.customer_files(), space.path("custdata_"), RUN_TS, width=width[0]
     )
@@ -42,11 +42,9 @@ def daily_inbound_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
             copies.copy_inbound(spark, landing, store, run.run_ts.date())
         except DestinationExists as existing:
             log_step("failed_exists", str(existing))
-    return tokenize(read_lines(spark, store)).select(
-        "file_name",
-        F.col("field_count").alias("width"),
-        *(field(position).alias(f"c{position}") for position in range(5)),
-    )
+    values = [f"c{position}" for position in range(5)]
+    copied = split_csv(read_lines(spark, store), values)
+    return copied.select("file_name", F.col("field_count").alias("width"), *values)
 
 
 def daily_outbound_copy(spark: SparkSession, sf_dir: str) -> DataFrame:

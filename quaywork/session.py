@@ -1,8 +1,9 @@
 """Small helpers around the Spark session."""
 
 import threading
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import astuple
 
 import pyarrow as pa
@@ -10,27 +11,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for one block and restore them afterwards.
+    """Apply session settings for one block and restore them afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class SharedSettings:
+    """:func:`settings` for blocks that may overlap in several threads.
 
-    Blocks in different threads take turns, so that none restores a setting under another's feet.
+    The first block to begin applies them and the last to end restores them, so no thread resets
+    a setting under another's feet, and none has to wait for another.
     """
-    with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key, None) for key in values}
+
+    def __init__(self, values: Mapping[str, str]):
+        self._values = values
+        self._lock = threading.Lock()
+        self._users: Counter[str] = Counter()
+        self._restore: defaultdict[str, ExitStack] = defaultdict(ExitStack)
+
+    @contextmanager
+    def __call__(self, spark: SparkSession) -> Iterator[None]:
+        session = spark._jsparkSession.sessionUUID()
+        with self._lock:
+            if not self._users[session]:
+                self._restore[session].enter_context(settings(spark, self._values))
+            self._users[session] += 1
         try:
-            for key, value in values.items():
-                spark.conf.set(key, value)
             yield
         finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+            with self._lock:
+                self._users[session] -= 1
+                if not self._users[session]:
+                    self._restore.pop(session).close()
 
 
 def small_frame(

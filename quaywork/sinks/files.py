@@ -7,8 +7,8 @@ from quaywork.errors import DestinationExists
 from quaywork.operators.partitions import resize_partitions
 from quaywork.storage.location import Location, OwnFolder
 
-# The most source data that a job funnels into one file unless its caller asks for that.
-BYTES_PER_FILE = 256 * 1024 * 1024
+# The most source data that a job funnels into one file unasked: one input split of Spark's.
+BYTES_PER_FILE = 128 * 1024 * 1024
 
 
 def choose_file_count(asked: int | None, usual: int, source: Location | None) -> int | None:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from quaywork.catalog.tables import grouped_for_writing
+from quaywork.catalog.tables import partitioned_write, regrouped
 
 
 def replace_folders(rows: DataFrame, root: str, column: str, *, regroup: bool = True) -> None:
     """Write one ``column=value`` folder per value, replacing it and keeping all other folders."""
-    with grouped_for_writing(rows, [column] if regroup else ()) as grouped:
-        grouped.write.partitionBy(column).mode("overwrite").parquet(root)
+    rows = regrouped(rows, [column]) if regroup else rows
+    with partitioned_write(rows.sparkSession):
+        rows.write.partitionBy(column).mode("overwrite").parquet(root)

@@ -4,6 +4,8 @@ Spark's ``DROPMALFORMED`` mode checks only the columns that a query happens to u
 a full read of one file can disagree. Here a line is judged whole, whatever is selected later.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
@@ -11,45 +13,46 @@ from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 from quaywork.functions.columns import computed_once, first_label
 from quaywork.functions.delimited import csv_tokens, csv_value
 from quaywork.functions.numbers import strict_integer
-from quaywork.sources.lines import non_blank, read_lines
+from quaywork.schemas import schema_of
+from quaywork.sources.lines import non_blank, read_text
 from quaywork.storage.location import Location
 
 
-def tokenize(lines: DataFrame, sep: str = ",") -> DataFrame:
-    """The non-blank lines, with their fields as ``tokens`` and their number as ``field_count``."""
-    tokens = computed_once(csv_tokens(F.col("line"), sep))
-    return non_blank(lines).withColumn("tokens", tokens).withColumn("field_count", F.size("tokens"))
-
+def split_csv(lines: DataFrame, names: Sequence[str], sep: str = ",") -> DataFrame:
+    """Add to each non-blank line its ``field_count`` and its first fields as text columns.
 
-def field(position: int) -> Column:
-    """The text of a tokenized line's field, counted from 0; null if empty or absent."""
-    return csv_value(F.get("tokens", position))
+    A field that is empty or absent is null.
+    """
+    tokens = [f"get(tokens, {position}) AS `{name}`" for position, name in enumerate(names)]
+    return (
+        non_blank(lines)
+        .withColumn("tokens", csv_tokens("line", sep))
+        .selectExpr(*lines.columns, "size(tokens) AS field_count", *tokens)
+        .withColumns({name: csv_value(f"`{name}`") for name in names})
+    )
 
 
 def parse_csv(lines: DataFrame, schema: StructType, sep: str = ",") -> DataFrame:
     """Type the fields of every non-blank line by position, keeping lines that do not fit.
 
-    Adds the schema's columns and two verdicts, both null for a sound line. ``bad_column`` names
-    the first column whose text is not of its type. ``defect`` is ``too_few_fields``,
-    ``too_many_fields`` or ``bad_`` plus that name. Null is allowed in every column.
+    Adds the schema's columns, ``field_count`` and two verdicts that are null for a sound line.
+    ``bad_column`` names the first column whose text is not of its type. ``defect`` is
+    ``too_few_fields``, ``too_many_fields`` or ``bad_`` plus that name. Any column may be null.
     """
-    values = {column.name: _typed(field(i), column.dataType) for i, column in enumerate(schema)}
-    unreadable = {
-        column.name: F.col(column.name).isNull() & field(i).isNotNull()
-        for i, column in enumerate(schema)
-        if not isinstance(column.dataType, StringType)
-    }
-    misshapen = first_label(
-        {
-            "too_few_fields": F.col("field_count") < len(schema),
-            "too_many_fields": F.col("field_count") > len(schema),
-        }
+    converted = {c.name: c.dataType for c in schema if not isinstance(c.dataType, StringType)}
+    texts = {name: f"{name}_text" for name in converted}
+    values = {name: _typed(F.col(texts[name]), kind) for name, kind in converted.items()}
+    unreadable = {name: F.expr(f"`{name}` IS NULL AND `{texts[name]}` IS NOT NULL") for name in texts}
+    defect = F.expr(
+        f"""CASE WHEN field_count < {len(schema)} THEN 'too_few_fields'
+            WHEN field_count > {len(schema)} THEN 'too_many_fields'
+            ELSE concat('bad_', bad_column) END AS defect"""
     )
     return (
-        tokenize(lines, sep)
+        split_csv(lines, [texts.get(name, name) for name in schema.names], sep)
         .withColumns(values)
         .withColumn("bad_column", first_label(unreadable))
-        .withColumn("defect", F.coalesce(misshapen, F.concat(F.lit("bad_"), "bad_column")))
+        .select(*lines.columns, computed_once(*schema.names, "field_count", "bad_column", defect))
     )
 
 
@@ -62,7 +65,9 @@ def well_formed(lines: DataFrame, schema: StructType, sep: str = ",") -> DataFra
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """The rows of a file or folder that fit ``schema``. Other lines are left out."""
-    return well_formed(read_lines(spark, path).select("line"), schema, sep)
+    # Parsed under positional names, so that no declared name can clash with a working column.
+    positional = schema_of(**{f"_c{i}": column.dataType for i, column in enumerate(schema)})
+    return well_formed(read_text(spark, path), positional, sep).toDF(*schema.names)
 
 
 def read_raw_csv(
@@ -73,15 +78,14 @@ def read_raw_csv(
     Rows are padded with null or cut to ``width``, which defaults to that of the first line.
     """
     width = first_line_width(spark, path, sep) if width is None else width
-    columns = [field(position).alias(f"_c{position}") for position in range(width)]
-    return tokenize(read_lines(spark, path).select("line"), sep).select(*columns)
+    names = [f"_c{position}" for position in range(width)]
+    return split_csv(read_text(spark, path), names, sep).select(*names)
 
 
 def first_line_width(spark: SparkSession, path: str, sep: str = ",") -> int:
     """The field count of the first non-blank line of a file or folder; 0 if there is none."""
     for piece in Location(spark, path).required().files():
-        lines = non_blank(spark.read.text(piece.literal).toDF("line"))
-        first = lines.select(F.size(csv_tokens(F.col("line"), sep))).head()
+        first = non_blank(read_text(spark, piece.uri)).select(F.size(csv_tokens("line", sep))).head()
         if first:
             return first[0]
     return 0

@@ -84,7 +84,7 @@ def read_drop_lines(spark: SparkSession, root: str, dates: list[date] | None = N
 
 def only_drops(lines: DataFrame) -> DataFrame:
     """The lines whose ``file_name`` is that of a drop, with its ``drop_date``."""
-    dated = lines.withColumn("drop_date", computed_once(drop_date(F.col("file_name"))))
+    dated = lines.select("*", computed_once(drop_date(F.col("file_name")).alias("drop_date")))
     return dated.where(F.col("drop_date").isNotNull())
 
 

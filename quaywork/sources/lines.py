@@ -9,6 +9,12 @@ from quaywork.functions.text import is_blank
 from quaywork.storage.location import Location
 
 
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """The column ``line`` of a file, or of all files below a folder."""
+    source = Location(spark, path).required()
+    return spark.read.text(source.literal, recursiveFileLookup=True).toDF("line")
+
+
 def read_lines(
     spark: SparkSession, path: str, names: Sequence[str] | None = None, **options: str
 ) -> DataFrame:

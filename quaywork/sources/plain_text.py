@@ -24,7 +24,7 @@ def plain_fields(sep: str = ",") -> Column:
 def type_fields(lines: DataFrame, fields: Column, schema: StructType) -> DataFrame:
     """Add an array of plain text fields as ``fields``, and the columns read from it."""
     values = {name: F.expr(sql) for name, sql in column_sql(schema).items()}
-    return lines.withColumn("fields", computed_once(fields)).withColumns(values)
+    return lines.select("*", computed_once(fields.alias("fields"))).withColumns(values)
 
 
 def parse_plain_text(lines: DataFrame, schema: StructType, sep: str = ",") -> DataFrame:

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywork.catalog.tables import read_table, replace_partitions
-from quaywork.operators.counting import count_by
 from quaywork.operators.reconcile import both_sides, side_counts
 from quaywork.schemas import HISTORY
-from quaywork.storage.scratch import Stored
 from quaywork.streaming.feed import StreamRun, with_batch_id
 
 _KEY = ("load_dt", "txnno")
@@ -28,13 +26,9 @@ def reconcile_continuously(
     disappears whenever the other side catches up. Both feeds are folders of history rows.
     """
 
-    def count_sides(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_KEY).agg(*side_counts())
-
-    def write(counts: Stored, batch_id: int) -> None:
-        numbered = with_batch_id(counts.rows, batch_id)
-        replace_partitions(numbered, counts_table, ["load_dt", "batch_id"])
-        touched = list(count_by(counts.rows, "load_dt"))
+    def write(rows: DataFrame, batch_id: int) -> None:
+        counts = with_batch_id(rows.groupBy(*_KEY).agg(*side_counts()), batch_id)
+        touched = replace_partitions(counts, counts_table, ["load_dt", "batch_id"])
         differences = (
             read_table(spark, counts_table)
             .where(F.col("load_dt").isin(touched))
@@ -45,4 +39,4 @@ def reconcile_continuously(
         replace_partitions(differences, table, ["load_dt"], covering=touched)
 
     sides = (run.read(spark, feed, HISTORY).select(*_KEY) for feed in (source_feed, target_feed))
-    run.reduce_each_batch(both_sides(*sides), count_sides, write)
+    run.for_each_batch(both_sides(*sides), write)

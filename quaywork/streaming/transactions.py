@@ -45,7 +45,7 @@ def pass_on_once(history: DataFrame, feed: str, table: str, quarantine: str, run
         with Scratch(spark) as scratch:
             numbered = parsed.where(F.isnotnull("txnno")).select(*TRANSACTION_COLUMNS)
             arrived = scratch.store(numbered.distinct())
-            fresh = arrived.rows.subtract(narrow_to(known, arrived, "txnno").distinct())
+            fresh = arrived.rows.subtract(narrow_to(known, arrived, "txnno", scratch).distinct())
             replace_partitions(with_batch_id(fresh, batch_id), table, ["batch_id"], regroup=False)
 
     run.for_each_batch(run.read(spark, feed, TRANSACTION_LINES), write)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from quaywork.catalog.tables import create_database
 from quaywork.session import settings
+from tests.awkward_tables import write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +50,24 @@ def either_join(request, spark):
     limit = "10m" if request.param == "broadcast" else "-1"
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         yield
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request) -> Path:
+    """Runs a test on the sample tables, on small ones full of odd rows, and on empty ones."""
+    return request.getfixturevalue(f"{request.param}_dir")
