@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from quaywork.catalog.tables import append_rows, create_table, read_table, sql_name
+from quaywork.catalog.tables import append_rows, create_table, sql_name
+from quaywork.errors import DestinationExists
 from quaywork.functions.delimited import plain_fields_sql, plain_line
 from quaywork.schemas import schema_of
 from quaywork.sources.lines import read_text
@@ -34,6 +35,10 @@ class TextTable:
 
     def create(self) -> None:
         """Define the table unless it exists; an existing one keeps its definition and rows."""
+        if self.spark.catalog.tableExists(sql_name(self.name)):
+            if not self.spark.catalog.tableExists(sql_name(self.lines_table)):
+                raise DestinationExists(f"{self.name} is another kind of table")
+            return
         layout = schema_of(**dict.fromkeys(("line", *self.partition_by), StringType()))
         create_table(
             self.spark,
@@ -62,7 +67,7 @@ class TextTable:
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(sql_name(self.lines_table))
-        return read_table(self.spark, self.name)
+        return self.spark.read.table(sql_name(self.name))
 
     def load(self, source: str) -> None:
         """Replace the table's contents with a file's or folder's lines, unchecked.

@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OUTER_WHITE_SPACE = r"^[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
+_WHITE_SPACE = "".join(map(chr, range(0x21)))
 
 
 def trimmed(text: Column) -> Column:
     """``text`` without outer white space."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def is_blank(text: Column) -> Column:

@@ -61,18 +61,20 @@ def _traits(people: DataFrame, history: DataFrame) -> DataFrame:
     """One row per customer and ``trait``, with the ``weight`` that it has for the customer."""
 
     def trait(is_purchase: bool, value: Column) -> Column:
-        return F.struct(F.lit(is_purchase).alias("is_purchase"), value.alias("value")).alias("trait")
+        return F.struct(F.lit(is_purchase).alias("is_purchase"), value.alias("value"))
 
     profession = F.nullif(folded(F.col("custprofession")), F.lit(""))
-    professions = people.select("id", "target", trait(False, profession), F.lit(1.0).alias("weight"))
+    professions = people.select("id", "target", trait(False, profession), F.lit(1.0))
     bought = history.groupBy(F.col("custno").alias("id"), "category").count()
     purchases = bought.join(people.select("id", "target"), "id").select(
-        "id", "target", trait(True, F.col("category")), F.log2(F.col("count") + 1).alias("weight")
+        "id", "target", trait(True, F.col("category")), F.log2(F.col("count") + 1)
     )
-    return professions.union(purchases)
+    return professions.union(purchases).toDF("id", "target", "trait", "weight")
 
 
-def _trait_scores(people: DataFrame, history: DataFrame, mean: float, scratch: Scratch) -> DataFrame:
+def _trait_scores(
+    people: DataFrame, history: DataFrame, mean: float, scratch: Scratch
+) -> DataFrame:
     """Per customer, the features: how much older than average their traits make them look."""
     traits = scratch.store(_traits(people, history)).rows
     own_weight = F.when(F.isnotnull("target"), F.col("weight")).otherwise(0.0)

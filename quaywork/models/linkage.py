@@ -77,12 +77,13 @@ def link_customers(
         members = _block_members(_with_vocabulary(profiles, ids.count, scratch), ids.count)
         blocks = scratch.store(_shared_blocks(members)).rows
 
+        # One row per rule, which is all that is broadcast here.
         model = small_frame(spark, _fit_duplicate_rates(blocks, ids.count), _MODEL)
         overwrite_table(model.coalesce(1), model_table)
-        rate = F.col("duplicate_rate")
+        probability = F.col("duplicate_rate") / (F.col("duplicate_rate") + F.col("chance"))
         trusted = (
             blocks.join(F.broadcast(model), "rule")
-            .select("rule", "key", "least_id", (rate / (rate + F.col("chance"))).alias("probability"))
+            .select("rule", "key", "least_id", probability.alias("probability"))
             .where(F.col("probability") >= min_probability)
         )
 

@@ -29,8 +29,9 @@ def payment_label() -> Column:
 
 
 def train_cash_model(transactions: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression of cash payment on amount, category and state, and save it.
+    """Fit a logistic regression of cash payment on amount, category and state.
 
+    It is saved to ``model_path``, which must be new, so a model in use is never replaced.
     The labelled rows are first counted per cell of similar amount, category and state, so the
     solver's many passes run over those weighted cells and the history is read once.
     """
@@ -53,7 +54,7 @@ def train_cash_model(transactions: DataFrame, model_path: str) -> None:
             tol=1e-4,
         )
         model = Pipeline(stages=[hasher, regression]).fit(cells.withColumns(features))
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
 
 
 def score_cash(transactions: DataFrame, model_path: str) -> DataFrame:
@@ -67,7 +68,8 @@ def score_cash(transactions: DataFrame, model_path: str) -> DataFrame:
 
     p_cash = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(p_cash, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    scored = PipelineModel.load(model_path).transform(prepared).select("cell", bounded.alias("p_cash"))
+    model = PipelineModel.load(model_path)
+    scored = model.transform(prepared).select("cell", bounded.alias("p_cash"))
     scores = Scratch(transactions.sparkSession).store(scored)
     return lookup_join(keyed, scores, ["cell"]).drop("cell")
 

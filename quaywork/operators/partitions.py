@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MERGE_GROUPS = 256
+_SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
 
 def resize_partitions(rows: DataFrame, count: int, *, shuffle: bool = True) -> DataFrame:
@@ -31,6 +32,23 @@ def file_sizes(rows: DataFrame) -> DataFrame:
     return by_file.agg(F.count("*").alias("row_count"))
 
 
+def worth_regrouping(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether a scan should be shuffled by partition before a partitioned write.
+
+    A small input always is, which costs little and shares out the files. A large one is measured
+    by reading the partition columns alone. If each task meets few partitions, as when the input
+    is partitioned or sorted the same way, a shuffle of all its data would gain nothing.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if not partition_by or int(str(size)) < _SMALL_INPUT_BYTES:
+        return bool(partition_by)
+    pairs = rows.select(F.spark_partition_id(), F.struct(*partition_by)).toDF("task", "value")
+    counts = F.count("*"), F.count_distinct("task"), F.count_distinct("value")
+    files, tasks, values = pairs.distinct().agg(*counts).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return files > 2 * (tasks + values) or 2 * tasks < min(cores, values)
+
+
 def sketch_whole(rows: DataFrame, build: Sequence[Column], merge: Sequence[Column]) -> DataFrame:
     """One row of sketches over all ``rows``, or no row if there are none.
 

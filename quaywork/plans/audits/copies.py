@@ -1,6 +1,6 @@
 """Reconcile copies with their originals: a replica of the history, and published snapshots."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywork.functions.numbers import amount_sum
@@ -38,7 +38,7 @@ def reconcile_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     Fingerprints rule out the load dates that agree, and only the others are shuffled. A changed
     row shows twice, once in each form.
     """
-    suspect = F.col("load_dt").isin(list(differing_partitions(source, target, "load_dt")))
+    suspect = _on_differing_dates(source, target)
     differences = row_differences(source.where(suspect), target.where(suspect))
     return differences.toDF(*source.columns, "source_copies", "target_copies")
 
@@ -48,12 +48,14 @@ def reconcile_columns(source: DataFrame, target: DataFrame) -> DataFrame:
 
     Rows are paired by load date and transaction number where each side has exactly one. Pairing
     is an aggregate, not a join, so a number that is repeated on both sides multiplies nothing.
+    On dates whose fingerprints agree, only the numbers are shuffled, to count the pairs.
     """
     columns = TRANSACTION_COLUMNS[1:]
     values, in_source = F.struct(*columns), F.col("in_source")
-    pairs = (
+    suspect, numbered = _on_differing_dates(source, target), F.isnotnull("txnno")
+    compared = (
         both_sides(source, target)
-        .where(F.isnotnull("txnno"))
+        .where(suspect & numbered)
         .groupBy("load_dt", "txnno")
         .agg(
             *side_counts(),
@@ -62,8 +64,10 @@ def reconcile_columns(source: DataFrame, target: DataFrame) -> DataFrame:
         )
         .where((F.col("source_rows") == 1) & (F.col("target_rows") == 1))
     )
+    agreed = source.where(~suspect & numbered).groupBy("load_dt", "txnno").count()
+    pairs = compared.unionByName(agreed.where(F.col("count") == 1), allowMissingColumns=True)
 
-    def tally(name: str):
+    def tally(name: str) -> Column:
         sent, received = F.col("sent")[name], F.col("received")[name]
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -108,3 +112,7 @@ def reconcile_snapshots(
         "only_in_table": customers.count() - F.col("matching_rows"),
     }
     return listed.join(totals, "folder", "left").fillna(0).withColumns(unmatched)
+
+
+def _on_differing_dates(source: DataFrame, target: DataFrame) -> Column:
+    return F.col("load_dt").isin(list(differing_partitions(source, target, "load_dt")))

@@ -80,6 +80,7 @@ def score_drift(history: DataFrame, baseline_days: int = 7) -> DataFrame:
     """
     cells = history.unpivot("load_dt", list(DRIFT_COLUMNS), "column_name", "value")
     values = _against_baseline(cells, ["column_name", "value"], baseline_days)
+    # One small row per load date, so the calendar bounds what is broadcast.
     days = (
         _against_baseline(history, [], baseline_days)
         .toDF("day", "row_count", "baseline_rows")

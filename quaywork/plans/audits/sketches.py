@@ -120,7 +120,7 @@ def find_heavy_keys(history: DataFrame) -> DataFrame:
 
 
 def summarise_numbers(history: DataFrame, folder: str) -> None:
-    """Store a Bloom filter of the loaded transaction numbers, at about two bytes per row.
+    """Store a Bloom filter of the loaded numbers in a new folder, at about two bytes per row.
 
     All bits of a number fall into one 64-bit word, and the words are the rows of a Parquet
     folder. So the filter is built and probed in parallel and never has to fit on one machine.
@@ -130,7 +130,7 @@ def summarise_numbers(history: DataFrame, folder: str) -> None:
     filled = numbers.groupBy(_word_no(words)).agg(F.bit_or(_word_mask()).alias("bits"))
     # Sorted word numbers take next to no room in the delta encoding of Parquet's second version.
     writer = filled.sortWithinPartitions("word_no").write.option("parquet.writer.version", "v2")
-    writer.mode("overwrite").parquet(folder)
+    writer.parquet(folder)
     layout = Location(history.sparkSession, folder) / _FILTER_LAYOUT
     layout.write_text(json.dumps({"words": words}))
 

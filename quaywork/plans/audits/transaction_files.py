@@ -38,7 +38,8 @@ def audit_parse_losses(lines: DataFrame, quarantine: str) -> None:
     for position, column in enumerate(TRANSACTION):
         raw, name = F.get("fields", position), column.name
         if isinstance(column.dataType, NumericType):
-            findings.append(finding(F.isnull(name) & ~raw.isin("", PLAIN_NULL), f"lost_{name}", raw))
+            lost = F.isnull(name) & ~raw.isin("", PLAIN_NULL)
+            findings.append(finding(lost, f"lost_{name}", raw))
         if isinstance(column.dataType, IntegralType):
             findings.append(finding(F.isnotnull(name) & raw.contains("."), f"cut_{name}", raw))
 

@@ -101,6 +101,7 @@ def drop_changes(customers: DataFrame, days: list[date]) -> DataFrame:
 
     The days are passed separately because a drop without any customer still deletes them all.
     """
+    # One row per drop date, so at most a century of days is broadcast.
     following = small_frame(
         customers.sparkSession, zip(days, [*days[1:], None]), "drop_date date, next_drop date"
     )

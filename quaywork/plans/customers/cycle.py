@@ -63,7 +63,8 @@ def run_cycle(
     the same runs, the cycle does only what is missing and reports the same as without the stop.
     Reports the steps ``looked``, ``copied``, ``refreshed`` and ``exported``.
     """
-    source, copies, exports = (Location(spark, uri) for uri in (source_root, copy_root, export_root))
+    source = Location(spark, source_root)
+    copies, exports = Location(spark, copy_root), Location(spark, export_root)
     cycle = _Cycle(spark, source, copies, table, exports, Journal(spark, journal), on_step)
     return [cycle.complete(run) for run in sorted(runs)]
 

@@ -12,6 +12,7 @@ from quaywork.errors import DestinationExists
 from quaywork.functions.dates import Stamp
 from quaywork.operators.reconcile import LineBalance, balance_lines
 from quaywork.schemas import CUSTOMER, CUSTOMER_COLUMNS
+from quaywork.session import side_by_side
 from quaywork.sinks.files import choose_file_count, write_csv, write_json
 from quaywork.sources.csv import read_typed_csv
 from quaywork.sources.drops import drop_name, list_landing
@@ -63,11 +64,12 @@ def ingest_and_publish(
 
     rows = read_table(spark, table)
     files = choose_file_count(files, 2, describe(spark, table).location)
-    return Publication(
-        snapshot.name,
-        json_rows=write_json(rows, snapshot.uri, files=files),
-        csv_rows=write_csv(rows, csv_path, files=files, replace=True),
+    json_rows, csv_rows = side_by_side(
+        spark,
+        lambda: write_json(rows, snapshot.uri, files=files),
+        lambda: write_csv(rows, csv_path, files=files, replace=True),
     )
+    return Publication(snapshot.name, json_rows, csv_rows)
 
 
 def republish_drops(

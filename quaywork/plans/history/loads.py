@@ -120,7 +120,7 @@ def catch_up(
     for day in waiting:
         staged = (stored.location / records[f"{day}.staged"]).required() / date_folder(day)
         partition = (stored.location / date_folder(day)).make_folder()
-        # On object stores a move is a copy and a delete, and a stop can leave a file in both places.
+        # On object stores a move copies first, so a stop can leave a file in both places.
         for name in sorted(set(staged.names()) - set(partition.names())):
             (staged / name).move_to(partition / name)
             on_step("file_moved", day)

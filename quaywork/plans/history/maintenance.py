@@ -16,6 +16,7 @@ from quaywork.catalog.tables import (
 from quaywork.functions.dates import first_of_days, load_date
 from quaywork.functions.numbers import amount_sum
 from quaywork.operators.counting import count_by
+from quaywork.operators.partitions import worth_regrouping
 from quaywork.operators.picking import first_per_key, nulls_last
 from quaywork.operators.reconcile import compare_groups, fingerprints, require_equal, require_same
 from quaywork.progress import OnStep, log_step
@@ -79,6 +80,7 @@ def compact_to_columnar(
     days = measured.collect()
 
     files = {day.load_dt: math.ceil(day.text_bytes / (file_megabytes * 2**20)) for day in days}
+    # One small row per load date, so the calendar bounds what is broadcast.
     file_counts = small_frame(spark, files.items(), "load_dt string, files int")
     dealt = (
         lines.join(F.broadcast(file_counts), "load_dt")
@@ -144,10 +146,12 @@ def repair_replica(source: DataFrame, table: str) -> DataFrame:
     days = compare_groups(source, read_table(spark, table), ["load_dt"]).collect()
     if differing := [day.load_dt for day in days if day.verdict != "equal"]:
         rows = source.where(F.col("load_dt").isin(differing))
-        replace_partitions(rows, table, ["load_dt"], covering=differing)
+        regroup = worth_regrouping(rows, ["load_dt"])
+        replace_partitions(rows, table, ["load_dt"], covering=differing, regroup=regroup)
 
     repaired = read_table(spark, table).select(*source.columns)
-    after = {day.load_dt: day for day in fingerprints(repaired, ["load_dt"], amount_sum()).collect()}
+    measured = fingerprints(repaired, ["load_dt"], amount_sum())
+    after = {day.load_dt: day for day in measured.collect()}
     require_equal(
         f"content of {table}",
         {day.load_dt: (day.source.row_count, day.source.fingerprint) for day in days if day.source},

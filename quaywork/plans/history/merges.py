@@ -76,7 +76,7 @@ def _rewrite_affected(history: DataFrame, applied: DataFrame, table: str, scratc
     """Rewrite the dates that get an ``applied`` row, or on which its number was ``held_on``."""
     old_days = applied.select(F.explode("held_on").alias("load_dt"))
     affected = list(count_by(old_days.union(applied.select("load_dt")), "load_dt"))
-    corrected = applied.where(F.isnotnull("held_on")).select("txnno", F.lit(True).alias("corrected"))
+    corrected = applied.where(F.isnotnull("held_on")).selectExpr("txnno", "true AS corrected")
     corrected = scratch.store(corrected)
 
     marked = lookup_join(history.where(F.col("load_dt").isin(affected)), corrected, ["txnno"])

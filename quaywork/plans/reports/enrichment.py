@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from quaywork.catalog.tables import overwrite_table, read_table
 from quaywork.functions.dates import sale_date
 from quaywork.operators.as_of import as_of_join
-from quaywork.operators.lookup import lookup_join
+from quaywork.operators.lookup import fits_broadcast, lookup_join
+from quaywork.operators.partitions import worth_regrouping
 from quaywork.operators.picking import one_per_key
 from quaywork.operators.reconcile import reconcile_counts
 from quaywork.plans.customers.changes import customers_by_day
@@ -26,8 +27,10 @@ def publish_enriched(history: DataFrame, customers: DataFrame, table: str) -> No
         F.col("id").alias("custno"), F.lit(True).alias("known_customer"), *CUSTOMER_COLUMNS[1:]
     )
     with Scratch(spark) as scratch:
-        enriched = lookup_join(history, scratch.store(details), ["custno"])
-        overwrite_table(enriched.fillna({"known_customer": False}), table, ["load_dt"])
+        lookup = scratch.store(details)
+        enriched = lookup_join(history, lookup, ["custno"]).fillna({"known_customer": False})
+        regroup = not fits_broadcast(lookup) or worth_regrouping(history, ["load_dt"])
+        overwrite_table(enriched, table, ["load_dt"], regroup=regroup)
     reconcile_counts(history, read_table(spark, table), strict=True)
 
 

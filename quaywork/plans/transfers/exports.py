@@ -20,7 +20,7 @@ from quaywork.sources.parquet import read_parquet
 from quaywork.storage.journal import Ledger
 from quaywork.storage.location import Location, OwnFolder
 
-HISTORY_EXPORT_PREFIX = "txns_"
+_FOLDER_PREFIX = "txns_"
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def export_changed_dates(
     if not due:
         return {}
 
-    folders = {day: Stamp.DAY.text(date.fromisoformat(day), HISTORY_EXPORT_PREFIX) for day in states}
+    folders = {day: Stamp.DAY.text(date.fromisoformat(day), _FOLDER_PREFIX) for day in states}
     due_folders = {folders[day]: [] for day in due}
     for day, folder in folders.items():
         if folder in due_folders:

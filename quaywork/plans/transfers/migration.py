@@ -1,5 +1,7 @@
 """Move catalog tables to another database, or another cluster, through a folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,8 +44,11 @@ def export_tables(
         if name in definitions:
             continue
         rows = read_table(spark, table)
-        rows.write.mode("overwrite").parquet((root / "data" / name).uri)
+        # Each attempt has a folder of its own, and only a finished one is named in a definition.
+        data = f"data/{name}-{uuid.uuid4().hex}"
+        rows.write.parquet((root / data).uri)
         definition = {
+            "data": data,
             "schema": rows.schema.jsonValue(),
             "partition_by": describe(spark, table).partition_by,
             "content": _content(rows),
@@ -80,7 +85,7 @@ def import_tables(
             progress.record(f"{target}.begun", {})
         definition = definitions[name]
         schema = StructType.fromJson(definition["schema"])
-        rows = read_parquet(spark, (root / "data" / name).uri, schema)
+        rows = read_parquet(spark, (root / definition["data"]).uri, schema)
         overwrite_table(rows, target, definition["partition_by"], regroup=False)
         require_equal(target, definition["content"], _content(read_table(spark, target)))
         progress.record(f"{target}.finished", definition["content"])

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaywork.errors import DestinationExists
 from quaywork.operators.reconcile import both_sides
 from quaywork.progress import OnStep, log_step
 from quaywork.session import small_frame
@@ -34,7 +35,9 @@ def sync_folder(
     A copy is a folder of numbered pieces of at most ``piece_lines`` lines. Files are handled in
     batches of ``batch_files``, and each batch's counts and checksums go to ``_manifest`` in the
     destination. A later start skips files that were verified and have not changed size, and
-    redoes all others. Reports the steps ``partly_copied``, ``copied`` and ``verified``.
+    redoes all others. Only copies that this job began are ever replaced.
+
+    Reports the steps ``partly_copied``, ``copied`` and ``verified``.
 
     Returns one row per file, measured on its copy: ``line_count``, ``byte_count``, ``checksum``
     (the sum of its lines' CRC-32) and ``matched``.
@@ -50,6 +53,9 @@ def sync_folder(
 
     for names in batched([name for name in sizes if not verified(name)], batch_files):
         begun = [name for name in names if (destination / name).exists()]
+        if foreign := [name for name in begun if name not in manifest.entries]:
+            raise DestinationExists(", ".join((destination / name).uri for name in foreign))
+        manifest.update(dict.fromkeys(names, {"matched": False}))
         for name in begun:
             _copy_again(source, destination, name, piece_lines)
             on_step("copied", name)

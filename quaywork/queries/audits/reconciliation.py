@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quaywork.operators import reconcile
 from quaywork.plans.audits import copies
 from quaywork.queries.workspace import Workspace
+from quaywork.sources.lines import percent_decoded
 
 
 def reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,7 +31,9 @@ def reconcile_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reconcile_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How incomplete or stale each published snapshot is against the customer master."""
     space = Workspace(spark, sf_dir)
-    return copies.reconcile_snapshots(space.input("cust_master"), space.snapshot_files(), prefix="")
+    customers, snapshots = space.input("cust_master"), space.snapshot_files()
+    report = copies.reconcile_snapshots(customers, snapshots, prefix="")
+    return report.withColumn("folder", percent_decoded(report.folder))
 
 
 def _history_and_replica(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,18 +1,18 @@
 """Writing folders and managed tables. Each query returns what it reads back."""
 
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quaywork.catalog.tables import overwrite_table
-from quaywork.operators.counting import stack
 from quaywork.operators.partitions import file_sizes
 from quaywork.queries.workspace import Workspace
 from quaywork.schemas import CUSTOMER, HISTORY
-from quaywork.session import small_frame
+from quaywork.session import side_by_side, small_frame
 from quaywork.sinks.files import choose_file_count, write_csv, write_folder, write_json
 from quaywork.sources.csv import read_csv_export, well_formed
 from quaywork.sources.json_lines import read_json_export
-from quaywork.storage.location import Location
 
 _FILE_COUNTS = (1, 2, 10)
 
@@ -59,20 +59,17 @@ def table_overwrite_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resize_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the history's rows fall when it is written as one, two and ten files."""
     space = Workspace(spark, sf_dir)
-    history = space.input("txn_history")
-    layouts = []
-    for count in _FILE_COUNTS:
-        folder = Location(spark, space.path(f"files_{count}"))
-        total = write_folder(history, folder.uri, "parquet", files=count)
-        written = spark.read.schema(HISTORY).parquet(folder.literal)
-        layouts.append(file_sizes(written).withColumn("file_count", F.lit(count)))
+    history, root = space.input("txn_history"), space.folder
 
-    files = sorted(stack(layouts).collect())
-    report = []
-    for count in _FILE_COUNTS:
-        sizes = [file.row_count for file in files if file.file_count == count]
+    def layout(count: int) -> list[tuple]:
+        folder = root / f"files_{count}"
+        total = write_folder(history, folder.uri, "parquet", files=count)
+        written = file_sizes(spark.read.schema(HISTORY).parquet(folder.literal))
+        sizes = [file.row_count for file in sorted(written.collect())]
         sizes += [0] * (count - len(sizes))
-        report += [(count, number, rows, total) for number, rows in enumerate(sizes, start=1)]
+        return [(count, number, rows, total) for number, rows in enumerate(sizes, start=1)]
+
+    report = chain(*side_by_side(spark, *(partial(layout, count) for count in _FILE_COUNTS)))
     columns = "file_count int, file_no int, row_count bigint, total_rows bigint"
     return small_frame(spark, report, columns)
 

@@ -18,6 +18,7 @@ from quaywork.session import report_frame, small_frame
 from quaywork.sources.csv import read_csv_export
 from quaywork.sources.drops import list_landing
 from quaywork.sources.json_lines import read_json_export
+from quaywork.sources.lines import percent_decoded
 from quaywork.sources.snapshots import SNAPSHOT_PREFIX
 
 _CSV_COPY = "cust_csv"
@@ -141,7 +142,7 @@ def snapshot_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     if not restored:
         return small_frame(spark, [], f"folder string, {CUSTOMER.toDDL()}")
-    folder = F.lit(restored.snapshot).alias("folder")
+    folder = percent_decoded(F.lit(restored.snapshot)).alias("folder")
     return space.read("customers").select(folder, *CUSTOMER_COLUMNS)
 
 

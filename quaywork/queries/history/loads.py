@@ -55,6 +55,7 @@ def external_table_reattach(spark: SparkSession, sf_dir: str) -> DataFrame:
     attach_history(spark, history.name, history.location)
     history.drop()
     attach_history(spark, history.name, history.location)
+    history.create()
     by_day = history.read().groupBy("load_dt")
     return by_day.agg(
         F.count("*").alias("row_count"),

@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywork.catalog.tables import append_rows
-from quaywork.plans.transfers.exports import export_changed_dates, export_number_ranges, export_table
+from quaywork.plans.transfers.exports import (
+    export_changed_dates,
+    export_number_ranges,
+    export_table,
+)
 from quaywork.queries.workspace import RUN_TS, Workspace
 from quaywork.schemas import CUSTOMER
 from quaywork.session import small_frame
@@ -23,7 +27,7 @@ def daily_table_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def history_incremental_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What three export runs write: at first, after the waiting lines are loaded, and then again."""
+    """What three export runs write: at first, after the waiting lines are loaded, and again."""
     space = Workspace(spark, sf_dir)
     history, bucket = space.hold("txn_history", ["load_dt"]), space.path("bucket")
     runs = [export_changed_dates(spark, history, bucket)]

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import datetime
 from functools import cached_property
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from quaywork import schemas
 from quaywork.catalog.tables import create_database, overwrite_table, read_table
 from quaywork.errors import JobStopped
+from quaywork.operators.partitions import worth_regrouping
 from quaywork.plans.customers.cycle import Run
 from quaywork.progress import StopAfter
 from quaywork.sinks.lines import storable_name, write_named_lines, write_partitioned_lines
@@ -34,8 +34,6 @@ INPUT_SCHEMAS = {
     "run_calendar": schemas.RUN_CALENDAR,
 }
 
-_Result = TypeVar("_Result")
-
 
 class Workspace:
     """A new folder below ``spark.checkpoint.dir`` with a database in it.
@@ -100,11 +98,12 @@ class Workspace:
 
     def hold(self, name: str, partition_by: Sequence[str] = ()) -> str:
         """Hold an input table as a catalog table of the same name, and return its full name."""
-        overwrite_table(self.input(name), self.table(name), partition_by)
-        return self.table(name)
+        rows, table = self.input(name), self.table(name)
+        overwrite_table(rows, table, partition_by, regroup=worth_regrouping(rows, partition_by))
+        return table
 
 
-def with_one_stop(job: Callable[..., _Result], step: str, occurrence: int = 1) -> _Result:
+def with_one_stop[Result](job: Callable[..., Result], step: str, occurrence: int = 1) -> Result:
     """Run a job until it reports a step, stop it there, and start it again."""
     with suppress(JobStopped):
         job(on_step=StopAfter(step, occurrence))

@@ -42,7 +42,7 @@ def parse_csv(lines: DataFrame, schema: StructType, sep: str = ",") -> DataFrame
     converted = {c.name: c.dataType for c in schema if not isinstance(c.dataType, StringType)}
     texts = {name: f"{name}_text" for name in converted}
     values = {name: _typed(F.col(texts[name]), kind) for name, kind in converted.items()}
-    unreadable = {name: F.expr(f"`{name}` IS NULL AND `{texts[name]}` IS NOT NULL") for name in texts}
+    unreadable = {name: F.isnull(name) & F.isnotnull(text) for name, text in texts.items()}
     defect = F.expr(
         f"""CASE WHEN field_count < {len(schema)} THEN 'too_few_fields'
             WHEN field_count > {len(schema)} THEN 'too_many_fields'
@@ -85,7 +85,8 @@ def read_raw_csv(
 def first_line_width(spark: SparkSession, path: str, sep: str = ",") -> int:
     """The field count of the first non-blank line of a file or folder; 0 if there is none."""
     for piece in Location(spark, path).required().files():
-        first = non_blank(read_text(spark, piece.uri)).select(F.size(csv_tokens("line", sep))).head()
+        lines = non_blank(read_text(spark, piece.uri))
+        first = lines.select(F.size(csv_tokens("line", sep))).head()
         if first:
             return first[0]
     return 0

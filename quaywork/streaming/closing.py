@@ -17,7 +17,7 @@ from quaywork.schemas import HISTORY_COLUMNS, TRANSACTION_LINES
 from quaywork.sources.transactions import parse_transactions
 from quaywork.storage.journal import Journal
 from quaywork.storage.location import Location
-from quaywork.storage.scratch import Stored
+from quaywork.storage.scratch import Scratch
 from quaywork.streaming.feed import StreamRun, with_batch_id
 
 
@@ -39,13 +39,10 @@ def close_sale_days(
     A watermark would discard the other rows unseen. Here they go to ``diverted_table`` with a
     ``reason``: ``undated``, ``future`` (sold after they arrived) or ``late``.
     """
+    run.claim(spark, closed_table, open_table, diverted_table)
     # Per batch, the first day that was still open after it.
     borders = Journal(spark, (Location(spark, run.checkpoint) / "open-from").uri)
 
-    def dated(lines: DataFrame) -> DataFrame:
-        arrival_date = F.to_date("arrived_at").alias("arrival_date")
-        return parse_transactions(lines).select("line_id", *HISTORY_COLUMNS, arrival_date, sale_date())
-
     def file_rows(rows: DataFrame, open_from: date) -> None:
         waited = F.datediff("arrival_date", "sale_date")
         late = (waited > grace_days) | (F.col("sale_date") < open_from.isoformat())
@@ -60,17 +57,25 @@ def close_sale_days(
         due = read_table(spark, open_table).where(is_due).drop("batch_id")
         replace_partitions(due, closed_table, ["sale_date"])
 
-    def write(batch: Stored, batch_id: int) -> None:
+    def advance(lines: DataFrame, batch_id: int) -> None:
+        open_from = date.fromisoformat(borders[str(batch_id - 1)]) if batch_id else date.min
+        dated = parse_transactions(lines).select(
+            "line_id", *HISTORY_COLUMNS, F.to_date("arrived_at").alias("arrival_date"), sale_date()
+        )
+        with Scratch(spark) as scratch:
+            rows = scratch.store(with_batch_id(dated, batch_id)).rows
+            file_rows(rows, open_from)
+            today = rows.agg(F.max("arrival_date")).first()[0]
+        new_open_from = max(open_from, today - timedelta(grace_days)) if today else open_from
+        publish_days(open_from, new_open_from)
+        borders.record(str(batch_id), new_open_from.isoformat())
+
+    def write(lines: DataFrame, batch_id: int) -> None:
         if str(batch_id) not in borders:
-            open_from = date.fromisoformat(borders[str(batch_id - 1)]) if batch_id else date.min
-            file_rows(with_batch_id(batch.rows, batch_id), open_from)
-            today = batch.rows.agg(F.max("arrival_date")).first()[0]
-            new_open_from = max(open_from, today - timedelta(grace_days)) if today else open_from
-            publish_days(open_from, new_open_from)
-            borders.record(str(batch_id), new_open_from.isoformat())
+            advance(lines, batch_id)
         # Published days leave the open table only after the record, so a replay never needs them.
         border = borders[str(batch_id)]
         published = [day for day in partition_values(spark, open_table) if day < border]
         drop_partitions(spark, open_table, published)
 
-    run.reduce_each_batch(run.read(spark, feed, TRANSACTION_LINES), dated, write)
+    run.for_each_batch(run.read(spark, feed, TRANSACTION_LINES), write)

@@ -8,7 +8,7 @@ from quaywork.operators.picking import last_per_key
 from quaywork.schemas import CUSTOMER, CUSTOMER_COLUMNS, CUSTOMER_LINES
 from quaywork.sources.csv import parse_csv
 from quaywork.sources.drops import drop_customers, only_drops
-from quaywork.storage.scratch import Stored
+from quaywork.storage.scratch import Scratch
 from quaywork.streaming.feed import StreamRun, fold_batch, with_batch_id
 
 
@@ -19,6 +19,7 @@ def ingest_customers(
 
     Both are partitioned by ``drop_date``. Lines of files that are not drops are ignored.
     """
+    run.claim(spark, table, quarantine)
     judged = parse_csv(only_drops(run.read(spark, feed, CUSTOMER_LINES)), CUSTOMER)
     sound = judged.where(F.isnull("defect")).select("line_id", *CUSTOMER_COLUMNS, "drop_date")
     malformed = judged.where(F.isnotnull("defect")).select(
@@ -35,21 +36,22 @@ def upsert_customers(
     The last line of the latest drop wins, so an old drop that comes late only adds to
     ``sightings`` and may move ``first_drop_date`` back.
     """
+    run.claim(spark, table)
 
-    def latest_per_id(lines: DataFrame) -> DataFrame:
-        return last_per_key(
+    def write(lines: DataFrame, batch_id: int) -> None:
+        latest = last_per_key(
             drop_customers(lines).where(F.isnotnull("id")),
             ["id"],
             ["drop_date", "line_id"],
             F.min("drop_date").alias("first_drop_date"),
             F.count("*").alias("sightings"),
         )
+        with Scratch(spark) as scratch:
+            stored = scratch.store(with_batch_id(latest, batch_id)).rows
+            changes = in_key_buckets(stored, table, "id", buckets)
+            fold_batch(changes, table, ["id"], BUCKET, _combine_sightings)
 
-    def write(customers: Stored, batch_id: int) -> None:
-        changes = in_key_buckets(with_batch_id(customers.rows, batch_id), table, "id", buckets)
-        fold_batch(changes, table, ["id"], BUCKET, _combine_sightings)
-
-    run.reduce_each_batch(run.read(spark, feed, CUSTOMER_LINES), latest_per_id, write)
+    run.for_each_batch(run.read(spark, feed, CUSTOMER_LINES), write)
 
 
 def _combine_sightings(stored: Column, incoming: Column) -> Column:

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from quaywork.catalog.tables import read_table, sql_name
+from quaywork.errors import DestinationExists
 from quaywork.operators.merge import Resolve, merge_into
 from quaywork.progress import OnStep, log_step
+from quaywork.session import settings
 from quaywork.storage.location import Location
-from quaywork.storage.scratch import Scratch, Stored
+
+WriteBatch = Callable[[DataFrame, int], None]
 
 # By default Spark ignores a file that is a week older than the newest one. No file is too late.
 _ANY_AGE = "36500d"
@@ -39,6 +43,18 @@ class StreamRun:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(Location(spark, feed).required().literal)
 
+    def claim(self, spark: SparkSession, *tables: str) -> None:
+        """Refuse to start afresh on tables that hold the rows of another checkpoint.
+
+        Batch numbers would begin at 0 again, and new batches would pass for replays of old ones.
+        """
+        if Location(spark, self.checkpoint).names():
+            return
+        for table in tables:
+            exists = spark.catalog.tableExists(sql_name(table))
+            if exists and not read_table(spark, table).isEmpty():
+                raise DestinationExists(f"{table} has rows, but {self.checkpoint} has no progress")
+
     def append_to_tables(self, streams: dict[str, DataFrame], partition_by: str) -> None:
         """Append each stream to its table through Spark's file sink, which is exactly-once.
 
@@ -48,40 +64,31 @@ class StreamRun:
         try:
             for number, (table, rows) in enumerate(streams.items()):
                 writer = self._writer(rows, number).format("parquet").partitionBy(partition_by)
-                queries.append(writer.toTable(table))
+                queries.append(writer.toTable(sql_name(table)))
         except Exception:
             _stop(queries)
             raise
         _await(queries)
 
-    def for_each_batch(
-        self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
+    def for_each_batch(self, rows: DataFrame, write: WriteBatch) -> None:
         """Hand each batch and its number to ``write``, which must be safe to repeat."""
+        _await([self._batch_writer(rows, write).start()])
 
-        def write_and_report(batch: DataFrame, batch_id: int) -> None:
-            write(batch, batch_id)
-            self.on_step("batch_written", str(batch_id))
-
-        _await([self._writer(rows).outputMode(mode).foreachBatch(write_and_report).start()])
-
-    def reduce_each_batch(
-        self,
-        rows: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame],
-        write: Callable[[Stored, int], None],
-        mode: str = "append",
-    ) -> None:
-        """Store what ``reduce`` makes of each batch, and hand that to ``write``.
+    def for_each_update(self, totals: DataFrame, write: WriteBatch, state_partitions: int) -> None:
+        """As :meth:`for_each_batch`, for the rows of a streaming aggregate that a batch changed.
 
-        The batch is read and parsed once, however often ``write`` looks at the result.
+        Every state partition costs files in every batch, so small state should ask for few.
         """
+        with settings(totals.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+            query = self._batch_writer(totals, write).outputMode("update").start()
+        _await([query])
 
-        def store_and_write(batch: DataFrame, batch_id: int) -> None:
-            with Scratch(rows.sparkSession) as scratch:
-                write(scratch.store(reduce(batch)), batch_id)
+    def _batch_writer(self, rows: DataFrame, write: WriteBatch) -> DataStreamWriter:
+        def write_and_report(batch: DataFrame, batch_id: int) -> None:
+            write(batch, batch_id)
+            self.on_step("batch_written", str(batch_id))
 
-        self.for_each_batch(rows, store_and_write, mode)
+        return self._writer(rows).foreachBatch(write_and_report)
 
     def _writer(self, rows: DataFrame, number: int = 0) -> DataStreamWriter:
         folder = Location(rows.sparkSession, self.checkpoint) / f"query-{number}"

@@ -25,6 +25,7 @@ def reconcile_continuously(
     then worked out anew for the load dates that the batch touched, and for no others, so one
     disappears whenever the other side catches up. Both feeds are folders of history rows.
     """
+    run.claim(spark, table, counts_table)
 
     def write(rows: DataFrame, batch_id: int) -> None:
         counts = with_batch_id(rows.groupBy(*_KEY).agg(*side_counts()), batch_id)

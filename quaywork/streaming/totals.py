@@ -8,7 +8,7 @@ from quaywork.functions.numbers import add_totals, amount_sum
 from quaywork.operators.merge import merge_into
 from quaywork.schemas import TRANSACTION, TRANSACTION_LINES
 from quaywork.sources.transactions import parse_transactions
-from quaywork.storage.scratch import Scratch, Stored
+from quaywork.storage.scratch import Scratch
 from quaywork.streaming.feed import StreamRun, fold_batch, with_batch_id
 
 
@@ -19,13 +19,14 @@ def total_sale_days(customers: DataFrame, feed: str, table: str, run: StreamRun)
     meets them, so a busy customer brings one row per day to the join.
     """
     spark = customers.sparkSession
+    run.claim(spark, table)
     keys = ["sale_date", "custprofession"]
     by_id = customers.groupBy(F.col("id").alias("custno"))
-    with Scratch(spark) as scratch:
-        professions = scratch.store(by_id.agg(F.min("custprofession").alias("custprofession")))
+    with Scratch(spark) as lasting:
+        professions = lasting.store(by_id.agg(F.min("custprofession").alias("custprofession")))
 
-        def totals(lines: DataFrame) -> DataFrame:
-            return (
+        def write(lines: DataFrame, batch_id: int) -> None:
+            totals = (
                 parse_transactions(lines)
                 .groupBy("custno", sale_date())
                 .agg(F.count("*").alias("row_count"), amount_sum())
@@ -34,11 +35,11 @@ def total_sale_days(customers: DataFrame, feed: str, table: str, run: StreamRun)
                 .agg(F.sum("row_count").alias("row_count"), F.sum("amount_sum").alias("amount_sum"))
                 .withColumn("sale_month", F.trunc("sale_date", "month"))
             )
+            with Scratch(spark) as scratch:
+                changes = scratch.store(with_batch_id(totals, batch_id)).rows
+                fold_batch(changes, table, keys, "sale_month", _add_up)
 
-        def write(batch: Stored, batch_id: int) -> None:
-            fold_batch(with_batch_id(batch.rows, batch_id), table, keys, "sale_month", _add_up)
-
-        run.reduce_each_batch(run.read(spark, feed, TRANSACTION_LINES), totals, write)
+        run.for_each_batch(run.read(spark, feed, TRANSACTION_LINES), write)
 
 
 def count_hourly_intake(spark: SparkSession, feed: str, table: str, run: StreamRun) -> None:
@@ -47,6 +48,7 @@ def count_hourly_intake(spark: SparkSession, feed: str, table: str, run: StreamR
     There is no watermark, so no line is too late. The stream's state is one row per hour, and
     each batch stores the new counts of the hours that it changed.
     """
+    run.claim(spark, table)
     hours = (
         parse_transactions(run.read(spark, feed, TRANSACTION_LINES))
         .groupBy(
@@ -61,13 +63,13 @@ def count_hourly_intake(spark: SparkSession, feed: str, table: str, run: StreamR
         )
     )
 
-    def with_month(changed: DataFrame) -> DataFrame:
-        return changed.withColumn("arrival_month", F.trunc("arrival_date", "month"))
-
-    def write(changed: Stored, _batch_id: int) -> None:
-        merge_into(changed.rows, table, ["arrival_date", "arrival_hour"], "arrival_month")
+    def write(changed: DataFrame, _batch_id: int) -> None:
+        by_month = changed.withColumn("arrival_month", F.trunc("arrival_date", "month"))
+        with Scratch(spark) as scratch:
+            changes = scratch.store(by_month).rows
+            merge_into(changes, table, ["arrival_date", "arrival_hour"], "arrival_month")
 
-    run.reduce_each_batch(hours, with_month, write, mode="update")
+    run.for_each_update(hours, write, state_partitions=4)
 
 
 def _add_up(stored: Column, incoming: Column) -> Column:

@@ -21,11 +21,14 @@ from quaywork.streaming.feed import StreamRun, with_batch_id
 
 def load_history(spark: SparkSession, feed: str, table: str, run: StreamRun) -> None:
     """Append every arriving line to a history partitioned by ``load_dt``, exactly once."""
+    run.claim(spark, table)
     rows = parse_transactions(run.read(spark, feed, TRANSACTION_LINES))
     run.append_to_tables({table: rows.select("line_id", *HISTORY_COLUMNS)}, "load_dt")
 
 
-def pass_on_once(history: DataFrame, feed: str, table: str, quarantine: str, run: StreamRun) -> None:
+def pass_on_once(
+    history: DataFrame, feed: str, table: str, quarantine: str, run: StreamRun
+) -> None:
     """Pass each transaction on once: hold back unchanged resends, but let corrections through.
 
     A row is emitted unless ``history`` or an earlier batch has the very same one. The output
@@ -33,6 +36,7 @@ def pass_on_once(history: DataFrame, feed: str, table: str, quarantine: str, run
     late it comes. Lines without a transaction number are quarantined.
     """
     spark = history.sparkSession
+    run.claim(spark, table, quarantine)
     create_table(spark, table, schema_of(TRANSACTION, batch_id=LongType()), ["batch_id"])
 
     def write(lines: DataFrame, batch_id: int) -> None:

@@ -17,8 +17,10 @@ _NAMES = ["Ada", "ada ", "\tADA", "Bo", "Élan", "éLAN", "砚𠮷", "￮", "unk
 _TEXTS = [*_NAMES, "a,b", 'say "hi"', "back\\slash", '"', "#1", "null", "x ", "y\x85", "z" * 3000]
 _ID_TEXTS = ["", "007", "+7", "-0", " 7", "7 ", "7.0", "7\x85", "x", "٧", str(GREATEST), str(2**63)]
 _AGE_TEXTS = ["30", "30", "30", "31", "", "-1", "32767", "32768", "3e1", "\\N", '"30"', '""']
-_NUMBER_TEXTS = ["", "\\N", "007", "+8", "6.7", "-0.5", "9.0", " 7 ", "1e3", "T1", str(LEAST), str(2**63)]
-_AMOUNT_TEXTS = ["1.5", "1.50", "20", "-3.25", " 4 ", "2E1", "-0", "0", "", "\\N", "$5", "inf", "\t6"]
+_NUMBER_TEXTS = ["", "\\N", "007", "+8", "6.7", "-0.5", "9.0", " 7 ", "1e3", "T1"]
+_NUMBER_TEXTS += [str(LEAST), str(2**63)]
+_AMOUNT_TEXTS = ["1.5", "1.50", "20", "-3.25", " 4 ", "2E1", "-0", "0"]
+_AMOUNT_TEXTS += ["", "\\N", "$5", "inf", "\t6"]
 _DATES = ["2024-02-28", "2024-02-29", "2024-03-01", "2024-03-05", "2023-12-31", "2042-01-19"]
 _BAD_DATES = ["2023-02-29", "2024-3-1", " 2024-03-01", "0000-00-00", "", "1500-06-01", "9999-12-31"]
 _AMOUNTS = [1.5, 20.0, -3.25, 0.0, -0.0, None, float("nan"), float("inf"), float("-inf")]
@@ -123,7 +125,8 @@ def _customer_lines(draw: random.Random) -> list[tuple]:
 
 
 def _history(draw: random.Random) -> list[tuple]:
-    numbers = [None, GREATEST, GREATEST - 2, -1, 0, 63, 64, 2**40, *range(-70, 200, 3), *range(60, 70)]
+    numbers = [None, GREATEST, GREATEST - 2, -1, 0, 63, 64, 2**40]
+    numbers += [*range(-70, 200, 3), *range(60, 70)]
     texts = [None, "", " ", "a", "A", "a ", "￮", "𠮷"]
 
     def row(load_dt: str) -> tuple:
@@ -172,7 +175,8 @@ def _transaction_lines(draw: random.Random, history: list[tuple]) -> list[tuple]
             *draw.choices(["c", "", "\\N", "砚"], k=3),
             "extra",
         ]
-        resent = ",".join("\\N" if value is None else str(value) for value in draw.choice(history)[:9])
+        loaded = draw.choice(history)[:9]
+        resent = ",".join("\\N" if value is None else str(value) for value in loaded)
         made = ",".join(fields[: draw.choice([1, 4, 9, 9, 9, 9, 9, 9, 10])])
         return draw.choices([made, resent, "", " "], [30, 8, 1, 1])[0]
 

@@ -35,4 +35,4 @@ def names_in(folder: Path) -> list[str]:
 def history_of(spark: SparkSession, rows: list[tuple], columns: str = "txnno load_dt") -> DataFrame:
     """A history in which only the named columns are filled."""
     filled = [dict(zip(columns.split(), row, strict=True)) for row in rows]
-    return small_frame(spark, [[row.get(name) for name in HISTORY.names] for row in filled], HISTORY)
+    return small_frame(spark, [list(map(row.get, HISTORY.names)) for row in filled], HISTORY)

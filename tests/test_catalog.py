@@ -13,7 +13,7 @@ from quaywork.catalog.tables import (
     replace_partitions,
 )
 from quaywork.catalog.text_tables import TextTable
-from quaywork.errors import CheckFailed, SourceMissing
+from quaywork.errors import CheckFailed, DestinationExists, SourceMissing
 from quaywork.schemas import schema_of
 from quaywork.session import small_frame
 from tests.comparing import assert_rows
@@ -76,6 +76,12 @@ def test_text_table_load_replaces_rows_and_keeps_the_source(spark, db, tmp_path)
     assert (tmp_path / "first").exists() and (tmp_path / "second").exists()
 
 
+def test_text_table_does_not_adopt_another_kind_of_table(spark, db, pairs):
+    overwrite_table(pairs((1, "a")), f"{db}.t")
+    with pytest.raises(DestinationExists):
+        TextTable(spark, f"{db}.t", PAIR).create()
+
+
 def test_external_text_table_outlives_its_definition(spark, db, tmp_path, pairs):
     table = TextTable(spark, f"{db}.t", PAIR, ("day",), str(tmp_path / "external"))
     table.create()

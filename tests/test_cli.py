@@ -45,7 +45,8 @@ def test_cycle_and_an_audit_of_its_table(spark, call, db, tmp_path):
         f" --journal {tmp_path}/journal"
     )
     assert lines_in(tmp_path / "out" / "custs_030624") == ["1,a,b,30,c"]
-    call(f"--output {tmp_path}/counts audit reconcile-counts --source {db}.t --target {db}.t --strict")
+    audit = f"audit reconcile-counts --source {db}.t --target {db}.t --strict"
+    call(f"--output {tmp_path}/counts {audit}")
     assert_rows(spark.read.parquet(f"{tmp_path}/counts"), [(1, 1, True)])
 
 

@@ -36,7 +36,7 @@ def land(tmp_path):
     return lambda day, *lines: put(tmp_path / "landing" / f"custs_03{day:02d}24", *lines)
 
 
-def test_refresh_keeps_the_table_without_a_drop_and_empties_it_for_a_bad_one(spark, db, landing, land):
+def test_refresh_skips_a_missing_drop_but_loads_an_empty_one(spark, db, landing, land):
     overwrite_table(spark.range(2), f"{db}.t")
     land(2, "malformed")
     assert refresh_table(spark, landing, f"{db}.t", march(1)).status == "absent"
@@ -168,7 +168,12 @@ def test_change_feed_can_be_extended_drop_by_drop(spark, tmp_path, landing, land
         feed = write_change_feed(spark, landing, str(tmp_path / "feed"), since=march(day))
     assert_rows(
         feed.selectExpr("day(drop_date)", "change_kind", "changed_columns"),
-        [(1, "insert", None), (2, "update", "custlname,custage"), (4, "delete", None), (5, "insert", None)],
+        [
+            (1, "insert", None),
+            (2, "update", "custlname,custage"),
+            (4, "delete", None),
+            (5, "insert", None),
+        ],
     )
     assert names_in(tmp_path / "feed") == [f"drop_date={march(day)}" for day in drops]
 

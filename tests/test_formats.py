@@ -71,7 +71,7 @@ def test_typed_read_is_the_same_whatever_is_selected(spark, tmp_path):
 
 def test_each_defect_is_named(spark):
     judged = parse_csv(lines_of(spark, CUSTOMER_LINES), CUSTOMER).dropna(subset="defect")
-    defects = {line: verdict for line, verdict in CUSTOMER_LINES.items() if isinstance(verdict, str)}
+    defects = {line: found for line, found in CUSTOMER_LINES.items() if isinstance(found, str)}
     assert dict(tuples(judged.select("line", "defect"))) == defects
 
 
@@ -87,7 +87,8 @@ def test_raw_read_is_as_wide_as_the_first_filled_line(spark, tmp_path):
     put(tmp_path / "drop[1]" / "part-2", " ", "")
     put(tmp_path / "drop[1]" / "part-9", "", "a,b", "c")
     put(tmp_path / "drop[1]" / "part-10", "d,e,f")
-    assert_rows(read_raw_csv(spark, str(tmp_path / "drop[1]")), [("a", "b"), ("c", None), ("d", "e")])
+    rows = read_raw_csv(spark, str(tmp_path / "drop[1]"))
+    assert_rows(rows, [("a", "b"), ("c", None), ("d", "e")])
     with pytest.raises(SourceMissing):
         read_raw_csv(spark, str(tmp_path / "other"))
 
@@ -142,7 +143,8 @@ def test_line_id_restores_the_order_across_pieces_and_blocks(spark, tmp_path):
 
 def test_csv_export_changes_nothing_but_outer_white_space(spark, tmp_path):
     texts = all_texts('a,"\\ \n\r#', 4)
-    rows = small_frame(spark, [(text, n, text) for n, text in enumerate(texts)], "a string, n int, b string")
+    records = [(text, n, text) for n, text in enumerate(texts)]
+    rows = small_frame(spark, records, "a string, n int, b string")
     assert write_csv(rows, str(tmp_path / "out"), files=2) == len(texts)
     bare = [text.strip(WHITE_SPACE) or None for text in texts]
     assert_rows(
@@ -175,7 +177,7 @@ def test_existing_folder_is_replaced_only_on_request(spark, tmp_path, write):
 
 
 def test_failed_write_leaves_nothing_behind(spark, tmp_path):
-    failing = spark.range(9).selectExpr("id", "if(id = 8, raise_error('disk on fire'), 'x') AS text")
+    failing = spark.range(9).selectExpr("id", "if(id = 8, raise_error('disk on fire'), 'x') AS t")
     with pytest.raises(Exception, match="disk on fire"):
         write_csv(failing, str(tmp_path / "out"), files=1)
     assert list(tmp_path.iterdir()) == []
@@ -194,7 +196,8 @@ def test_drop_names_are_dated_alike_in_python_and_spark(spark):
     expected = {"custs_022924": date(2024, 2, 29), "custs_010199": date(2099, 1, 1)}
     expected |= dict.fromkeys([*strays, "custs_٠٣٠١٢٤"])
     assert {name: date_of_drop(name) for name in expected} == expected
-    assert dict(tuples(lines_of(spark, expected).select("line", drop_date(F.col("line"))))) == expected
+    dated = lines_of(spark, expected).select("line", drop_date(F.col("line")))
+    assert dict(tuples(dated)) == expected
 
 
 def test_drop_may_be_a_file_or_a_folder_or_absent(spark, tmp_path):
@@ -210,7 +213,8 @@ def test_stamps_agree_in_python_and_spark(spark):
     expected = ("x030524", "x2024-03-05", "x20240305102045")
     moments = small_frame(spark, [(moment,)], "moment timestamp_ntz")
     assert tuple(style.text(moment, "x") for style in Stamp) == expected
-    assert moments.select(*(style.column(F.col("moment"), "x") for style in Stamp)).first() == expected
+    stamped = moments.select(*(style.column(F.col("moment"), "x") for style in Stamp))
+    assert stamped.first() == expected
 
 
 def test_only_exact_real_days_are_valid_dates(spark):

@@ -144,10 +144,11 @@ def test_compaction_sizes_files_and_takes_over_only_when_counts_agree(
     report = compact_to_columnar(spark, waiting, f"{db}.compact", file_megabytes=1)
     assert_rows(report.drop("text_bytes"), [(FIRST, 5, 25_000), (SECOND, 5, 5)])
     files = spark.table(f"{db}.compact").inputFiles()
-    assert 1 < sum(FIRST in file for file in files) <= 3 and sum(SECOND in file for file in files) == 1
+    assert 1 < sum(FIRST in file for file in files) <= 3
+    assert sum(SECOND in file for file in files) == 1
 
     parse = maintenance.history_rows
-    monkeypatch.setattr(maintenance, "history_rows", lambda lines: parse(lines).dropna(subset="txnno"))
+    monkeypatch.setattr(maintenance, "history_rows", lambda lines: parse(lines).where("txnno >= 0"))
     with pytest.raises(CheckFailed):
         compact_to_columnar(spark, waiting, f"{db}.compact")
     assert spark.table(f"{db}.compact").count() == 25_005

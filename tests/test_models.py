@@ -28,8 +28,9 @@ def test_clipping_in_tasks_and_in_jobs_equals_plain_clipping(spark, task_values)
     amounts = {None: [*usual, 1e3, 1e6, 1e30, 1e-9], "usual": usual[:9], "equal": [0.1] * 7}
     rows = [(category, amount) for category, values in amounts.items() for amount in values]
     rows += [("equal", 0.0), ("equal", float("inf")), ("refunds", -1.0)]
-    found = derive_amount_limits(history_of(spark, rows, "category amount"), task_values=task_values)
-    assert_rows(found, [(category, *clipped_limits(values)) for category, values in amounts.items()])
+    history = history_of(spark, rows, "category amount")
+    expected = [(category, *clipped_limits(values)) for category, values in amounts.items()]
+    assert_rows(derive_amount_limits(history, task_values=task_values), expected)
 
 
 @pytest.mark.parametrize("offsets", [[0], [0, 1, 2], [0, 1, 7, 8, 9, 14, 30, 31, 37]])
@@ -105,7 +106,8 @@ def test_linkage_finds_planted_duplicates_and_spares_namesakes(spark, db):
     records += [(new, *changes[old % 5](*people[old])) for new, old in planted.items()]
 
     link_customers(small_frame(spark, records, CUSTOMER), f"{db}.persons", f"{db}.model")
-    linked = dict(tuples(spark.table(f"{db}.persons").where("id != person_id").select("id", "person_id")))
+    persons = tuples(spark.table(f"{db}.persons").select("id", "person_id"))
+    linked = {customer: person for customer, person in persons if customer != person}
     right = Counter(old % 5 for new, old in linked.items() if planted.get(new) == old)
     assert len(right) == 5 and min(right.values()) >= 90
     assert right.total() >= 0.98 * len(linked)

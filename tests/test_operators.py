@@ -22,6 +22,8 @@ from tests import brute_force
 from tests.comparing import assert_rows, tuples
 from tests.files import data_files
 
+# A third of the rows share one key, and another third has none.
+SKEWED_KEY = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -32,15 +34,14 @@ def scratch(spark):
 
 
 def test_lookup_keeps_every_fact_once(spark, scratch, either_join):
-    facts = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    facts = spark.range(6000).selectExpr("id", SKEWED_KEY)
     lookup = scratch.store(spark.range(3000).selectExpr("id AS key", "id * 2 AS double"))
     expected = [(n, key, key * 2 if key and key < 3000 else None) for n, key in tuples(facts)]
     assert_rows(lookup_join(facts, lookup, ["key"]), expected)
 
 
 def test_lookup_without_broadcast_spreads_hot_and_null_keys(spark, scratch):
-    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
-    facts = spark.range(0, 60_000, numPartitions=8).selectExpr(key)
+    facts = spark.range(0, 60_000, numPartitions=8).selectExpr(SKEWED_KEY)
     lookup = scratch.store(spark.range(60_000).selectExpr("id AS key", "id AS value"))
     with settings(spark, {**NO_MERGING, "spark.sql.autoBroadcastJoinThreshold": "1k"}):
         sizes = tuples(partition_sizes(lookup_join(facts, lookup, ["key"])))
@@ -51,13 +52,15 @@ def test_narrowing_keeps_all_wanted_keys_and_few_others(spark, scratch):
     wanted = [-50_000, *range(1000, 9000), 49_999]
     stored = scratch.store(small_frame(spark, [(n,) for n in wanted], "id long"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
-        kept = {n for (n,) in tuples(narrow_to(spark.range(-90_000, 90_000), stored, "id", scratch))}
+        narrowed = narrow_to(spark.range(-90_000, 90_000), stored, "id", scratch)
+        kept = {n for (n,) in tuples(narrowed)}
     assert kept >= set(wanted) and len(kept) < len(wanted) + 100
 
 
 def test_as_of_takes_the_latest_state_with_its_nulls(spark, scratch, either_join):
     first, second, third, fourth = (date(2024, 3, day) for day in (1, 2, 3, 4))
-    states = small_frame(spark, [(1, second, "old"), (1, fourth, None)], "k int, since date, v string")
+    changes = [(1, second, "old"), (1, fourth, None)]
+    states = small_frame(spark, changes, "k int, since date, v string")
     expected = [
         (1, first, None, None),
         (1, second, second, "old"),

@@ -108,7 +108,8 @@ def test_amount_percentiles_are_within_half_a_percent_of_rank(result, select):
         for pct, _, amount in points:
             below, up_to = bisect_left(values, amount), bisect_right(values, amount)
             assert below < up_to
-            assert below <= (pct / 100 + 0.005) * size + 1 and up_to >= (pct / 100 - 0.005) * size - 1
+            assert below <= (pct / 100 + 0.005) * size + 1
+            assert up_to >= (pct / 100 - 0.005) * size - 1
 
 
 def test_heavy_keys_are_all_found_and_none_is_light(result, select):

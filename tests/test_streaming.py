@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quaywork.catalog.tables import partition_values, read_table
-from quaywork.errors import JobStopped
+from quaywork.errors import DestinationExists, JobStopped
 from quaywork.queries.plain_sql import plain_sql
 from quaywork.queries.streams import feeds
 from quaywork.queries.streams.replay import Replay
@@ -74,7 +74,9 @@ def test_replaying_every_batch_changes_nothing(spark, awkward_dir, monkeypatch,
                 job(replace(run, on_step=crash_once_per_batch))
 
     play = Replay.play
-    monkeypatch.setattr(Replay, "play", lambda it, job: play(it, partial(restart_after_crashes, job)))
+    monkeypatch.setattr(
+        Replay, "play", lambda replay, job: play(replay, partial(restart_after_crashes, job))
+    )
     assert_matches_sql(query(spark, str(awkward_dir)), awkward_dir, plain_sql(query))
     assert len(crashed) == 3
 
@@ -90,10 +92,20 @@ def test_ingest_fills_table_and_quarantine_once_across_restarts(spark, db, feed,
     assert_rows(read_table(spark, f"{db}.rejected").select("line_id"), [(1,), (21,)])
 
 
+def test_new_checkpoint_on_a_filled_table_is_refused(spark, db, tmp_path, feed, deliver, run):
+    deliver(arriving(1, 1, "1"))
+    load_history(spark, feed, f"{db}.t", run)
+    with pytest.raises(DestinationExists):
+        load_history(spark, feed, f"{db}.t", StreamRun(str(tmp_path / "other")))
+
+
 def test_history_load_can_run_continuously(spark, db, feed, deliver, run):
+    def loaded_rows():
+        return spark.catalog.tableExists(f"{db}.t") and read_table(spark, f"{db}.t").count()
+
     def wait_for(rows):
         deadline = time.monotonic() + 40
-        while not (spark.catalog.tableExists(f"{db}.t") and read_table(spark, f"{db}.t").count() == rows):
+        while loaded_rows() != rows:
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.2)
 

@@ -8,7 +8,11 @@ from quaywork.catalog.tables import overwrite_table, read_table, replace_partiti
 from quaywork.errors import CheckFailed, DestinationExists, JobStopped, SourceMissing
 from quaywork.plans.transfers import copies
 from quaywork.plans.transfers.copies import Copy, Transfer, copy_inbound, copy_outbound
-from quaywork.plans.transfers.exports import export_changed_dates, export_number_ranges, export_table
+from quaywork.plans.transfers.exports import (
+    export_changed_dates,
+    export_number_ranges,
+    export_table,
+)
 from quaywork.plans.transfers.migration import export_tables, import_tables, migrate_tables
 from quaywork.plans.transfers.sync import sync_folder
 from quaywork.progress import StopAfter
@@ -35,7 +39,11 @@ def test_transfer_writes_one_stamped_file_and_never_twice(spark, tmp_path):
 
 def test_transfer_reports_a_lost_row_and_fails_on_request(spark, tmp_path, monkeypatch):
     write = copies.write_csv
-    monkeypatch.setattr(copies, "write_csv", lambda rows, path, files: write(rows.limit(1), path) + 1)
+
+    def lose_a_row(rows, path, files):
+        return write(rows.limit(1), path, files=files) + 1
+
+    monkeypatch.setattr(copies, "write_csv", lose_a_row)
     source = str(put(tmp_path / "in", "1,a", "2,b"))
     assert not copies.transfer_validated(spark, source, str(tmp_path / "a"), MOMENT).matched
     with pytest.raises(CheckFailed):
@@ -108,6 +116,14 @@ def test_sync_copies_a_changed_file_again(spark, tmp_path):
     assert lines_in(tmp_path / "out") == ["second version"]
 
 
+def test_sync_never_replaces_what_it_did_not_write(spark, tmp_path):
+    put(tmp_path / "in" / "a", "ours")
+    put(tmp_path / "out" / "a", "theirs")
+    with pytest.raises(DestinationExists):
+        sync_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert lines_in(tmp_path / "out") == ["theirs"]
+
+
 def test_migration_needs_only_the_folder_and_keeps_every_value(spark, db, tmp_path):
     rows = [(1, "", " a\r\n", None, "砚"), (None, None, None, 3, None), (None, None, None, 3, None)]
     overwrite_table(small_frame(spark, rows, CUSTOMER), f"{db}.t", ["custage"])
@@ -138,7 +154,8 @@ def test_migration_skips_finished_tables_and_spares_foreign_ones(spark, db, tmp_
 def test_migration_notices_data_altered_on_the_way(spark, db, tmp_path):
     overwrite_table(spark.range(3), f"{db}.t")
     export_tables(spark, [f"{db}.t"], str(tmp_path / "bucket"))
-    spark.range(1, 4).write.mode("overwrite").parquet(str(tmp_path / "bucket" / "data" / "t"))
+    [data] = (tmp_path / "bucket" / "data").iterdir()
+    spark.range(1, 4).write.mode("overwrite").parquet(str(data))
     with pytest.raises(CheckFailed):
         import_tables(spark, str(tmp_path / "bucket"), f"{db}_new")
 
