@@ -1,7 +1,8 @@
 """The command line: one subcommand per job, for a scheduler to call.
 
-A job's options are the parameters of its function. A dataset is given as a table name or as the
-path of a Parquet file or folder. The outcome is printed, and a failed job exits with status 1.
+A job's options are the parameters of its function. A dataset is given as a table name, as the path
+of Parquet data, or as "text:" plus a folder of customer or transaction files. The outcome is
+printed, and a failed job exits with status 1.
 """
 
 import argparse
@@ -32,6 +33,9 @@ from quaywork.plans.history import loads, maintenance, merges, reads
 from quaywork.plans.reports import enrichment, spending
 from quaywork.plans.transfers import copies, exports, migration, sync
 from quaywork.queries import run_query
+from quaywork.session import settings
+from quaywork.sources.lines import read_lines
+from quaywork.sources.transactions import list_load_dates, read_transaction_lines
 from quaywork.streaming import closing, customers, replica, totals, transactions
 from quaywork.streaming.feed import StreamRun
 
@@ -40,6 +44,7 @@ JOBS: dict[str, list[Callable]] = {
         copies.transfer_validated,
         copies.copy_inbound,
         copies.copy_outbound,
+        copies.copy_backlog,
         sync.sync_folder,
         exports.export_table,
         exports.export_changed_dates,
@@ -226,13 +231,25 @@ def _job_arguments(options: argparse.Namespace, spark: SparkSession) -> dict[str
         elif kind is StreamRun:
             value = StreamRun(options.checkpoint, options.files_per_batch, options.interval)
         elif kind is DataFrame:
-            value = spark.read.parquet(value) if "/" in value else read_table(spark, value)
+            value = _dataset(spark, value)
         elif kind is StructType and isinstance(value, str):
             value = StructType.fromDDL(value)
         arguments[name] = value
     return arguments
 
 
+def _dataset(spark: SparkSession, name: str) -> DataFrame:
+    if name.startswith("text:"):
+        folder = name.removeprefix("text:")
+        read = read_transaction_lines if list_load_dates(spark, folder) else read_lines
+        return read(spark, folder)
+    if "/" not in name:
+        return read_table(spark, name)
+    # Load dates are text everywhere, so they must not be taken for dates in folder names.
+    with settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        return spark.read.parquet(name)
+
+
 def _report(outcome: Any, output: str | None) -> None:
     """Print an outcome as JSON. Rows in it are written to ``output``, or else previewed."""
 

@@ -49,12 +49,15 @@ def worth_regrouping(rows: DataFrame, partition_by: Sequence[str]) -> bool:
     return files > 2 * (tasks + values) or 2 * tasks < min(cores, values)
 
 
-def sketch_whole(rows: DataFrame, build: Sequence[Column], merge: Sequence[Column]) -> DataFrame:
-    """One row of sketches over all ``rows``, or no row if there are none.
+def partial_sketches(rows: DataFrame, by: Sequence[str], *sketches: Column) -> DataFrame:
+    """A few hundred rows of ``sketches`` per group at most, for a second aggregate to merge.
 
-    The aggregates ``build`` run per group of tasks and ``merge`` combines their results. A single
-    global aggregate would leave one task to merge the sketches of all others.
+    Aggregating in one step would leave a single task to merge the sketches of all others.
     """
-    grouped = rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-    parts = grouped.groupBy("merge_group").agg(*build)
-    return parts.groupBy(F.lit(True).alias("whole")).agg(*merge).drop("whole")
+    spread = rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    return spread.groupBy(*by, "merge_group").agg(*sketches).drop("merge_group")
+
+
+def merge_all(parts: DataFrame, *mergers: Column) -> DataFrame:
+    """One row of merged sketches, or none without parts, since nothing cannot be merged."""
+    return parts.groupBy(F.lit(True).alias("whole")).agg(*mergers).drop("whole")

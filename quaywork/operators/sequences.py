@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaywork.operators.partitions import sketch_whole
+from quaywork.operators.partitions import merge_all, partial_sketches
 from quaywork.storage.scratch import Scratch
 
 # At this size the rank error of a quantile sketch stays below about 0.1%.
@@ -73,13 +73,11 @@ def range_borders(rows: DataFrame, column: str, ranges: int) -> list[int]:
     """
     if ranges < 2:
         return []
-    sketched = sketch_whole(
-        rows.select(column).dropna(),
-        build=[F.kll_sketch_agg_bigint(column, QUANTILE_SKETCH_SIZE).alias("sketch")],
-        merge=[F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")],
-    )
+    sketch = F.kll_sketch_agg_bigint(column, QUANTILE_SKETCH_SIZE).alias("sketch")
+    parts = partial_sketches(rows.select(column).dropna(), [], sketch)
+    merged = merge_all(parts, F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)).toDF("sketch")
     shares = F.lit([step / ranges for step in range(1, ranges)])
-    found = sketched.select(F.kll_sketch_get_quantile_bigint("sketch", shares)).first()
+    found = merged.select(F.kll_sketch_get_quantile_bigint("sketch", shares)).first()
     return found[0] if found else []
 
 

@@ -23,6 +23,7 @@ def audit_repeated_loads(history: DataFrame) -> DataFrame:
     hashed = history.withColumns(content_hashes(TRANSACTION_COLUMNS))
     contents = hashed.groupBy(*HASH_COLUMNS, "load_dt").agg(F.count("*").alias("copies"))
     first_seen = F.min("load_dt").over(Window.partitionBy(*HASH_COLUMNS))
+    # Different counts add up, so a date of n rows has fewer than sqrt(2n) of them to collect.
     days = (
         contents.withColumn("is_repeat", first_seen < F.col("load_dt"))
         .groupBy("load_dt")

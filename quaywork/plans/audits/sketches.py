@@ -12,7 +12,7 @@ from quaywork.catalog.tables import read_table
 from quaywork.functions.dates import load_date
 from quaywork.functions.numbers import finite
 from quaywork.operators.merge import merge_into
-from quaywork.operators.partitions import sketch_whole
+from quaywork.operators.partitions import merge_all, partial_sketches
 from quaywork.operators.sequences import QUANTILE_SKETCH_SIZE
 from quaywork.schemas import schema_of
 from quaywork.sources.parquet import read_parquet
@@ -40,9 +40,9 @@ _FILTER_LAYOUT = "_layout.json"
 
 def sketch_customers(history: DataFrame, table: str) -> None:
     """Store one HyperLogLog sketch of the customers per load date, replacing the dates given."""
-    sketches = history.groupBy("load_dt").agg(
-        F.hll_sketch_agg("custno", _DISTINCT_PRECISION).alias("sketch")
-    )
+    sketch = F.hll_sketch_agg("custno", _DISTINCT_PRECISION).alias("sketch")
+    parts = partial_sketches(history, ["load_dt"], sketch)
+    sketches = parts.groupBy("load_dt").agg(F.hll_union_agg("sketch").alias("sketch"))
     with Scratch(history.sparkSession) as scratch:
         changes = scratch.store(sketches.withColumn("load_year", F.year(load_date()))).rows
         merge_into(changes, table, ["load_dt"], "load_year")
@@ -73,15 +73,13 @@ def estimate_amount_percentiles(history: DataFrame) -> DataFrame:
 
     The history is sketched once per date, and the overall sketch is the merger of those.
     """
-    daily = (
-        history.where(finite("amount").isNotNull())
-        .groupBy("load_dt")
-        .agg(
-            F.count("*").alias("amounts"),
-            F.kll_sketch_agg_double("amount", QUANTILE_SKETCH_SIZE).alias("sketch"),
-        )
+    parts = partial_sketches(
+        history.where(finite("amount").isNotNull()),
+        ["load_dt"],
+        F.count("*").alias("amounts"),
+        F.kll_sketch_agg_double("amount", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
-    merged = daily.rollup("load_dt").agg(
+    merged = parts.rollup("load_dt").agg(
         F.sum("amounts").alias("value_count"),
         F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
@@ -100,11 +98,9 @@ def find_heavy_keys(history: DataFrame) -> DataFrame:
     def per_key(function: str) -> list[Column]:
         return [F.expr(f"{function}({key}, {_TRACKED_VALUES}) AS {key}") for key in KEY_COLUMNS]
 
-    merged = sketch_whole(
-        history,
-        build=[F.count("*").alias("rows"), *per_key("approx_top_k_accumulate")],
-        merge=[F.sum("rows").alias("rows"), *per_key("approx_top_k_combine")],
-    )
+    counted = F.count("*").alias("rows")
+    parts = partial_sketches(history, [], counted, *per_key("approx_top_k_accumulate"))
+    merged = merge_all(parts, F.sum("rows").alias("rows"), *per_key("approx_top_k_combine"))
 
     def most_frequent(key: str) -> Column:
         top = F.expr(f"approx_top_k_estimate({key}, {math.ceil(2 / _HEAVY_SHARE)})")
@@ -154,7 +150,7 @@ def _word_no(words: int) -> Column:
 
 
 def _word_mask() -> Column:
-    # A shift uses only the lowest six bits of its distance, so each slice of the hash picks a bit.
+    # Each six-bit slice of the hash picks one of the word's 64 bits.
     bits = (
         F.expr(f"shiftleft(1L, int(shiftright(xxhash64('bits', txnno), {6 * bit}) & 63))")
         for bit in range(_BITS_PER_NUMBER)

@@ -63,6 +63,7 @@ def merge_corrections(
     with Scratch(spark) as scratch:
         offered = scratch.store(last_per_key(numbered, ["txnno"], _SENDING_ORDER).drop("line_id"))
         held = narrow_to(history.select("txnno", "load_dt"), offered, "txnno", scratch).distinct()
+        # However often a number is repeated, its list has one entry per load date at most.
         held = held.groupBy("txnno").agg(F.collect_list("load_dt").alias("held_on"))
         is_new = F.isnull("held_on")
         applicable = is_new | (F.array_max("held_on") <= F.col("load_dt"))

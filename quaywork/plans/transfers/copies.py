@@ -4,8 +4,10 @@ A rewrite trims values, skips blank lines and gives all rows one width. For a co
 nothing, see :mod:`quaywork.plans.transfers.sync`.
 """
 
+from collections import ChainMap
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 from quaywork.errors import DestinationExists, SourceMissing
 from quaywork.functions.dates import Stamp
 from quaywork.operators.reconcile import require_equal
+from quaywork.session import side_by_side
 from quaywork.sinks.files import choose_file_count, write_csv
 from quaywork.sources.csv import read_raw_csv, read_typed_csv
 from quaywork.sources.drops import drop_name
@@ -32,7 +35,7 @@ class Transfer:
 
 @dataclass(frozen=True)
 class Copy:
-    """The outcome of a daily copy: ``copied``, with its width and rows, or ``absent``."""
+    """The outcome of a daily copy. Only the status ``copied`` comes with a width and rows."""
 
     file_name: str
     status: str
@@ -101,6 +104,39 @@ def copy_inbound(
         return Copy(drop_name(run_date), "absent")
 
 
+def copy_backlog(
+    spark: SparkSession,
+    source_root: str,
+    destination_root: str,
+    run_dates: list[date],
+    *,
+    outbound: bool = False,
+    files: int | None = None,
+) -> list[Copy]:
+    """Do the inbound or outbound copies of many runs, and report each in the order given.
+
+    A run that fails ends as ``failed_missing`` or ``failed_exists`` and does not stop the others.
+    Runs that look for the same file take their turns in order; different files cannot affect each
+    other, and are copied side by side.
+    """
+    copy = copy_outbound if outbound else copy_inbound
+
+    def attempt(run_date: date) -> Copy:
+        try:
+            return copy(spark, source_root, destination_root, run_date, files=files)
+        except SourceMissing:
+            return Copy(drop_name(run_date), "failed_missing")
+        except DestinationExists:
+            return Copy(drop_name(run_date), "failed_exists")
+
+    def runs_for(name: str) -> dict[int, Copy]:
+        return {at: attempt(day) for at, day in enumerate(run_dates) if drop_name(day) == name}
+
+    names = dict.fromkeys(map(drop_name, run_dates))
+    outcomes = ChainMap(*side_by_side(spark, *(partial(runs_for, name) for name in names)))
+    return [outcomes[at] for at in range(len(run_dates))]
+
+
 def _rewrite(
     source: Location,
     target: Location,

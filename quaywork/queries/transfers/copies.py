@@ -6,18 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywork.errors import DestinationExists, SourceMissing
 from quaywork.functions.delimited import csv_tokens
 from quaywork.operators.counting import stack
 from quaywork.plans.audits.profiles import measure_columns
 from quaywork.plans.transfers import copies
 from quaywork.plans.transfers.migration import migrate_tables
 from quaywork.plans.transfers.sync import PIECE_LINES, sync_folder
-from quaywork.progress import log_step
 from quaywork.queries.workspace import RUN_TS, Workspace, with_one_stop
 from quaywork.session import report_frame, small_frame
 from quaywork.sources.csv import split_csv
-from quaywork.sources.drops import drop_name
 from quaywork.sources.lines import non_blank, percent_decoded, read_lines
 
 
@@ -37,11 +34,7 @@ def daily_inbound_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fetch the drop of every scheduled run, and return the rows of all copies."""
     space = Workspace(spark, sf_dir)
     landing, store = space.customer_files(), (space.folder / "store").make_folder().uri
-    for run in space.runs():
-        try:
-            copies.copy_inbound(spark, landing, store, run.run_ts.date())
-        except DestinationExists as existing:
-            log_step("failed_exists", str(existing))
+    copies.copy_backlog(spark, landing, store, [run.run_ts.date() for run in space.runs()])
     values = [f"c{position}" for position in range(5)]
     copied = split_csv(read_lines(spark, store), values)
     return copied.select("file_name", F.col("field_count").alias("width"), *values)
@@ -51,18 +44,14 @@ def daily_outbound_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver the file of every scheduled run, and report how each run ended."""
     space = Workspace(spark, sf_dir)
     store, bucket = space.customer_files(), (space.folder / "bucket").make_folder().uri
-    outcomes = []
-    for run in space.runs():
-        try:
-            copy = copies.copy_outbound(spark, store, bucket, run.run_ts.date())
-            status, width = copy.status, copy.width
-        except SourceMissing:
-            status, width = "failed_missing", None
-        except DestinationExists:
-            status, width = "failed_exists", None
-        outcomes.append((run.run_id, drop_name(run.run_ts), status, width))
-
-    runs = small_frame(spark, outcomes, "run_id bigint, file_name string, status string, width int")
+    schedule = space.runs()
+    days = [run.run_ts.date() for run in schedule]
+    outcomes = zip(schedule, copies.copy_backlog(spark, store, bucket, days, outbound=True))
+    runs = small_frame(
+        spark,
+        [(run.run_id, copy.file_name, copy.status, copy.width) for run, copy in outcomes],
+        "run_id bigint, file_name string, status string, width int",
+    )
     delivered = non_blank(read_lines(spark, bucket)).groupBy("file_name").count()
     rows_copied = F.when(F.col("status") == "copied", F.zeroifnull("count")).alias("rows_copied")
     return runs.join(delivered, "file_name", "left").select(*runs.columns, rows_copied)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_STEPS_AT_ONCE = 8
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -61,7 +63,7 @@ class SharedSettings:
 
 def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at the same time, for those that each keep only a few cores busy."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 

@@ -18,7 +18,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(
     spark: SparkSession, path: str, names: Sequence[str] | None = None, **options: str
 ) -> DataFrame:
-    """Read a file, or the entries of a folder, as ``file_name``, ``line_id`` and ``line``.
+    """Read a file or a folder's entries as ``file_name``, ``line_id``, ``arrived_at`` and ``line``.
 
     An entry is a file or a folder of numbered pieces; ``names`` selects some of them. ``line_id``
     sorts an entry's lines into their original order. It is made of the piece, the offset of the
@@ -37,9 +37,11 @@ def read_lines(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
     )
+    modified = F.col("_metadata.file_modification_time")
     return text.select(
         percent_decoded(F.substring_index(piece, "/", 1)).alias("file_name"),
         line_id.alias("line_id"),
+        F.convert_timezone(None, F.lit("UTC"), modified).alias("arrived_at"),
         F.col("value").alias("line"),
     )
 

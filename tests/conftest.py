@@ -67,7 +67,7 @@ def empty_dir(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> Path:
     """Runs a test on the sample tables, on small ones full of odd rows, and on empty ones."""
-    return request.getfixturevalue(f"{request.param}_dir")
+    return request.getfixturevalue(request.param)

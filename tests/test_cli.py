@@ -1,8 +1,13 @@
 import json
+import os
+from datetime import UTC, datetime
 
 import pytest
 
 from quaywork import cli
+from quaywork.catalog.tables import overwrite_table
+from quaywork.schemas import RUN_CALENDAR
+from quaywork.session import small_frame
 from tests.comparing import assert_rows
 from tests.files import lines_in, put
 
@@ -50,6 +55,21 @@ def test_cycle_and_an_audit_of_its_table(spark, call, db, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/counts"), [(1, 1, True)])
 
 
+def test_audits_read_raw_files_too(spark, call, db, tmp_path):
+    drop = put(tmp_path / "landing" / "custs_030524", "1,a,b,30,c")
+    landed = datetime(2024, 3, 5, 10, 1, tzinfo=UTC).timestamp()
+    os.utime(drop, (landed, landed))
+    overwrite_table(small_frame(spark, [(1, datetime(2024, 3, 5, 10))], RUN_CALENDAR), f"{db}.runs")
+    audit = f"audit audit-arrivals --lines text:{drop.parent} --runs {db}.runs"
+    call(f"--output {tmp_path}/out {audit}")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(1, drop.name, "late", 1, 60)])
+
+    put(tmp_path / "waiting" / "load_dt=2024-03-05" / "part", "x,,,,,,,,")
+    call(f"audit audit-parse-losses --lines text:{tmp_path}/waiting --quarantine {db}.losses")
+    losses = spark.table(f"{db}.losses").select("issue", "load_dt")
+    assert_rows(losses, [("lost_txnno", "2024-03-05")])
+
+
 def test_ready_made_query_by_name(call, sample_dir):
     status, printed = call(f"query --name preview --data-dir {sample_dir}")
     assert status == 0 and "row_no" in printed.out

@@ -24,13 +24,13 @@ def losing_shuffle_output(spark, losses: int):
     environment, status = context._jsc.sc().env(), context.statusTracker()
     done, hit = threading.Event(), []
 
-    def half_done(stage_id: int) -> bool:
+    def just_begun(stage_id: int) -> bool:
         stage = status.getStageInfo(stage_id)
-        return bool(stage) and 0 < stage.numCompletedTasks < stage.numTasks / 2 - stage.numActiveTasks
+        return bool(stage) and 0 < stage.numCompletedTasks < stage.numTasks // 4
 
     def strike() -> None:
         while len(hit) < losses and not done.wait(0.01):
-            if found := [s for s in status.getActiveStageIds() if s not in hit and half_done(s)]:
+            if found := [s for s in status.getActiveStageIds() if s not in hit and just_begun(s)]:
                 hit.extend(found)
                 environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
@@ -44,7 +44,8 @@ def losing_shuffle_output(spark, losses: int):
 
 
 @pytest.mark.parametrize(
-    "name", ["customer_upsert", "history_merge_corrections", "ingest_and_publish", "txn_number_gaps"]
+    "name",
+    ["customer_upsert", "history_merge_corrections", "ingest_and_publish", "txn_number_gaps"],
 )
 def test_result_survives_lost_executors(spark, awkward_dir, name):
     many_tasks = {

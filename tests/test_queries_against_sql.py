@@ -1,5 +1,7 @@
 """Every query whose result can be stated exactly returns what its SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quaywork.queries import all_queries
@@ -28,10 +30,24 @@ AS_IF_LARGE = {
 }
 
 
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """The selected queries, run a few at a time, since each alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        return EXACT[name](spark.newSession(), str(data_dir)).toArrow()
+
+    tests = request.session.items
+    cases = [test.callspec.params for test in tests if "started" in test.fixturenames]
+    selected = [(case["name"], request.getfixturevalue(case["data_dir"])) for case in cases]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = EXACT[name]
-    assert_matches_sql(query(spark, str(data_dir)), data_dir, plain_sql(query))
+def test_query_matches_its_sql(started, data_dir, name):
+    assert_matches_sql(started[name, data_dir].result(), data_dir, plain_sql(EXACT[name]))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
