@@ -1,6 +1,7 @@
 """General-purpose column expressions."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +16,15 @@ def computed_once(*columns: Column | str) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
+def literal(value: object) -> Column:
+    """Like ``lit``, but also for dates before the year 1000, which PySpark cannot hand over."""
+    return F.lit(value.isoformat()).cast("date") if type(value) is date else F.lit(value)
+
+
 def among(column: str, values: Iterable) -> Column:
     """Like ``isin``, except that a ``None`` among the values matches null."""
     values = list(values)
-    listed = F.col(column).isin([value for value in values if value is not None])
+    listed = F.col(column).isin([literal(value) for value in values if value is not None])
     return listed | F.col(column).isNull() if None in values else listed
 
 

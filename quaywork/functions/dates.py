@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 
 class Stamp(Enum):
-    """The ways to write a run's time into a name, each as a Spark and a ``strftime`` pattern."""
+    """The ways to write a run's time into a name, each as a Spark and a Python pattern."""
 
-    DAY = "MMddyy", "%m%d%y"
-    LOAD_DATE = "yyyy-MM-dd", "%Y-%m-%d"
-    SNAPSHOT = "yyyyMMddHHmmss", "%Y%m%d%H%M%S"
+    DAY = "MMddyy", "{0:%m%d%y}"
+    LOAD_DATE = "yyyy-MM-dd", "{0.year:04}-{0:%m-%d}"
+    SNAPSHOT = "yyyyMMddHHmmss", "{0.year:04}{0:%m%d%H%M%S}"
 
     def __init__(self, spark_pattern: str, python_pattern: str):
         self._spark_pattern = spark_pattern
@@ -25,7 +25,7 @@ class Stamp(Enum):
 
     def text(self, moment: date, prefix: str = "") -> str:
         """``prefix`` plus the stamp of one date or time."""
-        return prefix + moment.strftime(self._python_pattern)
+        return prefix + self._python_pattern.format(moment)
 
 
 def valid_date(text: Column) -> Column:

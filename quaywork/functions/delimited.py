@@ -24,19 +24,19 @@ _PLAIN_INTEGER = r"^[+-]?[0-9]++(\.[0-9]*+)?\z"
 _PLAIN_DECIMAL = r"^ *+[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?|NaN|Infinity) *+\z"
 
 
-def csv_tokens(line: str, sep: str = ",") -> Column:
-    """A CSV line's fields, however many, still quoted. Lines without quotes are simply split."""
-    return F.expr(_csv_tokens_sql(line, sep))
+def csv_fields(line: str, sep: str = ",") -> Column:
+    """The unquoted texts of a CSV line's fields, however many; an empty field is empty text here.
 
-
-def csv_value(token: str) -> Column:
-    """The text that one of :func:`csv_tokens` stands for; null if it is empty."""
-    return F.expr(_csv_value_sql(token))
-
-
-def csv_values(line: str, sep: str = ",") -> Column:
-    """The texts of all of a CSV line's fields."""
-    return F.expr(f"transform({_csv_tokens_sql(line, sep)}, token -> {_csv_value_sql('token')})")
+    Lines without a quote, which are nearly all, are simply split.
+    """
+    pattern = _separator_pattern(sep)
+    field = f"(?s){pattern}((?:{_OPEN_QUOTED})?[^{pattern}]*+)"
+    return F.expr(
+        f"""CASE WHEN contains({line}, '"') THEN transform(
+            regexp_extract_all(concat(r"{sep}", {line}), r'{field}'),
+            text -> if(startswith(text, '"'), regexp_replace(text, r'{_QUOTING}', '$1'), text)
+        ) ELSE {plain_fields_sql(line, sep)} END"""
+    )
 
 
 def plain_fields_sql(line: str, sep: str = ",") -> str:
@@ -74,17 +74,3 @@ def _separator_pattern(sep: str) -> str:
     if len(sep) != 1 or sep in '"\\\r\n':
         raise ValueError(f"not a usable field separator: {sep!r}")
     return sep if sep in ",;" else rf"\x{{{ord(sep):x}}}"
-
-
-def _csv_tokens_sql(line: str, sep: str) -> str:
-    pattern = _separator_pattern(sep)
-    token = f"(?s){pattern}((?:{_OPEN_QUOTED})?[^{pattern}]*+)"
-    return f"""CASE WHEN contains({line}, '"')
-        THEN regexp_extract_all(concat(r"{sep}", {line}), r'{token}')
-        ELSE {plain_fields_sql(line, sep)} END"""
-
-
-def _csv_value_sql(token: str) -> str:
-    return f"""CASE WHEN {token} IN ('', '"', '""') THEN NULL
-        WHEN startswith({token}, '"') THEN regexp_replace({token}, r'{_QUOTING}', '$1')
-        ELSE {token} END"""

@@ -19,3 +19,7 @@ def is_blank(text: Column) -> Column:
 def folded(text: Column) -> Column:
     """``text`` trimmed and in lower case, for comparing values that people typed."""
     return F.lower(trimmed(text))
+
+
+def null_if_empty(text: Column) -> Column:
+    return F.nullif(text, F.lit(""))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywork.catalog.tables import overwrite_table
-from quaywork.functions.text import folded
+from quaywork.functions.text import folded, null_if_empty
 from quaywork.operators.lookup import lookup_join
 from quaywork.operators.picking import one_per_key
 from quaywork.storage.scratch import Scratch
@@ -63,7 +63,7 @@ def _traits(people: DataFrame, history: DataFrame) -> DataFrame:
     def trait(is_purchase: bool, value: Column) -> Column:
         return F.struct(F.lit(is_purchase).alias("is_purchase"), value.alias("value"))
 
-    profession = F.nullif(folded(F.col("custprofession")), F.lit(""))
+    profession = null_if_empty(folded(F.col("custprofession")))
     professions = people.select("id", "target", trait(False, profession), F.lit(1.0))
     bought = history.groupBy(F.col("custno").alias("id"), "category").count()
     purchases = bought.join(people.select("id", "target"), "id").select(

@@ -14,21 +14,26 @@ rare names and leave two common ones apart. Trusted blocks are then chained into
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywork.catalog.tables import overwrite_table
-from quaywork.functions.text import folded
+from quaywork.functions.text import folded, null_if_empty
 from quaywork.models.ages import plausible_age
 from quaywork.operators.components import connected_groups
+from quaywork.operators.counting import stack
 from quaywork.operators.lookup import fits_broadcast, lookup_join
 from quaywork.operators.picking import last_per_key
+from quaywork.operators.reconcile import content_hashes
 from quaywork.plans.customers.identity import usable_name
 from quaywork.session import small_frame
 from quaywork.storage.scratch import Scratch
 
 SAME, NEAR, ANY = "same", "near", "any"
 
+_NAMES = ("custfname", "custlname")
+_ATTRIBUTES = (*_NAMES, "custage", "custprofession")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -40,6 +45,9 @@ class Rule:
     custage: str = SAME
     custprofession: str = SAME
 
+    def attributes(self, *levels: str) -> list[str]:
+        return [name for name in _ATTRIBUTES if getattr(self, name) in levels]
+
 
 RULES = (
     Rule("all_equal"),
@@ -53,8 +61,6 @@ RULES = (
     Rule("other_last_name", custlname=ANY),
 )
 
-_NAMES = ("custfname", "custlname")
-_ATTRIBUTES = (*_NAMES, "custage", "custprofession")
 # In a name shorter than this, another letter makes another name.
 _SHORTEST_MISSPELT = 4
 _FIT_STEPS = 200
@@ -74,7 +80,8 @@ def link_customers(
     with Scratch(spark) as scratch:
         profiles = scratch.store(_profiles(records)).rows
         ids = scratch.store(profiles.select("id").distinct())
-        members = _block_members(_with_vocabulary(profiles, ids.count, scratch), ids.count)
+        profiles = scratch.store(_with_vocabulary(profiles, ids.count, scratch)).rows
+        members = stack(_block_members(profiles, rule, ids.count) for rule in RULES)
         blocks = scratch.store(_shared_blocks(members)).rows
 
         # One row per rule, which is all that is broadcast here.
@@ -102,7 +109,7 @@ def _profiles(records: DataFrame) -> DataFrame:
         "id",
         *map(usable_name, _NAMES),
         plausible_age().alias("custage"),
-        F.nullif(folded(F.col("custprofession")), F.lit("")).alias("custprofession"),
+        null_if_empty(folded(F.col("custprofession"))).alias("custprofession"),
     )
     return cleaned.distinct()
 
@@ -117,8 +124,9 @@ def _with_vocabulary(profiles: DataFrame, id_count: int, scratch: Scratch) -> Da
     cells = profiles.withColumns(values).unpivot("id", list(values), "kind", "value")
     counted = cells.dropna().groupBy("kind", "value")
     shares = scratch.store(counted.agg((F.count_distinct("id") / id_count).alias("share"))).rows
-    near = _near_names(shares.where(F.col("kind").isin(*_NAMES)))
-    vocabulary = scratch.store(shares.join(near, ["kind", "value"], "left"))
+    shares = shares.withColumn("entry", F.xxhash64("kind", "value"))
+    near = _near_names(shares.where(F.col("kind").isin(*_NAMES)), scratch)
+    vocabulary = scratch.store(shares.join(near, "entry", "left").drop("entry"))
 
     for kind, value in values.items():
         entries = vocabulary.rows.where(F.col("kind") == kind).drop("kind")
@@ -127,62 +135,57 @@ def _with_vocabulary(profiles: DataFrame, id_count: int, scratch: Scratch) -> Da
         if not fits_broadcast(vocabulary):
             profiles = scratch.store(profiles).rows
     # Two ages share one of these keys if they are at most a year apart.
-    age = F.col("custage").cast("long")
-    return profiles.withColumn("custage_near", F.array(age, age + 1))
+    return profiles.withColumn("custage_near", F.array("custage", F.col("custage") + 1))
 
 
-def _near_names(names: DataFrame) -> DataFrame:
-    """Per name, the ``near`` keys that it shares with some name one typing error away.
+def _near_names(names: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per ``entry``, the ``near`` keys that its name shares with some name one typing error away.
 
     A name's keys are itself and all ways of leaving out one letter, which catches a missing, extra
-    or wrong letter and two swapped ones. Keys that no other name has can never find anything.
+    or wrong letter and two swapped ones. A key is the XOR of the hashes of its letters and their
+    places, so all of a name's keys follow from two running totals, however long the name is.
     """
-    name, length = F.col("value"), F.length("value")
-    places = F.sequence(F.when(length >= _SHORTEST_MISSPELT, 1).otherwise(length + 1), length + 1)
-    keys = F.transform(places, lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1)))
-    keyed = names.select("kind", "value", F.explode(F.array_distinct(keys)).alias("key"))
-    shared = keyed.groupBy("kind", "key").count().where(F.col("count") > 1)
-    useful = keyed.join(shared, ["kind", "key"], "semi")
-    return useful.groupBy("kind", "value").agg(F.collect_list("key").alias("near"))
-
-
-def _block_members(profiles: DataFrame, id_count: int) -> DataFrame:
-    """One row per profile and block, with the strangers expected in that block by ``chance``."""
-    blocks = [
-        F.struct(
-            F.lit(rule.name).alias("rule"),
-            (_agreement_share(rule) * id_count).alias("chance"),
-            _block_keys(rule).alias("keys"),
-        )
-        for rule in RULES
-    ]
-    per_rule = profiles.select("id", *_ATTRIBUTES, F.inline(F.array(*blocks)))
-    return per_rule.withColumn("key", F.explode("keys")).drop("keys")
+    # Leaving out the added null at the end gives the name itself.
+    spelt = F.array_append(F.split("value", ""), F.lit(None).cast("string"))
+    long_enough = (F.length("value") >= _SHORTEST_MISSPELT).alias("long_enough")
+    letters = names.select("kind", "entry", long_enough, spelt.alias("spelt")).selectExpr(
+        "kind", "entry", "long_enough", "posexplode(spelt) AS (place, letter)"
+    )
 
+    def letters_passed(order: Column, shift: int) -> Column:
+        hashed = F.when(F.isnotnull("letter"), F.xxhash64("letter", F.col("place") - shift))
+        passed = Window.partitionBy("entry").rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.bit_xor(hashed).over(passed.orderBy(order)))
 
-def _block_keys(rule: Rule) -> Column:
-    """A profile's 128-bit block keys under a rule; null if it lacks a value that the rule needs."""
-    exact = [name for name in _ATTRIBUTES if getattr(rule, name) == SAME]
-    near = [name for name in _ATTRIBUTES if getattr(rule, name) == NEAR]
+    key = letters_passed(F.asc("place"), 0).bitwiseXOR(letters_passed(F.desc("place"), 1))
+    keyed = letters.withColumn("key", key).where(F.col("long_enough") | F.isnull("letter"))
+    keyed = scratch.store(keyed.select("kind", "entry", "key").distinct()).rows
 
-    def key(*parts) -> Column:
-        halves = (F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low"))
-        return F.struct(*halves)
+    # A key that no other name has can never find anything.
+    shared = keyed.groupBy("kind", "key").count().where(F.col("count") > 1)
+    useful = keyed.join(shared, ["kind", "key"], "semi")
+    return useful.groupBy("entry").agg(F.collect_list("key").alias("near"))
 
-    def extended(keys: Column, name: str) -> Column:
-        return F.flatten(
-            F.transform(keys, lambda so_far: F.transform(f"{name}_near", lambda n: key(so_far, n)))
-        )
 
-    keys = F.array(key(*exact))
-    for name in near:
-        keys = extended(keys, name)
-    return F.when(F.concat(*exact, *near).isNotNull(), keys)
+def _block_members(profiles: DataFrame, rule: Rule, id_count: int) -> DataFrame:
+    """One row per profile and block of a rule, with the strangers expected there by ``chance``."""
+    members = profiles.dropna(subset=rule.attributes(SAME, NEAR))
+    near_keys = [f"{name}_near" for name in rule.attributes(NEAR)]
+    for keys in near_keys:
+        members = members.withColumn(keys, F.explode(keys))
+    hashes = content_hashes([*rule.attributes(SAME), *near_keys])
+    return members.select(
+        "id",
+        *_ATTRIBUTES,
+        F.lit(rule.name).alias("rule"),
+        F.struct(*(half.alias(name) for name, half in hashes.items())).alias("key"),
+        (_agreement_share(rule) * id_count).alias("chance"),
+    )
 
 
 def _agreement_share(rule: Rule) -> Column:
     """The share of strangers who agree with a profile under a rule."""
-    needed = [name for name in _ATTRIBUTES if getattr(rule, name) != ANY]
+    needed = rule.attributes(SAME, NEAR)
     if {"custage", "custprofession"} <= set(needed):
         needed = [*(name for name in needed if name in _NAMES), "joint"]
     # There are two neighbouring ages, each about as common as the profile's own.
@@ -211,7 +214,8 @@ def _shared_blocks(members: DataFrame) -> DataFrame:
     needed = F.lit(False)
     for rule in RULES:
         applies = F.col("rule") == rule.name
-        loose = [name for name in _ATTRIBUTES if getattr(rule, name) != SAME]
+        loose = rule.attributes(NEAR, ANY)
+        # The profession need only differ where leaving it out is the rule's one liberty.
         for name in [name for name in loose if name != "custprofession"] or loose:
             applies &= F.col(name)
         needed |= applies

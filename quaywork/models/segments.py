@@ -1,7 +1,6 @@
 """Customer segments by how often, how much and how recently customers buy."""
 
 import sys
-from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -30,12 +29,13 @@ def segment_customers(history: DataFrame, model_table: str, segments: int = 6) -
 
 def buying_measures(history: DataFrame) -> DataFrame:
     """Per customer: their ``purchases``, ``mean_amount`` and ``idle_days`` since the last one."""
-    last_day = history.agg(F.max(load_date())).first()[0] or date.max
+    latest_day = F.max(F.unix_date(load_date()))
+    end_of_history = history.agg(latest_day).first()[0] or 0
     purchases = history.where(F.isnotnull("custno") & (finite("amount") > 0))
     return purchases.groupBy("custno").agg(
         F.count("*").alias("purchases"),
         F.least(F.avg("amount"), F.lit(sys.float_info.max)).alias("mean_amount"),
-        F.datediff(F.lit(last_day), F.max(load_date())).alias("idle_days"),
+        (end_of_history - latest_day).alias("idle_days"),
     )
 
 

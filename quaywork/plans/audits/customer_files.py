@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from quaywork.functions.columns import all_labels, first_label
 from quaywork.functions.dates import Stamp
-from quaywork.functions.delimited import PLAIN_NULL, csv_tokens, csv_value
+from quaywork.functions.delimited import PLAIN_NULL, csv_fields
 from quaywork.functions.numbers import strict_integer
-from quaywork.functions.text import is_blank, trimmed
+from quaywork.functions.text import is_blank, null_if_empty, trimmed
 from quaywork.schemas import CUSTOMER, CUSTOMER_COLUMNS
 from quaywork.sources.csv import well_formed
 from quaywork.sources.drops import DROP_PREFIX
@@ -65,10 +65,13 @@ def infer_layouts(lines: DataFrame, min_percent: int = 95) -> DataFrame:
     The suggestion is the narrowest integer type that fits at least ``min_percent`` of the filled
     values, or else ``string``.
     """
-    fields = non_blank(lines).select("file_name", F.posexplode(csv_tokens("line")))
+    fields = non_blank(lines).select("file_name", F.posexplode(csv_fields("line")))
     values = fields.select(
-        "file_name", (F.col("pos") + 1).alias("field_no"), csv_value("col").alias("value")
-    ).withColumn("number", strict_integer(F.col("value")))
+        "file_name",
+        (F.col("pos") + 1).alias("field_no"),
+        null_if_empty(F.col("col")).alias("value"),
+        strict_integer(F.col("col")).alias("number"),
+    )
 
     def mostly_fits(bits: int) -> Column:
         fitting = F.count_if(F.col("number").between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1))

@@ -7,8 +7,8 @@ from pyspark.sql.types import IntegralType, NumericType
 from quaywork.catalog.quarantine import quarantine_lines
 from quaywork.catalog.tables import replace_partitions
 from quaywork.functions.columns import computed_once, first_label
-from quaywork.functions.delimited import PLAIN_NULL, csv_tokens, csv_values
-from quaywork.functions.text import is_blank
+from quaywork.functions.delimited import PLAIN_NULL, csv_fields
+from quaywork.functions.text import is_blank, null_if_empty
 from quaywork.operators.counting import count_by
 from quaywork.operators.sampling import sample_per_group
 from quaywork.schemas import TRANSACTION, TRANSACTION_COLUMNS
@@ -61,7 +61,7 @@ def load_repairing_quotes(lines: DataFrame, table: str, quarantine: str) -> None
     table is columnar, so commas stay inside their values, and the load dates given are replaced.
     """
     width = F.size(plain_fields())
-    mendable = (width > _WIDTH) & (F.size(csv_tokens("line")) == _WIDTH)
+    mendable = (width > _WIDTH) & (F.size(csv_fields("line")) == _WIDTH)
     outcome = first_label({"plain": width == _WIDTH, "repaired": mendable}, default="suspect")
     judged = lines.select("line_id", "load_dt", "line", computed_once(outcome.alias("outcome")))
 
@@ -70,7 +70,8 @@ def load_repairing_quotes(lines: DataFrame, table: str, quarantine: str) -> None
         return rows.select("line_id", "outcome", *TRANSACTION_COLUMNS, "load_dt")
 
     repaired = F.col("outcome") == "repaired"
-    rows = typed(~repaired, plain_fields()).union(typed(repaired, csv_values("line")))
+    unquoted = F.transform(csv_fields("line"), null_if_empty)
+    rows = typed(~repaired, plain_fields()).union(typed(repaired, unquoted))
     days = replace_partitions(rows, table, ["load_dt"])
     suspect = judged.where(F.col("outcome") == "suspect")
     quarantine_lines(suspect, quarantine, "load_dt", "suspect", covering=days)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywork.functions.delimited import csv_tokens
+from quaywork.functions.delimited import csv_fields
 from quaywork.operators.counting import stack
 from quaywork.plans.audits.profiles import measure_columns
 from quaywork.plans.transfers import copies
@@ -22,7 +22,7 @@ def transfer_validated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the whole landing folder, as wide as its earliest line, and reconcile the counts."""
     space = Workspace(spark, sf_dir)
     earliest = non_blank(space.input("cust_drop_lines")).orderBy("line_id").limit(1)
-    width = earliest.select(F.size(csv_tokens("line"))).first() or [0]
+    width = earliest.select(F.size(csv_fields("line"))).first() or [0]
     transfer = copies.transfer_validated(
         spark, space.customer_files(), space.path("custdata_"), RUN_TS, width=width[0]
     )

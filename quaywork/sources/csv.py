@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from quaywork.functions.columns import computed_once, first_label
-from quaywork.functions.delimited import csv_tokens, csv_value
+from quaywork.functions.delimited import csv_fields
 from quaywork.functions.numbers import strict_integer
 from quaywork.schemas import schema_of
 from quaywork.sources.lines import non_blank, read_text
@@ -23,13 +23,9 @@ def split_csv(lines: DataFrame, names: Sequence[str], sep: str = ",") -> DataFra
 
     A field that is empty or absent is null.
     """
-    tokens = [f"get(tokens, {position}) AS `{name}`" for position, name in enumerate(names)]
-    return (
-        non_blank(lines)
-        .withColumn("tokens", csv_tokens("line", sep))
-        .selectExpr(*lines.columns, "size(tokens) AS field_count", *tokens)
-        .withColumns({name: csv_value(f"`{name}`") for name in names})
-    )
+    texts = [f"nullif(get(fields, {at}), '') AS `{name}`" for at, name in enumerate(names)]
+    split = non_blank(lines).withColumn("fields", csv_fields("line", sep))
+    return split.selectExpr(*lines.columns, "size(fields) AS field_count", *texts)
 
 
 def parse_csv(lines: DataFrame, schema: StructType, sep: str = ",") -> DataFrame:
@@ -86,7 +82,7 @@ def first_line_width(spark: SparkSession, path: str, sep: str = ",") -> int:
     """The field count of the first non-blank line of a file or folder; 0 if there is none."""
     for piece in Location(spark, path).required().files():
         lines = non_blank(read_text(spark, piece.uri))
-        first = lines.select(F.size(csv_tokens("line", sep))).head()
+        first = lines.select(F.size(csv_fields("line", sep))).head()
         if first:
             return first[0]
     return 0

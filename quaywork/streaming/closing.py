@@ -11,7 +11,7 @@ from quaywork.catalog.tables import (
     read_table,
     replace_partitions,
 )
-from quaywork.functions.columns import first_label
+from quaywork.functions.columns import first_label, literal
 from quaywork.functions.dates import sale_date
 from quaywork.schemas import HISTORY_COLUMNS, TRANSACTION_LINES
 from quaywork.sources.transactions import parse_transactions
@@ -45,7 +45,7 @@ def close_sale_days(
 
     def file_rows(rows: DataFrame, open_from: date) -> None:
         waited = F.datediff("arrival_date", "sale_date")
-        late = (waited > grace_days) | (F.col("sale_date") < open_from.isoformat())
+        late = (waited > grace_days) | (F.col("sale_date") < literal(open_from))
         reason = first_label({"undated": F.isnull("sale_date"), "future": waited < 0, "late": late})
         replace_partitions(rows.where(reason.isNull()), open_table, ["sale_date", "batch_id"])
         diverted = rows.withColumn("reason", reason).where(F.isnotnull("reason"))
@@ -53,7 +53,7 @@ def close_sale_days(
 
     def publish_days(open_from: date, new_open_from: date) -> None:
         day = F.col("sale_date")
-        is_due = (day >= open_from.isoformat()) & (day < new_open_from.isoformat())
+        is_due = (day >= literal(open_from)) & (day < literal(new_open_from))
         due = read_table(spark, open_table).where(is_due).drop("batch_id")
         replace_partitions(due, closed_table, ["sale_date"])
 

@@ -22,7 +22,8 @@ _NUMBER_TEXTS += [str(LEAST), str(2**63)]
 _AMOUNT_TEXTS = ["1.5", "1.50", "20", "-3.25", " 4 ", "2E1", "-0", "0"]
 _AMOUNT_TEXTS += ["", "\\N", "$5", "inf", "\t6"]
 _DATES = ["2024-02-28", "2024-02-29", "2024-03-01", "2024-03-05", "2023-12-31", "2042-01-19"]
-_BAD_DATES = ["2023-02-29", "2024-3-1", " 2024-03-01", "0000-00-00", "", "1500-06-01", "9999-12-31"]
+_ODD_DATES = ["2023-02-29", "2024-3-1", " 2024-03-01", "0000-00-00", ""]
+_ODD_DATES += ["0001-01-01", "1500-06-01", "1582-10-10", "9999-12-31"]
 _AMOUNTS = [1.5, 20.0, -3.25, 0.0, -0.0, None, float("nan"), float("inf"), float("-inf")]
 _FILES = [
     "custs_030124",
@@ -133,7 +134,7 @@ def _history(draw: random.Random) -> list[tuple]:
         amount = draw.choice([draw.choice(_AMOUNTS), round(draw.paretovariate(0.9), 2)])
         return (
             _hot(draw, numbers),
-            draw.choice([*_DATES, *_BAD_DATES, None]),
+            draw.choice([*_DATES, *_ODD_DATES, None]),
             _hot(draw, [None, GREATEST, *range(45)]),
             amount,
             draw.choice(texts[:3]),
@@ -167,7 +168,7 @@ def _transaction_lines(draw: random.Random, history: list[tuple]) -> list[tuple]
     def line() -> str:
         fields = [
             draw.choice(_NUMBER_TEXTS) if draw.random() < 0.2 else str(_hot(draw, range(-80, 220))),
-            draw.choice([*_DATES, *_DATES, *_BAD_DATES, "\\N"]),
+            draw.choice([*_DATES, *_DATES, *_ODD_DATES, "\\N"]),
             draw.choice(_NUMBER_TEXTS) if draw.random() < 0.2 else str(_hot(draw, range(45))),
             draw.choice(_AMOUNT_TEXTS),
             draw.choice(["a", "", "\\N", '"\\N"', " a"]),

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 WHITE_SPACE = "".join(map(chr, range(0x21)))
 
 
-def csv_fields(line: str) -> list[str | None] | None:
+def read_csv_line(line: str) -> list[str | None] | None:
     """A line's fields, read letter by letter; ``None`` if text follows a closing quote."""
     fields, position = [], 0
     while position <= len(line):

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from quaywork.errors import DestinationExists, SourceMissing
 from quaywork.functions.dates import Stamp, first_of_days, valid_date
-from quaywork.functions.delimited import csv_values
+from quaywork.functions.delimited import csv_fields
 from quaywork.functions.numbers import greatest_common_divisor
-from quaywork.functions.text import trimmed
+from quaywork.functions.text import null_if_empty, trimmed
 from quaywork.schemas import CUSTOMER
 from quaywork.session import settings, small_frame
 from quaywork.sinks import files
@@ -24,7 +24,7 @@ from quaywork.sources.json_lines import parse_json_lines
 from quaywork.sources.lines import read_lines
 from quaywork.sources.plain_text import parse_plain_text
 from quaywork.storage.location import Location
-from tests.brute_force import WHITE_SPACE, csv_fields
+from tests.brute_force import WHITE_SPACE, read_csv_line
 from tests.comparing import assert_rows, tuples
 from tests.files import data_files, lines_in, put
 
@@ -52,13 +52,14 @@ def all_texts(alphabet: str, longest: int) -> list[str]:
 
 
 def test_csv_fields_equal_a_letter_by_letter_reading(spark):
-    expected = {line: fields for line in all_texts('a,"\\ ', 7) if (fields := csv_fields(line))}
-    assert dict(tuples(lines_of(spark, expected).select("line", csv_values("line")))) == expected
+    expected = {line: fields for line in all_texts('a,"\\ ', 7) if (fields := read_csv_line(line))}
+    values = F.transform(csv_fields("line"), null_if_empty)
+    assert dict(tuples(lines_of(spark, expected).select("line", values))) == expected
 
 
 def test_very_long_quoted_field_is_read_whole(spark):
     line = '1,"' + 'x\\", ' * 100_000 + '",2'
-    found = lines_of(spark, [line]).select(csv_values("line")).first()[0]
+    found = lines_of(spark, [line]).select(csv_fields("line")).first()[0]
     assert found == ["1", 'x", ' * 100_000, "2"]
 
 
@@ -213,6 +214,7 @@ def test_stamps_agree_in_python_and_spark(spark):
     expected = ("x030524", "x2024-03-05", "x20240305102045")
     moments = small_frame(spark, [(moment,)], "moment timestamp_ntz")
     assert tuple(style.text(moment, "x") for style in Stamp) == expected
+    assert Stamp.LOAD_DATE.text(date(1, 2, 3)) == "0001-02-03"
     stamped = moments.select(*(style.column(F.col("moment"), "x") for style in Stamp))
     assert stamped.first() == expected
 
