@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quaywork.errors import CheckFailed
 from quaywork.session import SharedSettings
 from quaywork.storage.location import Location
 
 # The folder name that Spark gives to the partition of null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Left behind if an application died while it swapped written partitions in. Merging into what
+# remains of the table would make the loss permanent, so someone has to finish the swap first.
+_INTERRUPTED_SWAP = ".spark-staging-*/_SUCCESS"
+
 # ``with partitioned_write(spark):`` makes overwriting replace only the partitions that get rows.
 partitioned_write = SharedSettings(
     {
@@ -141,8 +146,11 @@ def replace_partitions(
     """
     spark = rows.sparkSession
     create_table(spark, name, rows.schema, partition_by)
-    if describe(spark, name).partition_by != list(partition_by):
+    table = describe(spark, name)
+    if table.partition_by != list(partition_by):
         raise ValueError(f"{name} is not partitioned by {', '.join(partition_by)}")
+    if interrupted := table.location.matching(_INTERRUPTED_SWAP):
+        raise CheckFailed(f"{name} may lack partitions that still lie beside {interrupted[0]}")
 
     rows = rows.select(*map(sql_name, spark.read.table(sql_name(name)).columns))
     rows = regrouped(rows, partition_by) if regroup else rows

@@ -39,6 +39,15 @@ from quaywork.sources.transactions import list_load_dates, read_transaction_line
 from quaywork.streaming import closing, customers, replica, totals, transactions
 from quaywork.streaming.feed import StreamRun
 
+AREAS = {
+    "transfer": "Copy files and tables between stores.",
+    "customers": "Load, publish and track the daily customer drops.",
+    "history": "Load and maintain the transaction history.",
+    "audit": "Check and profile files, loads and copies.",
+    "report": "Derive datasets for others to read.",
+    "stream": "Load data continuously as it arrives.",
+    "model": "Set limits, fill in lost values and link records.",
+}
 JOBS: dict[str, list[Callable]] = {
     "transfer": [
         copies.transfer_validated,
@@ -132,7 +141,7 @@ JOBS: dict[str, list[Callable]] = {
     ],
     "model": [
         amount_limits.derive_amount_limits,
-        load_volume.judge_load_volumes,
+        load_volume.flag_load_volumes,
         payment.train_cash_model,
         payment.score_cash,
         ages.impute_ages,
@@ -177,9 +186,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quaywork", description=__doc__)
     parser.add_argument("--metastore", action="store_true", help="use the cluster's Hive metastore")
     parser.add_argument("--output", help="write the resulting rows to this new Parquet folder")
-    areas = parser.add_subparsers(required=True)
+    areas = parser.add_subparsers(required=True, metavar="AREA")
     for area, jobs in JOBS.items():
-        commands = areas.add_parser(area).add_subparsers(required=True, metavar="JOB")
+        area_parser = areas.add_parser(area, help=AREAS[area])
+        commands = area_parser.add_subparsers(required=True, metavar="JOB")
         for job in jobs:
             _add_command(commands, job.__name__.replace("_", "-"), job)
     _add_command(areas, "query", run_query)
@@ -189,7 +199,12 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_command(commands, name: str, job: Callable) -> None:
     description = inspect.getdoc(job)
     summary = description.splitlines()[0].replace("%", "%%")
-    command = commands.add_parser(name, help=summary, description=description)
+    command = commands.add_parser(
+        name,
+        help=summary,
+        description=description.replace("``", ""),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     command.set_defaults(job=job)
     now = datetime.now(UTC).replace(tzinfo=None)
     by_clock = {"run_ts": now, "run_date": now.date(), "load_dt": now.date()}

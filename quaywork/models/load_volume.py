@@ -7,7 +7,7 @@ from quaywork.functions.columns import first_label
 from quaywork.functions.dates import load_date
 
 
-def judge_load_volumes(history: DataFrame, *, low: float = 0.7, high: float = 1.3) -> DataFrame:
+def flag_load_volumes(history: DataFrame, *, low: float = 0.7, high: float = 1.3) -> DataFrame:
     """Fit daily row counts to weekday and trend, and flag the loads that are far from the fit.
 
     The least-squares fit of one level per weekday and one common slope has a closed form: the

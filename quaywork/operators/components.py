@@ -8,7 +8,7 @@ a constant share of the nodes, so the number of passes grows with the logarithm
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywork.operators.lookup import fits_broadcast, lookup_join
@@ -65,10 +65,14 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Per ``node`` its ``leader``: the first by hash among itself and its neighbours."""
+    """Per ``node`` its ``leader``: the first by rank among itself and its neighbours.
 
-    def rank(column: str):
-        return F.xxhash64(F.lit(seed), column)
+    The first pass ranks by id, which folds every star of :func:`links_by_key` at once. Later ones
+    rank by hash, since a chain of rising ids would otherwise lose only one node per pass.
+    """
+
+    def rank(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column) if seed else F.col(column)
 
     better_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("leader"))

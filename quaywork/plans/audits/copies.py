@@ -87,12 +87,12 @@ def reconcile_snapshots(
     """Compare every JSON snapshot, finished or not, with the customer table, row for row."""
     spark = customers.sparkSession
     folders = list_snapshots(spark, snapshot_root, prefix)
-    judged = parse_json_lines(read_snapshot_lines(spark, snapshot_root, list(folders)), CUSTOMER)
+    parsed = parse_json_lines(read_snapshot_lines(spark, snapshot_root, list(folders)), CUSTOMER)
 
     # A malformed line has no customer, while a customer of only nulls is a struct of nulls.
     row = F.struct(*CUSTOMER_COLUMNS)
     in_snapshots = (
-        judged.where(F.col("verdict") != "blank")
+        parsed.where(F.col("verdict") != "blank")
         .groupBy("folder", F.when(F.col("verdict") == "sound", row).alias("customer"))
         .agg(F.count("*").alias("lines"))
     )

@@ -63,17 +63,17 @@ def load_repairing_quotes(lines: DataFrame, table: str, quarantine: str) -> None
     width = F.size(plain_fields())
     mendable = (width > _WIDTH) & (F.size(csv_fields("line")) == _WIDTH)
     outcome = first_label({"plain": width == _WIDTH, "repaired": mendable}, default="suspect")
-    judged = lines.select("line_id", "load_dt", "line", computed_once(outcome.alias("outcome")))
+    parsed = lines.select("line_id", "load_dt", "line", computed_once(outcome.alias("outcome")))
 
     def typed(selected: Column, fields: Column) -> DataFrame:
-        rows = type_fields(judged.where(selected), fields, TRANSACTION)
+        rows = type_fields(parsed.where(selected), fields, TRANSACTION)
         return rows.select("line_id", "outcome", *TRANSACTION_COLUMNS, "load_dt")
 
     repaired = F.col("outcome") == "repaired"
     unquoted = F.transform(csv_fields("line"), null_if_empty)
     rows = typed(~repaired, plain_fields()).union(typed(repaired, unquoted))
     days = replace_partitions(rows, table, ["load_dt"])
-    suspect = judged.where(F.col("outcome") == "suspect")
+    suspect = parsed.where(F.col("outcome") == "suspect")
     quarantine_lines(suspect, quarantine, "load_dt", "suspect", covering=days)
 
 

@@ -68,8 +68,8 @@ def upsert_drops(
     ``unchanged``) record the last merge that reached a row. Rows without an id are quarantined.
     """
     days = list_landing(spark, source_root).drop_dates if drop_dates is None else drop_dates
-    judged = parse_csv(only_drops(read_drop_lines(spark, source_root, days)), CUSTOMER)
-    sound = judged.where(F.isnull("defect"))
+    parsed = parse_csv(only_drops(read_drop_lines(spark, source_root, days)), CUSTOMER)
+    sound = parsed.where(F.isnull("defect"))
     unnamed = sound.where(F.isnull("id"))
     quarantine_lines(unnamed, quarantine, "drop_date", "missing_id", covering=days)
 

@@ -41,10 +41,10 @@ def load_with_quarantine(lines: DataFrame, table: str, quarantine: str) -> LineB
     spark = lines.sparkSession
     missing = {"missing_id": F.isnull("id"), "missing_first_name": F.isnull("custfname")}
     reason = first_label({**_layout_faults(_WIDTH), **missing})
-    judged = parse_csv(lines, CUSTOMER).withColumn("reason", reason)
+    parsed = parse_csv(lines, CUSTOMER).withColumn("reason", reason)
 
-    overwrite_table(judged.where(F.isnull("reason")).select(*CUSTOMER_COLUMNS), table)
-    rejected = judged.where(F.isnotnull("reason")).select("line_id", "file_name", "reason", "line")
+    overwrite_table(parsed.where(F.isnull("reason")).select(*CUSTOMER_COLUMNS), table)
+    rejected = parsed.where(F.isnotnull("reason")).select("line_id", "file_name", "reason", "line")
     overwrite_table(rejected.hint("rebalance"), quarantine)
     return balance_lines(lines, read_table(spark, table), read_table(spark, quarantine))
 
@@ -64,7 +64,7 @@ def load_widening(
     """
     days = list_landing(spark, source_root).drop_dates if drop_dates is None else drop_dates
 
-    def judged(selected: list[date]) -> DataFrame:
+    def parsed(selected: list[date]) -> DataFrame:
         lines = only_drops(read_drop_lines(spark, source_root, selected))
         reason = first_label(_layout_faults(len(_WIDE_LINE)))
         return parse_csv(lines, _WIDE_LINE).withColumn("reason", reason)
@@ -72,14 +72,14 @@ def load_widening(
     def load(selected: list[date]) -> None:
         if selected:
             columns = read_table(spark, table).columns
-            rows = judged(selected).where(F.isnull("reason")).select(*columns)
+            rows = parsed(selected).where(F.isnull("reason")).select(*columns)
             replace_partitions(rows, table, ["drop_date"], covering=selected, regroup=False)
 
     # The pass that fills the quarantine also finds the first drop that needs the new column.
     seen = Observation()
     is_wide = F.isnull("reason") & (F.col("field_count") > _WIDTH)
     first_wide = F.min(F.when(is_wide, F.col("drop_date"))).cast("string").alias("first_wide")
-    unfit = judged(days).observe(seen, first_wide).where(F.isnotnull("reason"))
+    unfit = parsed(days).observe(seen, first_wide).where(F.isnotnull("reason"))
     quarantine_lines(unfit, quarantine, "drop_date", F.col("reason"), covering=days, regroup=False)
     widens_on = seen.get["first_wide"]
     narrow_days = [day for day in days if not widens_on or day.isoformat() < widens_on]

@@ -81,7 +81,7 @@ def refresh_guarded(
     A drop is ``rejected_malformed`` if more than the share ``max_malformed`` of its lines is
     malformed, and ``rejected_shrunk`` if it has fewer rows than the share ``min_size`` of the
     table. One that turns up after a newer drop was loaded is ``rejected_outdated``. Any other is
-    ``loaded``. Decisions are kept in the ``journal`` folder, and no drop is judged twice.
+    ``loaded``. Decisions are kept in the ``journal`` folder, and no drop is decided twice.
     """
     records = Journal(spark, journal)
     decisions = {date.fromisoformat(key): Decision(**records[key]) for key in records.keys()}
@@ -133,6 +133,6 @@ def refresh_under_readers(
 def _count_lines(lines: DataFrame) -> dict[date, tuple[int, int]]:
     """Well-formed and malformed lines per drop, for all drops in one pass."""
     sound = F.col("defect").isNull()
-    judged = parse_csv(only_drops(lines), CUSTOMER)
-    counts = judged.groupBy("drop_date").agg(F.count_if(sound), F.count_if(~sound))
+    parsed = parse_csv(only_drops(lines), CUSTOMER)
+    counts = parsed.groupBy("drop_date").agg(F.count_if(sound), F.count_if(~sound))
     return {day: (good, bad) for day, good, bad in counts.collect()}

@@ -116,11 +116,11 @@ def restore_snapshot(
         return None
     newest = usable[-1]
     lines = read_snapshot_lines(spark, snapshot_root, [newest])
-    judged = parse_json_lines(lines, CUSTOMER)
+    parsed = parse_json_lines(lines, CUSTOMER)
 
-    malformed = judged.where(F.col("verdict") == "malformed").select("line", "folder")
+    malformed = parsed.where(F.col("verdict") == "malformed").select("line", "folder")
     replace_partitions(malformed, quarantine, ["folder"], covering=[newest])
-    sound = judged.where(F.col("verdict") == "sound").select(*CUSTOMER_COLUMNS)
+    sound = parsed.where(F.col("verdict") == "sound").select(*CUSTOMER_COLUMNS)
     overwrite_table(sound, table, ["custage"])
 
     rejected = read_table(spark, quarantine).where(F.col("folder") == newest)

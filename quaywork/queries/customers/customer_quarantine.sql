@@ -6,5 +6,5 @@ SELECT line_id, file_name,
         WHEN id IS NULL THEN 'missing_id'
         WHEN custfname IS NULL THEN 'missing_first_name' END AS reason,
     line
-FROM judged_lines
+FROM parsed_lines
 WHERE reason IS NOT NULL

@@ -15,7 +15,7 @@ csv_lines AS (
     WHERE regexp_matches(line, '[^\x00-\x20]')
 ),
 -- The same lines with the customer columns, and their fields as a CSV rewrite leaves them.
-judged_lines AS (
+parsed_lines AS (
     SELECT *,
         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN try_cast(f[1] AS BIGINT) END AS id,
         f[2] AS custfname,
@@ -28,7 +28,7 @@ judged_lines AS (
     FROM csv_lines
 ),
 well_formed AS (
-    SELECT * FROM judged_lines WHERE len(f) = 5 AND NOT bad_id AND NOT bad_age
+    SELECT * FROM parsed_lines WHERE len(f) = 5 AND NOT bad_id AND NOT bad_age
 ),
 -- One customer per drop and id: the last line.
 drop_customers AS (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quaywork.models.ages import impute_ages
 from quaywork.models.amount_limits import derive_amount_limits
 from quaywork.models.linkage import link_customers
-from quaywork.models.load_volume import judge_load_volumes
+from quaywork.models.load_volume import flag_load_volumes
 from quaywork.models.payment import payment_label, score_cash, train_cash_model
 from quaywork.models.segments import segment_customers
 from quaywork.queries.workspace import Workspace
@@ -21,7 +21,7 @@ def amount_limits_clipped(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_volume_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every load's size beside the size expected for its weekday and the trend."""
-    return judge_load_volumes(Workspace(spark, sf_dir).input("txn_history"))
+    return flag_load_volumes(Workspace(spark, sf_dir).input("txn_history"))
 
 
 def spendby_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from quaywork.errors import JobStopped
 from quaywork.operators.partitions import worth_regrouping
 from quaywork.plans.customers.cycle import Run
 from quaywork.progress import StopAfter
+from quaywork.session import Result
 from quaywork.sinks.lines import storable_name, write_named_lines, write_partitioned_lines
 from quaywork.sources.parquet import read_parquet
 from quaywork.sources.snapshots import FINISHED_MARKER
@@ -103,7 +104,7 @@ class Workspace:
         return table
 
 
-def with_one_stop[Result](job: Callable[..., Result], step: str, occurrence: int = 1) -> Result:
+def with_one_stop(job: Callable[..., Result], step: str, occurrence: int = 1) -> Result:
     """Run a job until it reports a step, stop it there, and start it again."""
     with suppress(JobStopped):
         job(on_step=StopAfter(step, occurrence))

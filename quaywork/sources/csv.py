@@ -1,7 +1,7 @@
 """Headerless CSV, read as plain strings or against a declared schema.
 
 Spark's ``DROPMALFORMED`` mode checks only the columns that a query happens to use, so a count and
-a full read of one file can disagree. Here a line is judged whole, whatever is selected later.
+a full read of one file can disagree. Here a line is checked whole, whatever is selected later.
 """
 
 from collections.abc import Sequence

@@ -86,6 +86,11 @@ class Location:
         found = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
         return sorted((name for name in found if not name.startswith(("_", "."))), key=piece_order)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The URIs below this folder that fit a wildcard pattern, hidden ones included."""
+        found = self._file_system.globStatus(self._hadoop_path(f"{self.literal}/{pattern}"))
+        return [entry.getPath().toString() for entry in found or ()]
+
     def files(self) -> Iterator[Location]:
         """This file, or the data files below this folder in reading order."""
         if self.is_file():

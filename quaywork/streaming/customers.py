@@ -20,9 +20,9 @@ def ingest_customers(
     Both are partitioned by ``drop_date``. Lines of files that are not drops are ignored.
     """
     run.claim(spark, table, quarantine)
-    judged = parse_csv(only_drops(run.read(spark, feed, CUSTOMER_LINES)), CUSTOMER)
-    sound = judged.where(F.isnull("defect")).select("line_id", *CUSTOMER_COLUMNS, "drop_date")
-    malformed = judged.where(F.isnotnull("defect")).select(
+    parsed = parse_csv(only_drops(run.read(spark, feed, CUSTOMER_LINES)), CUSTOMER)
+    sound = parsed.where(F.isnull("defect")).select("line_id", *CUSTOMER_COLUMNS, "drop_date")
+    malformed = parsed.where(F.isnotnull("defect")).select(
         "line_id", F.col("defect").alias("reason"), "line", "drop_date"
     )
     run.append_to_tables({table: sound, quarantine: malformed}, "drop_date")

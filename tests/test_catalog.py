@@ -1,3 +1,5 @@
+import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -15,7 +17,7 @@ from quaywork.catalog.tables import (
 from quaywork.catalog.text_tables import TextTable
 from quaywork.errors import CheckFailed, DestinationExists, SourceMissing
 from quaywork.schemas import schema_of
-from quaywork.session import small_frame
+from quaywork.session import settings, small_frame
 from tests.comparing import assert_rows
 from tests.files import data_files, lines_in, names_in, put
 
@@ -57,6 +59,15 @@ def test_replacing_partitions_spares_the_others(spark, db, tmp_path, pairs):
     assert data_files(tmp_path / "warehouse" / "t" / "text=a") == spared
 
 
+def test_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, db, tmp_path):
+    day = "if(id % 3 = 0, 0, id % 50 + 1) AS day"
+    rows = spark.range(0, 300_000, numPartitions=8).selectExpr("xxhash64(id) AS n", day)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "600k"}):
+        replace_partitions(rows, f"{db}.t", ["day"])
+    files = Counter(file.parent.name for file in data_files(tmp_path / "warehouse" / "t"))
+    assert files["day=0"] > 2 and min(files.values()) == 1
+
+
 def test_replacing_refuses_a_table_with_another_layout(spark, db, pairs):
     overwrite_table(pairs((1, "a")), f"{db}.t")
     with pytest.raises(ValueError, match="not partitioned"):
@@ -64,6 +75,20 @@ def test_replacing_refuses_a_table_with_another_layout(spark, db, pairs):
     assert_rows(read_table(spark, f"{db}.t"), [(1, "a")])
 
 
+def test_replacing_refuses_a_table_whose_last_swap_was_interrupted(spark, db, tmp_path):
+    rows, folder = spark.range(200).selectExpr("1 AS n", "id"), tmp_path / "warehouse" / "t"
+    markers = set()
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(replace_partitions, rows, f"{db}.t", ["id"])
+        while not writing.done():
+            markers.update(folder.glob(".*/_SUCCESS"))
+            time.sleep(0.001)
+    # Put back what was there during the swap, as a crash at that moment would have left it.
+    put(markers.pop())
+    with pytest.raises(CheckFailed, match="may lack partitions"):
+        replace_partitions(rows, f"{db}.t", ["id"])
+
+
 def test_text_table_load_replaces_rows_and_keeps_the_source(spark, db, tmp_path):
     table = TextTable(spark, f"{db}.t", PAIR, sep="|")
     table.create()

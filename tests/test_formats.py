@@ -71,9 +71,9 @@ def test_typed_read_is_the_same_whatever_is_selected(spark, tmp_path):
 
 
 def test_each_defect_is_named(spark):
-    judged = parse_csv(lines_of(spark, CUSTOMER_LINES), CUSTOMER).dropna(subset="defect")
+    parsed = parse_csv(lines_of(spark, CUSTOMER_LINES), CUSTOMER).dropna(subset="defect")
     defects = {line: found for line, found in CUSTOMER_LINES.items() if isinstance(found, str)}
-    assert dict(tuples(judged.select("line", "defect"))) == defects
+    assert dict(tuples(parsed.select("line", "defect"))) == defects
 
 
 @pytest.mark.parametrize("sep", ["|", "\t", "^", "'", "\x01"])
@@ -111,7 +111,7 @@ def test_plain_text_keeps_every_line(spark):
     assert_rows(rows, [(line, *row) for line, row in expected.items()])
 
 
-def test_json_lines_are_judged_strictly(spark):
+def test_json_lines_are_checked_strictly(spark):
     expected = {
         '{"custage": 3, "id": 1, "more": {"id": "x"}}': "sound",
         "{}": "sound",
@@ -123,8 +123,8 @@ def test_json_lines_are_judged_strictly(spark):
         '{"id": 1': "malformed",
         "null": "malformed",
     }
-    judged = parse_json_lines(lines_of(spark, expected), CUSTOMER)
-    assert dict(tuples(judged.select("line", "verdict"))) == expected
+    parsed = parse_json_lines(lines_of(spark, expected), CUSTOMER)
+    assert dict(tuples(parsed.select("line", "verdict"))) == expected
 
 
 def test_line_id_restores_the_order_across_pieces_and_blocks(spark, tmp_path):

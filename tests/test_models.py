@@ -11,7 +11,7 @@ from quaywork.catalog.tables import read_table
 from quaywork.models.ages import impute_ages
 from quaywork.models.amount_limits import derive_amount_limits
 from quaywork.models.linkage import link_customers
-from quaywork.models.load_volume import judge_load_volumes
+from quaywork.models.load_volume import flag_load_volumes
 from quaywork.models.payment import score_cash, train_cash_model
 from quaywork.models.segments import assign_segments, segment_customers
 from quaywork.schemas import CUSTOMER
@@ -39,7 +39,7 @@ def test_volume_fit_equals_a_least_squares_solver(spark, offsets):
     counts = [5 + offset * 7 % 11 for offset in offsets]
     rows = [(1, day.isoformat()) for day, count in zip(days, counts) for _ in range(count)]
     design = np.column_stack([np.eye(7)[[day.weekday() for day in days]], offsets])
-    fitted = judge_load_volumes(history_of(spark, rows)).orderBy("load_dt").collect()
+    fitted = flag_load_volumes(history_of(spark, rows)).orderBy("load_dt").collect()
     expected = design @ np.linalg.lstsq(design, counts)[0]
     assert [day.expected_rows for day in fitted] == pytest.approx(expected)
 

@@ -141,7 +141,7 @@ def test_identity_groups_equal_a_plain_graph_search(result, select):
     for customer_id, *names, age in rows:
         names = [(name or "").strip(WHITE_SPACE).lower() for name in names]
         if age is not None and not {"", "unknown"} & set(names):
-            signatures[*names, age].append(customer_id)
+            signatures[(*names, age)].append(customer_id)
     links = [(ids[0], other) for ids in signatures.values() for other in ids]
     expected = connected_groups({row[0] for row in rows}, links)
     assert_rows(result("customer_identity_groups"), expected)

@@ -16,13 +16,14 @@ from quaywork.queries.plain_sql import plain_sql
 from quaywork.queries.streams import feeds
 from quaywork.queries.streams.replay import Replay
 from quaywork.schemas import CUSTOMER_LINES, TRANSACTION_LINES
-from quaywork.session import small_frame
+from quaywork.session import settings, small_frame
 from quaywork.streaming.closing import close_sale_days
 from quaywork.streaming.customers import ingest_customers
 from quaywork.streaming.feed import StreamRun
+from quaywork.streaming.replica import reconcile_continuously
 from quaywork.streaming.transactions import load_history, pass_on_once
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.files import history_of
+from tests.files import data_files, history_of
 
 
 @pytest.fixture
@@ -132,6 +133,15 @@ def test_resend_is_held_back_after_a_restart_but_a_correction_is_not(spark, db,
     assert_rows(read_table(spark, f"{db}.rejected").select("line"), [("none",)])
 
 
+def test_hot_load_date_is_counted_by_many_tasks(spark, db, tmp_path, feed, run):
+    rows = spark.range(0, 300_000, numPartitions=8)
+    rows.selectExpr("xxhash64(id) AS txnno", "'2024-03-01' AS load_dt").write.parquet(feed)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "600k"}):
+        reconcile_continuously(spark, feed, feed, f"{db}.differences", f"{db}.counts", run)
+    assert len(data_files(tmp_path / "warehouse" / "counts")) > 2
+    assert read_table(spark, f"{db}.differences").isEmpty()
+
+
 def test_closed_day_never_changes_and_few_days_stay_open(spark, db, feed, deliver, run):
     def process(*records):
         deliver(*records)
