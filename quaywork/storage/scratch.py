@@ -34,13 +34,17 @@ class Scratch(OwnFolder):
         super().__init__(Location(spark, shared_folder(spark)), "quaywork_")
         self._numbers = itertools.count()
 
-    def store(self, rows: DataFrame) -> Stored:
-        """Compute ``rows`` once, cutting their lineage, and measure them on the way."""
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and read them back from Parquet, which cuts their lineage."""
         folder = self / f"stored-{next(self._numbers)}"
+        rows.write.parquet(folder.uri)
+        return self.spark.read.schema(rows.schema).parquet(folder.literal)
+
+    def store(self, rows: DataFrame) -> Stored:
+        """:meth:`write` the rows, and measure them on the way."""
         seen = Observation()
         measures = F.count("*").alias("count"), F.sum(_row_size(rows.schema)).alias("size")
-        rows.observe(seen, *measures).write.parquet(folder.uri)
-        stored = self.spark.read.schema(rows.schema).parquet(folder.literal)
+        stored = self.write(rows.observe(seen, *measures))
         measured = seen.get
         return Stored(stored, measured["count"], measured["size"] or 0)
 
