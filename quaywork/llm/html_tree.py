@@ -71,7 +71,7 @@ class Page:
         self._stack = [self.elements[0]]
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
 
-        at = 1 if source.startswith("﻿") else 0
+        at = 1 if source.startswith("\ufeff") else 0
         while markup := _MARKUP.search(source, at):
             self._add_text(source[at : markup.start()])
             at = markup.end()

@@ -27,7 +27,7 @@ _PLACE_BITS = 30
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 
 # Thai, kana and Chinese characters are written without spaces, and count as a word each.
-_UNSPACED = r"฀-๿぀-鿿"
+_UNSPACED = r"\u0e00-\u0e7f\u3040-\u9fff"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 

@@ -20,7 +20,8 @@ import numpy as np
 BLOCK_IDS = 128
 
 _MAGIC = b"PFR1"
-_FRAME_HEADER = struct.Struct("<4sI")
+_FRAME_HEADER = "<4sI"
+_INDEX_START = struct.calcsize(_FRAME_HEADER)
 _BLOCK_HEADER = np.dtype([("base", "<u4"), ("width", "u1"), ("count", "u1"), ("size", "u1")])
 
 
@@ -41,10 +42,10 @@ def encode_frame(ids: np.ndarray, percentile: float = 0.9) -> bytes:
     counts = np.bincount(owners, minlength=len(blocks))
 
     sizes = _BLOCK_HEADER.itemsize + _packed_bytes(widths) + counts * entry_sizes
-    index_end = _FRAME_HEADER.size + 4 * len(blocks)
+    index_end = _INDEX_START + 4 * len(blocks)
     starts = index_end + np.cumsum(sizes) - sizes
     frame = np.zeros(index_end + sizes.sum(), np.uint8)
-    opening = _FRAME_HEADER.pack(_MAGIC, len(ids)) + starts.astype("<u4").tobytes()
+    opening = struct.pack(_FRAME_HEADER, _MAGIC, len(ids)) + starts.astype("<u4").tobytes()
     frame[:index_end] = np.frombuffer(opening, np.uint8)
 
     headers = np.rec.fromarrays([bases, widths, counts, entry_sizes], _BLOCK_HEADER)
@@ -61,13 +62,13 @@ def encode_frame(ids: np.ndarray, percentile: float = 0.9) -> bytes:
 
 def decode_frame(data: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
     """The ids from place ``start`` up to ``stop``. Only the blocks that hold them are read."""
-    magic, total = _FRAME_HEADER.unpack_from(data)
+    magic, total = struct.unpack_from(_FRAME_HEADER, data)
     if magic != _MAGIC:
         raise ValueError("this is not a frame of token ids")
     stop = total if stop is None else min(stop, total)
     first, end = start // BLOCK_IDS, math.ceil(stop / BLOCK_IDS)
     frame = np.frombuffer(data, np.uint8)
-    starts = np.frombuffer(data, "<u4", end, _FRAME_HEADER.size)[first:].astype(np.int64)
+    starts = np.frombuffer(data, "<u4", end, _INDEX_START)[first:].astype(np.int64)
     headers = frame[_spans(starts, _BLOCK_HEADER.itemsize).ravel()].view(_BLOCK_HEADER)
     widths = headers["width"].astype(np.int64)
 
