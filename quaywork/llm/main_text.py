@@ -110,7 +110,8 @@ class _Densities:
                 # Text that stands directly in a region counts as one more child.
                 loose = own[n], 0, own[n] * element.in_link, 0
                 self.density_sum[n] += composite_density(*loose, link_share)
-                if self._sum(element) > self._sum(self.best[n]):
+                has_prose = self.chars[n] > self.link_chars[n]
+                if has_prose and self._sum(element) > self._sum(self.best[n]):
                     self.best[n] = element
             if element.parent:
                 up = element.parent.number
@@ -141,7 +142,7 @@ class _Densities:
         return content
 
     def _sum(self, element: Element | None) -> float:
-        return self.density_sum[element.number] if element else 0.0
+        return self.density_sum[element.number] if element else -math.inf
 
     def _outline(self, region: Element) -> Element:
         """The ``article`` that holds a region, or most of whose text it is; else the region."""
