@@ -56,7 +56,7 @@ def slices(batches: Batches, max_bytes: int, column: str = "text") -> Iterator[p
 
 def utf8(column: pa.Array) -> list[bytes]:
     """The bytes of each text, without decoding them."""
-    return column.cast(pa.large_binary()).to_pylist()
+    return column.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def once_per_worker[T](

@@ -6,12 +6,16 @@ Spark can copy, cut and checksum without touching each id.
 
 import json
 import os
+import re
+import string
 import struct
 from collections.abc import Callable, Sequence
-from itertools import batched, chain
+from itertools import batched, filterfalse, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -19,21 +23,29 @@ from quaywork.llm.corpus import Batches, once_per_worker, slices, texts, utf8
 from quaywork.storage.location import Location
 
 ID_BYTES = 4
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 2 << 20
 
 # Takes texts as UTF-8 and gives the packed ids of each.
 Encoder = Callable[[Sequence[bytes]], list[bytes]]
 
 _CACHED_RUNS = 1_000_000
 _LONGEST_CACHED_RUN = 40
-_TEXTS_PER_CALL = 2048
+_RUNS_PER_CALL = 64
+_DIVIDER = b"\x01"
+
+# Per byte: 1 for a letter, and 2 for punctuation that ends the word before it. The marks left
+# out may belong to a contraction or a special token.
+_BYTE_KINDS = bytes(
+    (char in string.ascii_letters) + 2 * (char in string.punctuation and char not in "'<|>")
+    for char in map(chr, range(256))
+)
 
 # Steps of a tokenizer file that treat a run of non-blank characters alike wherever it stands.
-_LOCAL_NORMALIZERS = (
+_LOCAL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
-)
+]
 _BLANK_DROPPING_SPLIT = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -78,18 +90,32 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 def with_run_cache(encode: Encoder, definition: dict) -> Encoder:
     """Encode each run of non-blank characters only once, if the tokenizer allows that.
 
-    It does if it drops white space and never looks across it. The ids of a text are then those of
-    its runs, and most runs of a corpus are repeats. Any other tokenizer gets whole texts.
+    It does if it ignores case, drops white space and never looks across it. The ids of a text are
+    then those of its runs, most of which are repeats. Any other tokenizer gets whole texts.
     """
-    if not _treats_runs_alone(definition):
-        return encode
-    known: dict[bytes, bytes] = {}
-
-    def encode_by_runs(whole_texts: Sequence[bytes]) -> list[bytes]:
-        runs = [text.split() for text in whole_texts]
-        new = list(set(chain.from_iterable(runs)).difference(known))
-        known.update(zip(new, encode(new)))
-        encoded = [b"".join(map(known.__getitem__, of_text)) for of_text in runs]
+    return _RunCache(encode) if _treats_runs_alone(definition) else encode
+
+
+class _RunCache:
+    def __init__(self, encode: Encoder):
+        self._encode = encode
+        self._known: dict[bytes, bytes] = {}
+        [self._divider] = encode([_DIVIDER])
+
+    def __call__(self, raw_texts: Sequence[bytes]) -> list[bytes]:
+        runs = pc.ascii_split_whitespace(_set_marks_apart(raw_texts))
+        coded = runs.flatten().dictionary_encode()
+        distinct = coded.dictionary
+        distinct = pc.if_else(pc.ascii_is_alpha(distinct), pc.ascii_lower(distinct), distinct)
+        ids = pa.array(self._ids_of(utf8(distinct)), pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(runs.offsets, ids), b"").to_pylist()
+
+    def _ids_of(self, runs: list[bytes]) -> list[bytes]:
+        known = self._known
+        new = set(filterfalse(known.__contains__, runs))
+        for some in batched(new, _RUNS_PER_CALL):
+            known.update(zip(some, _encode_together(self._encode, some, self._divider)))
+        found = list(map(known.__getitem__, runs))
 
         for run in new:
             if len(run) > _LONGEST_CACHED_RUN:
@@ -98,9 +124,32 @@ def with_run_cache(encode: Encoder, definition: dict) -> Encoder:
         if len(known) > _CACHED_RUNS:
             for _ in range(len(known) - _CACHED_RUNS * 3 // 4):
                 known.popitem()
-        return encoded
+        return found
+
 
-    return encode_by_runs
+def _set_marks_apart(raw_texts: Sequence[bytes]) -> pa.Array:
+    """The texts with a space between each word and its punctuation, so that more runs repeat."""
+    joined = b" ".join([*raw_texts, b""])
+    kinds = np.frombuffer(joined.translate(_BYTE_KINDS), np.uint8)
+    cuts = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
+    offsets = np.cumsum([0, *(len(text) + 1 for text in raw_texts)], dtype=np.int64)
+    offsets += np.searchsorted(cuts, offsets)
+    spaced = np.insert(np.frombuffer(joined, np.uint8), cuts, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(raw_texts), *map(pa.py_buffer, (offsets, spaced)))
+
+
+def _encode_together(encode: Encoder, runs: Sequence[bytes], divider: bytes) -> list[bytes]:
+    """Encode runs as one text with dividers between them, which halves the cost of each.
+
+    If the ids of the ``divider`` turn up anywhere else as well, the runs are encoded one by one.
+    """
+    [joined] = encode([(b" %b " % _DIVIDER).join(runs)])
+    if len(divider) == ID_BYTES:
+        found = np.flatnonzero(np.frombuffer(joined, "<u4") == int.from_bytes(divider, "little"))
+        if len(found) == len(runs) - 1:
+            cuts = [-ID_BYTES, *(found * ID_BYTES).tolist(), len(joined)]
+            return [joined[before + ID_BYTES : after] for before, after in pairwise(cuts)]
+    return encode(runs)
 
 
 def _library_encoder(source: str) -> Encoder:
@@ -111,21 +160,19 @@ def _library_encoder(source: str) -> Encoder:
     tokenizer.no_padding()
 
     def encode(raw_texts: Sequence[bytes]) -> list[bytes]:
-        return [
-            pack_ids(encoding.ids)
-            for some in batched(map(bytes.decode, raw_texts), _TEXTS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+        decoded = [text.decode() for text in raw_texts]
+        encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [pack_ids(encoding.ids) for encoding in encodings]
 
     return with_run_cache(encode, json.loads(source))
 
 
 def _treats_runs_alone(definition: dict) -> bool:
-    normalizer = definition["normalizer"] or {"normalizers": []}
+    normalizers = (definition["normalizer"] or {}).get("normalizers")
     splits = (definition["pre_tokenizer"] or {}).get("pretokenizers")
     return (
-        all(step in _LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
+        normalizers == _LOCAL_NORMALIZERS
         and splits == [_BLANK_DROPPING_SPLIT, _BYTE_SPELLING]
-        and not any(c.isspace() for token in definition["added_tokens"] for c in token["content"])
+        and all(re.fullmatch(r"<\|[a-z]+\|>", t["content"]) for t in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )

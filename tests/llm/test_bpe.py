@@ -14,6 +14,7 @@ from quaywork.session import small_frame
 from tests.llm.corpora import ODD_TEXTS, read_texts, text_frame
 
 MERGES = [("a", "a"), ("a", "b$"), ("b", "a"), ("aa", "aa"), ("ba", "aa"), ("aa", "ab$"), ("b", "b")]
+TRICKY_PIECES = [*"aJS7.,!'<|> \n\x01\x0b\x1c\xa0\u030c\u0338\u03a3", "'s", "The", "<|endoftext|>"]
 
 
 def digest(text: str) -> str:
@@ -54,6 +55,18 @@ def test_scan_and_heap_merge_alike(word, merges):
     assert bpe.merge_by_scanning(word, "$", ranks) == bpe.merge_by_heap(word, "$", ranks)
 
 
+@pytest.fixture(scope="module")
+def cached_encoder(spark):
+    return tokens.shared_encoder(spark, queries.word_tokenizer())()
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(TRICKY_PIECES) | st.text(max_size=2), max_size=30))
+def test_encoding_by_runs_equals_encoding_whole_texts(tokenizer, cached_encoder, pieces):
+    text = "".join(pieces)
+    assert cached_encoder([text.encode()]) == [tokens.pack_ids(tokenizer.encode(text).ids)]
+
+
 def test_a_full_run_cache_changes_no_result(monkeypatch):
     monkeypatch.setattr(tokens, "_CACHED_RUNS", 4)
     definition = json.loads(Path(queries.word_tokenizer()).read_text("utf-8"))
