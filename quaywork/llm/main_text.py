@@ -20,7 +20,8 @@ from quaywork.llm.html_tree import INLINE, Element, Page
 
 _SLICE_BYTES = 1 << 20
 
-# A further region counts if it is built like the best one, or has this share of its density sum.
+# A further region counts if it is built like the best one. Unless that has a headline of its own,
+# it also counts if it has this share of its density sum.
 _FURTHER_REGION_SHARE = 0.5
 
 # Tags, ARIA roles and words in class names or ids that mark what surrounds an article.
@@ -96,6 +97,7 @@ class _Densities:
         self.chars = own.copy()
         self.link_chars = [chars * e.in_link for e, chars in zip(elements, own)]
         self.density, self.density_sum = [0.0] * len(elements), [0.0] * len(elements)
+        self.has_headline = [False] * len(elements)
         # Per element, the region with the greatest density sum in its subtree.
         self.best: list[Element | None] = [None] * len(elements)
 
@@ -106,17 +108,19 @@ class _Densities:
             self.density[n] = composite_density(
                 self.chars[n], tags[n], self.link_chars[n], link_tags[n], link_share
             )
+            has_prose = self.chars[n] > self.link_chars[n]
+            self.has_headline[n] |= has_prose and element.tag == "h1"
             if element.tag not in _TEXT_PARTS:
                 # Text that stands directly in a region counts as one more child.
                 loose = own[n], 0, own[n] * element.in_link, 0
                 self.density_sum[n] += composite_density(*loose, link_share)
-                has_prose = self.chars[n] > self.link_chars[n]
                 if has_prose and self._sum(element) > self._sum(self.best[n]):
                     self.best[n] = element
             if element.parent:
                 up = element.parent.number
                 self.chars[up] += self.chars[n]
                 self.link_chars[up] += self.link_chars[n]
+                self.has_headline[up] |= self.has_headline[n]
                 tags[up] += tags[n] + 1
                 link_tags[up] += link_tags[n] + (element.tag == "a")
                 self.density_sum[up] += self.density[n]
@@ -145,15 +149,26 @@ class _Densities:
         return self.density_sum[element.number] if element else -math.inf
 
     def _outline(self, region: Element) -> Element:
-        """The ``article`` that holds a region, or most of whose text it is; else the region."""
-        around = (element for element in _path_to_body(region) if element.tag == "article")
+        """The ``article`` around a region, or else the article inside a mere wrapper.
+
+        A wrapper wins where the article is short, since it sums up all the boxes of a page.
+        """
+        if around := [element for element in _path_to_body(region) if element.tag == "article"]:
+            return around[0]
         plain = [chars - links for chars, links in zip(self.chars, self.link_chars)]
-        within = (
-            element
-            for element in _subtree(self.elements, region)
-            if element.tag == "article" and 2 * plain[element.number] > plain[region.number]
-        )
-        return next(around, None) or next(within, region)
+        inside = _subtree(self.elements, region)[1:]
+        has_prose = any(e.parent is region and e.tag == "p" and plain[e.number] for e in inside)
+
+        def is_article(element: Element) -> bool:
+            share = plain[element.number] / plain[region.number]
+            if element.tag in ("article", "main"):
+                return share > 1 / 2 or self.has_headline[element.number]
+            if has_prose or element.tag in _TEXT_PARTS:
+                return False
+            is_box_of_body = element.parent is self.elements[0]
+            return share > 1 / 2 and (self.has_headline[element.number] or is_box_of_body)
+
+        return next(filter(is_article, reversed(inside)), region)
 
     def _further_regions(self, winner: Element, threshold: float) -> set[Element]:
         """The best regions below elements whose whole path to the body reaches the threshold."""
@@ -162,18 +177,18 @@ class _Densities:
             if self.density[element.number] >= threshold:
                 if element.parent is None or element.parent in reached:
                     reached.add(element)
-        regions = {self.best[element.number] for element in reached} - {None}
-        least = _FURTHER_REGION_SHARE * self._sum(winner)
+        regions = {self.best[element.number] for element in reached}
+        regions -= {None, *_path_to_body(winner)}
+        is_whole = self.has_headline[winner.number]
+        least = math.inf if is_whole else _FURTHER_REGION_SHARE * self._sum(winner)
         return {r for r in regions if self._sum(r) >= least or _built_alike(r, winner)}
 
     def _headline(self, path: list[Element]) -> set[Element]:
         """A top heading that stands just before the region, in a wrapper that both share."""
-        if len(path) < 3:
+        if len(path) < 2 or self.has_headline[path[0].number]:
             return set()
         before = self.elements[path[1].number : path[0].number]
-        has_own = any(element.tag == "h1" for element in _subtree(self.elements, path[0]))
-        headings = [e for e in before if e.tag == "h1" and self.density[e.number]]
-        return set() if has_own else set(headings[-1:])
+        return set([e for e in before if e.tag == "h1" and self.has_headline[e.number]][-1:])
 
     def _is_links(self, element: Element, threshold: float) -> bool:
         """Whether a block inside the content is a thin list of links."""

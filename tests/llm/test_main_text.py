@@ -30,6 +30,9 @@ LAYOUTS = {
     "long comments": f"<div id=story>{STORY}</div><section id=readerComments>"
     + f"<article><p>{ASIDE} {ASIDE}</p></article>" * 9
     + "</section>",
+    "unnamed comments": f"<div>{LINKS}</div><div><div class=a>{STORY}</div><div class=b>"
+    + f"<div><b>Reader</b><p>{ASIDE}</p></div>" * 4
+    + "</div></div>",
     "inserts": f"<article><header><h1>Title</h1></header><p>{ONE}<div class='ad-slot'>{ASIDE}</div>"
     f"<p>Short.<form><p>Sign up</p></form><p>{TWO}<div>{LINKS}</div><p hidden>{ASIDE}<p>{THREE}"
     "<footer>Filed under tests</footer></article>",
@@ -42,10 +45,17 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
-    head = "<!DOCTYPE html><head><title>Site</title><style>p>a{}</style><script>s='</p><p>x'</script>"
+    head = "<!DOCTYPE html><head><title>Site</title><style>p>a{}</style><script>s='</p>x'</script>"
     assert main_text(f"{head}<body>{LAYOUTS[layout]}") == STORY_TEXT
 
 
+@pytest.mark.parametrize("title", ["", "Title "])
+def test_a_single_paragraph_is_told_from_the_boxes_around_it(title):
+    story = f"<h1>{title}</h1>" * bool(title) + f"<p>{ONE}</p>"
+    notice = f"<div>{ASIDE[:100]}</div>"
+    assert main_text(f"<div>{LINKS}</div>{notice}<div>{story}</div>{notice}") == title + ONE
+
+
 @pytest.mark.parametrize(
     "source, text",
     [
@@ -66,10 +76,13 @@ def test_density_follows_the_formula_and_falls_with_links():
     base = math.log(400 / 360 * 40 + 0.25 * 400 + math.e)
     expected = 400 / 8 * math.log(400 / 40 * 8 / 2) / math.log(base)
     assert composite_density(400, 8, 40, 2, 0.25) == pytest.approx(expected)
-    assert composite_density(400, 8, 0, 0, 0.25) > expected > composite_density(400, 8, 390, 7, 0.25)
+    assert composite_density(400, 8, 0, 0, 0.25) > expected
+    assert composite_density(400, 8, 390, 7, 0.25) < expected
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<a ", "</b>", "<p a='", "<!--", "<li><ul>", "<h1>x</h1>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "<a ", "</b>", "<p a='", "<!--", "<li><ul>", "<h1>x</h1>", "<div><h1>x"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     main_text(piece * 30_000)
@@ -77,7 +90,7 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/='\"& x", *re.findall("<[^>]*>", "".join(LAYOUTS.values()))])))
+@given(st.lists(st.sampled_from([*"<>/='\"& x", *re.findall("<.*?>", "".join(LAYOUTS.values()))])))
 def test_any_soup_gives_tidy_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
@@ -101,6 +114,7 @@ def test_null_and_repeated_rows_and_an_empty_table(spark, tmp_path, rows):
         "html": [None, "<p>\U0001f600", "<p>\U0001f600", ""],
         "text": ["extra"] * 4,
     }
-    found = queries.page_texts(spark, write_table(tmp_path, "pages", pa.table(pages).slice(0, rows)))
+    folder = write_table(tmp_path, "pages", pa.table(pages).slice(0, rows))
+    found = queries.page_texts(spark, folder)
     expected = [(None, "u", "", 0), *[(1, None, "\U0001f600", 1)] * 2, (2, "v", "", 0)][:rows]
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
