@@ -23,9 +23,9 @@ _LENGTH_CLASSES = 128
 _STEP = 1 / 12
 _PRICE_DECAY = 1.0
 
-# The shares of the fractional solution that are tried in rounding. A smaller one leaves best fit
-# more pieces with which to even out the rounding errors.
-_ROUNDED_SHARES = (1.0, 0.95, 0.85, 0.7)
+# The roundings that are tried: a share of the fractional solution, and how full a sequence must be
+# to be kept. Keeping less leaves best fit more pieces with which to even out the rounding errors.
+_ROUNDINGS = (1.0, 0.0), (1.0, 0.99), (1.0, 1.0), (0.9, 0.0), (0.7, 0.0)
 
 
 def plan_packing(histogram: np.ndarray) -> Plan:
@@ -33,15 +33,17 @@ def plan_packing(histogram: np.ndarray) -> Plan:
 
     The last index of the histogram is the capacity of a sequence.
     """
-    classes = _length_classes(histogram)
+    capacity, classes = len(histogram) - 1, _length_classes(histogram)
     demands = np.array([histogram[lengths].sum() for lengths in classes])
     sizes = np.array([lengths @ histogram[lengths] for lengths in classes]) // demands
-    solution = solve_configurations(sizes, demands, len(histogram) - 1)
+    solution = solve_configurations(sizes, demands, capacity)
 
     plans = []
-    for share in _ROUNDED_SHARES:
+    for share, fill in _ROUNDINGS:
         left = histogram.copy()
         rounded = _round(solution, share, classes, left)
+        for pattern in [pattern for pattern in rounded if sum(pattern) < fill * capacity]:
+            np.add.at(left, list(pattern), rounded.pop(pattern))
         plans.append(best_fit(rounded, left))
     return min(plans, key=Counter.total)
 
