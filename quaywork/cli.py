@@ -2,7 +2,8 @@
 
 A job's options are the parameters of its function. A dataset is given as a table name, as the path
 of Parquet data, or as "text:" plus a folder of customer or transaction files. The outcome is
-printed, and a failed job exits with status 1.
+printed, and a failed job exits with status 1. Without a metastore, tables are kept known from run
+to run in the warehouse folder.
 """
 
 import argparse
@@ -11,6 +12,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import fields, is_dataclass
 from datetime import UTC, date, datetime, time
 from fractions import Fraction
@@ -20,18 +22,21 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quaywork.catalog.tables import read_table
+from quaywork.catalog.lasting import lasting_catalog
+from quaywork.catalog.tables import catalog_is_in_memory, read_table
 from quaywork.errors import JobError
 from quaywork.models import ages, amount_limits, linkage, load_volume, payment, segments
-from quaywork.operators import counting, reconcile
+from quaywork.operators import counting, partitions, reconcile
 from quaywork.plans.audits import copies as copy_audits
-from quaywork.plans.audits import customer_files, profiles, sketches, transaction_files
+from quaywork.plans.audits import customer_files, inspection, profiles, sketches, transaction_files
 from quaywork.plans.audits import loads as load_audits
-from quaywork.plans.customers import changes, cycle, identity, refresh, snapshots
+from quaywork.plans.customers import changes, cycle, erasure, identity, refresh, snapshots
 from quaywork.plans.customers import loads as customer_loads
+from quaywork.plans.history import cycle as history_cycle
 from quaywork.plans.history import loads, maintenance, merges, reads
 from quaywork.plans.reports import enrichment, spending
 from quaywork.plans.transfers import copies, exports, migration, sync
+from quaywork.progress import OnStep, log_step
 from quaywork.queries import run_query
 from quaywork.session import settings
 from quaywork.sources.lines import read_lines
@@ -78,9 +83,12 @@ JOBS: dict[str, list[Callable]] = {
         changes.write_change_feed,
         changes.merge_versions,
         identity.group_identities,
+        erasure.departed_customers,
+        erasure.erase_customers,
     ],
     "history": [
         loads.load_day,
+        history_cycle.run_history_cycle,
         loads.catch_up,
         loads.reload_dates,
         loads.attach_history,
@@ -95,6 +103,9 @@ JOBS: dict[str, list[Callable]] = {
         reads.preview_newest,
     ],
     "audit": [
+        inspection.inspect_dataset,
+        counting.preview,
+        partitions.partition_sizes,
         counting.row_count,
         reconcile.reconcile_counts,
         copy_audits.reconcile_partitions,
@@ -173,18 +184,30 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     builder = SparkSession.builder.config("spark.sql.session.timeZone", "UTC")
     spark = (builder.enableHiveSupport() if options.metastore else builder).getOrCreate()
-    try:
-        outcome = options.job(**_job_arguments(options, spark))
-    except JobError as failure:
-        print(f"{type(failure).__name__}: {failure}", file=sys.stderr)
-        return 1
-    _report(outcome, options.output)
+    is_passing = options.session_catalog or options.job is run_query
+    keeps_tables = catalog_is_in_memory(spark) and not is_passing
+    with lasting_catalog(spark) if keeps_tables else nullcontext() as kept:
+
+        def on_step(step: str, subject: str) -> None:
+            log_step(step, subject)
+            if kept:
+                kept.save()
+
+        try:
+            outcome = options.job(**_job_arguments(options, spark, on_step))
+        except JobError as failure:
+            print(f"{type(failure).__name__}: {failure}", file=sys.stderr)
+            return 1
+        _report(outcome, options.output)
     return 0
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quaywork", description=__doc__)
     parser.add_argument("--metastore", action="store_true", help="use the cluster's Hive metastore")
+    parser.add_argument(
+        "--session-catalog", action="store_true", help="neither find nor keep tables of other runs"
+    )
     parser.add_argument("--output", help="write the resulting rows to this new Parquet folder")
     areas = parser.add_subparsers(required=True, metavar="AREA")
     for area, jobs in JOBS.items():
@@ -237,14 +260,17 @@ def _plain_type(parameter: inspect.Parameter) -> type:
     return parameter.annotation
 
 
-def _job_arguments(options: argparse.Namespace, spark: SparkSession) -> dict[str, Any]:
+def _job_arguments(options: argparse.Namespace, spark: SparkSession, on_step: OnStep) -> dict:
     arguments = {}
     for name, parameter in inspect.signature(options.job).parameters.items():
         kind, value = _plain_type(parameter), getattr(options, name, parameter.default)
         if kind is SparkSession:
             value = spark
         elif kind is StreamRun:
-            value = StreamRun(options.checkpoint, options.files_per_batch, options.interval)
+            pace = options.files_per_batch, options.interval
+            value = StreamRun(options.checkpoint, *pace, on_step)
+        elif name == "on_step":
+            value = on_step
         elif kind is DataFrame:
             value = _dataset(spark, value)
         elif kind is StructType and isinstance(value, str):

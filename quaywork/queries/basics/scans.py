@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quaywork.functions.dates import Stamp
 from quaywork.operators.counting import row_counts, stack
+from quaywork.plans.audits.inspection import inspect_dataset
 from quaywork.plans.history import loads
 from quaywork.plans.history.reads import preview_newest, read_latest_days
 from quaywork.queries.workspace import RUN_TS, Workspace
@@ -21,8 +22,8 @@ _log = logging.getLogger(__name__)
 
 
 def csv_scan_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All non-blank lines of the landing folder as five untyped columns."""
-    return read_raw_csv(spark, Workspace(spark, sf_dir).customer_files(), width=len(CUSTOMER))
+    """All non-blank lines of the landing folder as untyped columns, as many as the first has."""
+    return read_raw_csv(spark, Workspace(spark, sf_dir).customer_files())
 
 
 def csv_scan_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,6 +77,18 @@ def preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return shown.rows
 
 
+def dataset_inspect(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Columns, pieces and three rows of the landed files, raw and typed, and of a table."""
+    space = Workspace(spark, sf_dir)
+    landing = space.customer_files()
+    reports = {
+        "raw_files": inspect_dataset(spark, landing, width=space.earliest_line_width()),
+        "typed_files": inspect_dataset(spark, landing, schema=CUSTOMER),
+        "table": inspect_dataset(spark, space.hold("cust_master")),
+    }
+    return stack(rows.select(F.lit(name).alias("dataset"), "*") for name, rows in reports.items())
+
+
 def project_with_load_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history's transaction columns, labelled with the run's date as their load date."""
     history = Workspace(spark, sf_dir).input("txn_history")

@@ -6,8 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaywork.catalog.tables import create_table
+from quaywork.functions.delimited import PLAIN_NULL
 from quaywork.functions.numbers import amount_sum
 from quaywork.operators.lookup import lookup_join
+from quaywork.plans.history.cycle import run_history_cycle
 from quaywork.plans.history.loads import (
     attach_history,
     catch_up,
@@ -18,8 +21,17 @@ from quaywork.plans.history.loads import (
 )
 from quaywork.plans.history.merges import append_new_only, merge_corrections
 from quaywork.queries.workspace import Workspace, with_one_stop
+from quaywork.schemas import HISTORY
+from quaywork.session import report_frame
 from quaywork.sources.transactions import date_folder, history_rows, list_load_dates
 
+# With these options a CSV table keeps empty and padded text apart from null.
+_LOSSLESS_CSV = {
+    "nullValue": PLAIN_NULL,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def daily_history_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage and append the waiting files day by day, and return the external history."""
@@ -33,6 +45,25 @@ def daily_history_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.read()
 
 
+def daily_history_cycle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the daily cycle on an existing CSV table for every waiting file, with one stop."""
+    space = Workspace(spark, sf_dir)
+    waiting, history = space.transaction_files(), space.table("history")
+    as_text = {"file_format": "csv", "options": _LOSSLESS_CSV, "location": space.path("history")}
+    create_table(spark, history, HISTORY, ["load_dt"], **as_text)
+
+    folders = [space.path(name) for name in ("exports", "archive", "journal")]
+    cycle = partial(run_history_cycle, spark, waiting, space.table("staging"), history, *folders)
+    runs = [partial(cycle, date.fromisoformat(day)) for day in list_load_dates(spark, waiting)]
+    halfway = len(runs) // 2
+    return report_frame(
+        spark,
+        [with_one_stop(run, "staged") if n == halfway else run() for n, run in enumerate(runs)],
+        "load_dt string, waiting_files bigint, staged_rows bigint, exported_rows bigint,"
+        " partition_count bigint, live_rows bigint, live_amount double, archived_rows bigint",
+    )
+
+
 def history_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Catch up on the waiting files with a stop in the middle of a day; sum up the history."""
     space = Workspace(spark, sf_dir)
