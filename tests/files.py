@@ -24,6 +24,13 @@ def data_files(folder: Path) -> list[Path]:
     )
 
 
+def spoil(files: list[Path]) -> None:
+    """Make files unreadable, so that a job which opens one of them fails."""
+    assert files
+    for file in files:
+        put(file, "made up for the test: not a data file")
+
+
 def lines_in(folder: Path) -> list[str]:
     return b"".join(path.read_bytes() for path in data_files(folder)).decode().split("\n")[:-1]
 

@@ -5,19 +5,28 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql.types import IntegerType, StringType
 
+from quaywork.catalog.lasting import lasting_catalog
+from quaywork.catalog.merged import MergedTable
 from quaywork.catalog.published import list_versions, publish
+from quaywork.catalog.staged import StagedAppends
 from quaywork.catalog.tables import (
     NULL_PARTITION,
     append_rows,
+    describe,
+    drop_partitions,
     overwrite_table,
     partition_values,
     read_table,
     replace_partitions,
+    set_properties,
+    warn_of_passing_catalog,
 )
 from quaywork.catalog.text_tables import TextTable
-from quaywork.errors import CheckFailed, DestinationExists, SourceMissing
+from quaywork.errors import CheckFailed, DestinationExists, JobStopped, SourceMissing
 from quaywork.schemas import schema_of
-from quaywork.session import settings, small_frame
+from quaywork.session import separate_session, settings, small_frame
+from quaywork.storage.journal import Journal
+from quaywork.storage.location import Location
 from tests.comparing import assert_rows
 from tests.files import data_files, lines_in, names_in, put
 
@@ -166,3 +175,94 @@ def test_rejected_version_is_never_shown(spark, db, pairs):
     with pytest.raises(CheckFailed):
         publish(pairs((2, "b")), f"{db}.t", check=reject)
     assert_rows(spark.table(f"{db}.t"), [(1, "a")])
+
+
+def test_overwrite_may_read_its_own_table_and_survives_a_failed_write(spark, db, pairs):
+    overwrite_table(pairs((1, "a")), f"{db}.t", ["text"])
+    from_itself = read_table(spark, f"{db}.t").selectExpr("n + 1 AS n", "text")
+    overwrite_table(from_itself, f"{db}.t", ["text"])
+    with pytest.raises(Exception, match="unwritable"):
+        overwrite_table(spark.range(1).selectExpr("int(raise_error('unwritable')) AS n"), f"{db}.t")
+    assert_rows(read_table(spark, f"{db}.t"), [(2, "a")])
+
+
+def test_staged_append_is_completed_but_not_doubled(spark, db, tmp_path, pairs, monkeypatch):
+    overwrite_table(pairs((0, "a")), f"{db}.t", ["text"])
+    appends, journal = StagedAppends(spark, f"{db}.t", "text"), Journal(spark, str(tmp_path / "j"))
+    move = Location.move_to
+
+    def stop_at_b(source, target):
+        if "text=b" in target.uri:
+            raise JobStopped(target.uri)
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(JobStopped):
+        patch.setattr(Location, "move_to", stop_at_b)
+        appends.append(pairs((1, "a"), (2, "b")), journal, "first")
+    for _ in range(2):
+        appends.append(pairs((1, "a"), (2, "b")), journal, "first")
+    assert_rows(read_table(spark, f"{db}.t"), [(0, "a"), (1, "a"), (2, "b")])
+
+
+def test_small_changes_rewrite_nothing_until_they_are_worth_folding(spark, db, tmp_path):
+    table = MergedTable(spark, f"{db}.t", "id", {"n": "sum(n)"}, ["id", "n"], keep="n != 0")
+    folder = tmp_path / "warehouse" / "t_changes"
+
+    def add(batch_id, ids, n=1):
+        table.add(spark.range(0, ids, numPartitions=1).selectExpr("id", f"{n}L AS n"), batch_id)
+
+    add(0, 50_000)
+    first_files = set(data_files(folder))
+    for batch_id in (1, 2, 3, 4, 5, 6, 7, 8, 8):
+        add(batch_id, 40)
+    assert first_files < set(data_files(folder))
+    for _ in range(2):
+        add(9, 49_999, n=-1)
+    assert names_in(folder) == ["segment=19"]
+    add(None, 1)
+    totals = read_table(spark, f"{db}.t").groupBy("n").count()
+    assert_rows(totals, [(9, 1), (8, 39), (1, 1)])
+
+
+def test_tables_of_all_kinds_are_found_and_changed_by_later_runs(spark, tmp_path):
+    def run(job):
+        session = separate_session(spark)
+        assert not session.catalog.databaseExists("shop")
+        with lasting_catalog(session, str(tmp_path)):
+            return job(session)
+
+    def fill(session):
+        session.sql(f"CREATE DATABASE shop LOCATION '{tmp_path}/shop é'")
+        rows = small_frame(session, [(1, "a"), (2, "b")], PAIR)
+        for name in ("shop.kept", "shop.replaced", "shop.dropped"):
+            overwrite_table(rows, name, ["text"])
+        set_properties(session, "shop.kept", {"note": "it's here"})
+        text = TextTable(session, "shop.text", PAIR, ("day",), str(tmp_path / "external é"))
+        text.create()
+        text.append(rows.selectExpr("*", "text"))
+
+    def change(session):
+        session.sql("DROP TABLE shop.dropped")
+        overwrite_table(session.range(1), "shop.replaced")
+        for name in ("shop.kept", "shop.text"):
+            drop_partitions(session, name, ["a"])
+
+    def check(session):
+        assert describe(session, "shop.kept").properties["note"] == "it's here"
+        assert_rows(session.table("shop.kept"), [(2, "b")])
+        assert_rows(session.table("shop.text"), [(2, "b", "b")])
+        assert_rows(session.table("shop.replaced"), [(0,)])
+        assert not session.catalog.tableExists("shop.dropped")
+
+    for job in (fill, change, check):
+        run(job)
+    assert names_in(tmp_path / "shop é") == ["kept", "replaced"]
+
+
+def test_a_catalog_that_will_not_last_is_warned_of(spark, db, tmp_path, caplog):
+    warn_of_passing_catalog.cache_clear()
+    with lasting_catalog(spark, str(tmp_path)):
+        TextTable(spark, f"{db}.kept", PAIR).create()
+    assert "later runs" not in caplog.text
+    TextTable(spark, f"{db}.passing", PAIR).create()
+    assert "later runs" in caplog.text

@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 import pytest
 
 from quaywork import cli
+from quaywork.catalog.lasting import lasting_catalog
 from quaywork.catalog.tables import overwrite_table
 from quaywork.schemas import RUN_CALENDAR
-from quaywork.session import small_frame
+from quaywork.session import separate_session, small_frame
 from tests.comparing import assert_rows
 from tests.files import lines_in, put
 
@@ -70,6 +71,20 @@ def test_audits_read_raw_files_too(spark, call, db, tmp_path):
     assert_rows(losses, [("lost_txnno", "2024-03-05")])
 
 
+def test_a_loaded_table_can_be_looked_at_and_is_kept_for_later_runs(spark, call, db, tmp_path):
+    put(tmp_path / "in" / "custs_030524", "1,Ada,b,30,c", "2,Bo,b,30,c")
+    source = f"--source-root {tmp_path}/in --run-date 2024-03-05"
+    call(f"customers refresh-table {source} --table {db}.t")
+    shown = call(f"audit preview --rows {db}.t --count 1 --order-by id:desc")[1].out
+    assert "Bo" in shown and "Ada" not in shown
+    assert "partition_no" in call(f"audit partition-sizes --rows {db}.t")[1].out
+    assert "smallint" in call(f"audit inspect-dataset --dataset {db}.t")[1].out
+
+    later = separate_session(spark)
+    with lasting_catalog(later):
+        assert later.table(f"{db}.t").count() == 2
+
+
 def test_ready_made_query_by_name(call, sample_dir):
     status, printed = call(f"query --name preview --data-dir {sample_dir}")
     assert status == 0 and "row_no" in printed.out

@@ -5,10 +5,16 @@ from datetime import date, datetime
 import pytest
 
 from quaywork.catalog.tables import overwrite_table, read_table
-from quaywork.errors import DestinationExists, JobStopped
+from quaywork.errors import DestinationExists, JobStopped, SourceMissing
 from quaywork.operators.reconcile import LineBalance
 from quaywork.plans.customers import changes
-from quaywork.plans.customers.changes import merge_versions, upsert_drops, write_change_feed
+from quaywork.plans.customers.changes import (
+    drop_changes,
+    merge_versions,
+    seed_customers,
+    upsert_drops,
+    write_change_feed,
+)
 from quaywork.plans.customers.cycle import Run, RunReport, run_cycle
 from quaywork.plans.customers.loads import backfill_drops, load_widening, load_with_quarantine
 from quaywork.plans.customers.refresh import refresh_guarded, refresh_table
@@ -16,10 +22,13 @@ from quaywork.plans.customers.snapshots import ingest_and_publish, restore_snaps
 from quaywork.progress import StopAfter
 from quaywork.schemas import CUSTOMER
 from quaywork.session import small_frame
+from quaywork.sources.csv import well_formed
+from quaywork.sources.drops import read_dated_lines
 from quaywork.sources.lines import read_lines
 from quaywork.storage.journal import Journal
 from tests.comparing import assert_rows, tuples
-from tests.files import data_files, lines_in, names_in, put
+from tests.files import data_files, lines_in, names_in, put, spoil
+from tests.plans import shuffle_keys
 
 
 def march(day: int) -> date:
@@ -193,3 +202,69 @@ def test_versions_survive_a_merge_that_was_written_but_not_recorded(
         read_table(spark, f"{db}.t").select("custfname", "version_no", "valid_from", "valid_to"),
         [("a", 1, march(1), march(2)), ("b", 2, march(2), march(5)), ("a", 3, march(5), None)],
     )
+
+
+@pytest.mark.parametrize("job", ["refresh", "ingest", "restore"])
+def test_an_unreadable_input_leaves_the_old_table(spark, db, tmp_path, landing, job):
+    overwrite_table(spark.range(2), f"{db}.t")
+    folder = tmp_path / "landing" / "custs_030124"
+    put(folder / "_SUCCESS")
+    spoil([folder / "piece.gz"])
+    outputs = str(tmp_path / "json_"), str(tmp_path / "csv"), datetime(2024, 3, 1)
+    jobs = {
+        "refresh": lambda: refresh_table(spark, landing, f"{db}.t", march(1)),
+        "ingest": lambda: ingest_and_publish(spark, landing, f"{db}.t", *outputs),
+        "restore": lambda: restore_snapshot(spark, landing, f"{db}.t", f"{db}_q.t", prefix=""),
+    }
+    with pytest.raises(Exception, match="piece.gz"):
+        jobs[job]()
+    assert_rows(read_table(spark, f"{db}.t"), [(0,), (1,)])
+    assert names_in(tmp_path / "warehouse") == ["t"]
+
+
+@pytest.mark.parametrize("batches", [[[1, 2, 3]], [[1], [2], [3]], [[3], [1], [3, 2]]])
+def test_change_kinds_do_not_depend_on_order_or_batches(spark, db, landing, land, batches):
+    master = [(n, "a", None, None, None) for n in (1, 2, 3)]
+    seed_customers(small_frame(spark, master, CUSTOMER), f"{db}.t")
+    for day in (1, 2, 3):
+        land(day, "1,b,,,", f"2,{'a' if day == 3 else 'b'},,,", "4,new,,,")
+    for days in batches:
+        upsert_drops(spark, landing, f"{db}.t", f"{db}.rejected", list(map(march, days)))
+    kinds = [(1, "updated"), (2, "unchanged"), (3, "not_delivered"), (4, "inserted")]
+    assert_rows(read_table(spark, f"{db}.t").select("id", "change_kind"), kinds)
+
+
+@pytest.mark.parametrize("order", [(1, 3, 4, 2), (4, 2, 3, 1)])
+def test_late_drops_take_their_place_in_the_versions(spark, db, landing, land, order):
+    drops = {1: ["1,a,,,"], 2: ["1,b,,,", "2,new,,,"], 3: ["1,b,,,"], 4: ["1,a,,,", "2,new,,,"]}
+    for day in order:
+        land(day, *drops[day])
+        assert merge_versions(spark, landing, f"{db}.t") == [march(day)]
+    versions = read_table(spark, f"{db}.t")
+    assert_rows(
+        versions.selectExpr("custfname", "version_no", "day(valid_from)", "day(valid_to)"),
+        [("a", 1, 1, 2), ("b", 2, 2, 4), ("a", 3, 4, None), ("new", 1, 2, None)],
+    )
+
+
+def test_a_late_drop_is_refused_if_the_later_ones_are_gone(spark, db, tmp_path, landing, land):
+    put(tmp_path / "elsewhere" / "custs_030324", "1,a,,,")
+    merge_versions(spark, str(tmp_path / "elsewhere"), f"{db}.t")
+    land(2, "1,b,,,")
+    with pytest.raises(SourceMissing):
+        merge_versions(spark, landing, f"{db}.t")
+
+
+def test_a_corrected_drop_takes_back_its_changes(spark, tmp_path, landing, land):
+    land(1, "1,a,,,")
+    for line in ("1,typo,,,", "1,a,,,"):
+        land(2, line)
+        feed = write_change_feed(spark, landing, str(tmp_path / "feed"))
+    assert_rows(feed.select("drop_date", "change_kind"), [(march(1), "insert")])
+
+
+def test_drops_are_compared_in_one_shuffle_of_numeric_line_ids(spark, landing, land):
+    days = [march(day) for day in (1, 2) if land(day, "1,a,,,")]
+    customers = well_formed(read_dated_lines(spark, landing, days), CUSTOMER)
+    assert "string" not in dict(customers.dtypes)["line_id"]
+    assert shuffle_keys(drop_changes(customers, days)) == ["id"]

@@ -15,15 +15,13 @@ from quaywork.functions.numbers import greatest_common_divisor
 from quaywork.functions.text import null_if_empty, trimmed
 from quaywork.schemas import CUSTOMER
 from quaywork.session import settings, small_frame
-from quaywork.sinks import files
-from quaywork.sinks.files import choose_file_count, write_csv, write_json
+from quaywork.sinks.files import FILE_PER_SPLIT, write_csv, write_json
 from quaywork.sinks.lines import write_named_lines
 from quaywork.sources.csv import parse_csv, read_csv_export, read_raw_csv, read_typed_csv
 from quaywork.sources.drops import date_of_drop, drop_date, read_drop_if_present
 from quaywork.sources.json_lines import parse_json_lines
 from quaywork.sources.lines import read_lines
 from quaywork.sources.plain_text import parse_plain_text
-from quaywork.storage.location import Location
 from tests.brute_force import WHITE_SPACE, read_csv_line
 from tests.comparing import assert_rows, tuples
 from tests.files import data_files, lines_in, put
@@ -184,12 +182,10 @@ def test_failed_write_leaves_nothing_behind(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-def test_usual_file_count_gives_way_for_large_sources(spark, tmp_path, monkeypatch):
-    source = Location(spark, str(put(tmp_path / "f", "x" * 149)))
-    monkeypatch.setattr(files, "BYTES_PER_FILE", 100)
-    assert choose_file_count(None, 2, source) == 2
-    assert choose_file_count(None, 1, source) is None
-    assert choose_file_count(1, 1, source) == 1
+@pytest.mark.parametrize("files, written", [(1, 1), (3, 3), (FILE_PER_SPLIT, 5)])
+def test_file_count_is_as_asked(spark, tmp_path, files, written):
+    assert write_csv(spark.range(0, 50, numPartitions=5), str(tmp_path / "out"), files=files) == 50
+    assert len(data_files(tmp_path / "out")) == written
 
 
 def test_drop_names_are_dated_alike_in_python_and_spark(spark):

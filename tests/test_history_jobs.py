@@ -18,7 +18,8 @@ from quaywork.plans.history.reads import read_latest_days
 from quaywork.plans.reports.spending import refresh_spending
 from quaywork.progress import StopAfter
 from tests.comparing import assert_rows
-from tests.files import data_files, history_of, lines_in, names_in, put
+from tests.files import data_files, history_of, lines_in, names_in, put, spoil
+from tests.plans import shuffle_keys
 
 FIRST, SECOND, THIRD = "2024-03-01", "2024-03-02", "2024-03-03"
 
@@ -69,7 +70,7 @@ def test_daily_load_appends_replaces_and_stops_at_a_failure(spark, db, tmp_path,
 
     assert_rows(history.numbers(), [(1, FIRST), (1, FIRST), (2, SECOND)])
     assert_rows(spark.table(f"{db}.staging").select("txnno"), [(2,)])
-    assert lines_in(tmp_path / "external")[0] == r"1,,\N,20.0,\N,\N,\N,\N,\N"
+    assert lines_in(tmp_path / "external")[0] == "1.9,,x,2E1"
     assert one.exists() and two.exists()
 
 
@@ -202,11 +203,63 @@ def test_spending_forgets_replaced_rows_even_across_a_stop(spark, db):
     for _ in range(2):
         refresh(*delivery)
         assert_rows(
-            read_table(spark, f"{db}.summary").drop("key_bucket"),
+            read_table(spark, f"{db}.summary"),
             [(1, 2, 7.0, 5.0, 2, THIRD), (3, 1, 1.0, 1.0, 1, SECOND), (4, 1, None, None, 1, THIRD)],
         )
 
 
+def test_replacing_a_date_of_the_spending_opens_no_other_date(spark, db, tmp_path):
+    def refresh(*rows):
+        transactions = history_of(spark, rows, "custno amount load_dt")
+        refresh_spending(transactions, f"{db}.summary", f"{db}.daily")
+
+    refresh((1, 5.0, FIRST), (2, 1.0, FIRST), (1, 99.0, SECOND))
+    spoil(data_files(tmp_path / "warehouse" / "daily" / f"load_dt={FIRST}"))
+    refresh((2, 3.0, SECOND))
+    expected = [(1, 1, 5.0, 5.0, 1, FIRST), (2, 2, 4.0, 3.0, 2, SECOND)]
+    assert_rows(read_table(spark, f"{db}.summary"), expected)
+
+
+def test_spending_is_recounted_when_reserves_or_digits_run_out(spark, db):
+    days = [f"2024-03-{day:02d}" for day in range(1, 9)]
+    held = {day: [(1, float(number), day)] for number, day in enumerate(days)}
+    held[days[0]].append((2, 0.5, days[0]))
+    held[days[7]].append((2, 1e300, days[7]))
+    deliveries = [dict(held), {days[7]: [(1, -9.0, days[7])]}, dict.fromkeys(days[4:7], [])]
+    for delivery in [*deliveries, {days[7]: []}]:
+        held |= delivery
+        rows = history_of(spark, sum(delivery.values(), []), "custno amount load_dt")
+        refresh_spending(rows, f"{db}.summary", f"{db}.daily", load_dates=list(delivery))
+        expected = []
+        for custno in (1, 2):
+            _, amounts, dates = zip(*(row for row in sum(held.values(), []) if row[0] == custno))
+            count = len(dates)
+            expected.append((custno, count, sum(amounts), max(amounts), count, max(dates)))
+        assert_rows(read_table(spark, f"{db}.summary"), expected)
+
+
+def test_deduplication_shuffles_only_repeated_numbers_and_checks_its_sum(spark, db, monkeypatch):
+    pick, picked = maintenance.first_per_key, []
+    write, written = maintenance.overwrite_table, []
+
+    def count_and_pick(rows, *arguments):
+        picked.append(rows.count())
+        return pick(rows, *arguments)
+
+    def lose_a_row(rows, *arguments, **how):
+        written.append((shuffle_keys(rows), how))
+        write(rows.where("txnno <=> 1"), *arguments, **how)
+
+    monkeypatch.setattr(maintenance, "overwrite_table", lose_a_row)
+    monkeypatch.setattr(maintenance, "worth_regrouping", lambda *_: False)
+    monkeypatch.setattr(maintenance, "first_per_key", count_and_pick)
+    rows = [(1, FIRST), (1, SECOND), (2, FIRST), (3, SECOND), (None, THIRD)]
+    with pytest.raises(CheckFailed):
+        maintenance.deduplicate(history_of(spark, rows), f"{db}.t")
+    assert picked == [2] and written == [(["load_dt", "txnno"], {"regroup": False})]
+    assert partition_values(spark, f"{db}.t") == [SECOND]
+
+
 def test_customer_sketches_can_be_added_day_by_day(spark, db):
     for day, low in [(FIRST, 900_000), (FIRST, 0), (SECOND, 50_000)]:
         rows = spark.range(low, low + 100_000).selectExpr("id AS custno", f"'{day}' AS load_dt")

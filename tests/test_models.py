@@ -21,8 +21,7 @@ from tests.comparing import assert_rows, tuples
 from tests.files import history_of
 
 
-@pytest.mark.parametrize("task_values", [1_000_000, 3])
-def test_clipping_in_tasks_and_in_jobs_equals_plain_clipping(spark, task_values):
+def test_clipping_equals_plain_clipping(spark):
     draw = random.Random(3)
     usual = [round(draw.lognormvariate(3, 0.3), 2) for _ in range(300)]
     amounts = {None: [*usual, 1e3, 1e6, 1e30, 1e-9], "usual": usual[:9], "equal": [0.1] * 7}
@@ -30,7 +29,7 @@ def test_clipping_in_tasks_and_in_jobs_equals_plain_clipping(spark, task_values)
     rows += [("equal", 0.0), ("equal", float("inf")), ("refunds", -1.0)]
     history = history_of(spark, rows, "category amount")
     expected = [(category, *clipped_limits(values)) for category, values in amounts.items()]
-    assert_rows(derive_amount_limits(history, task_values=task_values), expected)
+    assert_rows(derive_amount_limits(history), expected)
 
 
 @pytest.mark.parametrize("offsets", [[0], [0, 1, 2], [0, 1, 7, 8, 9, 14, 30, 31, 37]])

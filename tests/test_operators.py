@@ -10,7 +10,7 @@ from quaywork.operators.as_of import as_of_join
 from quaywork.operators.components import connected_groups, links_by_key
 from quaywork.operators.counting import preview
 from quaywork.operators.lookup import lookup_join, narrow_to
-from quaywork.operators.merge import BUCKET, in_key_buckets, merge_into
+from quaywork.operators.merge import BLOCK, in_key_blocks, merge_into
 from quaywork.operators.partitions import partition_sizes, resize_partitions
 from quaywork.operators.picking import one_per_key
 from quaywork.operators.reconcile import balance_lines, differing_partitions, reconcile_counts
@@ -102,16 +102,17 @@ def test_shared_keys_link_ids_without_forming_pairs(spark, scratch, either_join)
     assert_rows(groups.drop("id").distinct(), [(0, 51), (70, 1), (71, 1)])
 
 
-def test_merge_inserts_updates_and_deletes_in_touched_buckets_only(spark, db, tmp_path):
-    def merge(rows, buckets):
-        changes = in_key_buckets(small_frame(spark, rows, "k long, v int"), f"{db}.t", "k", buckets)
-        merge_into(changes, f"{db}.t", ["k"], BUCKET, keep=F.col("v") > 0)
+def test_merge_inserts_updates_and_deletes_in_touched_blocks_only(spark, db, tmp_path):
+    def merge(rows, blocks):
+        changes = small_frame(spark, rows, "k long, v int")
+        changes = in_key_blocks(changes, f"{db}.t", "k", block_keys=4, blocks=blocks)
+        merge_into(changes, f"{db}.t", ["k"], BLOCK, keep=F.col("v") > 0)
         return set(data_files(tmp_path / "warehouse" / "t"))
 
-    before = merge([(None, 1), *((k, 1) for k in range(100))], buckets=16)
-    after = merge([(None, 2), (0, 0), (100, 3)], buckets=3)
+    before = merge([(None, 1), *((k, 1) for k in range(100))], blocks=15)
+    after = merge([(None, 2), (0, 0), (100, 3)], blocks=3)
     expected = [(None, 2), (100, 3), *((k, 1) for k in range(1, 100))]
-    assert_rows(read_table(spark, f"{db}.t").drop(BUCKET), expected)
+    assert_rows(read_table(spark, f"{db}.t").drop(BLOCK), expected)
     assert len(before) == 16 and len(before - after) <= 3
 
 
@@ -189,5 +190,5 @@ def test_resizing_with_and_without_a_shuffle(spark):
 
 
 def test_preview_with_and_without_an_order(spark):
-    assert_rows(preview(spark.range(100), 2, [F.desc("id")]), [(1, 99), (2, 98)])
+    assert_rows(preview(spark.range(100), 2, ["id:desc"]), [(1, 99), (2, 98)])
     assert [row.row_no for row in preview(spark.range(100), 3).collect()] == [1, 2, 3]

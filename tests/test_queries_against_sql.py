@@ -14,10 +14,12 @@ EXACT = {name: query for name, query in all_queries().items() if plain_sql(query
 # These choose their plan by the size of a side, or rely on the order of lines across pieces.
 SIZE_DEPENDENT = [
     "customer_drop_changes",
+    "customer_erasure",
     "customer_upsert",
     "daily_inbound_copy",
     "enriched_transactions_publish",
     "history_append_new_only",
+    "history_deduplicate",
     "history_merge_corrections",
     "stream_txn_dedup",
     "transactions_as_of_customer",

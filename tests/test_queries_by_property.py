@@ -12,6 +12,9 @@ import pytest
 
 from quaywork.queries import all_queries
 from quaywork.queries.plain_sql import with_line_formats
+from quaywork.schemas import CUSTOMER
+from quaywork.sinks.lines import storable_name
+from quaywork.storage.location import piece_order
 from tests.brute_force import WHITE_SPACE, clipped_limits, connected_groups
 from tests.comparing import assert_rows, run_sql, tuples
 
@@ -45,6 +48,36 @@ def test_resized_files_are_evenly_filled(result, select):
     assert {row[3] for row in rows} == {total}
 
 
+def test_raw_scan_is_as_wide_as_the_first_line_of_the_first_file(spark, data_dir, select):
+    lines = select("SELECT file_name, line_id, f FROM csv_lines")
+    first = min(lines, key=lambda row: (piece_order(storable_name(row[0])), row[1]), default=None)
+    width = len(first[2]) if first else 0
+    scanned = QUERIES["csv_scan_raw"](spark, str(data_dir))
+    assert scanned.columns == [f"_c{place}" for place in range(width)]
+    assert_rows(scanned.collect(), [(fields + [None] * width)[:width] for _, _, fields in lines])
+
+
+def test_inspection_shows_real_rows_and_consistent_sizes(result, select):
+    lines = [fields for (fields,) in select("SELECT f FROM csv_lines ORDER BY line_id")]
+    width = len(lines[0]) if lines else 0
+    as_text = "SELECT id::VARCHAR, custfname, custlname, custage::VARCHAR, custprofession FROM"
+    datasets = {
+        "raw_files": [tuple(fields + [None] * width)[:width] for fields in lines],
+        "typed_files": select(f"{as_text} well_formed"),
+        "table": select(f"{as_text} cust_master"),
+    }
+    found = grouped((row[0], row[1:]) for row in sorted(result("dataset_inspect")))
+    assert len(found["raw_files"]) == width
+    for name in ("typed_files", "table"):
+        declared = [(n, c.name, c.dataType.simpleString()) for n, c in enumerate(CUSTOMER, 1)]
+        assert [column[:3] for column in found[name]] == declared
+    for name, rows in datasets.items():
+        for _, _, _, total, pieces, largest, *_ in found[name]:
+            assert largest <= total == len(rows) <= largest * pieces
+        shown = list(zip(*(column[6:] for column in found[name])))
+        assert Counter(shown[: len(rows)]) <= Counter(rows)
+
+
 def test_synced_files_have_their_sources_checksums(result, select):
     files = grouped(select("SELECT file_name, encode(line) FROM cust_drop_lines"))
     expected = [

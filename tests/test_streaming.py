@@ -23,7 +23,7 @@ from quaywork.streaming.feed import StreamRun
 from quaywork.streaming.replica import reconcile_continuously
 from quaywork.streaming.transactions import load_history, pass_on_once
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.files import data_files, history_of
+from tests.files import data_files, history_of, spoil
 
 
 @pytest.fixture
@@ -51,7 +51,9 @@ def arriving(day: int, line_id: int, line: str) -> tuple:
 @pytest.mark.parametrize(
     "query",
     [
+        feeds.stream_customer_ingest,
         feeds.stream_customer_upsert,
+        feeds.stream_history_load,
         feeds.stream_txn_dedup,
         feeds.stream_sale_day_totals,
         feeds.stream_hourly_intake,
@@ -133,11 +135,42 @@ def test_resend_is_held_back_after_a_restart_but_a_correction_is_not(spark, db,
     assert_rows(read_table(spark, f"{db}.rejected").select("line"), [("none",)])
 
 
+def test_an_old_resend_opens_only_its_own_block(spark, db, tmp_path, feed, deliver, run):
+    stored = tmp_path / "history"
+    history_of(spark, [(n, "2024-01-01") for n in range(40)]).write.parquet(str(stored))
+    job = partial(pass_on_once, spark.read.parquet(str(stored)), feed, f"{db}.t", f"{db}.rejected")
+    deliver(arriving(1, 1, "40"))
+    job(run, block_keys=10)
+    index = tmp_path / "warehouse" / "t_seen"
+    for folder in (stored, index / "key_block=1", index / "key_block=2", index / "key_block=3"):
+        spoil(data_files(folder))
+    deliver(arriving(2, 2, "5"), arriving(2, 3, "40"), arriving(2, 4, "41"))
+    job(run)
+    assert_rows(read_table(spark, f"{db}.t").select("txnno"), [(40,), (41,)])
+
+
+def test_reconciling_a_batch_opens_only_its_own_blocks(spark, db, tmp_path, run):
+    def load(**numbers):
+        for side, loaded in numbers.items():
+            rows = history_of(spark, [(n, "2024-03-01") for n in loaded])
+            rows.coalesce(1).write.mode("append").parquet(str(tmp_path / side))
+        sides = str(tmp_path / "source"), str(tmp_path / "target")
+        reconcile_continuously(spark, *sides, f"{db}.t", f"{db}.counts", run, block_keys=10)
+
+    load(source=[1, 2, 11, 12], target=[1])
+    counts = tmp_path / "warehouse" / "counts"
+    spoil(data_files(counts / "key_block=2024-03-01_0"))
+    load(target=[11, 12])
+    assert_rows(read_table(spark, f"{db}.t").select("txnno"), [(2,)])
+    assert len(data_files(counts / "key_block=2024-03-01_1")) == 1
+
+
 def test_hot_load_date_is_counted_by_many_tasks(spark, db, tmp_path, feed, run):
     rows = spark.range(0, 300_000, numPartitions=8)
     rows.selectExpr("xxhash64(id) AS txnno", "'2024-03-01' AS load_dt").write.parquet(feed)
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "600k"}):
-        reconcile_continuously(spark, feed, feed, f"{db}.differences", f"{db}.counts", run)
+        tables = f"{db}.differences", f"{db}.counts"
+        reconcile_continuously(spark, feed, feed, *tables, run, blocks=1)
     assert len(data_files(tmp_path / "warehouse" / "counts")) > 2
     assert read_table(spark, f"{db}.differences").isEmpty()
 

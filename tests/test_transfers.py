@@ -1,11 +1,14 @@
+import gzip
 import json
+import os
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from quaywork.catalog.published import publish
 from quaywork.catalog.tables import overwrite_table, read_table, replace_partitions
-from quaywork.errors import CheckFailed, DestinationExists, JobStopped, SourceMissing
+from quaywork.errors import CheckFailed, DestinationExists, JobError, JobStopped, SourceMissing
 from quaywork.plans.transfers import copies
 from quaywork.plans.transfers.copies import Copy, Transfer, copy_inbound, copy_outbound
 from quaywork.plans.transfers.exports import (
@@ -18,6 +21,7 @@ from quaywork.plans.transfers.sync import sync_folder
 from quaywork.progress import StopAfter
 from quaywork.schemas import CUSTOMER
 from quaywork.session import settings, small_frame
+from quaywork.sinks.files import FILE_PER_SPLIT
 from tests.comparing import assert_rows, tuples
 from tests.files import data_files, history_of, lines_in, names_in, put
 
@@ -84,6 +88,38 @@ def test_export_replaces_its_own_date_only(spark, db, tmp_path):
     assert [len(part.read_text().splitlines()) for part in parts] == [50, 50]
 
 
+@pytest.mark.parametrize("how, files", [({}, 2), ({"files": 3}, 3), ({"files": FILE_PER_SPLIT}, 1)])
+def test_export_of_a_view_has_the_files_asked_for(spark, db, tmp_path, how, files):
+    publish(spark.range(100).selectExpr("id", "'x' AS text").coalesce(1), f"{db}.t")
+    export_table(spark, f"{db}.t", str(tmp_path / "out"), DAY, **how)
+    assert len(data_files(tmp_path / "out")) == files
+
+
+@pytest.mark.parametrize("hidden", ["_x", ".x", "pieces/_x"])
+def test_copies_pass_over_markers_but_fail_on_hidden_data(spark, tmp_path, hidden):
+    for name in ("pieces/a", "pieces/_SUCCESS", "_SUCCESS"):
+        put(tmp_path / "in" / name, "1,a")
+    source = str(tmp_path / "in")
+    assert copies.transfer_validated(spark, source, str(tmp_path / "a"), MOMENT).source_rows == 1
+    put(tmp_path / "in" / hidden, "2,b")
+    with pytest.raises(JobError, match="cannot read"):
+        copies.transfer_validated(spark, source, str(tmp_path / "b"), MOMENT)
+    with pytest.raises(JobError, match="cannot read"):
+        sync_folder(spark, source, str(tmp_path / "c"))
+
+
+def test_sync_keeps_byte_order_marks_and_never_vouches_for_other_bytes(spark, tmp_path):
+    marked = put(tmp_path / "in" / "marked é", "\ufefffirst", "second", "\ufeffthird")
+    (tmp_path / "in" / "unended").write_bytes(b"a\nb")
+    (tmp_path / "in" / "packed.gz").write_bytes(gzip.compress(b"a\n"))
+    report = sync_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"), piece_lines=2)
+    assert_rows(
+        report.select("file_name", "byte_count", "matched"),
+        [(marked.name, 25, True), ("unended", 4, True), ("packed.gz", 2, False)],
+    )
+    assert lines_in(tmp_path / "out" / marked.name) == ["\ufefffirst", "second", "\ufeffthird"]
+
+
 def test_sync_is_byte_exact_and_resumes_after_half_a_file(spark, tmp_path):
     sources = [
         put(tmp_path / "in" / "a", "", ' "odd",\t', "carriage\r", "砚"),
@@ -110,10 +146,10 @@ def test_sync_is_byte_exact_and_resumes_after_half_a_file(spark, tmp_path):
 
 
 def test_sync_copies_a_changed_file_again(spark, tmp_path):
-    for text in ("first", "second version"):
-        put(tmp_path / "in" / "a", text)
+    for text, changed_at in [("first", 1000), ("second version", 1000), ("as long as 2nd", 2000)]:
+        os.utime(put(tmp_path / "in" / "a", text), (changed_at, changed_at))
         sync_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert lines_in(tmp_path / "out") == ["second version"]
+        assert lines_in(tmp_path / "out") == [text]
 
 
 def test_sync_never_replaces_what_it_did_not_write(spark, tmp_path):
