@@ -105,9 +105,10 @@ def _mentions(docs: DataFrame, pools: NamePools, scratch: Scratch) -> DataFrame:
         return F.transform(found, lambda mention: F.struct(mention.alias("mention"), flag))
 
     text = F.col("text")
-    found = F.concat(tagged(find_identifiers(text), False), tagged(find_name_words(text, pools), True))
+    identifiers, names = find_identifiers(text), find_name_words(text, pools)
+    found = F.concat(tagged(identifiers, False), tagged(names, True)).alias("found")
     # Stored before it is exploded, so that neither the search nor the digest is repeated.
-    searched = scratch.write(spread(docs.select("text")).select(_text_digest(), found.alias("found")))
+    searched = scratch.write(spread(docs.select("text")).select(_text_digest(), found))
     each = searched.select("digest", F.posexplode("found").alias("place", "one")).distinct()
 
     mention = F.col("one.mention")

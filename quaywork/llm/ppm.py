@@ -56,7 +56,8 @@ def train_ppm(training: DataFrame, order: int = 5) -> PpmModel:
     # An edge has 256 longer ones at most, so no key of this join is hot.
     shorter = F.array(*(_last_bytes(F.col("key"), size) for size in range(order + 1)))
     below = edges.rows.select(F.col("key").alias("shorter"), F.col("count").alias("below"))
-    paired = edges.rows.withColumn("shorter", F.get(shorter, "depth")).join(below, "shorter", "left")
+    linked = edges.rows.withColumn("shorter", F.get(shorter, "depth"))
+    paired = linked.join(below, "shorter", "left")
     contexts = paired.groupBy(_context_of(F.col("key")).alias("key")).agg(
         F.sum("count").alias("total"),
         F.count("*").alias("distinct"),
@@ -157,7 +158,8 @@ def _walk_down(levels: Column) -> Column:
         weight = level["total"] - excluded["mass"] + candidates
         found = level["count"] > 0
         share = F.when(found, level["count"]).otherwise(candidates) / weight
-        after = state(excluded["probability"] * share, found, level["mass_below"], level["distinct"])
+        probability = excluded["probability"] * share
+        after = state(probability, found, level["mass_below"], level["distinct"])
         return F.when(excluded["done"] | (candidates == 0), excluded).otherwise(after)
 
     def finish(last: Column) -> Column:

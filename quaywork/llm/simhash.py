@@ -135,10 +135,11 @@ def _with_components(docs: DataFrame, shingle_words: int, max_distance: int) ->
     counted = F.min("identity").alias("first"), F.count("*").alias("copies")
     distinct = scratch.store(rows.groupBy("fingerprint").agg(*counted))
     nodes = distinct.rows.withColumnRenamed("fingerprint", "id")
-    nodes = scratch.store(connected_groups(nodes, link_fingerprints(distinct, max_distance), scratch))
+    links = link_fingerprints(distinct, max_distance)
+    nodes = scratch.write(connected_groups(nodes, links, scratch))
 
     # Most documents are alone, and need no entry in the tables that are joined back.
-    shared = nodes.rows.where((F.col("group_size") > 1) | (F.col("copies") > 1))
+    shared = nodes.where((F.col("group_size") > 1) | (F.col("copies") > 1))
     totals = F.min("first").alias("first"), F.sum("copies").alias("component_size")
     components = scratch.store(shared.groupBy("group_id").agg(*totals))
     members = shared.select(F.col("id").alias("fingerprint"), "group_id")

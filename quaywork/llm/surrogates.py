@@ -20,6 +20,7 @@ from quaywork.storage.scratch import Scratch
 
 _ATTEMPTS_PER_LENGTH = 4
 _MOST_ATTEMPTS = 64
+_GREATEST_OCTETS = 223, 254, 254, 254
 _SEPARATED_KINDS = "phone", "card", "ssn", "iban"
 
 # Classes of lower-case characters and what may replace them. Vowels and consonants stay apart so
@@ -153,7 +154,8 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
         )
 
     def from_seed(seed: Column) -> Column:
-        octets = (F.pmod(F.xxhash64(seed, F.lit(n)), F.lit(254 if n else 223)) + 1 for n in range(4))
+        limits = enumerate(_GREATEST_OCTETS)
+        octets = (F.pmod(F.xxhash64(seed, F.lit(n)), F.lit(most)) + 1 for n, most in limits)
         scrambled = let(is_hex, lambda hexadecimal: _scramble(middle, seed, hexadecimal))
         address = F.concat_ws(".", *(octet.cast("string") for octet in octets))
         return F.when(kind == "ipv4", address).otherwise(let(scrambled, complete))
@@ -191,7 +193,8 @@ def _with_luhn_digit(number: Column) -> Column:
     payload = F.left(number, F.length(number) - 1)
     digits = F.split(F.reverse(payload), "").cast("array<int>")
     doubled = F.transform(digits, lambda digit, place: digit * (2 - place % 2))
-    total = F.aggregate(doubled, F.lit(0), lambda so_far, n: so_far + F.when(n > 9, n - 9).otherwise(n))
+    folded = F.transform(doubled, lambda n: F.when(n > 9, n - 9).otherwise(n))
+    total = F.aggregate(folded, F.lit(0), lambda so_far, n: so_far + n)
     return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
 
 

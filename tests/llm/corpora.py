@@ -54,7 +54,8 @@ def odd_documents() -> list[tuple]:
     """Rows of id, text and language with nulls, copies, repeated rows and a very long text."""
     rows = [(n, prose(n, 30 * n + 5, lang), lang) for n, lang in enumerate(["aa", "bb"] * 12)]
     rows += [(100 + n, text, "aa" if n % 2 else None) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(-5, rows[20][1], "aa"), (2**62, rows[20][1] + " kalo", "aa"), (200, prose(7, 40_000), "aa")]
+    rows += [(-5, rows[20][1], "aa"), (2**62, rows[20][1] + " kalo", "aa")]
+    rows += [(200, prose(7, 40_000), "aa")]
     return [*rows, rows[3], (4, prose(99), "aa"), (None, prose(98), "aa"), (None, rows[1][1], None)]
 
 
@@ -78,7 +79,8 @@ def read_texts(folder: str) -> list[tuple[int | None, str]]:
 
 
 def text_frame(spark, texts: list[str | None]):
-    table = pa.table({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())})
+    ids = pa.array(range(len(texts)), pa.int64())
+    table = pa.table({"doc_id": ids, "text": pa.array(texts, pa.string())})
     return spark.createDataFrame(table)
 
 

@@ -13,7 +13,7 @@ from quaywork.llm import bpe, queries, tokens
 from quaywork.session import small_frame
 from tests.llm.corpora import ODD_TEXTS, read_texts, text_frame
 
-MERGES = [("a", "a"), ("a", "b$"), ("b", "a"), ("aa", "aa"), ("ba", "aa"), ("aa", "ab$"), ("b", "b")]
+MERGES = [tuple(pair.split("+")) for pair in "a+a a+b$ b+a aa+aa ba+aa aa+ab$ b+b".split()]
 TRICKY_PIECES = [*"aJS7.,!'<|> \n\x01\x0b\x1c\xa0\u030c\u0338\u03a3", "'s", "The", "<|endoftext|>"]
 
 

@@ -44,16 +44,18 @@ def test_sorted_arrays_give_the_recursive_formula():
     grams = Grams(training, 3)
     model = CharacterModel.estimate(grams.distinct, np.bincount(grams.codes))
     counts = Counter(gram for text in training for gram in trigrams(text))
-    expected = [np.mean([-math.log2(plain_probability(g, counts)) for g in trigrams(t)]) for t in texts]
+    bits = ([-math.log2(plain_probability(g, counts)) for g in trigrams(text)] for text in texts)
+    expected = list(map(np.mean, bits))
     noisy = ["", *(f" 12 {text.upper().replace(' ', ', ')}!" for text in texts), "4"]
-    assert cross_entropies(Grams(noisy, 3), [model]).ravel() == pytest.approx([0, *expected, 0], 1e-5)
+    found = cross_entropies(Grams(noisy, 3), [model]).ravel()
+    assert found == pytest.approx([0, *expected, 0], rel=1e-5)
 
 
 def test_held_out_documents_get_their_language_and_are_kept(spark, data_root):
     folder = data_root / "sf0.01"
     labels = pq.read_table(folder / "documents.parquet").to_pydict()
     language = dict(zip(labels["doc_id"], labels["lang"]))
-    unseen = [row for row in queries.predicted_languages(spark, str(folder)).collect() if row.held_out]
+    unseen = queries.predicted_languages(spark, str(folder)).where("held_out").collect()
     assert np.mean([row.lang_pred == language[row.doc_id] for row in unseen]) > 0.97
     assert np.mean([row.rejected for row in unseen]) < 0.02
 

@@ -10,6 +10,7 @@ from quaywork.llm import queries
 from quaywork.llm.order_minhash import fingerprint, fingerprint_documents, likeness
 from quaywork.session import small_frame
 from tests.llm.corpora import prose, read_texts
+from tests.plans import runs_python
 
 
 def chained_hash(parts) -> int:
@@ -42,7 +43,7 @@ def test_fingerprints_equal_the_plain_method_without_python_in_the_plan(spark, c
     found = fingerprint_documents(queries.read_input(spark, corpus, "documents"))
     expected = Counter((doc_id, plain_fingerprint(text)) for doc_id, text in read_texts(corpus))
     assert Counter(map(tuple, found.collect())) == expected
-    assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().executedPlan().toString())
+    assert not runs_python(found)
 
 
 def test_likeness_falls_with_edits_and_with_changed_order(spark):

@@ -82,8 +82,9 @@ def test_rare_keys_score_the_same_through_shuffle_joins(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         by_bytes = sorted(score_ppm(docs, train_ppm(learned, 3), frequent_keys=60).collect())
         by_words = sorted(score_unigrams(docs, learned, frequent_keys=10).collect())
-    assert [row.score for row in by_bytes] == pytest.approx(list(map(PlainPpm(training, 3).score, texts)))
-    assert [row[2:] for row in by_words] == list(map(pytest.approx, plain_unigrams(texts, training)))
+    model, baseline = PlainPpm(training, 3), plain_unigrams(texts, training)
+    assert [row.score for row in by_bytes] == pytest.approx(list(map(model.score, texts)))
+    assert [row[2:] for row in by_words] == list(map(pytest.approx, baseline))
     assert by_bytes[1].bits_per_byte < 3 and by_bytes[2].bits_per_byte > 8
 
 

@@ -56,7 +56,8 @@ def test_files_hold_the_library_ids_in_document_order(spark, corpus, tokenizer):
 
 
 def test_a_range_of_documents_is_read_from_several_frames_and_shards(spark, tmp_path):
-    docs, path = text_frame(spark, [prose(n, 3000) * 6 for n in range(60)]), str(tmp_path / "tokens")
+    docs = text_frame(spark, [prose(n, 3000) * 6 for n in range(60)])
+    path = str(tmp_path / "tokens")
     write_token_files(docs, path, queries.word_tokenizer(), end_id=70_000, shards=2)
     assert spark.read.parquet(f"{path}/frames").count() > 3
     whole = sorted(read_token_files(spark, path).collect())
