@@ -1,22 +1,39 @@
-"""Create, describe, read and write catalog tables and their partitions."""
+"""Create, describe, read and write catalog tables and their partitions.
+
+The views that this library defines over text and published tables work like tables here.
+"""
 
 import json
+import logging
+import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaywork.errors import CheckFailed
+from quaywork.errors import CheckFailed, UnsuitableTable
+from quaywork.functions.delimited import plain_line
 from quaywork.session import SharedSettings
 from quaywork.storage.location import Location
 
 # The folder name that Spark gives to the partition of null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A view with this property types the lines of the text table that has this suffix to its name.
+SEPARATOR_PROPERTY = "quaywork.separator"
+LINES_SUFFIX = "_lines"
+
+# Set while a session's table definitions are kept in a folder; see quaywork.catalog.lasting.
+CATALOG_FOLDER_SETTING = "spark.quaywork.catalog.folder"
+
+_PUBLISHED_VIEW = re.compile(r"SELECT \* FROM (\S+_v[0-9]{20}`)")
+
 # Left behind if an application died while it swapped written partitions in. Merging into what
 # remains of the table would make the loss permanent, so someone has to finish the swap first.
 _INTERRUPTED_SWAP = ".spark-staging-*/_SUCCESS"
@@ -36,12 +53,20 @@ partitioned_write = SharedSettings(
 
 @dataclass(frozen=True)
 class TableInfo:
-    """What the catalog knows about a table. A view has neither location nor format."""
+    """What the catalog knows about a table. A foreign view has neither location nor format.
 
+    ``storage`` names the table that owns the files and partitions, and ``separator`` is set if
+    that holds the rows as lines of text.
+    """
+
+    storage: str
+    is_managed: bool
     location: Location | None
     file_format: str | None
+    options: dict[str, str]
     partition_by: list[str]
     properties: dict[str, str]
+    separator: str | None = None
 
 
 def sql_name(name: str) -> str:
@@ -54,6 +79,11 @@ def sql_text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_pairs(values: Mapping[str, object]) -> str:
+    """Options or properties as a bracketed SQL list."""
+    return f"({', '.join(f'{sql_text(key)} = {sql_text(value)}' for key, value in values.items())})"
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists."""
     place = f" LOCATION {sql_text(location)}" if location else ""
@@ -67,6 +97,7 @@ def create_table(
     partition_by: Sequence[str] = (),
     *,
     file_format: str = "parquet",
+    options: Mapping[str, object] | None = None,
     location: str | None = None,
     properties: Mapping[str, object] | None = None,
 ) -> None:
@@ -74,33 +105,56 @@ def create_table(
 
     With a ``location`` the table is external: dropping it keeps its files.
     """
-    _create_database_of(spark, name)
+    if catalog_is_in_memory(spark) and not spark.conf.get(CATALOG_FOLDER_SETTING, None):
+        warn_of_passing_catalog()
+    if database := name.rpartition(".")[0]:
+        create_database(spark, database)
     clauses = [f"({schema.toNullable().toDDL()}) USING {sql_name(file_format)}"]
+    if options:
+        clauses.append(f"OPTIONS {sql_pairs(options)}")
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(sql_name, partition_by))})")
     if location:
         clauses.append(f"LOCATION {sql_text(location)}")
     if properties:
-        clauses.append(_properties_clause(properties))
+        clauses.append(f"TBLPROPERTIES {sql_pairs(properties)}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {sql_name(name)} {' '.join(clauses)}")
 
 
 def set_properties(spark: SparkSession, name: str, properties: Mapping[str, object]) -> None:
     """Store facts about a table with its definition."""
-    spark.sql(f"ALTER TABLE {sql_name(name)} SET {_properties_clause(properties)}")
+    spark.sql(f"ALTER TABLE {sql_name(name)} SET TBLPROPERTIES {sql_pairs(properties)}")
 
 
 def describe(spark: SparkSession, name: str) -> TableInfo:
     """Look a table up in the catalog, without reading its files."""
     facts = json.loads(spark.sql(f"DESCRIBE EXTENDED {sql_name(name)} AS JSON").collect()[0][0])
+    properties = facts.get("table_properties", {})
+    if separator := properties.get(SEPARATOR_PROPERTY):
+        return replace(describe(spark, name + LINES_SUFFIX), separator=separator)
+    if version := _PUBLISHED_VIEW.fullmatch(facts.get("view_text", "")):
+        return describe(spark, version[1].replace("`", ""))
     return TableInfo(
+        storage=name,
+        is_managed=facts.get("type") == "MANAGED",
         location=Location(spark, facts["location"]) if "location" in facts else None,
         file_format=facts.get("provider"),
+        options=facts.get("storage_properties", {}),
         partition_by=facts.get("partition_columns", []),
-        properties=facts.get("table_properties", {}),
+        properties=properties,
     )
 
 
+def describe_partitioned(spark: SparkSession, name: str, partition_by: Sequence[str]) -> TableInfo:
+    """:func:`describe` a table that must be partitioned by exactly these columns."""
+    table = describe(spark, name)
+    if table.partition_by != list(partition_by):
+        raise UnsuitableTable(f"{name} is not partitioned by {', '.join(partition_by)}")
+    if (table.location / "_spark_metadata").exists():
+        raise UnsuitableTable(f"{name} belongs to a streaming file sink, which hides other files")
+    return table
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """A table's current rows, partition columns last, even if another session just changed it."""
     spark.catalog.refreshTable(sql_name(name))
@@ -112,21 +166,54 @@ def overwrite_table(
 ) -> None:
     """Create a managed table or replace it whole: rows, partitions and schema.
 
-    Pass ``regroup=False`` for rows that are grouped by partition already, to save the shuffle.
+    The old table goes only once the new one is written, so a failed write leaves it as it was,
+    and ``rows`` may be computed from it. Pass ``regroup=False`` for rows that are grouped by
+    partition already, to save the shuffle.
     """
-    _create_database_of(rows.sparkSession, name)
+    spark, aside = rows.sparkSession, f"{name}_next_{uuid.uuid4().hex}"
     rows = regrouped(rows, partition_by) if regroup else rows
-    with partitioned_write(rows.sparkSession):
-        writer = rows.write.format("parquet").partitionBy(*partition_by)
-        writer.mode("overwrite").saveAsTable(sql_name(name))
+    create_table(spark, aside, rows.schema, partition_by)
+    try:
+        with partitioned_write(spark):
+            writer = rows.write.partitionBy(*partition_by).mode("append")
+            writer.parquet(describe(spark, aside).location.uri)
+        spark.sql(f"DROP TABLE IF EXISTS {sql_name(name)}")
+    except Exception:
+        spark.sql(f"DROP TABLE {sql_name(aside)}")
+        raise
+    spark.sql(f"ALTER TABLE {sql_name(aside)} RENAME TO {sql_name(name)}")
+    # Registered only now, since not every catalog moves partitions along with their table.
+    if partition_by:
+        recover_partitions(spark, name)
 
 
 def append_rows(rows: DataFrame, name: str, *, regroup: bool = True) -> None:
     """Append by column position. The last columns pick, and if needed create, the partition."""
-    if regroup and (levels := len(describe(rows.sparkSession, name).partition_by)):
-        rows = regrouped(rows, rows.columns[-levels:])
+    table = describe(rows.sparkSession, name)
+    rows = as_stored(rows, name, table)
+    if regroup and table.partition_by:
+        rows = regrouped(rows, rows.columns[-len(table.partition_by) :])
     with partitioned_write(rows.sparkSession):
-        rows.write.insertInto(sql_name(name))
+        rows.write.insertInto(sql_name(table.storage))
+
+
+def fit_to_table(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` in a table's column order, with null in any further columns that it has."""
+    layout = rows.sparkSession.read.table(sql_name(name)).schema
+    if lacking := [column for column in rows.columns if column not in layout.names]:
+        raise UnsuitableTable(f"{name} has no column {', '.join(lacking)}")
+    further = {c.name: F.lit(None).cast(c.dataType) for c in layout if c.name not in rows.columns}
+    return (rows.withColumns(further) if further else rows).select(*map(sql_name, layout.names))
+
+
+def as_stored(rows: DataFrame, name: str, table: TableInfo) -> DataFrame:
+    """Rows that are in the column order of table ``name``, in the form that its files hold."""
+    if table.separator is None:
+        return rows
+    layout = rows.sparkSession.read.table(sql_name(name)).schema
+    values = [column for column in layout.names if column not in table.partition_by]
+    line = plain_line(values, table.separator).alias("line")
+    return rows.toDF(*layout.names).to(layout).select(line, *table.partition_by)
 
 
 def replace_partitions(
@@ -146,19 +233,18 @@ def replace_partitions(
     """
     spark = rows.sparkSession
     create_table(spark, name, rows.schema, partition_by)
-    table = describe(spark, name)
-    if table.partition_by != list(partition_by):
-        raise ValueError(f"{name} is not partitioned by {', '.join(partition_by)}")
+    table = describe_partitioned(spark, name, partition_by)
     if interrupted := table.location.matching(_INTERRUPTED_SWAP):
         raise CheckFailed(f"{name} may lack partitions that still lie beside {interrupted[0]}")
 
     rows = rows.select(*map(sql_name, spark.read.table(sql_name(name)).columns))
+    rows = as_stored(rows, name, table)
     rows = regrouped(rows, partition_by) if regroup else rows
     filled = Observation()
     label = F.coalesce(F.col(partition_by[0]).cast("string"), F.lit(NULL_PARTITION))
     watched = rows.observe(filled, F.to_json(F.collect_set(label)).alias("labels"))
     with partitioned_write(spark):
-        watched.write.insertInto(sql_name(name), overwrite=True)
+        watched.write.insertInto(sql_name(table.storage), overwrite=True)
     written = sorted(json.loads(filled.get["labels"]))
     drop_partitions(spark, name, set(map(_partition_label, covering)).difference(written))
     return written
@@ -171,34 +257,58 @@ def regrouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def partition_values(spark: SparkSession, name: str) -> list[str]:
     """The non-null values of the first partition column, as sorted text, from the catalog."""
-    return sorted(_partitions_by_first_label(spark, name).keys() - {NULL_PARTITION})
+    table = describe(spark, name)
+    if not table.partition_by:
+        raise UnsuitableTable(f"{name} is not partitioned")
+    return sorted(_partitions_by_first_label(spark, table.storage).keys() - {NULL_PARTITION})
+
+
+def partition_folders(spark: SparkSession, storage: str) -> list[str]:
+    """A table's partitions by their folders, such as ``day=2024-03-05/hour=7``."""
+    return [path for (path,) in spark.sql(f"SHOW PARTITIONS {sql_name(storage)}").collect()]
+
+
+def add_partitions(spark: SparkSession, storage: str, folders: Iterable[str]) -> None:
+    """Make partition folders known to the catalog, unless they are already."""
+    if specs := " ".join(_partition_clause(_labels_of(folder)) for folder in folders):
+        spark.sql(f"ALTER TABLE {sql_name(storage)} ADD IF NOT EXISTS {specs}")
 
 
-def add_partition(spark: SparkSession, name: str, column: str, value: str) -> None:
-    """Make a partition's folder known to the catalog, unless it is already."""
-    spec = _partition_clause({column: value})
-    spark.sql(f"ALTER TABLE {sql_name(name)} ADD IF NOT EXISTS {spec}")
+def recover_partitions(spark: SparkSession, storage: str) -> None:
+    """Register every partition folder found below a table's location."""
+    spark.catalog.recoverPartitions(sql_name(storage))
 
 
 def drop_partitions(spark: SparkSession, name: str, values: Iterable) -> None:
     """Drop partitions by the first partition column. A managed table's files go with them."""
     if labels := sorted(map(_partition_label, values)):
-        known = _partitions_by_first_label(spark, name)
+        storage = describe(spark, name).storage
+        known = _partitions_by_first_label(spark, storage)
         if specs := [_partition_clause(spec) for label in labels for spec in known.get(label, [])]:
-            spark.sql(f"ALTER TABLE {sql_name(name)} DROP IF EXISTS {', '.join(specs)}")
+            spark.sql(f"ALTER TABLE {sql_name(storage)} DROP IF EXISTS {', '.join(specs)}")
 
 
 def _partitions_by_first_label(spark: SparkSession, name: str) -> dict[str, list[dict[str, str]]]:
     partitions = defaultdict(list)
-    for (path,) in spark.sql(f"SHOW PARTITIONS {sql_name(name)}").collect():
-        levels = [tuple(map(unquote, level.split("="))) for level in path.split("/")]
-        partitions[levels[0][1]].append(dict(levels))
+    for labels in map(_labels_of, partition_folders(spark, name)):
+        partitions[next(iter(labels.values()))].append(labels)
     return partitions
 
 
-def _create_database_of(spark: SparkSession, table: str) -> None:
-    if database := table.rpartition(".")[0]:
-        create_database(spark, database)
+def _labels_of(folder: str) -> dict[str, str]:
+    return dict(map(unquote, level.split("=")) for level in folder.split("/"))
+
+
+def catalog_is_in_memory(spark: SparkSession) -> bool:
+    """Whether the session has no metastore, and so forgets its tables when it ends."""
+    return spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+
+
+@cache
+def warn_of_passing_catalog() -> None:
+    logging.getLogger(__name__).warning(
+        "later runs will not find these tables by name: use a metastore or lasting_catalog()"
+    )
 
 
 def _partition_label(value: object) -> str:
@@ -211,8 +321,3 @@ def _partition_clause(labels: Mapping[str, str]) -> str:
         for column, label in labels.items()
     )
     return f"PARTITION ({', '.join(terms)})"
-
-
-def _properties_clause(properties: Mapping[str, object]) -> str:
-    terms = (f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
-    return f"TBLPROPERTIES ({', '.join(terms)})"

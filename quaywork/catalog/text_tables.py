@@ -5,12 +5,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from quaywork.catalog.tables import append_rows, create_table, sql_name
+from quaywork.catalog.tables import (
+    LINES_SUFFIX,
+    SEPARATOR_PROPERTY,
+    append_rows,
+    create_table,
+    describe,
+    read_table,
+    recover_partitions,
+    sql_name,
+    sql_pairs,
+)
 from quaywork.errors import DestinationExists
-from quaywork.functions.delimited import plain_fields_sql, plain_line
+from quaywork.functions.delimited import plain_fields_sql
 from quaywork.schemas import schema_of
 from quaywork.sources.lines import read_text
 from quaywork.sources.plain_text import column_sql
+from quaywork.storage.location import Location
 
 
 @dataclass(frozen=True)
@@ -31,7 +42,7 @@ class TextTable:
 
     @property
     def lines_table(self) -> str:
-        return f"{self.name}_lines"
+        return self.name + LINES_SUFFIX
 
     def create(self) -> None:
         """Define the table unless it exists; an existing one keeps its definition and rows."""
@@ -46,11 +57,13 @@ class TextTable:
             layout,
             self.partition_by,
             file_format="text",
+            options={"recursiveFileLookup": not self.partition_by},
             location=self.location,
         )
         typed = [f"{sql} AS {sql_name(name)}" for name, sql in column_sql(self.schema).items()]
         self.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {sql_name(self.name)} AS"
+            f"CREATE VIEW IF NOT EXISTS {sql_name(self.name)}"
+            f" TBLPROPERTIES {sql_pairs({SEPARATOR_PROPERTY: self.sep})} AS"
             f" SELECT {', '.join([*typed, *map(sql_name, self.partition_by)])}"
             f" FROM {sql_name(self.lines_table)}"
             f" LATERAL VIEW explode(array({plain_fields_sql('line', self.sep)})) parts AS fields"
@@ -63,29 +76,38 @@ class TextTable:
 
     def recover_partitions(self) -> None:
         """Register every partition folder found below the table's location."""
-        self.spark.catalog.recoverPartitions(sql_name(self.lines_table))
+        recover_partitions(self.spark, self.lines_table)
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(sql_name(self.lines_table))
         return self.spark.read.table(sql_name(self.name))
 
-    def load(self, source: str) -> None:
+    def lines(self) -> DataFrame:
+        """The rows as the files hold them: ``line`` and the partition columns."""
+        return read_table(self.spark, self.lines_table)
+
+    def load(self, source: str, *, move: bool = False) -> None:
         """Replace the table's contents with a file's or folder's lines, unchecked.
 
-        The source stays where it is. If it is missing, the table keeps what it held.
+        The source stays where it is, unless ``move`` asks to rename it into the table, which
+        rewrites nothing but needs both on one file system. If the source is missing, the table
+        keeps what it held.
         """
         if self.partition_by:
             raise ValueError(f"{self.name} is partitioned; append rows to it instead")
-        lines = read_text(self.spark, source)
-        lines.write.insertInto(sql_name(self.lines_table), overwrite=True)
+        if move:
+            entry = Location(self.spark, source).fully_visible()
+            self.spark.sql(f"TRUNCATE TABLE {sql_name(self.lines_table)}")
+            entry.move_to(self.moved_in(entry.name))
+            self.spark.catalog.refreshTable(sql_name(self.lines_table))
+        else:
+            lines = read_text(self.spark, source)
+            lines.write.insertInto(sql_name(self.lines_table), overwrite=True)
+
+    def moved_in(self, name: str) -> Location:
+        """Where a source of this name lies once it has been moved into the table."""
+        return describe(self.spark, self.lines_table).location / f"moved-{name}"
 
     def append(self, rows: DataFrame, *, regroup: bool = True) -> None:
         """Append by column position. The last columns pick, and if needed create, the partition."""
-        append_rows(self.as_lines(rows), self.lines_table, regroup=regroup)
-
-    def as_lines(self, rows: DataFrame) -> DataFrame:
-        """``rows``, matched by position, in the layout of ``<name>_lines``."""
-        layout = schema_of(self.schema, **dict.fromkeys(self.partition_by, StringType()))
-        named = rows.toDF(*layout.names).to(layout)
-        line = plain_line(self.schema.names, self.sep)
-        return named.select(line.alias("line"), *self.partition_by)
+        append_rows(rows, self.name, regroup=regroup)

@@ -13,6 +13,10 @@ class DestinationExists(JobError):
     """An output that must never be replaced is there already."""
 
 
+class UnsuitableTable(JobError, ValueError):
+    """A table is not of the kind or layout that a job needs."""
+
+
 class CheckFailed(JobError):
     """Written data disagrees with its source, or is unfit to be published."""
 

@@ -1,28 +1,25 @@
 """Plausible amounts per category, found by clipping outliers until none is left."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywork.functions.numbers import finite
 from quaywork.operators.lookup import lookup_join
-from quaywork.storage.scratch import Scratch, Stored
+from quaywork.storage.scratch import Scratch
 
 _SIGMAS = 3.0
 # Keeps floating-point noise from removing values when all of a category's amounts are equal.
 _TOLERANCE = 1e-9
-_FIT = "category string, total bigint, kept bigint, rounds int, mean double, spread double"
 
 
-def derive_amount_limits(history: DataFrame, *, task_values: int = 1_000_000) -> DataFrame:
+def derive_amount_limits(history: DataFrame) -> DataFrame:
     """Derive each category's amount limits, undisturbed by the unit errors in the history.
 
     Positive amounts whose logarithm lies more than three standard deviations from the mean are
     removed, again and again until none is. The limits are those of the last repetition.
 
-    The work is done on counts per different amount. A category with at most ``task_values``
-    different amounts is finished by one task; a larger one takes one Spark job per repetition.
+    The work is done on counts per different amount, with one Spark job per repetition. What
+    remains of a category is always a range of amounts, so its state is one small row.
     """
     scratch = Scratch(history.sparkSession)
     counted = history.where(finite("amount") > 0).groupBy("category", "amount").count()
@@ -30,19 +27,16 @@ def derive_amount_limits(history: DataFrame, *, task_values: int = 1_000_000) ->
     points = counted.select(
         F.struct("category").alias("key"), F.log("amount").alias("x"), F.col("count").alias("n")
     )
-    points = scratch.store(points).rows
+    points = scratch.write(points)
 
-    sizes = points.groupBy("key").agg(F.count("*").alias("size"), F.min("x").alias("mean"))
-    large = scratch.store(sizes.where(F.col("size") > task_values).drop("size"))
-    if large.count:
-        small = lookup_join(points, large, ["key"]).where(F.isnull("mean"))
-        fits = _clip_in_tasks(small).unionByName(_clip_in_jobs(points, large, scratch))
-    else:
-        fits = _clip_in_tasks(points)
+    state = scratch.store(_first_state(points))
+    while not state.rows.where(~F.col("settled")).isEmpty():
+        refitted = _refit(lookup_join(points, state, ["key"]))
+        state = scratch.store(state.rows.where("settled").unionByName(refitted).hint("rebalance"))
 
     reach = _SIGMAS * F.col("spread")
-    return fits.select(
-        "category",
+    return state.rows.select(
+        "key.category",
         F.col("kept").alias("kept_rows"),
         (F.col("total") - F.col("kept")).alias("removed_rows"),
         "rounds",
@@ -51,24 +45,7 @@ def derive_amount_limits(history: DataFrame, *, task_values: int = 1_000_000) ->
     )
 
 
-def _clip_in_tasks(points: DataFrame) -> DataFrame:
-    # Defined in here, the function is sent to the executors whole and needs no import there.
-    def clip(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        x, n = group["x"].to_numpy(), group["n"].to_numpy()
-        total, rounds = n.sum(), 0
-        while True:
-            mean = np.average(x, weights=n)
-            spread = np.sqrt(np.average((x - mean) ** 2, weights=n))
-            inside = np.abs(x - mean) <= _SIGMAS * spread + _TOLERANCE
-            if inside.all():
-                return pd.DataFrame([(key[0], total, n.sum(), rounds, mean, spread)])
-            x, n, rounds = x[inside], n[inside], rounds + 1
-
-    return points.select("key.category", "x", "n").groupBy("category").applyInPandas(clip, _FIT)
-
-
-def _clip_in_jobs(points: DataFrame, large: Stored, scratch: Scratch) -> DataFrame:
-    """What remains of a category is always a range of amounts, so its state is one small row."""
+def _first_state(points: DataFrame) -> DataFrame:
     start = {
         "low": F.lit(float("-inf")),
         "high": F.lit(float("inf")),
@@ -78,11 +55,7 @@ def _clip_in_jobs(points: DataFrame, large: Stored, scratch: Scratch) -> DataFra
         "spread": F.lit(0.0),
         "settled": F.lit(False),
     }
-    state = scratch.store(large.rows.withColumns(start))
-    while not state.rows.where(~F.col("settled")).isEmpty():
-        refitted = _refit(lookup_join(points, state, ["key"]))
-        state = scratch.store(state.rows.where("settled").unionByName(refitted).hint("rebalance"))
-    return state.rows.select("key.category", "total", "kept", "rounds", "mean", "spread")
+    return points.groupBy("key").agg(F.min("x").alias("mean")).withColumns(start)
 
 
 def _refit(points: DataFrame) -> DataFrame:

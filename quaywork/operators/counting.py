@@ -1,9 +1,9 @@
 """Row counts and previews."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,11 +36,16 @@ def count_each(datasets: Mapping[str, DataFrame]) -> dict[str, int]:
     return dict.fromkeys(datasets, 0) | count_by(labels, "dataset")
 
 
-def preview(rows: DataFrame, count: int = 10, order_by: Sequence[Column | str] = ()) -> DataFrame:
+def preview(rows: DataFrame, count: int = 10, order_by: list[str] | None = None) -> DataFrame:
     """The first ``count`` rows, numbered as ``row_no``. Without ``order_by`` any rows may come.
 
     Each task hands on only its own first ``count`` rows; the input is never sorted as a whole.
+    A column sorts ascending with nulls last, or descending if its name is followed by ``:desc``.
     """
-    first = rows.orderBy(*order_by).limit(count) if order_by else rows.limit(count)
-    row_no = F.row_number().over(Window.orderBy(*order_by or [F.lit(0)]))
+    order = [
+        F.desc(name.removesuffix(":desc")) if name.endswith(":desc") else F.asc_nulls_last(name)
+        for name in order_by or ()
+    ]
+    first = rows.orderBy(*order).limit(count) if order else rows.limit(count)
+    row_no = F.row_number().over(Window.orderBy(*order or [F.lit(0)]))
     return first.select(row_no.alias("row_no"), "*")

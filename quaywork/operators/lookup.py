@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywork.storage.scratch import Scratch, Stored
@@ -46,13 +46,28 @@ def narrow_to(facts: DataFrame, wanted: Stored, key: str, scratch: Scratch) -> D
     """
     low, high = wanted.rows.agg(F.min(key), F.max(key)).first()
     in_range = facts.where(F.col(key).between(low, high))
+    blocks = _covering_blocks(wanted, key, scratch)
+    return in_range.join(*blocks, "semi") if blocks else in_range
+
+
+def split_off(
+    facts: DataFrame, wanted: Stored, key: str, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the facts that :func:`narrow_to` might keep, and all the others."""
+    if blocks := _covering_blocks(wanted, key, scratch):
+        return facts.join(*blocks, "semi"), facts.join(*blocks, "anti")
+    return facts.where(F.isnotnull(key)), facts.where(F.isnull(key))
+
+
+def _covering_blocks(wanted: Stored, key: str, scratch: Scratch) -> tuple[DataFrame, Column] | None:
+    """A broadcast of the finest blocks of wanted keys that is small enough, and its condition."""
     for bits in _BLOCK_BITS:
         block = F.shiftright(key, bits)
-        blocks = wanted.rows.select(block.alias("wanted_block")).distinct()
-        measured = scratch.store(blocks) if bits else replace(wanted, rows=blocks)
+        blocks = wanted.rows.select(block.alias("wanted_block"))
+        measured = scratch.store(blocks.distinct()) if bits else replace(wanted, rows=blocks)
         if fits_broadcast(measured):
-            return in_range.join(F.broadcast(measured.rows), block == F.col("wanted_block"), "semi")
-    return in_range
+            return F.broadcast(measured.rows), block == F.col("wanted_block")
+    return None
 
 
 def _busiest_key_hashes(facts: DataFrame, keys: list[str]) -> list[int]:

@@ -4,37 +4,39 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from quaywork.catalog.tables import create_table, describe, read_table, replace_partitions
+from quaywork.errors import UnsuitableTable
 from quaywork.functions.columns import among
 from quaywork.operators.counting import count_by
-from quaywork.schemas import schema_of
 
-BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 8
+BLOCK = "key_block"
+DEFAULT_BLOCKS = 256
 
-_BUCKETS_PROPERTY = "quaywork.key_buckets"
+_BLOCKS_PROPERTY = "quaywork.key_blocks"
 
 # Given the stored and the incoming row of one key as structs, the struct to keep.
 Resolve = Callable[[Column, Column], Column]
 
 
-def in_key_buckets(
-    rows: DataFrame, table: str, key: str, buckets: int = DEFAULT_BUCKETS
+def in_key_blocks(
+    rows: DataFrame, table: str, key: str, block_keys: int, blocks: int, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``key_bucket``, the partition of ``table`` in which each row's key lives.
+    """Add ``key_block``, the partition of ``table`` in which each row's serial number lives.
 
-    A missing table is created with ``buckets`` partitions; an existing one keeps its own number.
-    The more buckets there are, the less a merge of few keys has to rewrite.
+    A block holds ``block_keys`` neighbouring numbers, so new numbers touch few of them. After
+    ``blocks`` blocks the first is used again, which bounds the partitions for any numbers. Each
+    value of the columns ``within`` has blocks of its own. A missing table is created with these
+    sizes, and an existing one keeps its own.
     """
-    spark = rows.sparkSession
-    schema = schema_of(rows.schema, **{BUCKET: IntegerType()})
-    create_table(spark, table, schema, [BUCKET], properties={_BUCKETS_PROPERTY: buckets})
-    stored_buckets = describe(spark, table).properties.get(_BUCKETS_PROPERTY)
-    if stored_buckets is None:
-        raise ValueError(f"{table} exists but is not kept in key buckets")
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), int(stored_buckets)).cast("int"))
+    spark, layout = rows.sparkSession, rows.withColumn(BLOCK, F.lit("")).schema
+    sizes = {_BLOCKS_PROPERTY: f"{block_keys} {blocks}"}
+    create_table(spark, table, layout, [BLOCK], properties=sizes)
+    if not (stored := describe(spark, table).properties.get(_BLOCKS_PROPERTY)):
+        raise UnsuitableTable(f"{table} exists but is not kept in key blocks")
+    block_keys, blocks = map(int, stored.split())
+    number = F.expr(f"coalesce(string(pmod(`{key}` DIV {block_keys}, {blocks})), 'none')")
+    return rows.withColumn(BLOCK, F.concat_ws("_", *within, number))
 
 
 def merge_into(
@@ -45,18 +47,19 @@ def merge_into(
     *,
     resolve: Resolve | None = None,
     keep: Column | None = None,
-) -> None:
+) -> list:
     """Merge one changed row per key into a table, rewriting only the partitions they fall into.
 
     A key, in which null equals null, must always map to the same ``partition``. A change replaces
     the stored row unless ``resolve`` decides otherwise, and rows that fail ``keep`` are deleted.
-    ``changes`` is read twice, so store it first if it is costly to compute.
+    ``changes`` is read twice, so store it first if it is costly to compute. Returns the
+    partitions that it fell into.
     """
     spark = changes.sparkSession
     create_table(spark, table, changes.schema, [partition])
     touched = list(count_by(changes, partition))
     if not touched:
-        return
+        return touched
 
     def keyed(rows: DataFrame, side: str) -> DataFrame:
         return rows.select(F.struct(*keys).alias("key"), F.struct(*changes.columns).alias(side))
@@ -71,3 +74,4 @@ def merge_into(
         replace_partitions(merged, table, [partition])
     else:
         replace_partitions(merged.where(keep), table, [partition], covering=touched)
+    return touched

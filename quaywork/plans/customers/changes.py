@@ -4,12 +4,14 @@ Drops are reduced to one row per id and day before any window runs, so a window
 rows for an id than there are drops.
 """
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType
+from pyspark.sql.types import DateType, IntegerType, StructType
 
+from quaywork.catalog.merged import MergedTable
 from quaywork.catalog.quarantine import quarantine_lines
 from quaywork.catalog.tables import (
     create_table,
@@ -18,40 +20,36 @@ from quaywork.catalog.tables import (
     replace_partitions,
     set_properties,
 )
+from quaywork.errors import SourceMissing
 from quaywork.functions.columns import all_labels
-from quaywork.operators.merge import BUCKET, DEFAULT_BUCKETS, in_key_buckets, merge_into
 from quaywork.operators.picking import last_per_key, one_per_key
 from quaywork.schemas import CUSTOMER, CUSTOMER_COLUMNS, schema_of
-from quaywork.session import small_frame
 from quaywork.sinks.parquet import replace_folders
-from quaywork.sources.csv import parse_csv
-from quaywork.sources.drops import drop_customers, list_landing, only_drops, read_drop_lines
+from quaywork.sources.csv import parse_csv, well_formed
+from quaywork.sources.drops import drop_customers, drop_name, list_landing, read_dated_lines
 from quaywork.sources.parquet import read_parquet
-from quaywork.storage.scratch import Scratch
+from quaywork.storage.location import Location
 
 VERSIONS = schema_of(CUSTOMER, version_no=IntegerType(), valid_from=DateType(), valid_to=DateType())
 
-_MERGED_THROUGH = "quaywork.merged_through"
+_VALUES = CUSTOMER_COLUMNS[1:]
+_MERGED_DATES = "quaywork.merged_dates"
+_DROPS_PER_COMPARISON = 31
 
 
 def customers_by_day(lines: DataFrame) -> DataFrame:
     """One customer per ``drop_date`` and non-null id; of a repeated id, the drop's last line."""
-    customers = drop_customers(lines).where(F.isnotnull("id"))
-    return last_per_key(customers, ["id", "drop_date"], ["line_id"]).drop("line_id")
+    return _last_of_day(drop_customers(lines))
 
 
-def seed_customers(master: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Add a customer master's ids to the table that :func:`upsert_drops` maintains.
+def seed_customers(master: DataFrame, table: str) -> None:
+    """Give the table that :func:`upsert_drops` maintains its starting rows, from a customer master.
 
-    Of a repeated id the row that sorts first is taken. Ids that the table holds stay as they are.
+    Of a repeated id the row that sorts first is taken. An id keeps its first starting row, and
+    any row that a drop has delivered.
     """
-    rows = one_per_key(master, "id").select(
-        *CUSTOMER_COLUMNS,
-        F.lit(None).cast("date").alias("drop_date"),
-        F.lit("not_delivered").alias("change_kind"),
-    )
-    bucketed = in_key_buckets(rows, table, "id", buckets)
-    merge_into(bucketed, table, ["id"], BUCKET, resolve=lambda stored, _: stored)
+    rows = one_per_key(master, "id").withColumn("drop_date", F.lit(None).cast("date"))
+    _current_customers(master.sparkSession, table).add(_as_changes(rows))
 
 
 def upsert_drops(
@@ -63,21 +61,20 @@ def upsert_drops(
 ) -> None:
     """Merge drops into the customer table by id, so that a short drop never loses customers.
 
-    Per id the last line of the latest drop replaces the whole row, unless the table holds one
-    from a newer drop. ``drop_date`` and ``change_kind`` (``inserted``, ``updated`` or
-    ``unchanged``) record the last merge that reached a row. Rows without an id are quarantined.
+    Per id the last line of the latest drop is the whole row, in whatever order and batches the
+    drops are merged. ``change_kind`` compares it with the starting row: ``inserted``, ``updated``,
+    ``unchanged`` or ``not_delivered``. Only the delivered rows are written. Rows without an id are
+    quarantined.
     """
     days = list_landing(spark, source_root).drop_dates if drop_dates is None else drop_dates
-    parsed = parse_csv(only_drops(read_drop_lines(spark, source_root, days)), CUSTOMER)
+    parsed = parse_csv(read_dated_lines(spark, source_root, days), CUSTOMER)
     sound = parsed.where(F.isnull("defect"))
     unnamed = sound.where(F.isnull("id"))
     quarantine_lines(unnamed, quarantine, "drop_date", "missing_id", covering=days)
 
     named = sound.where(F.isnotnull("id")).select(*CUSTOMER_COLUMNS, "drop_date", "line_id")
-    winners = last_per_key(named, ["id"], ["drop_date", "line_id"]).drop("line_id")
-    changes = in_key_buckets(winners.withColumn("change_kind", F.lit("inserted")), table, "id")
-    with Scratch(spark) as scratch:
-        merge_into(scratch.store(changes).rows, table, ["id"], BUCKET, resolve=_newer_customer)
+    winners = last_per_key(named, ["id"], ["drop_date", "line_id"])
+    _current_customers(spark, table).add(_as_changes(winners))
 
 
 def write_change_feed(
@@ -86,104 +83,119 @@ def write_change_feed(
     """Turn consecutive full drops into inserts, updates and deletes, one folder per drop date.
 
     A delete carries the old values, and an update lists its ``changed_columns``. With ``since``,
-    only the drops from that date on and the one before them are read. Returns the whole feed.
+    only the drops from that date on and the one before them are read. Their folders are replaced,
+    even where no change is left. Returns the whole feed.
     """
     days = list_landing(spark, source_root).drop_dates
-    due = [day for day in days if not since or day >= since]
-    needed = days[-len(due) - 1 :]
-    changes = drop_changes(customers_by_day(read_drop_lines(spark, source_root, needed)), needed)
-    replace_folders(changes.where(F.col("drop_date").isin(due)), feed, "drop_date")
-    return read_parquet(spark, feed, changes.schema)
+    Location(spark, feed).make_folder()
+    for due in batched((day for day in days if not since or day >= since), _DROPS_PER_COMPARISON):
+        needed = days[max(days.index(due[0]) - 1, 0) : days.index(due[-1]) + 1]
+        customers = well_formed(read_dated_lines(spark, source_root, needed), CUSTOMER)
+        changes = drop_changes(customers, needed).where(F.col("drop_date") >= due[0])
+        replace_folders(changes, feed, "drop_date", covering=due)
+    columns = f"drop_date date, change_kind string, {CUSTOMER.toDDL()}, changed_columns string"
+    return read_parquet(spark, feed, StructType.fromDDL(columns))
 
 
 def drop_changes(customers: DataFrame, days: list[date]) -> DataFrame:
-    """The differences between the drops of ``days``, given as :func:`customers_by_day`.
+    """The differences between the drops of ``days``, whose ``customers`` carry their ``line_id``.
 
-    The days are passed separately because a drop without any customer still deletes them all.
+    One aggregate gathers an id's last line of every day, so there is a single shuffle. The days
+    are passed separately because a drop without any customer still deletes them all.
     """
-    # One row per drop date, so at most a century of days is broadcast.
-    following = small_frame(
-        customers.sparkSession, zip(days, [*days[1:], None]), "drop_date date, next_drop date"
-    )
-    by_day = Window.partitionBy("id").orderBy("drop_date")
-    sightings = customers.join(F.broadcast(following), "drop_date").withColumns(
-        {
-            "before": F.lag(F.struct(*CUSTOMER_COLUMNS, "next_drop")).over(by_day),
-            "seen_again": F.lead("drop_date").over(by_day),
-        }
-    )
-    stayed = F.col("before.next_drop").eqNullSafe(F.col("drop_date"))
-    leaves = ~F.col("seen_again").eqNullSafe(F.col("next_drop"))
-    changed = all_labels(
-        {name: ~F.col(name).eqNullSafe(F.col("before")[name]) for name in CUSTOMER_COLUMNS}
-    )
+    line = F.struct("line_id", F.struct(*_VALUES).alias("values"))
+    by_day = F.array(*(F.max(F.when(F.col("drop_date") == day, line))["values"] for day in days))
+    gathered = customers.where(F.isnotnull("id")).groupBy("id").agg(by_day.alias("by_day"))
 
-    def event(day: str, kind: str, columns: Column | None = None) -> Column:
-        columns = F.lit(columns).cast("string").alias("changed_columns")
-        return F.struct(F.col(day).alias("drop_date"), F.lit(kind).alias("change_kind"), columns)
+    def step(now: Column, place: Column) -> Column:
+        day, before = F.get(F.lit(days), place), F.get("by_day", place - 1)
+        return F.struct(day.alias("drop_date"), before.alias("before"), now.alias("now"))
 
-    events = F.array(
-        F.when(~stayed, event("drop_date", "insert")),
-        F.when(stayed & changed.isNotNull(), event("drop_date", "update", changed)),
-        F.when(leaves, event("next_drop", "delete")),
-    )
+    before, now = F.col("before"), F.col("now")
+    kind = F.when(before.isNull(), "insert").when(now.isNull(), "delete").otherwise("update")
+    changed = all_labels({name: ~now[name].eqNullSafe(before[name]) for name in _VALUES})
     return (
-        sightings.withColumn("event", F.explode(events))
-        .where(F.isnotnull("event"))
-        .select("event.drop_date", "event.change_kind", *CUSTOMER_COLUMNS, "event.changed_columns")
+        gathered.select("id", F.inline(F.transform("by_day", step)))
+        .where(~now.eqNullSafe(before))
+        .select(
+            "drop_date",
+            kind.alias("change_kind"),
+            "id",
+            *(F.coalesce(now, before)[name].alias(name) for name in _VALUES),
+            F.when(kind == "update", changed).alias("changed_columns"),
+        )
     )
 
 
 def merge_versions(
     spark: SparkSession, source_root: str, table: str, through: date | None = None
 ) -> list[date]:
-    """Extend each customer's version history by the drops newer than the last one merged.
+    """Bring every drop that was not merged yet into each customer's version history.
 
     A version lasts from ``valid_from`` until, but not including, ``valid_to``. The table is
-    partitioned by ``valid_to``, so a merge reads and rewrites the open versions only. Drops after
-    ``through`` are left for later. Returns the dates merged.
+    partitioned by ``valid_to``, so merging the newest drop reads and rewrites the open versions
+    only. For a drop that comes late, the history is rebuilt from its date on, which needs the
+    later drops again. Drops after ``through`` are left for later. Returns the dates added.
     """
     create_table(spark, table, VERSIONS, ["valid_to"])
-    merged = describe(spark, table).properties.get(_MERGED_THROUGH, date.min.isoformat())
-    days = [
-        day
-        for day in list_landing(spark, source_root).drop_dates
-        if date.fromisoformat(merged) < day <= (through or date.max)
-    ]
-    if days:
-        open_versions = read_table(spark, table).where(F.isnull("valid_to")).drop("valid_to")
-        customers = customers_by_day(read_drop_lines(spark, source_root, days))
-        replace_partitions(_extend_versions(open_versions, customers), table, ["valid_to"])
-        set_properties(spark, table, {_MERGED_THROUGH: days[-1]})
-    return days
-
-
-def _newer_customer(stored: Column, incoming: Column) -> Column:
-    same = F.struct(*(stored[name] for name in CUSTOMER_COLUMNS)) == F.struct(
-        *(incoming[name] for name in CUSTOMER_COLUMNS)
+    merged = _parse_spans(describe(spark, table).properties.get(_MERGED_DATES, ""))
+    landed = list_landing(spark, source_root).drop_dates
+    new = [day for day in landed if day not in merged and day <= (through or date.max)]
+    if not new:
+        return new
+    replayed = sorted(day for day in merged.union(new) if day >= new[0])
+    if gone := [drop_name(day) for day in replayed if day not in landed]:
+        raise SourceMissing(f"the late {drop_name(new[0])} cannot be merged without {gone}")
+
+    still_valid = F.isnull("valid_to") | (F.col("valid_to") >= new[0])
+    reopened = read_table(spark, table).where(still_valid & (F.col("valid_from") < new[0]))
+    customers = _last_of_day(well_formed(read_dated_lines(spark, source_root, replayed), CUSTOMER))
+    rebuilt = [None, *(day for day in landed if day >= new[0])]
+    versions = _extend_versions(reopened.drop("valid_to"), customers)
+    replace_partitions(versions, table, ["valid_to"], covering=rebuilt)
+    set_properties(spark, table, {_MERGED_DATES: _format_spans(merged.union(new))})
+    return new
+
+
+def _last_of_day(customers: DataFrame) -> DataFrame:
+    named = customers.where(F.isnotnull("id"))
+    return last_per_key(named, ["id", "drop_date"], ["line_id"]).drop("line_id")
+
+
+def _current_customers(spark: SparkSession, table: str) -> MergedTable:
+    """Per id its first starting row, and the delivery of the latest drop and merge."""
+    kind = """CASE WHEN start IS NULL THEN 'inserted' WHEN delivered IS NULL THEN 'not_delivered'
+        WHEN delivered = start THEN 'unchanged' ELSE 'updated' END AS change_kind"""
+    values = (f"coalesce(delivered, start).{name} AS {name}" for name in _VALUES)
+    return MergedTable(
+        spark,
+        table,
+        key="id",
+        combine={
+            "start": "min_by(start, segment) FILTER (WHERE start IS NOT NULL)",
+            "delivered": "max_by(delivered, struct(drop_date, segment))",
+            "drop_date": "max(drop_date)",
+        },
+        shown=["id", *values, "drop_date", kind],
     )
-    outdated = incoming.drop_date < stored.drop_date
-    repeated = same & (incoming.drop_date == stored.drop_date)
-    kind = F.when(same, "unchanged").otherwise("updated")
-    return F.when(outdated | repeated, stored).otherwise(incoming.withField("change_kind", kind))
+
+
+def _as_changes(customers: DataFrame) -> DataFrame:
+    """Rows with a ``drop_date`` as deliveries, and those without as starting rows."""
+    values, is_dated = F.struct(*_VALUES), F.isnotnull("drop_date")
+    parts = F.when(~is_dated, values).alias("start"), F.when(is_dated, values).alias("delivered")
+    return customers.select("id", *parts, "drop_date")
 
 
 def _extend_versions(open_versions: DataFrame, customers: DataFrame) -> DataFrame:
     """The open versions, closed where a later sighting differs, and the versions after them."""
     sightings = customers.withColumnRenamed("drop_date", "valid_from")
     timeline = open_versions.unionByName(sightings, allowMissingColumns=True)
-    by_day = Window.partitionBy("id").orderBy("valid_from", F.asc_nulls_first("version_no"))
-    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    # Sightings up to an id's open version are in the table already, after an interrupted merge.
-    reached = F.max("version_no").over(by_day).eqNullSafe(F.max("version_no").over(whole))
+    by_day = Window.partitionBy("id").orderBy("valid_from")
     values = F.struct(*CUSTOMER_COLUMNS)
-    differs = ~values.eqNullSafe(F.lag(values).over(by_day))
     first_no = F.coalesce(F.first("version_no").over(by_day), F.lit(1))
     return (
-        timeline.withColumn("reached", reached)
-        .where("reached")
-        .withColumn("differs", differs)
+        timeline.withColumn("differs", ~values.eqNullSafe(F.lag(values).over(by_day)))
         .where("differs")
         .select(
             *CUSTOMER_COLUMNS,
@@ -192,3 +204,17 @@ def _extend_versions(open_versions: DataFrame, customers: DataFrame) -> DataFram
             F.lead("valid_from").over(by_day).alias("valid_to"),
         )
     )
+
+
+def _format_spans(days: set[date]) -> str:
+    """Days as runs such as ``2024-03-01+5``, which stay short for years of daily drops."""
+    runs = groupby(enumerate(sorted(days)), lambda pair: pair[1].toordinal() - pair[0])
+    spans = ([day for _, day in run] for _, run in runs)
+    return " ".join(f"{span[0]}+{len(span)}" for span in spans)
+
+
+def _parse_spans(text: str) -> set[date]:
+    spans = (span.split("+") for span in text.split())
+    return {
+        date.fromisoformat(first) + timedelta(n) for first, size in spans for n in range(int(size))
+    }

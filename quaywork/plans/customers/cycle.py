@@ -55,17 +55,23 @@ def run_cycle(
     export_root: str,
     journal: str,
     *,
+    copy_files: int = 1,
+    export_files: int = 2,
     on_step: OnStep = log_step,
 ) -> list[RunReport]:
     """Copy the day's drop, refresh the customer table and export it, for one run or many.
 
     Each finished step is recorded in the ``journal`` folder with its outcome. Started again with
     the same runs, the cycle does only what is missing and reports the same as without the stop.
+    A file count of 0 means one file per input split, which suits large data.
+
     Reports the steps ``looked``, ``copied``, ``refreshed`` and ``exported``.
     """
     source = Location(spark, source_root)
     copies, exports = Location(spark, copy_root), Location(spark, export_root)
-    cycle = _Cycle(spark, source, copies, table, exports, Journal(spark, journal), on_step)
+    records = Journal(spark, journal)
+    files = copy_files, export_files
+    cycle = _Cycle(spark, source, copies, table, exports, *files, records, on_step)
     return [cycle.complete(run) for run in sorted(runs)]
 
 
@@ -76,6 +82,8 @@ class _Cycle:
     copies: Location
     table: str
     exports: Location
+    copy_files: int
+    export_files: int
     journal: Journal
     on_step: OnStep
 
@@ -104,7 +112,8 @@ class _Cycle:
 
     def _copy(self, run: Run, status: str) -> None:
         if status == "copied" and not (self.copies / drop_name(run.run_ts)).exists():
-            copy_outbound(self.spark, self.source.uri, self.copies.uri, run.run_ts)
+            roots = self.source.uri, self.copies.uri
+            copy_outbound(self.spark, *roots, run.run_ts, files=self.copy_files)
 
     def _refresh(self, run: Run, status: str) -> str | None:
         if status != "absent":
@@ -112,7 +121,9 @@ class _Cycle:
         return loaded_file(self.spark, self.table)
 
     def _export(self, run: Run) -> dict:
-        export = export_table(self.spark, self.table, self.exports.uri, run.run_ts)
+        export = export_table(
+            self.spark, self.table, self.exports.uri, run.run_ts, files=self.export_files
+        )
         folder = self.exports / export.folder
         read_back = read_csv_export(self.spark, folder.uri, CUSTOMER).count()
         require_equal(f"rows in {folder.uri}", export.rows, read_back)

@@ -114,7 +114,7 @@ def refresh_under_readers(
 ) -> Refresh:
     """Replace the customers behind a view, so that readers always see one whole drop.
 
-    A plain refresh drops the table before it writes. This one writes a new version aside and then
+    A plain refresh removes the old files under running readers. This one keeps them, and only
     switches the view. A drop without a single well-formed row fails the job and is never shown.
     """
     name = drop_name(run_date)

@@ -7,13 +7,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaywork.catalog.tables import describe, overwrite_table, read_table, replace_partitions
+from quaywork.catalog.tables import overwrite_table, read_table, replace_partitions
 from quaywork.errors import DestinationExists
 from quaywork.functions.dates import Stamp
 from quaywork.operators.reconcile import LineBalance, balance_lines
 from quaywork.schemas import CUSTOMER, CUSTOMER_COLUMNS
 from quaywork.session import side_by_side
-from quaywork.sinks.files import choose_file_count, write_csv, write_json
+from quaywork.sinks.files import write_csv, write_json
 from quaywork.sources.csv import read_typed_csv
 from quaywork.sources.drops import drop_name, list_landing
 from quaywork.sources.json_lines import parse_json_lines
@@ -48,14 +48,14 @@ def ingest_and_publish(
     *,
     schema: StructType = CUSTOMER,
     partition_by: str = "custage",
-    files: int | None = None,
+    files: int = 2,
 ) -> Publication:
     """Clean CSV into a partitioned table, then publish a JSON snapshot and a CSV copy of it.
 
     The table and the CSV folder are replaced. The snapshot, named ``json_prefix`` plus
     yyyyMMddHHmmss, is always new: if it exists, the job fails before changing anything. Both
-    exports come from the table, so the partition column is their last. Each has two files unless
-    ``files`` says otherwise or the table is too large for two tasks.
+    exports come from the table, so the partition column is their last. Each has ``files`` files;
+    0 means one per input split, which suits large tables.
     """
     snapshot = Location(spark, Stamp.SNAPSHOT.text(run_ts, json_prefix))
     if snapshot.exists():
@@ -63,7 +63,6 @@ def ingest_and_publish(
     overwrite_table(read_typed_csv(spark, source, schema), table, [partition_by])
 
     rows = read_table(spark, table)
-    files = choose_file_count(files, 2, describe(spark, table).location)
     json_rows, csv_rows = side_by_side(
         spark,
         lambda: write_json(rows, snapshot.uri, files=files),
@@ -79,6 +78,8 @@ def republish_drops(
     json_prefix: str,
     csv_path: str,
     time_of_day: time,
+    *,
+    files: int = 2,
 ) -> list[Publication]:
     """Ingest and publish every drop of a folder, oldest first, as of its date at ``time_of_day``.
 
@@ -92,6 +93,7 @@ def republish_drops(
             json_prefix,
             csv_path,
             datetime.combine(day, time_of_day),
+            files=files,
         )
         for day in list_landing(spark, source_root).drop_dates
     ]

@@ -3,16 +3,19 @@
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaywork.catalog.staged import StagedAppends
 from quaywork.catalog.tables import (
-    add_partition,
     append_rows,
     create_table,
-    describe,
+    describe_partitioned,
+    fit_to_table,
     replace_partitions,
+    sql_name,
 )
 from quaywork.catalog.text_tables import TextTable
 from quaywork.functions.dates import Stamp, sale_date
@@ -49,25 +52,36 @@ def load_day(
     load_dt: date,
     *,
     replace: bool = False,
+    move: bool = False,
 ) -> None:
-    """Stage a day's transaction file and append it to the external text history.
+    """Stage a day's transaction file and append it to the history.
 
-    Both tables are created if they are missing. Loading a date again adds its rows again, unless
-    ``replace`` is set. A failed step ends the job, so stale staging rows are never appended.
+    A missing history is created as an external text table at ``location``; an existing one may be
+    any table of transactions that is partitioned by ``load_dt``. Loading a date again adds its
+    rows again, unless ``replace`` is set. With ``move`` the file is moved into staging instead of
+    copied. A failed step ends the job, so stale staging rows are never appended.
     """
+    if not spark.catalog.tableExists(sql_name(history_table)):
+        text_history(spark, history_table, location).create()
     staging = TextTable(spark, staging_table, TRANSACTION)
     staging.create()
-    staging.load(source)
+    staging.load(source, move=move)
+    append_staged(staging, history_table, load_dt, replace=replace)
 
-    history = text_history(spark, history_table, location)
-    history.create()
-    rows = project_with_load_date(staging.read(), TRANSACTION_COLUMNS, load_dt)
+
+def append_staged(staging: TextTable, table: str, load_dt: date, *, replace: bool = False) -> None:
+    """Put the staged rows into the history. If it is text of their format, they go unparsed."""
+    history = describe_partitioned(staging.spark, table, ["load_dt"])
+    if history.separator == staging.sep:
+        rows, table = project_with_load_date(staging.lines(), ["line"], load_dt), history.storage
+    else:
+        typed = project_with_load_date(staging.read(), TRANSACTION_COLUMNS, load_dt)
+        rows = fit_to_table(typed, table)
     if replace:
         day = [Stamp.LOAD_DATE.text(load_dt)]
-        lines = history.as_lines(rows)
-        replace_partitions(lines, history.lines_table, ["load_dt"], covering=day, regroup=False)
+        replace_partitions(rows, table, ["load_dt"], covering=day, regroup=False)
     else:
-        history.append(rows, regroup=False)
+        append_rows(rows, table, regroup=False)
 
 
 def attach_history(spark: SparkSession, table: str, location: str) -> None:
@@ -87,7 +101,8 @@ def reload_dates(
     dates are not touched.
     """
     days = list_load_dates(spark, source_root) if load_dates is None else load_dates
-    rows = history_rows(read_transaction_lines(spark, source_root, days))
+    create_table(spark, table, HISTORY, ["load_dt"])
+    rows = fit_to_table(history_rows(read_transaction_lines(spark, source_root, days)), table)
     replace_partitions(rows, table, ["load_dt"], covering=days, regroup=False)
     return days
 
@@ -97,34 +112,27 @@ def catch_up(
 ) -> list[str]:
     """Append every waiting transaction file exactly once, wherever an earlier start stopped.
 
-    One job writes all waiting days to a hidden folder of the table. Appending a day then means
-    moving its data files into the partition. A file is either moved or still waiting, so a
-    restart completes a half-done day without rewriting or doubling anything. The ``journal``
-    folder records each day as staged and then as loaded.
+    One job writes all waiting days to a hidden folder of the table, and each day's files are then
+    moved into its partition. A restart completes a half-done day without doubling anything. The
+    ``journal`` folder records each day as staged and then as loaded.
 
     Reports the steps ``file_moved`` and ``loaded``, and returns the dates that it finished.
     """
     records = Journal(spark, journal)
     create_table(spark, table, HISTORY, ["load_dt"])
-    stored = describe(spark, table)
+    appends = StagedAppends(spark, table, "load_dt")
     waiting = [day for day in list_load_dates(spark, source_root) if f"{day}.loaded" not in records]
 
     if unstaged := [day for day in waiting if f"{day}.staged" not in records]:
         folder = f"_staged-{uuid.uuid4().hex}"
         rows = history_rows(read_transaction_lines(spark, source_root, unstaged))
-        writer = rows.write.format(stored.file_format).partitionBy("load_dt")
-        writer.save((stored.location / folder).uri)
+        appends.write(rows, appends.table.location / folder)
         for day in unstaged:
             records.record(f"{day}.staged", folder)
 
     for day in waiting:
-        staged = (stored.location / records[f"{day}.staged"]).required() / date_folder(day)
-        partition = (stored.location / date_folder(day)).make_folder()
-        # On object stores a move copies first, so a stop can leave a file in both places.
-        for name in sorted(set(staged.names()) - set(partition.names())):
-            (staged / name).move_to(partition / name)
-            on_step("file_moved", day)
-        add_partition(spark, table, "load_dt", day)
+        staged = (appends.table.location / records[f"{day}.staged"]).required()
+        appends.move(staged, [date_folder(day)], partial(on_step, "file_moved", day))
         records.record(f"{day}.loaded", True)
         on_step("loaded", day)
     return waiting

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from quaywork.catalog.published import publish
 from quaywork.catalog.tables import (
+    describe_partitioned,
     drop_partitions,
     overwrite_table,
     partition_values,
     read_table,
+    regrouped,
     replace_partitions,
 )
 from quaywork.functions.dates import first_of_days, load_date
 from quaywork.functions.numbers import amount_sum
 from quaywork.operators.counting import count_by
+from quaywork.operators.lookup import split_off
 from quaywork.operators.partitions import worth_regrouping
 from quaywork.operators.picking import first_per_key, nulls_last
 from quaywork.operators.reconcile import compare_groups, fingerprints, require_equal, require_same
@@ -27,6 +30,7 @@ from quaywork.sources.parquet import read_parquet
 from quaywork.sources.transactions import history_rows, read_transaction_lines
 from quaywork.storage.journal import Ledger
 from quaywork.storage.location import Location
+from quaywork.storage.scratch import Scratch
 
 _REPAIRS = {
     "equal": "kept",
@@ -45,20 +49,28 @@ def deduplicate(history: DataFrame, table: str) -> None:
 
     The row loaded last is kept, with ``first_load_dt`` and its number of ``copies``. Rows without
     a number cannot be identified and all stay. The copies must add up to the input.
+
+    Repeated numbers are found from that column alone, and only their rows are shuffled by it.
     """
-    rows = history.select(*HISTORY_COLUMNS)
-    current = first_per_key(
-        rows.where(F.isnotnull("txnno")),
-        ["txnno"],
-        [-F.unix_date(load_date()), *nulls_last(TRANSACTION_COLUMNS[1:])],
-        F.min("load_dt").alias("first_load_dt"),
-        F.count("*").alias("copies"),
-    )
-    unnumbered = rows.where(F.isnull("txnno")).select("*", "load_dt", F.lit(1))
-    overwrite_table(current.union(unnumbered), table, ["load_dt"])
+    rows, rows_before = history.select(*HISTORY_COLUMNS), history.count()
+    with Scratch(history.sparkSession) as scratch:
+        counts = rows.where(F.isnotnull("txnno")).groupBy("txnno").count()
+        repeated = scratch.store(counts.where(F.col("count") > 1).select("txnno"))
+        contested, single = split_off(rows, repeated, "txnno", scratch)
+        current = first_per_key(
+            contested,
+            ["txnno"],
+            [-F.unix_date(load_date()), *nulls_last(TRANSACTION_COLUMNS[1:])],
+            F.min("load_dt").alias("first_load_dt"),
+            F.count("*").alias("copies"),
+        )
+        regroup = worth_regrouping(rows, ["load_dt"])
+        current = current if regroup else regrouped(current, ["load_dt"])
+        kept = current.union(single.select("*", "load_dt", F.lit(1)))
+        overwrite_table(kept, table, ["load_dt"], regroup=regroup)
 
     accounted = read_table(history.sparkSession, table).agg(F.sum("copies")).first()[0]
-    require_equal("kept and removed rows", history.count(), accounted or 0)
+    require_equal("kept and removed rows", rows_before, accounted or 0)
 
 
 def compact_to_columnar(
@@ -102,18 +114,20 @@ def archive_expired(
     archive_root: str,
     *,
     keep_days: int = 30,
+    last_day: str | None = None,
     on_step: OnStep = log_step,
 ) -> list[str]:
     """Move load dates older than the table's last ``keep_days`` days to an archive folder.
 
-    A partition is dropped only after its archived copy was read back with the same row count and
-    content; a managed table's files go with it. A verified copy is never overwritten, so if an
+    The days end on ``last_day``, by default the newest load date. A partition is dropped only
+    after its archived copy was read back with the same row count and content; a managed table's
+    files go with it, and an external table's stay. A verified copy is never overwritten, so if an
     archived date comes back with other rows, the job fails and keeps both.
 
     Reports the steps ``copied``, ``verified`` and ``dropped``, and returns the dates moved.
     """
-    days = partition_values(spark, table)
-    expired = [day for day in days if day < first_of_days(days[-1], keep_days)]
+    days = partition_values(spark, describe_partitioned(spark, table, ["load_dt"]).storage)
+    expired = [day for day in days if day < first_of_days(last_day or days[-1], keep_days)]
     if not expired:
         return []
     history = read_table(spark, table)

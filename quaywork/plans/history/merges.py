@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywork.catalog.quarantine import quarantine_lines
-from quaywork.catalog.tables import append_rows, create_table, read_table, replace_partitions
+from quaywork.catalog.tables import (
+    append_rows,
+    create_table,
+    fit_to_table,
+    read_table,
+    replace_partitions,
+)
 from quaywork.operators.counting import count_by
 from quaywork.operators.lookup import fits_broadcast, lookup_join, narrow_to
 from quaywork.operators.picking import first_per_key, last_per_key
@@ -38,7 +44,7 @@ def append_new_only(
         known = narrow_to(read_table(spark, table).select("txnno"), offered, "txnno", scratch)
         new = Scratch(spark).store(offered.rows.join(known.distinct(), "txnno", "anti"))
     if new.count:
-        append_rows(new.rows, table)
+        append_rows(fit_to_table(new.rows, table), table)
     return new
 
 
@@ -81,8 +87,8 @@ def _rewrite_affected(history: DataFrame, applied: DataFrame, table: str, scratc
     corrected = scratch.store(corrected)
 
     marked = lookup_join(history.where(F.col("load_dt").isin(affected)), corrected, ["txnno"])
-    kept = marked.where(F.isnull("corrected")).select(*HISTORY_COLUMNS)
-    added = applied.select(*HISTORY_COLUMNS)
+    kept = marked.where(F.isnull("corrected")).select(*history.columns)
+    added = fit_to_table(applied.select(*HISTORY_COLUMNS), table)
     # After a broadcast join the kept rows still lie by date, and only the added ones need to move.
     in_place = fits_broadcast(corrected)
     rows = kept.union(added.hint("rebalance", "load_dt") if in_place else added)

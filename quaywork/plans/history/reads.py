@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywork.catalog.tables import partition_values, read_table
+from quaywork.catalog.tables import describe_partitioned, partition_values, read_table
 from quaywork.functions.dates import first_of_days
 from quaywork.operators.counting import count_by, preview
 
@@ -24,8 +24,9 @@ def read_latest_days(spark: SparkSession, table: str, days: int = 7) -> DataFram
     The last date comes from the catalog's list of partitions, so no older file is ever opened.
     """
     history = read_table(spark, table)
-    loaded = partition_values(spark, table)
-    return history.where(F.col("load_dt") >= first_of_days(loaded[-1], days)) if loaded else history
+    loaded = partition_values(spark, describe_partitioned(spark, table, ["load_dt"]).storage)
+    latest = [day for day in loaded if day >= first_of_days(loaded[-1], days)]
+    return history.where(F.col("load_dt").isin(latest))
 
 
 def preview_newest(history: DataFrame, count: int = 10) -> Preview:
@@ -39,6 +40,6 @@ def preview_newest(history: DataFrame, count: int = 10) -> Preview:
         if found < count:
             needed.append(day)
             found += rows
-    others = [F.asc_nulls_last(name) for name in history.columns if name != "load_dt"]
+    others = [name for name in history.columns if name != "load_dt"]
     newest = history.where(F.col("load_dt").isin(needed))
-    return Preview(dict(history.dtypes), preview(newest, count, [F.desc("load_dt"), *others]))
+    return Preview(dict(history.dtypes), preview(newest, count, ["load_dt:desc", *others]))

@@ -12,21 +12,26 @@ from quaywork.operators.picking import one_per_key
 from quaywork.operators.reconcile import reconcile_counts
 from quaywork.plans.customers.changes import customers_by_day
 from quaywork.schemas import CUSTOMER_COLUMNS
+from quaywork.session import settings
 from quaywork.sources.transactions import parse_transactions
 from quaywork.storage.scratch import Scratch
 
 
-def publish_enriched(history: DataFrame, customers: DataFrame, table: str) -> None:
+def publish_enriched(
+    history: DataFrame, customers: DataFrame, table: str, *, broadcast_megabytes: int | None = None
+) -> None:
     """Write the history, partitioned by load date, with each customer's details attached.
 
     Of a repeated id the row that sorts first is used, and ``known_customer`` tells whether there
-    was one. The walk-in account's many rows never gather in one task.
+    was one. The walk-in account's many rows never gather in one task. The history stays where it
+    is if the customers measure at most ``broadcast_megabytes``, by default the session's limit.
     """
     spark = history.sparkSession
     details = one_per_key(customers, "id").select(
         F.col("id").alias("custno"), F.lit(True).alias("known_customer"), *CUSTOMER_COLUMNS[1:]
     )
-    with Scratch(spark) as scratch:
+    budget = {"spark.sql.autoBroadcastJoinThreshold": f"{broadcast_megabytes}m"}
+    with Scratch(spark) as scratch, settings(spark, budget if broadcast_megabytes else {}):
         lookup = scratch.store(details)
         enriched = lookup_join(history, lookup, ["custno"]).fillna({"known_customer": False})
         regroup = not fits_broadcast(lookup) or worth_regrouping(history, ["load_dt"])

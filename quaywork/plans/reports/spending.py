@@ -5,17 +5,31 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywork.catalog.tables import create_table, partition_values, read_table, replace_partitions
-from quaywork.functions.dates import Stamp, load_date, sale_date
+from quaywork.catalog.merged import MergedTable
+from quaywork.catalog.tables import (
+    create_table,
+    describe,
+    read_table,
+    replace_partitions,
+    set_properties,
+)
+from quaywork.functions.dates import Stamp, sale_date
 from quaywork.functions.numbers import add_totals, amount_sum, finite
 from quaywork.operators.counting import count_by
-from quaywork.operators.merge import BUCKET, DEFAULT_BUCKETS, in_key_buckets, merge_into
 from quaywork.progress import OnStep, log_step
 from quaywork.sinks.files import write_json
 from quaywork.sources.json_lines import read_json_export
 from quaywork.sources.transactions import history_rows, list_load_dates, read_transaction_lines
 from quaywork.storage.scratch import Scratch
 
+_UNFINISHED_DATES = "quaywork.unfinished_dates"
+
+# Per customer this many of the highest and of the latest days are kept, to stand in for others.
+_DAYS_IN_RESERVE = 4
+
+# A sum that shrinks below this share of what was taken from it has lost too many digits.
+_SMALLEST_REMAINDER = 1e-5
+
 
 def refresh_spending(
     transactions: DataFrame,
@@ -23,44 +37,46 @@ def refresh_spending(
     daily_table: str,
     *,
     load_dates: list[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
     on_step: OnStep = log_step,
 ) -> None:
     """Bring the per-customer spending summary up to date with whole load dates.
 
     ``transactions`` replace all that their dates contributed so far. ``load_dates`` defaults to
-    the dates found in them. Each date's share is kept per customer in ``daily_table``. A new date
-    is simply added to the summary. A maximum cannot be taken back, so the customers of a replaced
-    date are summed up again from their shares; older transactions are never read.
+    the dates found in them. Each date's share is kept per customer in ``daily_table``, and only the
+    shares of these dates are read: the old ones are taken from the summary and the new ones added.
+    A maximum cannot be taken back, so a customer's highest and latest days are kept in reserve.
+    Only a customer whose reserve runs out is summed up again from all dates.
 
-    The shares are written first, which is reported as step ``shares_written``. After a stop the
-    dates therefore count as replaced, and a rerun adds nothing twice.
+    The shares are written first, which is reported as step ``shares_written``. The next run after
+    a stop sums up the customers of those dates again, so nothing counts twice.
     """
     spark = transactions.sparkSession
+    summary = _summary(spark, summary_table)
     days = list(count_by(transactions, "load_dt")) if load_dates is None else load_dates
     shares = transactions.select("custno", F.lit(1).alias("rows"), "amount", "load_dt")
     create_table(spark, daily_table, _daily_shares(shares).schema, ["load_dt"])
-    replaced = sorted(set(days).intersection(partition_values(spark, daily_table)))
-    added = sorted(set(days).difference(replaced))
-
-    # A customer who has left a replaced date keeps a share of no rows there, to be found again.
-    former = read_table(spark, daily_table).where(F.col("load_dt").isin(replaced))
-    emptied = former.select("custno", F.lit(0), F.lit(None), "load_dt")
-    replace_partitions(_daily_shares(shares.union(emptied)), daily_table, ["load_dt"])
-    on_step("shares_written", daily_table)
-
-    daily = read_table(spark, daily_table)
-
-    def merge(rows: DataFrame, **how) -> None:
-        with Scratch(spark) as scratch:
-            totals = in_key_buckets(_customer_totals(rows), summary_table, "custno", buckets)
-            merge_into(scratch.store(totals).rows, summary_table, ["custno"], BUCKET, **how)
-
-    merge(daily.where(F.col("load_dt").isin(added)), resolve=_add_up)
-    if replaced:
-        affected = daily.where(F.col("load_dt").isin(replaced)).selectExpr("custno AS affected")
-        is_affected = F.col("custno").eqNullSafe(F.col("affected"))
-        merge(daily.join(affected.distinct(), is_affected, "semi"), keep=F.col("row_count") > 0)
+    unfinished = describe(spark, daily_table).properties.get(_UNFINISHED_DATES, "").split()
+    touched = sorted({*days, *unfinished})
+    set_properties(spark, daily_table, {_UNFINISHED_DATES: " ".join(touched)})
+
+    with Scratch(spark) as scratch:
+        former = scratch.write(read_table(spark, daily_table).where(F.col("load_dt").isin(days)))
+        # A customer who has left a replaced date keeps a share of no rows there, to be found again.
+        emptied = former.select("custno", F.lit(0), F.lit(None), "load_dt")
+        replace_partitions(_daily_shares(shares.union(emptied)), daily_table, ["load_dt"])
+        on_step("shares_written", daily_table)
+
+        daily = read_table(spark, daily_table)
+        states = _customer_states(daily.where(F.col("load_dt").isin(touched)))
+        if summary.exists():
+            if unfinished:
+                states = states.withColumn("is_stale", F.lit(True))
+            else:
+                removed = _customer_states(former)
+                states = _exchange_shares(summary.combined(), removed, states, days)
+            states = _recount_stale(scratch.write(states), daily)
+        summary.add(states)
+    set_properties(spark, daily_table, {_UNFINISHED_DATES: ""})
 
 
 def refresh_spending_from_files(
@@ -112,21 +128,89 @@ def _daily_shares(rows: DataFrame) -> DataFrame:
     )
 
 
-def _customer_totals(shares: DataFrame) -> DataFrame:
-    active_day = F.when(F.col("row_count") > 0, load_date())
-    return shares.groupBy("custno").agg(
+def _summary(spark: SparkSession, table: str) -> MergedTable:
+    return MergedTable(
+        spark,
+        table,
+        key="custno",
+        combine={"state": "max_by(state, segment)"},
+        keep="state.row_count > 0",
+        shown=[
+            "custno",
+            "state.row_count AS row_count",
+            "state.amount_sum AS amount_sum",
+            "get(state.highest, 0).max_amount AS max_amount",
+            "state.load_days AS load_days",
+            "get(state.latest, 0).load_dt AS last_load_dt",
+        ],
+    )
+
+
+def _reserve(days: Column) -> Column:
+    return F.slice(F.sort_array(days, asc=False), 1, _DAYS_IN_RESERVE)
+
+
+def _customer_states(shares: DataFrame) -> DataFrame:
+    """``custno`` and the ``state`` of some daily shares, of which it has one per date at most."""
+    is_active = F.col("row_count") > 0
+    state = F.struct(
         F.sum("row_count").alias("row_count"),
         F.sum("amount_sum").alias("amount_sum"),
-        F.max("max_amount").alias("max_amount"),
-        F.count(active_day).alias("load_days"),
-        F.max(active_day).cast("string").alias("last_load_dt"),
+        F.count_if(is_active).alias("load_days"),
+        *(
+            _reserve(F.collect_list(F.when(is_active, F.struct(*order)))).alias(name)
+            for name, order in (("highest", ["max_amount", "load_dt"]), ("latest", ["load_dt"]))
+        ),
+    )
+    return shares.groupBy("custno").agg(state.alias("state"))
+
+
+def _exchange_shares(
+    stored: DataFrame, removed: DataFrame, added: DataFrame, days: list[str]
+) -> DataFrame:
+    """The new ``state`` of the customers in ``added``, and whether it ``is_stale``."""
+
+    def keyed(states: DataFrame, name: str) -> DataFrame:
+        return states.select(F.struct("custno").alias("key"), F.col("state").alias(name))
+
+    old, gone, new = F.col("old"), F.col("gone"), F.col("new")
+    kept_rows, kept_sum, kept_days = (
+        F.zeroifnull(old[name]) - F.zeroifnull(gone[name])
+        for name in ("row_count", "amount_sum", "load_days")
+    )
+
+    def kept(name: str) -> Column:
+        return F.coalesce(F.filter(old[name], lambda day: ~day.load_dt.isin(days)), F.array())
+
+    def ranked(name: str) -> Column:
+        # A day outside the reserve may beat any new one that is below the reserve's last.
+        is_complete, last = F.size(kept(name)) == kept_days, F.try_element_at(old[name], F.lit(-1))
+        known = F.filter(F.concat(kept(name), new[name]), lambda day: is_complete | (day >= last))
+        return _reserve(known).alias(name)
+
+    has_amounts = F.get(kept("highest"), 0).max_amount.isNotNull()
+    state = F.struct(
+        (kept_rows + new.row_count).alias("row_count"),
+        add_totals(F.when(has_amounts, kept_sum), new.amount_sum).alias("amount_sum"),
+        (kept_days + new.load_days).alias("load_days"),
+        ranked("highest"),
+        ranked("latest"),
+    )
+    ran_out = (kept_days > 0) & (F.least(F.size(kept("highest")), F.size(kept("latest"))) == 0)
+    imprecise = F.isnan(kept_sum) | (F.abs(kept_sum) < _SMALLEST_REMAINDER * F.abs(gone.amount_sum))
+    is_stale = ran_out | (has_amounts & imprecise).eqNullSafe(True)
+    return (
+        keyed(added, "new")
+        .join(keyed(stored, "old"), "key", "left")
+        .join(keyed(removed, "gone"), "key", "left")
+        .select("key.custno", state.alias("state"), is_stale.alias("is_stale"))
     )
 
 
-def _add_up(stored: Column, added: Column) -> Column:
-    combined = stored
-    for name in ("row_count", "amount_sum", "load_days"):
-        combined = combined.withField(name, add_totals(stored[name], added[name]))
-    for name in ("max_amount", "last_load_dt"):
-        combined = combined.withField(name, F.greatest(stored[name], added[name]))
-    return combined
+def _recount_stale(states: DataFrame, daily: DataFrame) -> DataFrame:
+    current = states.where(~F.col("is_stale")).drop("is_stale")
+    stale = states.where("is_stale").selectExpr("custno AS stale")
+    if stale.isEmpty():
+        return current
+    own_shares = daily.join(stale, F.col("custno").eqNullSafe(F.col("stale")), "semi")
+    return current.union(_customer_states(own_shares))

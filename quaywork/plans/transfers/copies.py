@@ -16,7 +16,7 @@ from quaywork.errors import DestinationExists, SourceMissing
 from quaywork.functions.dates import Stamp
 from quaywork.operators.reconcile import require_equal
 from quaywork.session import side_by_side
-from quaywork.sinks.files import choose_file_count, write_csv
+from quaywork.sinks.files import write_csv
 from quaywork.sources.csv import read_raw_csv, read_typed_csv
 from quaywork.sources.drops import drop_name
 from quaywork.storage.location import Location
@@ -49,15 +49,16 @@ def transfer_validated(
     destination_prefix: str,
     run_ts: datetime,
     *,
-    files: int | None = None,
+    files: int = 1,
     width: int | None = None,
     strict: bool = False,
 ) -> Transfer:
     """Copy a folder of CSV to a time-stamped destination and reconcile the row counts.
 
-    The destination is the prefix plus yyyyMMddHHmmss and must not exist. It gets one file unless
-    ``files`` says otherwise or the source is too large for one task. ``width`` defaults to that
-    of the first file's first line. A mismatch is reported, and with ``strict`` it fails the job.
+    The destination is the prefix plus yyyyMMddHHmmss and must not exist. It gets ``files`` files;
+    0 means one per input split, which suits large data. ``width`` defaults to that of the first
+    file's first line. A mismatch is reported, and with ``strict`` it fails the job. So does a
+    data file whose name starts with ``_`` or ``.``, since Spark cannot read it.
     """
     target = Location(spark, Stamp.SNAPSHOT.text(run_ts, destination_prefix))
     copy = _rewrite(Location(spark, source), target, files, width=width)
@@ -73,13 +74,13 @@ def copy_outbound(
     destination_root: str,
     run_date: date,
     *,
-    files: int | None = None,
+    files: int = 1,
     schema: StructType | None = None,
 ) -> Copy:
     """Deliver the day's customer file; fail if it is missing or was delivered before.
 
-    The copy keeps the file's name, and is one file unless ``files`` says otherwise or the source
-    is too large for one task. With a ``schema``, lines that do not fit it are left out.
+    The copy keeps the file's name, and is made of ``files`` files; 0 means one per input split,
+    which suits large data. With a ``schema``, lines that do not fit it are left out.
     """
     name = drop_name(run_date)
     source, target = Location(spark, source_root) / name, Location(spark, destination_root) / name
@@ -92,7 +93,7 @@ def copy_inbound(
     destination_root: str,
     run_date: date,
     *,
-    files: int | None = None,
+    files: int = 1,
 ) -> Copy:
     """Fetch the day's customer drop, and skip the day if none has arrived.
 
@@ -111,7 +112,7 @@ def copy_backlog(
     run_dates: list[date],
     *,
     outbound: bool = False,
-    files: int | None = None,
+    files: int = 1,
 ) -> list[Copy]:
     """Do the inbound or outbound copies of many runs, and report each in the order given.
 
@@ -140,18 +141,18 @@ def copy_backlog(
 def _rewrite(
     source: Location,
     target: Location,
-    files: int | None,
+    files: int,
     *,
     width: int | None = None,
     schema: StructType | None = None,
 ) -> Copy:
     spark = source.spark
-    source.required()
+    source.fully_visible()
     if target.exists():
         raise DestinationExists(target.uri)
     if schema:
         rows = read_typed_csv(spark, source.uri, schema)
     else:
         rows = read_raw_csv(spark, source.uri, width=width)
-    written = write_csv(rows, target.uri, files=choose_file_count(files, 1, source))
+    written = write_csv(rows, target.uri, files=files)
     return Copy(target.name, "copied", len(rows.columns), written)

@@ -7,14 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywork.catalog.tables import describe, partitioned_write, read_table
+from quaywork.catalog.tables import (
+    describe_partitioned,
+    partition_values,
+    partitioned_write,
+    read_table,
+)
 from quaywork.errors import DestinationExists
+from quaywork.functions.columns import among
 from quaywork.functions.dates import Stamp
 from quaywork.operators.counting import count_by
 from quaywork.operators.reconcile import require_equal
 from quaywork.operators.sequences import range_borders
 from quaywork.session import small_frame
-from quaywork.sinks.files import choose_file_count, write_csv, write_json
+from quaywork.sinks.files import write_csv, write_json
 from quaywork.sources.drops import drop_name
 from quaywork.sources.parquet import read_parquet
 from quaywork.storage.journal import Ledger
@@ -37,37 +43,43 @@ def export_table(
     destination_root: str,
     run_date: date,
     *,
-    files: int | None = None,
+    files: int = 2,
 ) -> Export:
     """Export the customer table as headerless CSV to the run date's folder; safe to repeat.
 
-    An earlier export of the same date is replaced, and those of other dates stay. There are two
-    files of similar size unless ``files`` says otherwise or the table is too large for two tasks.
+    An earlier export of the same date is replaced, and those of other dates stay. There are
+    ``files`` files of similar size; 0 means one per input split, which suits large tables.
     """
     target = Location(spark, destination_root) / drop_name(run_date)
-    files = choose_file_count(files, 2, describe(spark, table).location)
     rows = write_csv(read_table(spark, table), target.uri, files=files, replace=True)
     return Export(target.name, rows)
 
 
+def export_folder(load_dt: str) -> str:
+    """The name of the folder to which a load date is exported."""
+    return Stamp.DAY.text(date.fromisoformat(load_dt), _FOLDER_PREFIX)
+
+
 def export_changed_dates(
-    spark: SparkSession, table: str, destination_root: str
+    spark: SparkSession, table: str, destination_root: str, load_dates: list[str] | None = None
 ) -> dict[str, Export]:
     """Publish as JSON Lines those load dates of the history that are new or have changed.
 
     A date has changed if its row count or its set of data files has, which shows without reading
     any column. Each date goes to ``txns_`` plus MMddyy, and is recorded in ``_exported`` only
-    after its folder was read back with the right count. Returns the exports by load date.
+    after its folder was read back with the right count. ``load_dates`` limits the dates that are
+    looked at. Returns the exports by load date.
     """
     destination = Location(spark, destination_root)
     exported = Ledger(spark, (destination / "_exported").uri)
     history = read_table(spark, table)
-    states = _date_states(history)
+    stored = read_table(spark, describe_partitioned(spark, table, ["load_dt"]).storage)
+    states = _date_states(stored.where(among("load_dt", load_dates)) if load_dates else stored)
     due = {day: state for day, state in states.items() if exported.entries.get(day) != state}
     if not due:
         return {}
 
-    folders = {day: Stamp.DAY.text(date.fromisoformat(day), _FOLDER_PREFIX) for day in states}
+    folders = {day: export_folder(day) for day in partition_values(spark, table)}
     due_folders = {folders[day]: [] for day in due}
     for day, folder in folders.items():
         if folder in due_folders:

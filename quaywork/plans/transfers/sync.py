@@ -1,6 +1,6 @@
 """Copy a folder of text files line for line, with a manifest that proves each copy."""
 
-from collections.abc import Sequence
+from functools import partial
 from itertools import batched
 from urllib.parse import unquote
 
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from quaywork.errors import DestinationExists
 from quaywork.operators.reconcile import both_sides
 from quaywork.progress import OnStep, log_step
-from quaywork.session import small_frame
-from quaywork.sources.lines import read_lines
+from quaywork.session import side_by_side, small_frame
+from quaywork.sources.lines import read_exact_lines
 from quaywork.storage.journal import Ledger
-from quaywork.storage.location import Location, OwnFolder, piece_order
+from quaywork.storage.location import Location, OwnFolder, move_in_waves, piece_order
 
 PIECE_LINES = 10_000_000
 
@@ -34,24 +34,27 @@ def sync_folder(
 
     A copy is a folder of numbered pieces of at most ``piece_lines`` lines. Files are handled in
     batches of ``batch_files``, and each batch's counts and checksums go to ``_manifest`` in the
-    destination. A later start skips files that were verified and have not changed size, and
-    redoes all others. Only copies that this job began are ever replaced.
+    destination. A later start skips files that were verified and have kept their size and time of
+    change, and redoes all others. Only copies that this job began are ever replaced. A data file
+    whose name starts with ``_`` or ``.`` fails the job, since Spark cannot read it.
 
     Reports the steps ``partly_copied``, ``copied`` and ``verified``.
 
     Returns one row per file, measured on its copy: ``line_count``, ``byte_count``, ``checksum``
-    (the sum of its lines' CRC-32) and ``matched``.
+    (the sum of its lines' CRC-32) and ``matched``. A match also needs the source's size on disk,
+    plus the line feed that a last line gains if it had none.
     """
     source, destination = Location(spark, source_root), Location(spark, destination_root)
     manifest = Ledger(spark, (destination / "_manifest").uri)
-    sizes = {name: (source / name).size() for name in source.required().names()}
+    found = source.fully_visible().names()
+    states = dict(zip(found, side_by_side(spark, *(partial(_state, source / n) for n in found))))
 
     def verified(name: str) -> bool:
         entry = manifest.entries.get(name, {})
-        current = entry.get("matched") and entry["source_bytes"] == sizes[name]
+        current = entry.get("matched") and entry.get("source") == states[name]
         return bool(current) and (destination / name).exists()
 
-    for names in batched([name for name in sizes if not verified(name)], batch_files):
+    for names in batched([name for name in found if not verified(name)], batch_files):
         begun = [name for name in names if (destination / name).exists()]
         if foreign := [name for name in begun if name not in manifest.entries]:
             raise DestinationExists(", ".join((destination / name).uri for name in foreign))
@@ -61,25 +64,30 @@ def sync_folder(
             on_step("copied", name)
         if fresh := [name for name in names if name not in begun]:
             _copy_together(source, destination, fresh, piece_lines, on_step)
-        results = _verify(source, destination, names)
-        manifest.update({name: {**results[name], "source_bytes": sizes[name]} for name in names})
+        manifest.update(_verify(source, destination, {name: states[name] for name in names}))
         on_step("verified", ", ".join(names))
 
-    entries = ((name, manifest.entries[name]) for name in sizes)
+    entries = ((name, manifest.entries[name]) for name in found)
     report = [(name, *(entry[key] for key in (*_MEASURES, "matched"))) for name, entry in entries]
     return small_frame(spark, report, _REPORT)
 
 
-def _exact_lines(folder: Location, names: Sequence[str]) -> DataFrame:
-    """Lines split at line feeds only, so that a carriage return is copied like any other byte."""
-    return read_lines(folder.spark, folder.uri, names, lineSep="\n")
+def _state(entry: Location) -> dict[str, int]:
+    """What the file system knows of an entry: ``bytes``, ``modified`` and its ``unended`` lines."""
+    sizes = {file: file.size() for file in entry.files()}
+    endings = [file.read_bytes(size - 1, 1) for file, size in sizes.items() if size]
+    return {
+        "bytes": sum(sizes.values()),
+        "modified": sum(file.modified() for file in sizes),
+        "unended": sum(ending != b"\n" for ending in endings),
+    }
 
 
 def _copy_together(
     source: Location, destination: Location, names: list[str], piece_lines: int, on_step: OnStep
 ) -> None:
     """Copy files in one job without a shuffle: each block becomes a piece, numbered afterwards."""
-    blocks = _exact_lines(source, names).select(
+    blocks = read_exact_lines(source, names).select(
         F.concat_ws("@", "line_id.piece", "line_id.block").alias("block"), "line_id.place", "line"
     )
     ordered = blocks.sortWithinPartitions("block", "place").drop("place")
@@ -87,13 +95,19 @@ def _copy_together(
         staged = hidden / "blocks"
         ordered.write.partitionBy("block").option("maxRecordsPerFile", piece_lines).text(staged.uri)
         pieces_by_name = _pieces_in_order(staged)
+        moves = {}
         for name in names:
-            copy = (destination / name).make_folder()
-            for number, piece in enumerate(pieces_by_name.get(name, [])):
-                if number:
+            copy, pieces = (destination / name).make_folder(), pieces_by_name.get(name, [])
+            moves[name] = [(piece, copy / f"part-{n:05d}.txt") for n, piece in enumerate(pieces)]
+
+        def move_pieces(name: str) -> None:
+            for moved in move_in_waves(moves[name]):
+                if moved < len(moves[name]):
                     on_step("partly_copied", name)
-                piece.move_to(copy / f"part-{number:05d}.txt")
-            on_step("copied", name)
+
+        side_by_side(source.spark, *(partial(move_pieces, name) for name in names))
+    for name in names:
+        on_step("copied", name)
 
 
 def _pieces_in_order(staged: Location) -> dict[str, list[Location]]:
@@ -110,15 +124,16 @@ def _pieces_in_order(staged: Location) -> dict[str, list[Location]]:
 
 def _copy_again(source: Location, destination: Location, name: str, piece_lines: int) -> None:
     """Replace an unfinished or outdated copy."""
-    lines = _exact_lines(source, [name])
+    lines = read_exact_lines(source, [name])
     ordered = lines.repartitionByRange("line_id").sortWithinPartitions("line_id").select("line")
     writer = ordered.write.option("maxRecordsPerFile", piece_lines)
     writer.mode("overwrite").text((destination / name).uri)
 
 
-def _verify(source: Location, destination: Location, names: Sequence[str]) -> dict[str, dict]:
-    """Per file, the measures of its copy and whether they ``matched`` those of its source."""
-    lines = both_sides(_exact_lines(source, names), _exact_lines(destination, names))
+def _verify(source: Location, destination: Location, states: dict[str, dict]) -> dict[str, dict]:
+    """Per file, the measures of its copy and whether they ``matched`` those of its ``source``."""
+    names = list(states)
+    lines = both_sides(read_exact_lines(source, names), read_exact_lines(destination, names))
     # Summed as a decimal and folded into 63 bits, which only files of billions of lines exceed.
     checksum = F.sum(F.crc32("line").cast("decimal(20,0)")) % (2**63 - 1)
     measured = lines.groupBy("file_name", "in_source").agg(
@@ -126,7 +141,9 @@ def _verify(source: Location, destination: Location, names: Sequence[str]) -> di
     )
     found = {(name, in_source): values for name, in_source, *values in measured.collect()}
     results = {}
-    for name in names:
+    for name, state in states.items():
         original, copy = (found.get((name, side), [0, 0, 0]) for side in (True, False))
-        results[name] = {**dict(zip(_MEASURES, copy, strict=True)), "matched": copy == original}
+        measures = dict(zip(_MEASURES, copy, strict=True))
+        is_whole = measures["byte_count"] == state["bytes"] + state["unended"]
+        results[name] = {**measures, "matched": copy == original and is_whole, "source": state}
     return results

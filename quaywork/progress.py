@@ -4,6 +4,7 @@ Such a job calls its ``on_step`` argument after each step. By default that logs
 exception raised there ends the job at that very point, which is how restarts are rehearsed.
 """
 
+import itertools
 import logging
 from collections.abc import Callable
 
@@ -24,11 +25,9 @@ class StopAfter:
 
     def __init__(self, step: str, occurrence: int = 1):
         self._step = step
-        self._remaining = occurrence
+        self._remaining = itertools.count(occurrence - 1, -1)
 
     def __call__(self, step: str, subject: str) -> None:
         log_step(step, subject)
-        if step == self._step:
-            self._remaining -= 1
-            if self._remaining == 0:
-                raise JobStopped(f"stopped after {step}: {subject}")
+        if step == self._step and next(self._remaining) == 0:
+            raise JobStopped(f"stopped after {step}: {subject}")

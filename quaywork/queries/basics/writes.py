@@ -10,7 +10,7 @@ from quaywork.operators.partitions import file_sizes
 from quaywork.queries.workspace import Workspace
 from quaywork.schemas import CUSTOMER, HISTORY
 from quaywork.session import side_by_side, small_frame
-from quaywork.sinks.files import choose_file_count, write_csv, write_folder, write_json
+from quaywork.sinks.files import FILE_PER_SPLIT, write_csv, write_folder, write_json
 from quaywork.sources.csv import read_csv_export, well_formed
 from quaywork.sources.json_lines import read_json_export
 
@@ -18,27 +18,24 @@ _FILE_COUNTS = (1, 2, 10)
 
 
 def csv_write_single(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The customer master after a trip through a new CSV folder of one file."""
+    """The customer master after a trip through a CSV folder that can be written a single time."""
     space = Workspace(spark, sf_dir)
-    files = choose_file_count(None, 1, space.input_location("cust_master"))
-    write_csv(space.input("cust_master"), space.path("customers"), files=files)
+    write_csv(space.input("cust_master"), space.path("customers"), files=FILE_PER_SPLIT)
     return read_csv_export(spark, space.path("customers"), CUSTOMER)
 
 
 def csv_write_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A two-file CSV folder that held the customer master and was replaced by the landed ones."""
+    """A CSV folder that held the customer master and was replaced by the landed customers."""
     space = Workspace(spark, sf_dir)
-    files = choose_file_count(None, 2, space.input_location("cust_drop_lines"))
     for rows in (space.input("cust_master"), _landed_customers(space)):
-        write_csv(rows, space.path("customers"), files=files, replace=True)
+        write_csv(rows, space.path("customers"), files=FILE_PER_SPLIT, replace=True)
     return read_csv_export(spark, space.path("customers"), CUSTOMER, line_breaks=False)
 
 
 def json_write(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The customer master after a trip through a two-file JSON Lines folder, unchanged."""
+    """The customer master after a trip through a new JSON Lines folder, unchanged."""
     space = Workspace(spark, sf_dir)
-    files = choose_file_count(None, 2, space.input_location("cust_master"))
-    write_json(space.input("cust_master"), space.path("customers"), files=files)
+    write_json(space.input("cust_master"), space.path("customers"), files=FILE_PER_SPLIT)
     return read_json_export(spark, space.path("customers"), CUSTOMER)
 
 

@@ -15,6 +15,7 @@ from quaywork.plans.customers.refresh import refresh_guarded, refresh_table, ref
 from quaywork.queries.workspace import RUN_TS, Workspace, with_one_stop
 from quaywork.schemas import CUSTOMER, CUSTOMER_COLUMNS
 from quaywork.session import report_frame, small_frame
+from quaywork.sinks.files import FILE_PER_SPLIT
 from quaywork.sources.csv import read_csv_export
 from quaywork.sources.drops import list_landing
 from quaywork.sources.json_lines import read_json_export
@@ -87,6 +88,8 @@ def daily_customer_cycle(spark: SparkSession, sf_dir: str) -> DataFrame:
         table=space.hold("cust_master"),
         export_root=space.path("bucket"),
         journal=space.path("journal"),
+        copy_files=FILE_PER_SPLIT,
+        export_files=FILE_PER_SPLIT,
     )
     return report_frame(
         spark,
@@ -106,6 +109,7 @@ def ingest_and_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
         space.path(SNAPSHOT_PREFIX),
         space.path(_CSV_COPY),
         RUN_TS,
+        files=FILE_PER_SPLIT,
     )
     outputs = _read_publications(space, [published]).values()
     return stack(
@@ -124,6 +128,7 @@ def republish_each_drop(spark: SparkSession, sf_dir: str) -> DataFrame:
         space.path(SNAPSHOT_PREFIX),
         space.path(_CSV_COPY),
         RUN_TS.time(),
+        files=FILE_PER_SPLIT,
     )
     if not published:
         return small_frame(spark, [], "target string, custage smallint, row_count bigint")

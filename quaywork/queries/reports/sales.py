@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaywork.operators.merge import BUCKET
 from quaywork.plans.reports.enrichment import customers_as_of_sale, publish_enriched
 from quaywork.plans.reports.spending import (
     export_sales_rollup,
@@ -16,7 +15,8 @@ def enriched_transactions_publish(spark: SparkSession, sf_dir: str) -> DataFrame
     """The history with each customer's name, age and profession attached."""
     space = Workspace(spark, sf_dir)
     history = space.input("txn_history")
-    publish_enriched(history, space.input("cust_master"), space.table("enriched"))
+    customers = space.input("cust_master")
+    publish_enriched(history, customers, space.table("enriched"), broadcast_megabytes=128)
     enriched = space.read("enriched")
     return enriched.select(*history.columns, *enriched.drop(*history.columns).columns)
 
@@ -33,7 +33,7 @@ def customer_spend_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = space.table("spending"), space.table("daily_spending")
     refresh_spending(space.input("txn_history"), *tables)
     refresh_spending_from_files(spark, space.transaction_files(), *tables)
-    return space.read("spending").drop(BUCKET)
+    return space.read("spending")
 
 
 def spend_rollup_export(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywork.functions.delimited import csv_fields
 from quaywork.operators.counting import stack
 from quaywork.plans.audits.profiles import measure_columns
 from quaywork.plans.transfers import copies
@@ -14,6 +13,7 @@ from quaywork.plans.transfers.migration import migrate_tables
 from quaywork.plans.transfers.sync import PIECE_LINES, sync_folder
 from quaywork.queries.workspace import RUN_TS, Workspace, with_one_stop
 from quaywork.session import report_frame, small_frame
+from quaywork.sinks.files import FILE_PER_SPLIT
 from quaywork.sources.csv import split_csv
 from quaywork.sources.lines import non_blank, percent_decoded, read_lines
 
@@ -21,10 +21,9 @@ from quaywork.sources.lines import non_blank, percent_decoded, read_lines
 def transfer_validated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the whole landing folder, as wide as its earliest line, and reconcile the counts."""
     space = Workspace(spark, sf_dir)
-    earliest = non_blank(space.input("cust_drop_lines")).orderBy("line_id").limit(1)
-    width = earliest.select(F.size(csv_fields("line"))).first() or [0]
+    landing, width = space.customer_files(), space.earliest_line_width()
     transfer = copies.transfer_validated(
-        spark, space.customer_files(), space.path("custdata_"), RUN_TS, width=width[0]
+        spark, landing, space.path("custdata_"), RUN_TS, files=FILE_PER_SPLIT, width=width
     )
     columns = "destination string, width int, source_rows long, target_rows long, matched boolean"
     return report_frame(spark, [transfer], columns)
@@ -34,7 +33,8 @@ def daily_inbound_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fetch the drop of every scheduled run, and return the rows of all copies."""
     space = Workspace(spark, sf_dir)
     landing, store = space.customer_files(), (space.folder / "store").make_folder().uri
-    copies.copy_backlog(spark, landing, store, [run.run_ts.date() for run in space.runs()])
+    days = [run.run_ts.date() for run in space.runs()]
+    copies.copy_backlog(spark, landing, store, days, files=FILE_PER_SPLIT)
     values = [f"c{position}" for position in range(5)]
     copied = split_csv(read_lines(spark, store), values)
     return copied.select("file_name", F.col("field_count").alias("width"), *values)
@@ -46,7 +46,8 @@ def daily_outbound_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     store, bucket = space.customer_files(), (space.folder / "bucket").make_folder().uri
     schedule = space.runs()
     days = [run.run_ts.date() for run in schedule]
-    outcomes = zip(schedule, copies.copy_backlog(spark, store, bucket, days, outbound=True))
+    done = copies.copy_backlog(spark, store, bucket, days, outbound=True, files=FILE_PER_SPLIT)
+    outcomes = zip(schedule, done)
     runs = small_frame(
         spark,
         [(run.run_id, copy.file_name, copy.status, copy.width) for run, copy in outcomes],

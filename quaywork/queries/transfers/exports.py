@@ -12,6 +12,7 @@ from quaywork.plans.transfers.exports import (
 from quaywork.queries.workspace import RUN_TS, Workspace
 from quaywork.schemas import CUSTOMER
 from quaywork.session import small_frame
+from quaywork.sinks.files import FILE_PER_SPLIT
 from quaywork.sources.csv import read_csv_export
 from quaywork.sources.transactions import history_rows
 
@@ -20,8 +21,8 @@ def daily_table_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the customer table twice for one date, and return the folder's records."""
     space = Workspace(spark, sf_dir)
     table, bucket = space.hold("cust_master"), space.folder / "bucket"
-    export_table(spark, table, bucket.uri, RUN_TS.date())
-    export = export_table(spark, table, bucket.uri, RUN_TS.date())
+    export_table(spark, table, bucket.uri, RUN_TS.date(), files=FILE_PER_SPLIT)
+    export = export_table(spark, table, bucket.uri, RUN_TS.date(), files=FILE_PER_SPLIT)
     records = read_csv_export(spark, (bucket / export.folder).uri, CUSTOMER)
     return records.select(F.lit(export.folder).alias("folder"), "*")
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from quaywork import schemas
 from quaywork.catalog.tables import create_database, overwrite_table, read_table
 from quaywork.errors import JobStopped
+from quaywork.functions.delimited import csv_fields
 from quaywork.operators.partitions import worth_regrouping
 from quaywork.plans.customers.cycle import Run
 from quaywork.progress import StopAfter
 from quaywork.session import Result
 from quaywork.sinks.lines import storable_name, write_named_lines, write_partitioned_lines
+from quaywork.sources.lines import non_blank
 from quaywork.sources.parquet import read_parquet
 from quaywork.sources.snapshots import FINISHED_MARKER
 from quaywork.storage.location import Location
@@ -82,6 +84,11 @@ class Workspace:
         write_named_lines(self.input("cust_drop_lines"), root, "file_name")
         return root
 
+    def earliest_line_width(self) -> int:
+        """The field count of the first non-blank customer line to land; 0 if there is none."""
+        earliest = non_blank(self.input("cust_drop_lines")).orderBy("line_id").limit(1)
+        return (earliest.select(F.size(csv_fields("line"))).first() or [0])[0]
+
     def transaction_files(self) -> str:
         """Lay out the waiting transaction files, one per load date, and return their root."""
         root = self.path("waiting")

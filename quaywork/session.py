@@ -64,6 +64,18 @@ class SharedSettings:
                     self._restore.pop(session).close()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same executors and settings whose catalog starts empty, as a new run's.
+
+    ``newSession`` would share the catalog.
+    """
+    conf = spark.conf
+    options = {key: value for key, value in conf.getAll.items() if conf.isModifiable(key)}
+    options["spark.sql.catalogImplementation"] = "in-memory"
+    session_class = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")
+    return SparkSession(spark.sparkContext, session_class(spark.sparkContext._jsc.sc(), options))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at the same time, for those that each keep only a few cores busy."""
     with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:

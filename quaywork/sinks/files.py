@@ -7,23 +7,12 @@ from quaywork.errors import DestinationExists
 from quaywork.operators.partitions import resize_partitions
 from quaywork.storage.location import Location, OwnFolder
 
-# The most source data that a job funnels into one file unasked: one input split of Spark's.
-BYTES_PER_FILE = 128 * 1024 * 1024
-
-
-def choose_file_count(asked: int | None, usual: int, source: Location | None) -> int | None:
-    """The number of files to write: as ``asked``, or else the job's ``usual`` number.
-
-    One file is one task. So the usual number only applies while the source is small enough for
-    that many tasks; beyond it, or if the size is unknown, every input split gets its own file.
-    """
-    if asked is not None:
-        return asked
-    return usual if source and source.size() <= usual * BYTES_PER_FILE else None
+# As a number of files: every task writes its own, so that no shuffle or single task limits a job.
+FILE_PER_SPLIT = 0
 
 
 def write_csv(
-    rows: DataFrame, path: str, *, files: int | None = None, replace: bool = False, **options
+    rows: DataFrame, path: str, *, files: int = FILE_PER_SPLIT, replace: bool = False, **options
 ) -> int:
     """Write headerless CSV and return the number of rows.
 
@@ -37,7 +26,7 @@ def write_csv(
 
 
 def write_json(
-    rows: DataFrame, path: str, *, files: int | None = None, replace: bool = False
+    rows: DataFrame, path: str, *, files: int = FILE_PER_SPLIT, replace: bool = False
 ) -> int:
     """Write JSON Lines without null members and return the number of rows."""
     return write_folder(rows, path, "json", files=files, replace=replace, ignoreNullFields=True)
@@ -48,7 +37,7 @@ def write_folder(
     path: str,
     file_format: str,
     *,
-    files: int | None = None,
+    files: int = FILE_PER_SPLIT,
     replace: bool = False,
     **options,
 ) -> int:
@@ -57,7 +46,7 @@ def write_folder(
     Unless ``replace`` is set, an existing ``path`` is an error, and the folder is written under a
     hidden name and renamed at the end. A failed write then leaves nothing to block the next try.
     """
-    if files is not None:
+    if files != FILE_PER_SPLIT:
         rows = resize_partitions(rows, files, shuffle=files > 1)
     # Counted in the writing stage, where Spark counts a task that ran twice only once.
     written = Observation()

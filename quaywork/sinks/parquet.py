@@ -1,12 +1,27 @@
 """Partitioned Parquet folders outside the catalog."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from quaywork.catalog.tables import partitioned_write, regrouped
+from quaywork.storage.location import Location
+
 
+def replace_folders(
+    rows: DataFrame, root: str, column: str, *, covering: Iterable = (), regroup: bool = True
+) -> None:
+    """Write one ``column=value`` folder per value, replacing it and keeping all other folders.
 
-def replace_folders(rows: DataFrame, root: str, column: str, *, regroup: bool = True) -> None:
-    """Write one ``column=value`` folder per value, replacing it and keeping all other folders."""
+    ``covering`` lists the dates or numbers that ``rows`` stand for. The folder of one that is left
+    without a row is emptied.
+    """
+    top = Location(rows.sparkSession, root)
+    covered = {f"{column}={value}" for value in covering}.intersection(top.names())
+    files_before = {name: (top / name).names() for name in covered}
     rows = regrouped(rows, [column]) if regroup else rows
     with partitioned_write(rows.sparkSession):
         rows.write.partitionBy(column).mode("overwrite").parquet(root)
+    for name, files in files_before.items():
+        if (top / name).names() == files:
+            rows.drop(column).limit(0).write.mode("overwrite").parquet((top / name).uri)

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from quaywork.functions.columns import computed_once
 from quaywork.functions.dates import Stamp
 from quaywork.schemas import CUSTOMER
+from quaywork.session import small_frame
 from quaywork.sources.csv import read_raw_csv, read_typed_csv, well_formed
-from quaywork.sources.lines import read_lines
+from quaywork.sources.lines import pieces_of, read_lines
 from quaywork.storage.location import Location
 
 DROP_PREFIX = "custs_"
@@ -82,6 +83,23 @@ def read_drop_lines(spark: SparkSession, root: str, dates: list[date] | None = N
     return read_lines(spark, root, [drop_name(day) for day in dates])
 
 
+def read_dated_lines(spark: SparkSession, root: str, dates: list[date]) -> DataFrame:
+    """``line_id``, ``drop_date`` and ``line`` of some drops, in a form that is cheap to shuffle.
+
+    Each file's rank and date are worked out once, from the listing, which is all that is joined.
+    """
+    lines = read_drop_lines(spark, root, dates)
+    pieces = enumerate(pieces_of(lines, Location(spark, root)))
+    listing = [(piece, rank, date_of_drop(piece.partition("/")[0])) for rank, piece in pieces]
+    files = small_frame(spark, listing, "piece string, rank int, drop_date date")
+    unlisted = F.raise_error(F.concat(F.lit("not in the listing: "), "line_id.piece"))
+    return lines.join(files, F.col("line_id.piece") == F.col("piece"), "left").select(
+        F.struct("rank", "line_id.block", "line_id.place").alias("line_id"),
+        F.coalesce("drop_date", unlisted).alias("drop_date"),
+        "line",
+    )
+
+
 def only_drops(lines: DataFrame) -> DataFrame:
     """The lines whose ``file_name`` is that of a drop, with its ``drop_date``."""
     dated = lines.select("*", computed_once(drop_date(F.col("file_name")).alias("drop_date")))

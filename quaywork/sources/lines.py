@@ -1,12 +1,17 @@
 """Text files as rows of lines."""
 
 from collections.abc import Sequence
+from functools import partial
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaywork.functions.text import is_blank
-from quaywork.storage.location import Location
+from quaywork.session import side_by_side
+from quaywork.storage.location import Location, piece_order
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -46,6 +51,33 @@ def read_lines(
     )
 
 
+def read_exact_lines(folder: Location, names: Sequence[str]) -> DataFrame:
+    """As :func:`read_lines`, but keeping every byte other than the line feeds.
+
+    Spark's reader drops a byte order mark at the start of a file, so it is put back here.
+    """
+    lines = read_lines(folder.spark, folder.uri, names, lineSep="\n")
+    pieces, mark = pieces_of(lines, folder), _BYTE_ORDER_MARK.encode()
+    reads = (partial((folder / unquote(piece)).read_bytes, 0, len(mark)) for piece in pieces)
+    starts = side_by_side(folder.spark, *reads)
+    marked = [piece for piece, start in zip(pieces, starts) if start == mark]
+    if not marked:
+        return lines
+
+    in_first_block = F.col("line_id.piece").isin(marked) & (F.col("line_id.block") == 0)
+    number = F.row_number().over(Window.partitionBy("line_id.piece").orderBy("line_id.place"))
+    restored = F.concat(F.when(number == 1, _BYTE_ORDER_MARK).otherwise(""), "line")
+    return lines.where(~in_first_block).union(
+        lines.where(in_first_block).withColumn("line", restored)
+    )
+
+
+def pieces_of(lines: DataFrame, folder: Location) -> list[str]:
+    """The values of ``line_id.piece`` in lines read from a folder, in order, from its listing."""
+    start = len(urlsplit(folder.encoded).path.rstrip("/")) + 1
+    return sorted((urlsplit(file).path[start:] for file in lines.inputFiles()), key=piece_order)
+
+
 def non_blank(lines: DataFrame) -> DataFrame:
     """The lines that hold more than white space."""
     return lines.where(~is_blank(F.col("line")))

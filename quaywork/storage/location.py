@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from quaywork.errors import DestinationExists, JobError, SourceMissing
 
+# Hidden names that hold no data: the markers of Spark and Hadoop, and this library's own records.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|\..+\.crc|_manifest|_rewrites|_(writing|copying|rewriting)-[0-9a-f]{32}"
+)
+_MOVES_AT_ONCE = 32
+
 
 def piece_order(name: str) -> tuple[int, str]:
     """Sort key for numbered file names: ``part-9`` comes before ``part-10``."""
@@ -72,6 +79,21 @@ class Location:
             raise SourceMissing(self.uri)
         return self
 
+    def fully_visible(self) -> Location:
+        """This input, which must exist and hold no data that Spark's readers would pass over."""
+        if hidden := list(self.required()._hidden_data()):
+            raise JobError(f"Spark cannot read names that start with _ or . ({', '.join(hidden)})")
+        return self
+
+    def _hidden_data(self) -> Iterator[str]:
+        for entry in self._file_system.listStatus(self._path):
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")):
+                if not _BOOKKEEPING.fullmatch(name):
+                    yield entry.getPath().toString()
+            elif entry.isDirectory():
+                yield from (self / name)._hidden_data()
+
     def is_file(self) -> bool:
         return self._file_system.getFileStatus(self._path).isFile()
 
@@ -79,6 +101,10 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When this file was last written, in milliseconds since 1970."""
+        return self._file_system.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """The folder's entries in order, without those that Spark hides (``_…`` and ``.…``)."""
         if not self.exists():
@@ -114,6 +140,15 @@ class Location:
     def set_modified(self, epoch_millis: int) -> None:
         self._file_system.setTimes(self._path, epoch_millis, -1)
 
+    def read_bytes(self, start: int, count: int) -> bytes:
+        """A few bytes of a file, or fewer where it ends."""
+        stream = self._file_system.open(self._path)
+        try:
+            stream.seek(start)
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
@@ -138,12 +173,33 @@ class OwnFolder(Location):
 
     def __init__(self, parent: Location, prefix: str):
         super().__init__(parent.spark, (parent / f"{prefix}{uuid.uuid4().hex}").uri)
+        self._file_system = parent._file_system
+        self._needed_to_resume = False
         self.make_folder()
         self._file_system.deleteOnExit(self._path)
 
+    def keep_on_failure(self) -> None:
+        """From now on the folder goes only if its ``with`` block ends well."""
+        self._needed_to_resume = True
+        self._file_system.cancelDeleteOnExit(self._path)
+
     def __enter__(self):
         return self
 
-    def __exit__(self, *failure) -> None:
-        self._file_system.delete(self._path, True)
-        self._file_system.cancelDeleteOnExit(self._path)
+    def __exit__(self, failure, *details) -> None:
+        if not (failure and self._needed_to_resume):
+            self._file_system.delete(self._path, True)
+            self._file_system.cancelDeleteOnExit(self._path)
+
+
+def move_in_waves(moves: Sequence[tuple[Location, Location]]) -> Iterator[int]:
+    """Rename files side by side, and yield after each wave how many have been moved.
+
+    Waves start at one file and double, so that a refusal shows before many have been tried.
+    """
+    done = 0
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        while wave := moves[done : 2 * done + 1]:
+            list(pool.map(Location.move_to, *zip(*wave)))
+            done += len(wave)
+            yield done

@@ -1,15 +1,13 @@
 """Load customer drops as their lines arrive. The feed is a folder of customer line records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywork.operators.merge import BUCKET, DEFAULT_BUCKETS, in_key_buckets
-from quaywork.operators.picking import last_per_key
+from quaywork.catalog.merged import MergedTable
 from quaywork.schemas import CUSTOMER, CUSTOMER_COLUMNS, CUSTOMER_LINES
 from quaywork.sources.csv import parse_csv
 from quaywork.sources.drops import drop_customers, only_drops
-from quaywork.storage.scratch import Scratch
-from quaywork.streaming.feed import StreamRun, fold_batch, with_batch_id
+from quaywork.streaming.feed import StreamRun
 
 
 def ingest_customers(
@@ -20,47 +18,44 @@ def ingest_customers(
     Both are partitioned by ``drop_date``. Lines of files that are not drops are ignored.
     """
     run.claim(spark, table, quarantine)
-    parsed = parse_csv(only_drops(run.read(spark, feed, CUSTOMER_LINES)), CUSTOMER)
-    sound = parsed.where(F.isnull("defect")).select("line_id", *CUSTOMER_COLUMNS, "drop_date")
-    malformed = parsed.where(F.isnotnull("defect")).select(
-        "line_id", F.col("defect").alias("reason"), "line", "drop_date"
-    )
-    run.append_to_tables({table: sound, quarantine: malformed}, "drop_date")
 
+    def split(parsed: DataFrame) -> dict[str, DataFrame]:
+        sound = parsed.where(F.isnull("defect")).select("line_id", *CUSTOMER_COLUMNS, "drop_date")
+        malformed = parsed.where(F.isnotnull("defect")).select(
+            "line_id", F.col("defect").alias("reason"), "line", "drop_date"
+        )
+        return {table: sound, quarantine: malformed}
 
-def upsert_customers(
-    spark: SparkSession, feed: str, table: str, run: StreamRun, buckets: int = DEFAULT_BUCKETS
-) -> None:
+    lines = only_drops(run.read(spark, feed, CUSTOMER_LINES))
+    run.append_to_tables(parse_csv(lines, CUSTOMER), split, "drop_date")
+
+
+def upsert_customers(spark: SparkSession, feed: str, table: str, run: StreamRun) -> None:
     """Keep a current row per customer while drops arrive in any order.
 
     The last line of the latest drop wins, so an old drop that comes late only adds to
-    ``sightings`` and may move ``first_drop_date`` back.
+    ``sightings`` and may move ``first_drop_date`` back. A batch writes only its own customers.
     """
     run.claim(spark, table)
+    customers = MergedTable(
+        spark,
+        table,
+        key="id",
+        combine={
+            "latest": "max(latest)",
+            "first_drop_date": "min(first_drop_date)",
+            "sightings": "sum(sightings)",
+        },
+        shown=["id", "latest.*", "first_drop_date", "sightings"],
+    )
 
-    def write(lines: DataFrame, batch_id: int) -> None:
-        latest = last_per_key(
-            drop_customers(lines).where(F.isnotnull("id")),
-            ["id"],
-            ["drop_date", "line_id"],
+    def write(sightings: DataFrame, batch_id: int) -> None:
+        changes = sightings.groupBy("id").agg(
+            F.max(F.struct("drop_date", "line_id", *CUSTOMER_COLUMNS[1:])).alias("latest"),
             F.min("drop_date").alias("first_drop_date"),
             F.count("*").alias("sightings"),
         )
-        with Scratch(spark) as scratch:
-            stored = scratch.store(with_batch_id(latest, batch_id)).rows
-            changes = in_key_buckets(stored, table, "id", buckets)
-            fold_batch(changes, table, ["id"], BUCKET, _combine_sightings)
-
-    run.for_each_batch(run.read(spark, feed, CUSTOMER_LINES), write)
-
+        customers.add(changes, batch_id)
 
-def _combine_sightings(stored: Column, incoming: Column) -> Column:
-    is_newer = F.struct(incoming.drop_date, incoming.line_id) > F.struct(
-        stored.drop_date, stored.line_id
-    )
-    return (
-        F.when(is_newer, incoming)
-        .otherwise(stored)
-        .withField("first_drop_date", F.least(stored.first_drop_date, incoming.first_drop_date))
-        .withField("sightings", stored.sightings + incoming.sightings)
-    )
+    arriving = drop_customers(run.read(spark, feed, CUSTOMER_LINES))
+    run.for_each_batch(arriving.where(F.isnotnull("id")), write)

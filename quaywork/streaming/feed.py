@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from quaywork.catalog.tables import read_table, sql_name
+from quaywork.catalog.staged import StagedAppends
+from quaywork.catalog.tables import create_table, read_table, sql_name
 from quaywork.errors import DestinationExists
 from quaywork.operators.merge import Resolve, merge_into
 from quaywork.progress import OnStep, log_step
 from quaywork.session import settings
+from quaywork.storage.journal import Journal
 from quaywork.storage.location import Location
 
 WriteBatch = Callable[[DataFrame, int], None]
@@ -55,24 +57,31 @@ class StreamRun:
             if exists and not read_table(spark, table).isEmpty():
                 raise DestinationExists(f"{table} has rows, but {self.checkpoint} has no progress")
 
-    def append_to_tables(self, streams: dict[str, DataFrame], partition_by: str) -> None:
-        """Append each stream to its table through Spark's file sink, which is exactly-once.
+    def append_to_tables(
+        self,
+        lines: DataFrame,
+        split: Callable[[DataFrame], dict[str, DataFrame]],
+        partition_by: str,
+    ) -> None:
+        """Append exactly once to ordinary partitioned tables, which other jobs can work on too.
 
-        The sink keeps a log of committed files in the table's folder, and Spark reads by that log.
+        ``split`` turns lines into the rows of each table, by its name.
         """
-        queries: list[StreamingQuery] = []
-        try:
-            for number, (table, rows) in enumerate(streams.items()):
-                writer = self._writer(rows, number).format("parquet").partitionBy(partition_by)
-                queries.append(writer.toTable(sql_name(table)))
-        except Exception:
-            _stop(queries)
-            raise
-        _await(queries)
+        spark, appends = lines.sparkSession, {}
+        for table, rows in split(lines).items():
+            create_table(spark, table, rows.schema, [partition_by])
+            appends[table] = StagedAppends(spark, table, partition_by)
+        journal = Journal(spark, (Location(spark, self.checkpoint) / "staged").uri)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            for table, rows in split(batch).items():
+                appends[table].append(rows, journal, f"{table}.{batch_id}")
+
+        self.for_each_batch(lines, write)
 
     def for_each_batch(self, rows: DataFrame, write: WriteBatch) -> None:
         """Hand each batch and its number to ``write``, which must be safe to repeat."""
-        _await([self._batch_writer(rows, write).start()])
+        _await(self._batch_writer(rows, write).start())
 
     def for_each_update(self, totals: DataFrame, write: WriteBatch, state_partitions: int) -> None:
         """As :meth:`for_each_batch`, for the rows of a streaming aggregate that a batch changed.
@@ -81,19 +90,17 @@ class StreamRun:
         """
         with settings(totals.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
             query = self._batch_writer(totals, write).outputMode("update").start()
-        _await([query])
+        _await(query)
 
     def _batch_writer(self, rows: DataFrame, write: WriteBatch) -> DataStreamWriter:
         def write_and_report(batch: DataFrame, batch_id: int) -> None:
             write(batch, batch_id)
             self.on_step("batch_written", str(batch_id))
 
-        return self._writer(rows).foreachBatch(write_and_report)
-
-    def _writer(self, rows: DataFrame, number: int = 0) -> DataStreamWriter:
-        folder = Location(rows.sparkSession, self.checkpoint) / f"query-{number}"
+        folder = Location(rows.sparkSession, self.checkpoint) / "query-0"
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return rows.writeStream.option("checkpointLocation", folder.uri).trigger(**trigger)
+        writer = rows.writeStream.option("checkpointLocation", folder.uri).trigger(**trigger)
+        return writer.foreachBatch(write_and_report)
 
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -103,29 +110,23 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
 
 def fold_batch(
     changes: DataFrame, table: str, keys: Sequence[str], partition: str, combine: Resolve
-) -> None:
+) -> list:
     """Combine a batch's one row per key with the stored row, at most once.
 
-    Each stored row keeps the ``batch_id`` that last reached it, so a replay adds nothing.
+    Each stored row keeps the ``batch_id`` that last reached it, so a replay adds nothing. Returns
+    the partitions that the batch touched.
     """
 
     def unless_applied(stored: Column, incoming: Column) -> Column:
         combined = combine(stored, incoming).withField("batch_id", incoming.batch_id)
         return F.when(stored.batch_id >= incoming.batch_id, stored).otherwise(combined)
 
-    merge_into(changes, table, keys, partition, resolve=unless_applied)
+    return merge_into(changes, table, keys, partition, resolve=unless_applied)
 
 
-def _await(queries: list[StreamingQuery]) -> None:
-    """Wait for all queries to end. If one fails, the others are stopped and its error is raised."""
+def _await(query: StreamingQuery) -> None:
+    """Wait for a query to end, and stop it if the wait is interrupted."""
     try:
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        _stop(queries)
-
-
-def _stop(queries: list[StreamingQuery]) -> None:
-    for query in queries:
         query.stop()

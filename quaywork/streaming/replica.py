@@ -1,12 +1,14 @@
 """Reconcile the loads of two clusters while both are still loading."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywork.catalog.tables import read_table, replace_partitions
+from quaywork.operators.merge import BLOCK, DEFAULT_BLOCKS, in_key_blocks
 from quaywork.operators.reconcile import both_sides, side_counts
 from quaywork.schemas import HISTORY
-from quaywork.streaming.feed import StreamRun, with_batch_id
+from quaywork.storage.scratch import Scratch
+from quaywork.streaming.feed import StreamRun, fold_batch, with_batch_id
 
 _KEY = ("load_dt", "txnno")
 
@@ -18,26 +20,32 @@ def reconcile_continuously(
     table: str,
     counts_table: str,
     run: StreamRun,
+    block_keys: int = 1_000_000,
+    blocks: int = DEFAULT_BLOCKS,
 ) -> None:
     """Keep a table of the transactions that one side has loaded more often than the other.
 
-    Each batch adds its counts per load date and number to ``counts_table``. The differences are
-    then worked out anew for the load dates that the batch touched, and for no others, so one
-    disappears whenever the other side catches up. Both feeds are folders of history rows.
+    ``counts_table`` holds both sides' counts per load date and number. Both tables are partitioned
+    by date and block of ``block_keys`` numbers, and a batch updates only the blocks that it
+    touches. A difference disappears whenever the other side catches up. Both feeds are folders of
+    history rows.
     """
     run.claim(spark, table, counts_table)
 
     def write(rows: DataFrame, batch_id: int) -> None:
         counts = with_batch_id(rows.groupBy(*_KEY).agg(*side_counts()), batch_id)
-        touched = replace_partitions(counts, counts_table, ["load_dt", "batch_id"])
-        differences = (
-            read_table(spark, counts_table)
-            .where(F.col("load_dt").isin(touched))
-            .groupBy(*_KEY)
-            .agg(*(F.sum(side).alias(side) for side in ("source_rows", "target_rows")))
-            .where(F.col("source_rows") != F.col("target_rows"))
-        )
-        replace_partitions(differences, table, ["load_dt"], covering=touched)
+        with Scratch(spark) as scratch:
+            changes = in_key_blocks(counts, counts_table, "txnno", block_keys, blocks, ["load_dt"])
+            touched = fold_batch(scratch.write(changes), counts_table, _KEY, BLOCK, _add_counts)
+        differ = F.col(BLOCK).isin(touched) & (F.col("source_rows") != F.col("target_rows"))
+        differences = read_table(spark, counts_table).where(differ).drop("batch_id")
+        replace_partitions(differences, table, [BLOCK], covering=touched, regroup=False)
 
     sides = (run.read(spark, feed, HISTORY).select(*_KEY) for feed in (source_feed, target_feed))
     run.for_each_batch(both_sides(*sides), write)
+
+
+def _add_counts(stored: Column, incoming: Column) -> Column:
+    return stored.withField("source_rows", stored.source_rows + incoming.source_rows).withField(
+        "target_rows", stored.target_rows + incoming.target_rows
+    )

@@ -2,54 +2,79 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from quaywork.catalog.quarantine import quarantine_lines
-from quaywork.catalog.tables import create_table, read_table, replace_partitions
-from quaywork.operators.lookup import narrow_to
-from quaywork.schemas import (
-    HISTORY_COLUMNS,
-    TRANSACTION,
-    TRANSACTION_COLUMNS,
-    TRANSACTION_LINES,
-    schema_of,
+from quaywork.catalog.tables import (
+    append_rows,
+    create_table,
+    describe,
+    read_table,
+    replace_partitions,
+    set_properties,
 )
+from quaywork.operators.counting import count_by
+from quaywork.operators.merge import BLOCK, DEFAULT_BLOCKS, in_key_blocks
+from quaywork.schemas import HISTORY_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_LINES
 from quaywork.sources.transactions import parse_transactions
 from quaywork.storage.scratch import Scratch
 from quaywork.streaming.feed import StreamRun, with_batch_id
 
+_HISTORY_INDEXED = "quaywork.history_indexed"
+_BEFORE_ALL_BATCHES = -1
+
 
 def load_history(spark: SparkSession, feed: str, table: str, run: StreamRun) -> None:
     """Append every arriving line to a history partitioned by ``load_dt``, exactly once."""
     run.claim(spark, table)
-    rows = parse_transactions(run.read(spark, feed, TRANSACTION_LINES))
-    run.append_to_tables({table: rows.select("line_id", *HISTORY_COLUMNS)}, "load_dt")
+    parsed = parse_transactions(run.read(spark, feed, TRANSACTION_LINES))
+    rows = parsed.select("line_id", *HISTORY_COLUMNS)
+    run.append_to_tables(rows, lambda batch: {table: batch}, "load_dt")
 
 
 def pass_on_once(
-    history: DataFrame, feed: str, table: str, quarantine: str, run: StreamRun
+    history: DataFrame,
+    feed: str,
+    table: str,
+    quarantine: str,
+    run: StreamRun,
+    block_keys: int = 16_384,
+    blocks: int = DEFAULT_BLOCKS,
 ) -> None:
     """Pass each transaction on once: hold back unchanged resends, but let corrections through.
 
-    A row is emitted unless ``history`` or an earlier batch has the very same one. The output
-    table, partitioned by ``batch_id``, is the job's only memory, so a resend is recognised however
-    late it comes. Lines without a transaction number are quarantined.
+    A row is emitted unless ``history`` or an earlier batch has the very same one, however long
+    ago. The job remembers them in ``<table>_seen``, which takes in the history once, at the first
+    start. It is partitioned into blocks of ``block_keys`` transaction numbers, and a batch opens
+    only those that it touches. Choose ``blocks`` so that together they span the history's numbers.
+    Lines without a number are quarantined.
     """
-    spark = history.sparkSession
+    spark, seen = history.sparkSession, f"{table}_seen"
     run.claim(spark, table, quarantine)
-    create_table(spark, table, schema_of(TRANSACTION, batch_id=LongType()), ["batch_id"])
+
+    def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+        identified = rows.where(F.isnotnull("txnno")).select(*TRANSACTION_COLUMNS)
+        return with_batch_id(identified, batch_id)
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return in_key_blocks(rows, seen, "txnno", block_keys, blocks)
 
     def write(lines: DataFrame, batch_id: int) -> None:
         parsed = parse_transactions(lines)
         unnumbered = with_batch_id(parsed.where(F.isnull("txnno")), batch_id)
         quarantine_lines(unnumbered, quarantine, "batch_id", "missing_txnno")
-
-        emitted = read_table(spark, table).where(F.col("batch_id") < batch_id)
-        known = history.select(*TRANSACTION_COLUMNS).union(emitted.select(*TRANSACTION_COLUMNS))
         with Scratch(spark) as scratch:
-            numbered = parsed.where(F.isnotnull("txnno")).select(*TRANSACTION_COLUMNS)
-            arrived = scratch.store(numbered.distinct())
-            fresh = arrived.rows.subtract(narrow_to(known, arrived, "txnno", scratch).distinct())
-            replace_partitions(with_batch_id(fresh, batch_id), table, ["batch_id"], regroup=False)
+            arrived = scratch.write(in_blocks(numbered(parsed, batch_id).distinct()))
+            touched = F.col(BLOCK).isin(list(count_by(arrived, BLOCK)))
+            known = read_table(spark, seen).where(touched & (F.col("batch_id") < batch_id))
+            fresh = scratch.write(arrived.subtract(with_batch_id(known, batch_id).distinct()))
+            replace_partitions(fresh, table, ["batch_id"], regroup=False)
+            append_rows(fresh, seen)
 
+    loaded = numbered(history, _BEFORE_ALL_BATCHES)
+    create_table(spark, table, loaded.schema, ["batch_id"])
+    indexed = in_blocks(loaded)
+    # A row that an interrupted append leaves in the index twice does no harm.
+    if _HISTORY_INDEXED not in describe(spark, seen).properties:
+        append_rows(indexed, seen)
+        set_properties(spark, seen, {_HISTORY_INDEXED: True})
     run.for_each_batch(run.read(spark, feed, TRANSACTION_LINES), write)
