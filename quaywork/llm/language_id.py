@@ -49,7 +49,7 @@ def train_languages(
     *,
     order: int = 4,
     sample_chars: int = 5_000_000,
-    false_rejections: float = 0.02,
+    false_rejections: float = 0.003,
 ) -> LanguageModels:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
