@@ -158,9 +158,10 @@ def _walk_down(levels: Column) -> Column:
         weight = level["total"] - excluded["mass"] + candidates
         found = level["count"] > 0
         share = F.when(found, level["count"]).otherwise(candidates) / weight
-        probability = excluded["probability"] * share
+        # A context that offers no new byte is passed without paying for an escape.
+        probability = excluded["probability"] * F.when(candidates > 0, share).otherwise(1)
         after = state(probability, found, level["mass_below"], level["distinct"])
-        return F.when(excluded["done"] | (candidates == 0), excluded).otherwise(after)
+        return F.when(excluded["done"], excluded).otherwise(after)
 
     def finish(last: Column) -> Column:
         remaining = F.when(last["done"], 1).otherwise(_SYMBOLS - last["symbols"])

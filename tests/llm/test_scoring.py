@@ -66,7 +66,7 @@ def test_scores_equal_those_of_plain_models(spark, corpus):
     ]
     found = [row[:7] for row in queries.model_scores(spark, corpus).collect()]
     for row, wanted in zip(sorted(found, key=str), sorted(expected, key=str), strict=True):
-        assert row == pytest.approx(wanted, rel=1e-9)
+        assert row[:5] == wanted[:5] and row[5:] == pytest.approx(wanted[5:], rel=1e-9)
 
 
 def test_the_plain_model_spends_all_probability():
