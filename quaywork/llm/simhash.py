@@ -52,10 +52,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row ``doc_id``, ``fingerprint``, ``component_id`` and ``component_size``.
 
-    Documents are linked if their fingerprints differ in ``max_distance`` bits at most. A
-    component is all that links lead to, and is named by its smallest id. Null, empty and blank
-    texts have fingerprint zero and are linked like any other. Every row counts as a document,
-    whatever its id; a component in which no row has an id has a null ``component_id``.
+    Documents are linked if their fingerprints differ in ``max_distance`` bits at most, which may be
+    up to five. A component is all that links lead to, and is named by its smallest id. Null, empty
+    and blank texts have fingerprint zero and are linked like any other. Every row counts as a
+    document, whatever its id; a component in which no row has an id has a null ``component_id``.
     """
     return _with_components(docs, shingle_words, max_distance).select(
         "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "component_size"

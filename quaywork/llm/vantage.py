@@ -17,6 +17,9 @@ _PAIRS_PER_MERGE = 1 << 20
 # Overlapping halves larger than this would together cost more to search than their parent.
 _LARGEST_HALF = 0.75
 
+# Beyond this radius, the halves of evenly spread fingerprints would always be larger than that.
+LARGEST_RADIUS = 5
+
 
 def distances(points: np.ndarray, vantage) -> np.ndarray:
     return np.bitwise_count(points ^ vantage).view(np.int8)
@@ -37,12 +40,16 @@ class ShardTree:
     @classmethod
     def fit(cls, sample: np.ndarray, radius: int, leaf_points: float) -> "ShardTree":
         """Split until a shard holds ``leaf_points`` of the sample, which only affects balance."""
-        tree, pending = cls(radius), [(0, sample)]
+        if not 0 <= radius <= LARGEST_RADIUS:
+            raise ValueError(f"the distance must be between 0 and {LARGEST_RADIUS} bits")
+        tree, pending, random = cls(radius), [(0, sample)], np.random.default_rng(0)
         while pending:
             node, points = pending.pop()
             if len(points) <= max(leaf_points, 1):
                 continue
-            trials = points[:: max(len(points) // _VANTAGE_TRIALS, 1)]
+            # The members of a tight cluster are all about equally far apart; outsiders split it.
+            outsiders = random.integers(0, 2**64, _VANTAGE_TRIALS, np.uint64)
+            trials = [*random.choice(points, _VANTAGE_TRIALS), *outsiders]
             larger, vantage, border = min(tree._try_split(points, trial) for trial in trials)
             if larger <= _LARGEST_HALF * len(points):
                 tree.nodes[node] = vantage, border, 2 * len(tree.nodes) + 1

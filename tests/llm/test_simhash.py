@@ -82,6 +82,13 @@ def test_every_near_pair_meets_in_a_shard(points, radius):
     assert met == all_near_pairs(points, radius)
 
 
+def test_a_huge_group_of_near_copies_is_split_over_shards():
+    flips = np.uint64(1) << np.random.default_rng(6).integers(0, 64, (6, 30_000), np.uint64)
+    cluster = np.unique(np.bitwise_xor.reduce(flips))
+    tree = ShardTree.fit(cluster[::10], 2, leaf_points=300)
+    assert max(len(members) for _, members in tree.route(cluster)) < len(cluster) / 5
+
+
 def test_shards_report_few_links_that_keep_every_component(spark, points):
     table = pa.table({"fingerprint": points.view(np.int64)})
     links = link_fingerprints(Scratch(spark).store(spark.createDataFrame(table)), 2).collect()
