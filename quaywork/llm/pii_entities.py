@@ -87,7 +87,7 @@ def _either(shapes: Sequence[Shape]) -> str:
 
 # The look-ahead passes over plain words, which are nearly all of a text, without trying each shape.
 IDENTIFIER = (
-    r"(?<![A-Za-z0-9])(?=[\p{L}\p{N}+(])(?!(?!Bearer )\p{L}{1,64}+[.,]?\s\p{L})"
+    r"(?<![A-Za-z0-9])(?=[\p{L}\p{N}+(])(?!(?!Bearer )\p{L}\p{Ll}{0,63}+[.,]?\s\p{L})"
     rf"(?:{_either([_EMAIL])}|(?=[\d+(])(?:{_either(_NUMERIC)})|{_either(_LETTERED)})"
     r"(?![A-Za-z0-9])"
 )
