@@ -38,7 +38,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = r"\p{XDigit}{1,4}"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?"
 # After a colon, only a quoted value or one with a digit counts, since prose has colons too.
-_ASSIGNMENT = r"[ \t]{0,8}(?:=|:(?=[ \t]{0,8}(?:[\"']|\S{0,64}\d)))[ \t]{0,8}[\"']?"
+_ASSIGNMENT = r"[ \t]{0,8}(?:=|:(?=[ \t]{0,8}(?:[\"']|[^\s\"',;]{0,64}\d)))[ \t]{0,8}[\"']?"
 
 
 @dataclass(frozen=True)
