@@ -48,10 +48,12 @@ _GENDERED_ENDING = "(?<=..)(?:[ое]ва?|ина?|ск(?:ий|ая)|[oe]va?|[sc]
 
 def entity_value(kind: Column, written: Column) -> Column:
     """The form in which all spellings of one entity are equal."""
+    # The dotted capital I is the only letter that would grow longer in lower case.
+    small = F.lower(F.replace(written, F.lit("İ"), F.lit("I")))
     return (
         F.when(kind == "secret", written)
         .when(kind.isin(*_SEPARATED_KINDS), F.regexp_replace(written, "[^A-Z0-9]", ""))
-        .otherwise(F.lower(written))
+        .otherwise(small)
     )
 
 
