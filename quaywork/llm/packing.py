@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywork.errors import JobError
+from quaywork.llm.corpus import let
 from quaywork.llm.packing_plan import Plan, plan_packing
 from quaywork.llm.tokens import ID_BYTES, tokenize
 from quaywork.storage.scratch import Scratch
@@ -32,19 +33,23 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     Only a document longer than ``capacity`` is cut, into full pieces and a rest. Rows with null
     or repeated ids are documents like any other.
     """
-    tokens = (F.octet_length("ids") / ID_BYTES).cast("long")
-
-    def piece_at(start: Column) -> Column:
-        ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES)
-        return F.struct(
-            (start / capacity).cast("int").alias("piece"),
-            start.alias("start"),
-            F.least(tokens - start, F.lit(capacity)).alias("length"),
-            ids.alias("ids"),
-        )
-
-    pieces = F.transform(F.sequence(F.lit(0), tokens - 1, F.lit(capacity)), piece_at)
-    return tokenize(docs, tokenizer_file, end_id).select("doc_id", F.inline(pieces))
+
+    def pieces_of(ids: Column) -> Column:
+        tokens = (F.octet_length(ids) / ID_BYTES).cast("long")
+
+        def piece_at(start: Column) -> Column:
+            first_byte = (start * ID_BYTES + 1).cast("int")
+            return F.struct(
+                (start / capacity).cast("int").alias("piece"),
+                start.alias("start"),
+                F.least(tokens - start, F.lit(capacity)).alias("length"),
+                F.substring(ids, first_byte, capacity * ID_BYTES).alias("ids"),
+            )
+
+        return F.transform(F.sequence(F.lit(0), tokens - 1, F.lit(capacity)), piece_at)
+
+    tokenized = tokenize(docs, tokenizer_file, end_id)
+    return tokenized.select("doc_id", F.inline(let(F.col("ids"), pieces_of)))
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
