@@ -38,7 +38,7 @@ from quaywork.plans.reports import enrichment, spending
 from quaywork.plans.transfers import copies, exports, migration, sync
 from quaywork.progress import OnStep, log_step
 from quaywork.queries import run_query
-from quaywork.session import settings
+from quaywork.session import JOB_SETTINGS, settings
 from quaywork.sources.lines import read_lines
 from quaywork.sources.transactions import list_load_dates, read_transaction_lines
 from quaywork.streaming import closing, customers, replica, totals, transactions
@@ -182,7 +182,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("quaywork").setLevel(logging.INFO)
 
-    builder = SparkSession.builder.config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.config(map=JOB_SETTINGS)
     spark = (builder.enableHiveSupport() if options.metastore else builder).getOrCreate()
     is_passing = options.session_catalog or options.job is run_query
     keeps_tables = catalog_is_in_memory(spark) and not is_passing

@@ -16,6 +16,13 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# For new sessions. Daily jobs run many small plans, which should be cheap to build and compile.
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _STEPS_AT_ONCE = 8
 
 

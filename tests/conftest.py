@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quaywork.catalog.tables import create_database
-from quaywork.session import settings
+from quaywork.session import JOB_SETTINGS, settings
 from tests.awkward_tables import write_awkward_tables, write_tables
 
 
@@ -17,7 +17,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .appName("quaywork-tests")
         .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config(map=JOB_SETTINGS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
