@@ -11,6 +11,14 @@ def shuffle_keys(rows: DataFrame) -> list[str]:
     return [re.sub(r"#\d+L?", "", keys) for keys in found]
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The columns that each shuffle in the plan carries."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def runs_python(rows: DataFrame) -> bool:
     return bool(re.search("EvalPython|InArrow|InPandas", _plan(rows)))
 
