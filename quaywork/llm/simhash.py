@@ -73,6 +73,8 @@ def drop_near_duplicates(
     grouped = _with_components(docs, shingle_words, max_distance)
     firsts = grouped.where(F.col("identity") == F.col("first")).select("identity")
     identity = _identity(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    # With keys of the very same type, the join and the window share one shuffle of the texts.
+    identity = identity.cast(firsts.schema["identity"].dataType)
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
     kept = rows.join(firsts, "identity", "semi").withColumn("nth", F.row_number().over(repeats))

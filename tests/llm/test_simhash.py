@@ -9,8 +9,10 @@ import xxhash
 from quaywork.llm import queries
 from quaywork.llm.simhash import drop_near_duplicates, link_fingerprints
 from quaywork.llm.vantage import ShardTree, linked_roots, near_pairs
+from quaywork.session import settings
 from quaywork.storage.scratch import Scratch
 from tests.llm.corpora import read_texts
+from tests.plans import shuffled_columns
 
 
 def plain_simhash(text: str) -> int:
@@ -106,3 +108,9 @@ def test_one_whole_row_of_each_group_stays(spark, odd_corpus, either_join):
     ids = Counter(row.doc_id for row in rows)
     assert [ids[n] for n in (-5, 20, 100, 101, 102)] == [1, 0, 1, 0, 0]
     assert (ids[3], ids[4], ids[None]) == (1, 2, 1)
+
+
+def test_texts_are_shuffled_once(spark, odd_corpus):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(queries.read_input(spark, odd_corpus, "documents"))
+        assert sum(bool(columns & {"text", "row"}) for columns in shuffled_columns(kept)) == 1
