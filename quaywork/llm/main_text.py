@@ -10,12 +10,12 @@ what the page itself marks as furniture is left out before anything is measured.
 """
 
 import math
-import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quaywork.llm.corpus import Batches, slices, spread, whole_text
+from quaywork.llm.furniture import STORY_CHARS, find_furniture
 from quaywork.llm.html_tree import INLINE, Element, Page
 
 _SLICE_BYTES = 1 << 20
@@ -24,25 +24,6 @@ _SLICE_BYTES = 1 << 20
 # it also counts if it has this share of its density sum.
 _FURTHER_REGION_SHARE = 0.5
 
-# Tags, ARIA roles and words in class names or ids that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe "
-    "widget".split()
-)
-# A class such as has-sidebar or tag-social describes the content, not the element.
-_DESCRIBING_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 # Elements that are parts of a text, and so cannot be the region that holds it.
 _PROSE = INLINE.union("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre th".split())
 _TEXT_PARTS = _PROSE.union("dl figure ol table tbody thead tr ul".split())
@@ -68,7 +49,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(source: str) -> str:
     """The main text of one page. Of regions with equal density sums, the first counts as best."""
     page = Page(source)
-    content = _Densities(page.elements, _furniture(page.elements)).content()
+    content = _Densities(page.elements, find_furniture(page)).content()
     shown = (text if element and content[element.number] else " " for element, text in page.runs)
     return " ".join("".join(shown).split())
 
@@ -132,11 +113,11 @@ class _Densities:
         content = [False] * len(self.elements)
         if not self.best[0]:
             return content
-        winner = self._outline(self.best[0])
+        winner = self._outline(self._densest())
         path = _path_to_body(winner)
         threshold = min(self.density[element.number] for element in path)
         regions = {winner}
-        if winner.tag != "article":
+        if winner.tag not in ("article", "main"):
             regions |= self._further_regions(winner, threshold) | self._headline(path)
 
         for element in self.elements:
@@ -148,6 +129,20 @@ class _Densities:
     def _sum(self, element: Element | None) -> float:
         return self.density_sum[element.number] if element else -math.inf
 
+    def _plain_chars(self, element: Element) -> int:
+        return self.chars[element.number] - self.link_chars[element.number]
+
+    def _has_story(self, element: Element) -> bool:
+        return self.has_headline[element.number] and self._plain_chars(element) >= STORY_CHARS
+
+    def _densest(self) -> Element:
+        """The region of the greatest density sum, within the titled article if the page has one."""
+        for tag in ("article", "main"):
+            stories = [e for e in self.elements if e.tag == tag and self._has_story(e)]
+            if stories:
+                return max((self.best[story.number] for story in stories), key=self._sum)
+        return self.best[0]
+
     def _outline(self, region: Element) -> Element:
         """The ``article`` around a region, or else the article inside a mere wrapper.
 
@@ -184,11 +179,16 @@ class _Densities:
         return {r for r in regions if self._sum(r) >= least or _built_alike(r, winner)}
 
     def _headline(self, path: list[Element]) -> set[Element]:
-        """A top heading that stands just before the region, in a wrapper that both share."""
+        """A top heading that stands just before the region, in a wrapper that both share.
+
+        If the story begins in the heading's own box, that box is taken whole.
+        """
         if len(path) < 2 or self.has_headline[path[0].number]:
             return set()
         before = self.elements[path[1].number : path[0].number]
-        return set([e for e in before if e.tag == "h1" and self.has_headline[e.number]][-1:])
+        headings = [e for e in before if e.tag == "h1" and self.has_headline[e.number]][-1:]
+        boxes = {heading.parent for heading in headings} - {path[1]}
+        return {*headings, *filter(self._has_story, boxes)}
 
     def _is_links(self, element: Element, threshold: float) -> bool:
         """Whether a block inside the content is a thin list of links."""
@@ -197,48 +197,6 @@ class _Densities:
         return is_thin and element.tag not in _PROSE and element.tag != "td"
 
 
-def _furniture(elements: list[Element]) -> list[bool]:
-    """Per element, whether it or one around it is marked as furniture.
-
-    A mark is not believed on an element that wraps the page's ``main`` part, or its top heading
-    and most of its text, as a form around a whole page does.
-    """
-    chars = [element.chars for element in elements]
-    has_main = [element.tag == "main" for element in elements]
-    has_heading = [element.tag == "h1" for element in elements]
-    for element in reversed(elements[1:]):
-        n, up = element.number, element.parent.number
-        chars[up] += chars[n]
-        has_main[up] |= has_main[n]
-        has_heading[up] |= has_heading[n]
-
-    furniture, in_article = [False] * len(elements), [False] * len(elements)
-    for element in elements[1:]:
-        n, up = element.number, element.parent.number
-        in_article[n] = in_article[up] or element.tag in ("article", "main")
-        is_most = has_heading[n] and 2 * chars[n] > chars[0] and element.tag != "header"
-        is_wrapper = has_main[n] or is_most
-        furniture[n] = furniture[up] or (not is_wrapper and _is_marked(element, in_article[n]))
-    return furniture
-
-
-def _is_marked(element: Element, in_article: bool) -> bool:
-    if element.tag in _FURNITURE_TAGS or (element.tag == "header" and not in_article):
-        return True
-    if not (named := element.attributes):
-        return False
-    names = _DESCRIBING_CLASS.sub("", f"{named.get('class', '')} {named.get('id', '')}")
-    words = set() if element.tag in INLINE else set(map(str.lower, _NAME_WORD.findall(names)))
-    return bool(
-        words & _FURNITURE_WORDS
-        or (words - {"site", "page"} == {"header"} and not in_article)
-        or named.get("role") in _FURNITURE_ROLES
-        or "hidden" in named
-        or named.get("aria-hidden") == "true"
-        or _HIDING_STYLE.search(named.get("style", ""))
-    )
-
-
 def _path_to_body(element: Element) -> list[Element]:
     path = [element]
     while path[-1].parent:

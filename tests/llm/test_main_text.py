@@ -19,6 +19,7 @@ ONE, TWO, THREE, ASIDE = (prose(n, 50) for n in range(4))
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p><p>{THREE}</p>"
 STORY_TEXT = f"Title {ONE} Short. {TWO} {THREE}"
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(8)) + "</ul>"
+CHATTER = f"<p>{ASIDE}</p>" * 12
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
@@ -40,6 +41,18 @@ LAYOUTS = {
     "sections": f"<div>{LINKS}</div><div><h1>Title</h1><div class=part><p>{ONE}</p><p>Short.</p>"
     f"<p>{TWO}</p></div><div>{LINKS}</div><div class=part><p>{THREE}</p></div></div>",
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{ONE}<br/>Short.<BR>{TWO}<hr>{THREE}</div>",
+    "comments under a heading": f"<div>{STORY}</div><div><h3>12 Comments</h3>{CHATTER}</div>",
+    "comments in the article": f"<article>{STORY}<section><h2>Kommentare (2)</h2>{CHATTER}",
+    "comments as inner articles": f"<article>{STORY}<div><article>{CHATTER}</article></div>",
+    "comments in a list": f"<div>{STORY}<ol class=commentlist><li>{CHATTER}</ol></div>",
+    "longer prose after the article": f"<article>{STORY}</article><div>{CHATTER}</div>",
+    "longer prose after the main part": f"<main>{STORY}</main><div>{CHATTER}</div>",
+    "parted class name": f"<div class=side-bar>{CHATTER}</div><div>{STORY}</div>",
+    "advert within a line": f"<article>{STORY}<span class=ad>Buy soap</span></article>",
+    "labelled advert": f"<div>{STORY}<div><small>Advertisement</small><p>Buy soap</div></div>",
+    "field outside a form": f"<div>{STORY}<label>Your address</label><input></div>",
+    "marked wrapper": f"<div class=sidebar-left>{STORY}</div><div id=comments>{CHATTER}</div>",
+    "marked article": f"<article class=comments-open>{STORY}</article><div id=comments>{CHATTER}",
 }
 
 
@@ -49,6 +62,35 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"{head}<body>{LAYOUTS[layout]}") == STORY_TEXT
 
 
+@pytest.mark.parametrize("frame", ["<form>", "<div class=content-sidebar-wrap>"])
+def test_a_frame_around_the_page_is_no_furniture_without_a_top_heading_either(frame):
+    story = STORY.replace("h1>", "h2>")
+    assert main_text(f"{frame}<div>{story}</div><div class=sidebar>{ASIDE}</div>") == STORY_TEXT
+
+
+def test_a_story_that_begins_in_the_box_of_its_headline_stays_whole():
+    found = main_text(f"<div class=a>{STORY}</div><div class=b>{CHATTER}</div>")
+    assert found == " ".join([STORY_TEXT, *[ASIDE] * 12])
+
+
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ("<div><b>Comments</b> explain code</div>", "Comments explain code"),
+        ("<div><p>First</p><h2>Comments</h2><p>Then</p></div>", "First Comments Then"),
+        ("<pre><span class=comment># why</span></pre>", "# why"),
+        (f"<div><h2>Advertisement</h2>{CHATTER}</div>", " ".join(["Advertisement", *[ASIDE] * 12])),
+    ],
+    ids=["bold word", "later heading", "code", "long section"],
+)
+def test_parts_of_an_article_that_resemble_furniture_stay(part, text):
+    assert main_text(f"<article>{STORY}{part}</article>") == f"{STORY_TEXT} {text}"
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert main_text(f"<div class=sidebar><h2>More</h2>{CHATTER}</div><form>Sign up</form>") == ""
+
+
 @pytest.mark.parametrize("title", ["", "Title "])
 def test_a_single_paragraph_is_told_from_the_boxes_around_it(title):
     story = f"<h1>{title}</h1>" * bool(title) + f"<p>{ONE}</p>"
