@@ -1,10 +1,10 @@
 """Replace personal data in texts by realistic surrogates, using only Spark expressions and joins.
 
-It finds e-mail and IP addresses, phone, card, account and social security numbers, secrets, and
-persons' names. A surrogate keeps the format, case and script of what it replaces, and a name's
-gender. Throughout the corpus, all spellings of one entity get the same surrogate and different
-entities get different ones. Once a text has named a person, each word of the name is replaced
-wherever that text uses it.
+It finds e-mail, IP, hardware and street addresses, phone, card, account and social security
+numbers, secrets, and persons' names. A surrogate keeps the format, case and script of what it
+replaces, and a name's gender. Throughout the corpus, all spellings of one entity get the same
+surrogate and different entities get different ones. Once a text has named a person, each word of
+the name is replaced wherever that text uses it.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -34,20 +34,28 @@ _TITLES = (
 )
 _NAME_WORD = r"(?:\p{Lu}['’])?(?:\p{Lu}[\p{Ll}\p{M}]{1,30}+-?){1,3}(?<!-)(?![\p{L}\p{N}])"
 
+# Words that end the name of a street, in English.
+_STREET_TYPES = r"Street|Avenue|Road|Lane|Drive|Boulevard|(?:St|Ave|Rd|Blvd)(?=[.,])"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = r"\p{XDigit}{1,4}"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?"
+_KEY_END = r"[+/=\s]{0,16}+-----END"
 # After a colon, only a quoted value or one with a digit counts, since prose has colons too.
 _ASSIGNMENT = r"[ \t]{0,8}(?:=|:(?=[ \t]{0,8}(?:[\"']|[^\s\"',;]{0,64}\d)))[ \t]{0,8}[\"']?"
 
 
 @dataclass(frozen=True)
 class Shape:
-    """One way in which a ``kind`` of identifier is written: a ``lead`` that stays, and a value."""
+    """One way in which a ``kind`` of identifier is written: a ``lead`` that stays, and a value.
+
+    The value counts only where a ``sequel`` follows it, which stays too.
+    """
 
     kind: str
     value: str
     lead: str = ""
+    sequel: str = ""
 
 
 _EMAIL = Shape(
@@ -64,8 +72,11 @@ _LETTERED = (
     Shape(
         "secret",
         r"[\w.-]{19,}[A-Za-z0-9]",
-        r"Bearer |gh[oprsu]_|xox[abprs]-|sk-|[ps]k_(?:live|test)_|AIza",
+        r"Bearer |gh[oprsu]_|xox[abprs]-|sk-|[ps]k_(?:live|test)_|AIza|eyJ",
     ),
+    Shape("secret", r"[A-Za-z0-9+/\s]{19,16384}[A-Za-z0-9]", r"PRIVATE KEY-----\s", _KEY_END),
+    Shape("secret", r"[^\s/@:]{3,128}+", r"[a-z]{2,16}+://[^\s/@:]{1,64}+:", "@"),
+    Shape("mac", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}", sequel=r"(?!:\p{XDigit})"),
     Shape("iban", r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d[A-Z0-9]{3}){2,6}(?: ?\d[A-Z0-9]{0,2})?"),
     Shape("ipv6", rf"{_HEX_GROUP}(?::{_HEX_GROUP}){{7}}"),
     Shape("ipv6", rf"\p{{XDigit}}{{4}}(?::{_HEX_GROUP}){{0,5}}:(?::{_HEX_GROUP}){{1,6}}"),
@@ -77,12 +88,17 @@ _NUMERIC = (
     Shape("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", r"\+1[ .-]?|1-|"),
     Shape("phone", r"\d{3} ?\d{3} ?\d{4}", r"\+1 ?"),
     Shape("phone", r"(?:\(\d{1,4}\) ?)?\d(?:[ -]?\d){5,11}(?!\.\d)", r"\+\d{1,3}[ -]|\+\d\d"),
+    Shape(
+        "street",
+        r"\d{1,5}+(?: \p{Lu}\p{Ll}{1,30}+){1,3}",
+        sequel=rf" (?:{_STREET_TYPES})(?!\p{{L}})",
+    ),
 )
 _SHAPES = (_EMAIL, *_NUMERIC, *_LETTERED)
 
 
 def _either(shapes: Sequence[Shape]) -> str:
-    return "|".join(f"(?:{shape.lead})(?:{shape.value})" for shape in shapes)
+    return "|".join(f"(?:{shape.lead})(?:{shape.value})(?={shape.sequel})" for shape in shapes)
 
 
 # The look-ahead passes over plain words, which are nearly all of a text, without trying each shape.

@@ -42,8 +42,10 @@ _ALPHABETS = {
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
 
-# Endings of family names that show gender, in Russian, Polish and Greek.
-_GENDERED_ENDING = "(?<=..)(?:[ое]ва?|ина?|ск(?:ий|ая)|[oe]va?|[sc]k[ia]|[οό]ς|ο[υύ]|[ηήαά]ς)$"
+# Endings that show gender: of Russian, Polish and Greek family names, and of European given names.
+_FAMILY_ENDINGS = "[ое]ва?|ина?|ск(?:ий|ая)|[oe]va?|[sc]k[ia]|[οό]ς|ο[υύ]|[ηήαά]ς"
+_GIVEN_ENDINGS = "ette|elle|ine|us|[ao]|[аяй]|[αάηή]"
+_GENDERED_ENDING = f"(?<=..)(?:{_FAMILY_ENDINGS}|{_GIVEN_ENDINGS})$"
 
 
 def entity_value(kind: Column, written: Column) -> Column:
@@ -145,7 +147,7 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
     )
     middle = F.substring(value, kept_start + 1, F.length(value) - kept_start - F.length(kept_end))
     middle = F.concat(F.repeat(F.left(middle, F.lit(1)), attempt // _ATTEMPTS_PER_LENGTH), middle)
-    is_hex = kind.isin("secret", "ipv6") & value.rlike(r"\A[\p{XDigit}:-]++\z")
+    is_hex = kind.isin("secret", "ipv6", "mac") & value.rlike(r"\A[\p{XDigit}:-]++\z")
 
     def complete(scrambled: Column) -> Column:
         drawn = F.concat(F.left(value, kept_start), scrambled, kept_end)
