@@ -9,8 +9,12 @@ likely.
 The context trie is a table that stays distributed. A node's key is its bytes as a number, below a
 leading 1 that tells their length. The byte 0xFF, which UTF-8 never uses, fills the context before
 a text and is predicted as its end.
+
+Without training, :func:`score_adaptively` codes each text by what it has shown so far.
 """
 
+import math
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -19,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaywork.llm.corpus import utf8
+from quaywork.llm.corpus import Batches, slices, texts, utf8
 from quaywork.llm.key_tables import FREQUENT_KEYS, count_keys, sum_values
 from quaywork.operators.lookup import lookup_join
 from quaywork.storage.scratch import Scratch, Stored
@@ -27,6 +31,7 @@ from quaywork.storage.scratch import Scratch, Stored
 _BOUNDARY = b"\xff"
 _SYMBOLS = 256
 _LONGEST_CONTEXT = 6
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -45,8 +50,7 @@ class PpmModel:
 
 def train_ppm(training: DataFrame, order: int = 5) -> PpmModel:
     """Count every byte of every text in all its contexts. A to Z are lower-cased."""
-    if not 0 <= order <= _LONGEST_CONTEXT:
-        raise ValueError(f"the order must be between 0 and {_LONGEST_CONTEXT}")
+    _check_order(order)
     scratch = Scratch(training.sparkSession)
     longest = count_keys(training, partial(_grams, order=order), "long")
     suffixes = F.array(*(_last_bytes(F.col("key"), size + 1) for size in range(order + 1)))
@@ -95,6 +99,62 @@ def score_ppm(docs: DataFrame, model: PpmModel, frequent_keys: int = FREQUENT_KE
     )
 
 
+def score_adaptively(docs: DataFrame, order: int = 5, max_contexts: int = 1 << 19) -> DataFrame:
+    """Per row ``doc_id``, ``n_bytes``, ``score`` and ``bits_per_byte`` under a model of its own.
+
+    The model starts empty and counts each byte after coding it, so a repetitive text takes few
+    bits and noise many, in any language. It starts anew once it has more than ``max_contexts``,
+    which bounds its memory. A null or empty text pays eight bits for its end. Null and repeated
+    ids are passed through.
+    """
+    _check_order(order)
+
+    def code(batches: Batches) -> Batches:
+        for batch in slices(batches, _SLICE_BYTES):
+            bits = [_adaptive_bits(text, order, max_contexts) for text in utf8(batch["text"])]
+            yield batch.set_column(1, "bits", pa.array(bits, pa.float64()))
+
+    sized = texts(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
+    return sized.mapInArrow(code, "doc_id long, bits double, n_bytes long").select(
+        "doc_id",
+        "n_bytes",
+        (-F.col("bits") * math.log10(2)).alias("score"),
+        (F.col("bits") / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+    )
+
+
+def _check_order(order: int) -> None:
+    if not 0 <= order <= _LONGEST_CONTEXT:
+        raise ValueError(f"the order must be between 0 and {_LONGEST_CONTEXT}")
+
+
+def _adaptive_bits(text: bytes, order: int, max_contexts: int) -> float:
+    data = _BOUNDARY * order + text.lower() + _BOUNDARY
+    trie: dict[bytes, dict[int, int]] = {}
+    bits = 0.0
+    for at in range(order, len(data)):
+        if len(trie) > max_contexts:
+            trie.clear()
+        path = [trie.setdefault(data[first:at], {}) for first in range(at - order, at + 1)]
+        bits -= math.log2(_probability_along(path, byte := data[at]))
+        for counts in path:
+            counts[byte] = counts.get(byte, 0) + 1
+    return bits
+
+
+def _probability_along(path: list[dict[int, int]], byte: int) -> float:
+    """Every context on the path, longest first, has seen all the bytes of the one before it."""
+    escapes = 1.0
+    excluded: Collection[int] = ()
+    for counts in path:
+        if candidates := len(counts) - len(excluded):
+            weight = sum(counts.values()) - sum(map(counts.get, excluded)) + candidates
+            if byte in counts:
+                return escapes * counts[byte] / weight
+            escapes, excluded = escapes * candidates / weight, counts
+    return escapes / (_SYMBOLS - len(excluded))
+
+
 def _grams(column: pa.Array, order: int) -> pa.ListArray:
     """Per text the key of every byte, and of its end, with the ``order`` bytes before it."""
     lowered = [text.lower() for text in utf8(column)]

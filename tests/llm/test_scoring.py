@@ -5,7 +5,7 @@ from functools import cache
 import pytest
 
 from quaywork.llm import queries
-from quaywork.llm.ppm import score_ppm, train_ppm
+from quaywork.llm.ppm import score_adaptively, score_ppm, train_ppm
 from quaywork.llm.unigram import score_unigrams
 from quaywork.session import settings
 from tests.llm.corpora import is_held_out, prose, read_texts, text_frame
@@ -91,3 +91,28 @@ def test_rare_keys_score_the_same_through_shuffle_joins(spark):
 def test_an_untrained_model_spends_eight_bits_on_a_byte(spark):
     scores = score_ppm(text_frame(spark, ["abc", None]), train_ppm(text_frame(spark, []), order=6))
     assert [row.bits_per_byte for row in scores.collect()] == pytest.approx([8, 8])
+
+
+def plain_adaptive_score(text: str, order: int, max_contexts: int) -> float:
+    model, score = PlainPpm([], order), 0.0
+    for context, byte in model.events(text):
+        if len(model.followers) > max_contexts:
+            model.followers.clear()
+        model.probability.cache_clear()
+        score += math.log10(model.probability(context, byte))
+        for first in range(order + 1):
+            model.followers[context[first:]][byte] += 1
+    return score
+
+
+@pytest.mark.parametrize("order, max_contexts", [(0, 10), (5, 100_000), (3, 50)])
+def test_adaptive_scores_equal_those_of_a_plain_model(spark, order, max_contexts):
+    texts = [None, "", "Abracadabra \U0001f600", prose(1), prose(1), prose(2, 3000), "ab" * 500]
+    rows = sorted(score_adaptively(text_frame(spark, texts), order, max_contexts).collect())
+    expected = [plain_adaptive_score(text or "", order, max_contexts) for text in texts]
+    assert [row.score for row in rows] == pytest.approx(expected)
+    assert rows[0].bits_per_byte == 8 and rows[-1].bits_per_byte < rows[3].bits_per_byte / 2
+
+
+def test_adaptive_scores_of_an_empty_table(spark):
+    assert score_adaptively(text_frame(spark, [])).collect() == []
