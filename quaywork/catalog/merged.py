@@ -17,10 +17,13 @@ from quaywork.catalog.tables import (
     describe,
     drop_partitions,
     partition_values,
+    read_table,
     replace_partitions,
     sql_name,
 )
 from quaywork.errors import UnsuitableTable
+from quaywork.operators.lookup import narrow_to
+from quaywork.storage.scratch import Scratch, Stored
 
 _FEWEST_BATCHES_TO_FOLD = 8
 _MOST_UNFOLDED_BATCHES = 512
@@ -71,6 +74,16 @@ class MergedTable:
         self.spark.catalog.refreshTable(sql_name(self.changes_table))
         return self.spark.sql(self._combining(self._segments()[0]))
 
+    def combined_for(self, wanted: Stored, scratch: Scratch) -> DataFrame:
+        """:meth:`combined` for at least the ``wanted`` integer keys and the null key.
+
+        The other keys are thinned out in the scan, before anything is shuffled.
+        """
+        changes = read_table(self.spark, self.changes_table)
+        without_key = changes.where(F.isnull(self.key))
+        narrowed = narrow_to(changes, wanted, self.key, scratch).union(without_key)
+        return self.spark.sql(self._combining(self._segments()[0], "{rows}"), rows=narrowed)
+
     def _segments(self) -> tuple[int, list[int]]:
         """The newest base, or -1, and the segments of the batches after it."""
         numbers = sorted(map(int, partition_values(self.spark, self.changes_table)))
@@ -88,10 +101,11 @@ class MergedTable:
         marked = _in_segment(rows, segment)
         replace_partitions(marked, self.changes_table, ["segment"], regroup=False)
 
-    def _combining(self, base: int) -> str:
+    def _combining(self, base: int, source: str | None = None) -> str:
+        source = source or sql_name(self.changes_table)
         aggregates = ", ".join(f"{sql} AS {column}" for column, sql in self.combine.items())
         return (
-            f"SELECT * FROM (SELECT {self.key}, {aggregates} FROM {sql_name(self.changes_table)}"
+            f"SELECT * FROM (SELECT {self.key}, {aggregates} FROM {source}"
             f" WHERE segment = {base} OR segment > {base} AND segment % 2 = 0"
             f" GROUP BY {self.key}) WHERE {self.keep}"
         )

@@ -45,7 +45,8 @@ def refresh_spending(
     the dates found in them. Each date's share is kept per customer in ``daily_table``, and only the
     shares of these dates are read: the old ones are taken from the summary and the new ones added.
     A maximum cannot be taken back, so a customer's highest and latest days are kept in reserve.
-    Only a customer whose reserve runs out is summed up again from all dates.
+    Only a customer whose reserve runs out is summed up again from all dates. The summary is
+    narrowed to the customers of these dates before it is shuffled.
 
     The shares are written first, which is reported as step ``shares_written``. The next run after
     a stop sums up the customers of those dates again, so nothing counts twice.
@@ -72,8 +73,8 @@ def refresh_spending(
             if unfinished:
                 states = states.withColumn("is_stale", F.lit(True))
             else:
-                removed = _customer_states(former)
-                states = _exchange_shares(summary.combined(), removed, states, days)
+                stored = summary.combined_for(scratch.store(states.select("custno")), scratch)
+                states = _exchange_shares(stored, _customer_states(former), states, days)
             states = _recount_stale(scratch.write(states), daily)
         summary.add(states)
     set_properties(spark, daily_table, {_UNFINISHED_DATES: ""})

@@ -27,6 +27,7 @@ from quaywork.schemas import schema_of
 from quaywork.session import separate_session, settings, small_frame
 from quaywork.storage.journal import Journal
 from quaywork.storage.location import Location
+from quaywork.storage.scratch import Scratch
 from tests.comparing import assert_rows
 from tests.files import data_files, lines_in, names_in, put
 
@@ -266,3 +267,13 @@ def test_a_catalog_that_will_not_last_is_warned_of(spark, db, tmp_path, caplog):
     assert "later runs" not in caplog.text
     TextTable(spark, f"{db}.passing", PAIR).create()
     assert "later runs" in caplog.text
+
+
+def test_a_merged_table_combines_only_the_wanted_keys_and_null(spark, db):
+    totals = MergedTable(spark, f"{db}.totals", "id", {"n": "sum(n)"}, ["id", "n"])
+    for ids in ([None, *range(100)], [None, 7, 50]):
+        totals.add(small_frame(spark, [(key, 1) for key in ids], "id long, n long"))
+    with Scratch(spark) as scratch:
+        some, none = (scratch.store(spark.range(7, end, 83)) for end in (100, 0))
+        assert_rows(totals.combined_for(some, scratch), [(None, 2), (7, 2), (90, 1)])
+        assert_rows(totals.combined_for(none, scratch), [(None, 2)])
