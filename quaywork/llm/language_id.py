@@ -2,7 +2,8 @@
 
 A text gets the language under which it has the lowest cross-entropy per character. It is rejected
 if that is still too high to be a text of this language. What counts as too high is calibrated on
-labelled texts that the model did not learn from, and is more lenient for short texts.
+all labelled texts, each judged by models that did not learn from it, and is more lenient for short
+texts.
 """
 
 import math
@@ -25,8 +26,9 @@ UNDETERMINED = "und"
 _SLICE_BYTES = 1 << 20
 _MOST_LANGUAGES = 1000
 _MOST_GRAMS = 20_000_000
-_CALIBRATE_ON_EVERY = 5
+_FOLDS = 5
 _FEWEST_CALIBRATION_TEXTS = 20
+_SMALLEST_ALPHABET = 27
 _VERDICT = "lang_pred string, score double, cross_entropy double, n_scored long, rejected boolean"
 
 
@@ -54,22 +56,29 @@ def train_languages(
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
     Each language is fitted on whole texts, chosen by their hashes, of ``sample_chars`` characters
-    plus one text at most. Copies count once. Every fifth text calibrates the rejection instead.
-    By Cantelli's inequality, at most the share ``false_rejections`` of a language's own texts is
-    rejected, whatever their distribution. A language of under 100 texts rejects nothing.
+    plus one text at most, of which every fifth is left out. The rejection is calibrated on all
+    texts, in that sample or not; those that were learned from are judged by cross-validation.
+    Copies count once. By Cantelli's inequality, at most the share ``false_rejections`` of a
+    language's own texts is rejected, whatever their distribution. A language of under 20 texts
+    borrows from the spread of all languages; its limit is finite, but that share is only an aim.
     """
     if order < 2:
         raise ValueError("the order must be at least 2")
+    usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     with Scratch(labelled.sparkSession) as scratch:
-        sample = spread(scratch.write(_bounded_sample(labelled, sample_chars)))
-        calibrates = F.col("nth") % _CALIBRATE_ON_EVERY == 0
-        counts = scratch.store(_count_grams(sample.where(~calibrates), order))
-        if counts.count > _MOST_GRAMS:
-            raise JobError("the models are too large to broadcast; lower sample_chars or order")
-        languages, models = _estimate(counts.rows.toArrow(), order)
-        lenient = np.tile([0, math.inf, 0], (len(languages), 1))
-        fitted = LanguageModels(order, languages, models, lenient)
-        return _calibrate(fitted, sample.where(calibrates), false_rejections)
+        sample = scratch.write(_bounded_sample(usable, sample_chars))
+        counts = scratch.write(_count_grams(spread(sample), order))
+        fitted = _estimate(counts, order, left_out=0)
+
+        learned = sample.where("fold != 0").select("lang", _digest())
+        unseen = _rightly_identified(usable, fitted).dropDuplicates(learned.columns)
+        unseen = unseen.join(learned, learned.columns, "left_anti")
+        for fold in range(1, _FOLDS):
+            others = _estimate(counts, order, left_out=fold)
+            of_fold = sample.where(F.col("fold") == fold)
+            unseen = unseen.unionByName(_rightly_identified(of_fold, others))
+        return _calibrate(fitted, unseen, false_rejections)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -92,88 +101,102 @@ def drop_rejected(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return kept.select(labelled.alias("row")).select("row.*")
 
 
-def _bounded_sample(labelled: DataFrame, sample_chars: int) -> DataFrame:
-    """``lang``, ``text`` and its place ``nth`` among the language's texts in hash order.
+def _bounded_sample(usable: DataFrame, sample_chars: int) -> DataFrame:
+    """``lang``, ``text`` and ``fold``. A language's texts are dealt to the folds in hash order.
 
     Hashes thin a language out to twice the bound before its texts meet in one window.
     """
-    usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
 
     share = F.greatest(2 * sample_chars / F.sum(F.length("text")), F.min("draw"))
     shares = usable.groupBy("lang").agg(share).limit(_MOST_LANGUAGES + 1).collect()
     if len(shares) > _MOST_LANGUAGES:
         raise JobError(f"the column lang holds more than {_MOST_LANGUAGES} different labels")
-    shares = small_frame(labelled.sparkSession, shares, "lang string, share double")
+    shares = small_frame(usable.sparkSession, shares, "lang string, share double")
     drawn = usable.join(F.broadcast(shares), "lang").where("draw <= share").distinct()
 
     in_turn = Window.partitionBy("lang").orderBy("draw", "text")
     numbered = drawn.select(
         "lang",
         "text",
-        F.row_number().over(in_turn).alias("nth"),
+        (F.row_number().over(in_turn) % _FOLDS).alias("fold"),
         (F.sum(F.length("text")).over(in_turn) - F.length("text")).alias("chars_before"),
     )
     return numbered.where(F.col("chars_before") < sample_chars).drop("chars_before")
 
 
 def _count_grams(sample: DataFrame, order: int) -> DataFrame:
-    """``lang``, ``gram`` as UTF-32, and its ``count``."""
+    """``lang``, ``gram`` as UTF-32, and per fold the gram's count ``outside`` that fold."""
 
     def count(batches: Batches) -> Batches:
         for batch in slices(batches, _SLICE_BYTES):
-            for lang in batch["lang"].unique():
-                of_language = batch["text"].filter(pc.equal(batch["lang"], lang))
-                grams = Grams(of_language.to_pylist(), order)
+            for lang, fold in set(zip(batch["lang"], batch["fold"])):
+                is_own = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["fold"], fold))
+                grams = Grams(batch["text"].filter(is_own).to_pylist(), order)
                 spelt = pa.array(map(bytes, grams.distinct.astype("<u4")), pa.binary())
-                counts = np.bincount(grams.codes)
-                yield pa.record_batch(
-                    {"lang": pa.repeat(lang, len(spelt)), "gram": spelt, "count": counts}
-                )
+                keys = {"lang": pa.repeat(lang, len(spelt)), "fold": pa.repeat(fold, len(spelt))}
+                yield pa.record_batch({**keys, "gram": spelt, "count": np.bincount(grams.codes)})
+
+    partial = sample.mapInArrow(count, "lang string, fold int, gram binary, count long")
+    outside = (F.sum(F.when(F.col("fold") != fold, F.col("count"))) for fold in range(_FOLDS))
+    return partial.groupBy("lang", "gram").agg(F.array(*outside).alias("outside"))
+
+
+def _estimate(counts: DataFrame, order: int, left_out: int) -> LanguageModels:
+    """Models of all folds but one. Until calibrated, a limit is the cost of guessing blindly."""
+    seen = counts.select("lang", "gram", F.col("outside")[left_out].alias("count")).dropna()
+    if seen.count() > _MOST_GRAMS:
+        raise JobError("the models are too large to broadcast; lower sample_chars or order")
+    table = seen.toArrow()
+    languages, models = sorted(table["lang"].unique().to_pylist()), []
+    limits = np.zeros((len(languages), 3))
+    for row, lang in enumerate(languages):
+        own = table.filter(pc.equal(table["lang"], lang))
+        grams = np.frombuffer(b"".join(own["gram"].to_pylist()), "<u4").reshape(-1, order)
+        models.append(CharacterModel.estimate(grams, own["count"].to_numpy()))
+        # A few words do not show all characters of their language.
+        limits[row, 0] = math.log2(max(len(np.unique(grams[:, -1])), _SMALLEST_ALPHABET))
+    return LanguageModels(order, languages, models, limits)
 
-    partial = sample.mapInArrow(count, "lang string, gram binary, count long")
-    return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
 
-def _estimate(counts: pa.Table, order: int) -> tuple[list[str], list[CharacterModel]]:
-    languages, models = sorted(counts["lang"].unique().to_pylist()), []
-    for lang in languages:
-        own = counts.filter(pc.equal(counts["lang"], lang))
-        grams = np.frombuffer(b"".join(own["gram"].to_pylist()), "<u4").reshape(-1, order)
-        models.append(CharacterModel.estimate(grams, own["count"].to_numpy()))
-    return languages, models
+
+def _rightly_identified(labelled: DataFrame, models: LanguageModels) -> DataFrame:
+    """The measures of the texts that are nearest to their own language, and so meet its limit."""
+    verdict = _verdict(labelled, models, F.col("text")).alias("verdict")
+    judged = spread(labelled).select("lang", _digest(), verdict).where("lang = verdict.lang_pred")
+    return judged.select("lang", "digest", "verdict.cross_entropy", "verdict.n_scored")
 
 
 def _calibrate(models: LanguageModels, unseen: DataFrame, false_rejections: float):
-    """Set the limits from the cross-entropies of the unseen texts that are identified rightly.
+    """Set the limits from the cross-entropies of texts under models that had not seen them.
 
     Their variance is fitted as ``a + b / n``: texts differ in kind, and short ones by chance too.
+    For the share of texts that a language lacks it takes the variance pooled over all languages,
+    and the cost of guessing enters its mean with the weight of one text at most.
     """
-    judged = unseen.select("lang", _verdict(unseen, models, F.col("text")).alias("verdict"))
-    right = judged.select("lang", "verdict.*").where("lang = lang_pred")
-    mean = F.avg("cross_entropy").over(Window.partitionBy("lang"))
-    spreads = right.select(
-        "lang",
-        "cross_entropy",
-        ((F.col("cross_entropy") - mean) ** 2).alias("square"),
-        (1 / F.col("n_scored")).alias("shortness"),
-    )
-    fits = spreads.groupBy("lang").agg(
-        F.count("*"),
-        F.avg("cross_entropy"),
-        F.avg("square"),
-        F.avg("shortness"),
-        F.regr_slope("square", "shortness"),
+    bits, shortness = F.col("cross_entropy"), 1 / F.col("n_scored")
+    mean, variance = F.avg(bits), F.var_pop(bits)
+    # The slope of (bits - mean)², multiplied out so that a language's texts need not meet.
+    slope = F.regr_slope(bits * bits, shortness) - 2 * mean * F.regr_slope(bits, shortness)
+    by_chance = F.zeroifnull(slope) * F.avg(shortness)
+    # A corpus may hold few very short or very long texts, so neither term may vanish.
+    by_chance = F.least(F.greatest(by_chance, variance / 4), variance * 3 / 4)
+    measured = unseen.groupBy("lang").agg(
+        F.count("*"), mean, variance - by_chance, by_chance / F.avg(shortness)
     )
-    limits, reach = models.limits.copy(), 1 / false_rejections - 1
-    for lang, count, centre, variance, shortness, slope in fits.collect():
-        if count >= _FEWEST_CALIBRATION_TEXTS:
-            # A sample holds few very short or very long texts, so neither term may vanish.
-            by_chance = np.clip((slope or 0) * shortness, variance / 4, variance * 3 / 4)
-            limit = centre, reach * (variance - by_chance), reach * by_chance / shortness
-            limits[models.languages.index(lang)] = limit
-    return replace(models, limits=limits)
+    fits = np.zeros((len(models.languages), 4))
+    for lang, *fit in measured.collect():
+        fits[models.languages.index(lang)] = fit
+
+    counts, means, terms = np.hsplit(fits, [1, 2])
+    lacking = np.maximum(1 - counts / _FEWEST_CALIBRATION_TEXTS, 0)
+    pooled = (counts * terms).sum(axis=0) / max(counts.sum(), 1)
+    terms = (1 - lacking) * terms + lacking * pooled
+    means = (counts * means + lacking * models.limits[:, :1]) / (counts + lacking)
+    return replace(models, limits=np.hstack([means, (1 / false_rejections - 1) * terms]))
 
 
 def _verdict(rows: DataFrame, trained: LanguageModels, text: Column) -> Column:

@@ -76,6 +76,33 @@ def test_unknown_languages_are_rejected_and_known_ones_are_not(spark, models):
     assert [row.rejected for row in rows] == [False] * 40 + [True] * 4
 
 
+@pytest.mark.parametrize(("common", "rare"), [(150, 99), (150, 4), (150, 1), (0, 1)])
+def test_a_rare_language_rejects_foreign_texts_and_keeps_its_own(spark, common, rare):
+    labels = ["aa"] * common + ["bb"] * rare
+    rows = [(n, prose(n, 60 + n % 90, lang), lang) for n, lang in enumerate(labels)]
+    models = train_languages(spark.createDataFrame(documents_table(rows)))
+    own = [prose(1000 + n, 20 + 9 * n, "bb") for n in range(20)]
+    foreign = [f"{prose(n, 30, 'bb')} {prose(n, 60, 'cc')}" for n in range(20)]
+    verdicts = sorted(identify_languages(text_frame(spark, own + foreign), models).collect())
+    assert {row.lang_pred for row in verdicts} == {"bb"}
+    assert [row.rejected for row in verdicts] == [False] * 20 + [True] * 20
+    assert np.isfinite(models.limits).all()
+
+
+def test_every_text_beyond_the_sample_calibrates_once(spark):
+    texts = [prose(n, 40 + n) for n in range(120)]
+    rows = [(n, text, "aa") for n, text in enumerate(texts * 2 + texts[:1] * 50)]
+    models = train_languages(spark.createDataFrame(documents_table(rows)), sample_chars=1)
+
+    verdicts = identify_languages(text_frame(spark, texts), models)
+    _learned, *unseen = sorted(verdicts.select("cross_entropy", "n_scored").collect())
+    bits, sizes = np.array(unseen).T
+    slope, shortness = np.polyfit(1 / sizes, (bits - bits.mean()) ** 2, 1)[0], np.mean(1 / sizes)
+    by_chance = np.clip(slope * shortness, bits.var() / 4, bits.var() * 3 / 4)
+    terms = np.array([bits.var() - by_chance, by_chance / shortness])
+    assert models.limits[0] == pytest.approx([bits.mean(), *terms * (1 / 0.003 - 1)])
+
+
 def test_the_filter_keeps_all_columns_and_fills_only_missing_labels(spark, models):
     rows = [(1, prose(1), "xx"), (2, prose(2, lang="bb"), None), (3, prose(3, lang="cc"), "aa")]
     docs = spark.createDataFrame(documents_table(rows))
