@@ -45,9 +45,11 @@ def write_folder(
 
     Unless ``replace`` is set, an existing ``path`` is an error, and the folder is written under a
     hidden name and renamed at the end. A failed write then leaves nothing to block the next try.
+    With a chosen number of files, even one, the order of the rows is not kept.
     """
     if files != FILE_PER_SPLIT:
-        rows = resize_partitions(rows, files, shuffle=files > 1)
+        # Shuffled for one file too: merging would pull the scan and parsing into the writing task.
+        rows = resize_partitions(rows, files)
     # Counted in the writing stage, where Spark counts a task that ran twice only once.
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))

@@ -5,6 +5,7 @@ import math
 from datetime import date, datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -188,6 +189,14 @@ def test_file_count_is_as_asked(spark, tmp_path, files, written):
     assert len(data_files(tmp_path / "out")) == written
 
 
+def test_rows_for_one_file_are_still_computed_by_many_tasks(spark, tmp_path):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    rows = spark.range(0, 50, numPartitions=5).select("id", task("id").alias("task"))
+    assert write_csv(rows, str(tmp_path / "out"), files=1) == 50
+    assert len(data_files(tmp_path / "out")) == 1
+    assert sorted(lines_in(tmp_path / "out")) == sorted(f"{n},{n // 10}" for n in range(50))
+
+
 def test_drop_names_are_dated_alike_in_python_and_spark(spark):
     strays = ["custs_022923", "custs_130124", "custs_030124.tmp", "custs_030124\n", "Custs_030124"]
     expected = {"custs_022924": date(2024, 2, 29), "custs_010199": date(2099, 1, 1)}
