@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywork.llm.corpus import Batches, slices, texts, utf8
-from quaywork.llm.key_tables import FREQUENT_KEYS, count_keys, sum_values
+from quaywork.llm.key_tables import FREQUENT_KEYS, count_keys, small_batches, sum_values
 from quaywork.operators.lookup import lookup_join
 from quaywork.storage.scratch import Scratch, Stored
 
@@ -55,7 +55,8 @@ def train_ppm(training: DataFrame, order: int = 5) -> PpmModel:
     longest = count_keys(training, partial(_grams, order=order), "long")
     suffixes = F.array(*(_last_bytes(F.col("key"), size + 1) for size in range(order + 1)))
     edges = longest.select(F.posexplode(suffixes).alias("depth", "key"), "count")
-    edges = scratch.store(edges.groupBy("depth", "key").agg(F.sum("count").alias("count")))
+    with small_batches(training.sparkSession):
+        edges = scratch.store(edges.groupBy("depth", "key").agg(F.sum("count").alias("count")))
 
     # An edge has 256 longer ones at most, so no key of this join is hot.
     shorter = F.array(*(_last_bytes(F.col("key"), size) for size in range(order + 1)))

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaywork.llm.key_tables import FREQUENT_KEYS, count_keys, sum_values
+from quaywork.llm.key_tables import FREQUENT_KEYS, count_keys, small_batches, sum_values
 from quaywork.storage.scratch import Scratch
 
 
@@ -22,7 +22,8 @@ def score_unigrams(
     """
     counts = count_keys(training, _tokens, "string")
     table = counts.withColumn("value", F.log10(F.col("count") + smoothing))
-    table = Scratch(docs.sparkSession).store(table)
+    with small_batches(training.sparkSession):
+        table = Scratch(docs.sparkSession).store(table)
     train_tokens = table.rows.agg(F.sum("count")).first()[0] or 0
 
     unknown = (F.col("n_keys") - F.col("n_valued")) * math.log10(smoothing)

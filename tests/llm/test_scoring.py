@@ -4,7 +4,7 @@ from functools import cache
 
 import pytest
 
-from quaywork.llm import queries
+from quaywork.llm import key_tables, queries
 from quaywork.llm.ppm import score_adaptively, score_ppm, train_ppm
 from quaywork.llm.unigram import score_unigrams
 from quaywork.session import settings
@@ -116,3 +116,20 @@ def test_adaptive_scores_equal_those_of_a_plain_model(spark, order, max_contexts
 
 def test_adaptive_scores_of_an_empty_table(spark):
     assert score_adaptively(text_frame(spark, [])).collect() == []
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    cut = key_tables.slices
+
+    def checked(batches, max_bytes):
+        for batch in batches:
+            if batch.nbytes > 2 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from cut([batch], max_bytes)
+
+    monkeypatch.setattr(key_tables, "slices", checked)
+    count = 30 * spark.sparkContext.defaultParallelism
+    docs = spark.range(count).selectExpr("id AS doc_id", "repeat('wavelength ', 10000) AS text")
+    assert {row.n_known for row in score_unigrams(docs, docs).collect()} == {10_001}
+    counts = [row["count"] for row in train_ppm(docs, order=0).edges.rows.collect()]
+    assert sorted(counts) == [count, *[count * 10_000] * 9, count * 20_000]
