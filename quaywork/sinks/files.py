@@ -1,10 +1,13 @@
 """Headerless CSV and JSON Lines folders with a chosen number of files."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quaywork.catalog.tables import partitioned_write
 from quaywork.errors import DestinationExists
-from quaywork.operators.partitions import resize_partitions
+from quaywork.operators.partitions import resize_partitions, staged_shares
 from quaywork.storage.location import Location, OwnFolder
 
 # As a number of files: every task writes its own, so that no shuffle or single task limits a job.
@@ -47,21 +50,26 @@ def write_folder(
     hidden name and renamed at the end. A failed write then leaves nothing to block the next try.
     With a chosen number of files, even one, the order of the rows is not kept.
     """
-    if files != FILE_PER_SPLIT:
-        # Shuffled for one file too: merging would pull the scan and parsing into the writing task.
-        rows = resize_partitions(rows, files)
-    # Counted in the writing stage, where Spark counts a task that ran twice only once.
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    writer = counted.write.format(file_format).options(**options)
-
-    target = Location(rows.sparkSession, path)
-    if replace:
-        writer.mode("overwrite").save(path)
-    elif target.exists():
+    spark, target = rows.sparkSession, Location(rows.sparkSession, path)
+    if not replace and target.exists():
         raise DestinationExists(path)
-    else:
-        with OwnFolder(target.parent, "_writing-") as hidden:
+    with ExitStack() as held:
+        if files != FILE_PER_SPLIT and file_format == "parquet":
+            held.enter_context(staged_shares(spark))
+            staging = held.enter_context(OwnFolder(target.parent, "_dealing-")) / "shares"
+            with partitioned_write(spark):
+                rows = resize_partitions(rows, files, staging=staging)
+        elif files != FILE_PER_SPLIT:
+            # Shuffled for one file too: merging would pull scan and parsing into the writing task.
+            rows = resize_partitions(rows, files)
+        # Counted in the writing stage, where Spark counts a task that ran twice only once.
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        writer = counted.write.format(file_format).options(**options)
+        if replace:
+            writer.mode("overwrite").save(path)
+        else:
+            hidden = held.enter_context(OwnFolder(target.parent, "_writing-"))
             writer.save((hidden / "rows").uri)
             (hidden / "rows").move_to(target)
     return written.get["rows"]
