@@ -16,6 +16,10 @@ from quaywork.session import small_frame
 from quaywork.sources.json_lines import parse_json_lines
 from quaywork.sources.snapshots import SNAPSHOT_PREFIX, list_snapshots, read_snapshot_lines
 
+_ROWS_PER_TASK = 250_000
+_SAMPLE_SHARE = 0.001
+_HOT_NUMBERS = 500
+
 
 def reconcile_partitions(source: DataFrame, target: DataFrame) -> DataFrame:
     """Compare two copies of the history per load date, by counts, totals and content.
@@ -49,23 +53,27 @@ def reconcile_columns(source: DataFrame, target: DataFrame) -> DataFrame:
     Rows are paired by load date and transaction number where each side has exactly one. Pairing
     is an aggregate, not a join, so a number that is repeated on both sides multiplies nothing.
     On dates whose fingerprints agree, only the numbers are shuffled, to count the pairs.
+
+    Rows are shuffled before they are sorted, to as many tasks as their number calls for, so the
+    memory of a task does not grow with the history.
     """
     columns = TRANSACTION_COLUMNS[1:]
-    values, in_source = F.struct(*columns), F.col("in_source")
-    suspect, numbered = _on_differing_dates(source, target), F.isnotnull("txnno")
-    compared = (
-        both_sides(source, target)
-        .where(suspect & numbered)
+    values, in_source = F.col("values"), F.col("in_source")
+    suspect = _on_differing_dates(source, target)
+    rows = both_sides(source, target).where(F.isnotnull("txnno") & (suspect | ~suspect & in_source))
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    pairs = (
+        _without_hot_numbers(rows)
+        .select("load_dt", "txnno", in_source, F.when(suspect, F.struct(*columns)).alias("values"))
+        .repartition(max(cores, rows.count() // _ROWS_PER_TASK), "load_dt", "txnno")
         .groupBy("load_dt", "txnno")
         .agg(
             *side_counts(),
             F.first(F.when(in_source, values), ignorenulls=True).alias("sent"),
             F.first(F.when(~in_source, values), ignorenulls=True).alias("received"),
         )
-        .where((F.col("source_rows") == 1) & (F.col("target_rows") == 1))
+        .where((F.col("source_rows") == 1) & (~suspect | (F.col("target_rows") == 1)))
     )
-    agreed = source.where(~suspect & numbered).groupBy("load_dt", "txnno").count()
-    pairs = compared.unionByName(agreed.where(F.col("count") == 1), allowMissingColumns=True)
 
     def tally(name: str) -> Column:
         sent, received = F.col("sent")[name], F.col("received")[name]
@@ -116,3 +124,13 @@ def reconcile_snapshots(
 
 def _on_differing_dates(source: DataFrame, target: DataFrame) -> Column:
     return F.col("load_dt").isin(list(differing_partitions(source, target, "load_dt")))
+
+
+def _without_hot_numbers(rows: DataFrame) -> DataFrame:
+    """Drop the busiest numbers that a sample shows twice on a side and date. They cannot pair."""
+    keys = ["load_dt", "txnno"]
+    sample = rows.select(*keys, "in_source").sample(_SAMPLE_SHARE, seed=0)
+    repeated = sample.groupBy(*sample.columns).count().where(F.col("count") > 1)
+    hot = repeated.orderBy(F.desc("count")).limit(_HOT_NUMBERS).select(*keys)
+    listed = small_frame(rows.sparkSession, hot.collect(), hot.schema)
+    return rows.join(F.broadcast(listed), keys, "anti")

@@ -43,3 +43,13 @@ def history_of(spark: SparkSession, rows: list[tuple], columns: str = "txnno loa
     """A history in which only the named columns are filled."""
     filled = [dict(zip(columns.split(), row, strict=True)) for row in rows]
     return small_frame(spark, [list(map(row.get, HISTORY.names)) for row in filled], HISTORY)
+
+
+def numbered_history(spark: SparkSession, count: int, **columns: str) -> DataFrame:
+    """One day's history of ``count`` numbers. ``columns`` are SQL over the row's ``id``."""
+    sql = {"txnno": "id", "load_dt": "'2024-01-01'"} | columns
+    typed = (
+        f"cast({sql.get(c.name, 'NULL')} AS {c.dataType.simpleString()}) AS {c.name}"
+        for c in HISTORY
+    )
+    return spark.range(count).selectExpr(*typed)
