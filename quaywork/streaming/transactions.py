@@ -13,7 +13,9 @@ from quaywork.catalog.tables import (
     set_properties,
 )
 from quaywork.operators.counting import count_by
+from quaywork.operators.lookup import narrow_to
 from quaywork.operators.merge import BLOCK, DEFAULT_BLOCKS, in_key_blocks
+from quaywork.operators.reconcile import both_sides
 from quaywork.schemas import HISTORY_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_LINES
 from quaywork.sources.transactions import parse_transactions
 from quaywork.storage.scratch import Scratch
@@ -46,6 +48,7 @@ def pass_on_once(
     ago. The job remembers them in ``<table>_seen``, which takes in the history once, at the first
     start. It is partitioned into blocks of ``block_keys`` transaction numbers, and a batch opens
     only those that it touches. Choose ``blocks`` so that together they span the history's numbers.
+    Their rows are narrowed to the batch's numbers before they are shuffled and compared in full.
     Lines without a number are quarantined.
     """
     spark, seen = history.sparkSession, f"{table}_seen"
@@ -63,10 +66,11 @@ def pass_on_once(
         unnumbered = with_batch_id(parsed.where(F.isnull("txnno")), batch_id)
         quarantine_lines(unnumbered, quarantine, "batch_id", "missing_txnno")
         with Scratch(spark) as scratch:
-            arrived = scratch.write(in_blocks(numbered(parsed, batch_id).distinct()))
-            touched = F.col(BLOCK).isin(list(count_by(arrived, BLOCK)))
+            arrived = scratch.store(in_blocks(numbered(parsed, batch_id)))
+            touched = F.col(BLOCK).isin(list(count_by(arrived.rows, BLOCK)))
             known = read_table(spark, seen).where(touched & (F.col("batch_id") < batch_id))
-            fresh = scratch.write(arrived.subtract(with_batch_id(known, batch_id).distinct()))
+            known = with_batch_id(narrow_to(known, arrived, "txnno", scratch), batch_id)
+            fresh = scratch.write(_unknown_rows(arrived.rows, known))
             replace_partitions(fresh, table, ["batch_id"], regroup=False)
             append_rows(fresh, seen)
 
@@ -78,3 +82,9 @@ def pass_on_once(
         append_rows(indexed, seen)
         set_properties(spark, seen, {_HISTORY_INDEXED: True})
     run.for_each_batch(run.read(spark, feed, TRANSACTION_LINES), write)
+
+
+def _unknown_rows(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """As ``subtract``, but in one shuffle, before which each task drops its own repeats."""
+    alike = both_sides(arrived, known).groupBy(*arrived.columns)
+    return alike.agg(F.bool_and("in_source").alias("is_new")).where("is_new").drop("is_new")

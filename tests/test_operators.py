@@ -192,3 +192,11 @@ def test_resizing_with_and_without_a_shuffle(spark):
 def test_preview_with_and_without_an_order(spark):
     assert_rows(preview(spark.range(100), 2, ["id:desc"]), [(1, 99), (2, 98)])
     assert [row.row_no for row in preview(spark.range(100), 3).collect()] == [1, 2, 3]
+
+
+def test_narrowing_to_many_scattered_keys_is_exact(spark, scratch):
+    wanted = [(n,) for n in (-(2**63), *range(-9000, 9000, 7), 2**63 - 1)]
+    stored = scratch.store(small_frame(spark, wanted, "id long"))
+    ends = small_frame(spark, [wanted[0], wanted[-1], (None,)], "id long")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        assert_rows(narrow_to(spark.range(-9000, 9000).union(ends), stored, "id", scratch), wanted)

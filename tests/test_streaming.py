@@ -23,7 +23,8 @@ from quaywork.streaming.feed import StreamRun
 from quaywork.streaming.replica import reconcile_continuously
 from quaywork.streaming.transactions import load_history, pass_on_once
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.files import data_files, history_of, spoil
+from tests.costs import measured
+from tests.files import data_files, history_of, numbered_history, spoil
 
 
 @pytest.fixture
@@ -190,3 +191,15 @@ def test_closed_day_never_changes_and_few_days_stay_open(spark, db, feed, delive
     assert partition_values(spark, f"{db}.open") == ["2024-03-02"]
     diverted = read_table(spark, f"{db}.diverted").select("line_id", "reason")
     assert_rows(diverted, [(2, "future"), (5, "late"), (6, "undated"), (7, "late")])
+
+
+def test_scattered_resends_do_not_shuffle_the_rows_between_them(spark, db, feed, deliver, run):
+    job = partial(pass_on_once, numbered_history(spark, 20_000), feed, f"{db}.t", f"{db}.rejected")
+    deliver(arriving(1, 1, "20000"))
+    job(run)
+    lines = [*map(str, range(0, 20_001, 32)), "63,mended", "-1", "-1"]
+    deliver(*(arriving(2, number, line) for number, line in enumerate(lines, start=2)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}), measured(spark) as costs:
+        job(run)
+    assert_rows(read_table(spark, f"{db}.t").select("txnno"), [(20_000,), (63,), (-1,)])
+    assert costs["shuffled_rows"] < 2000
