@@ -9,10 +9,12 @@ from quaywork.catalog.tables import (
     create_table,
     fit_to_table,
     read_table,
+    regrouped,
     replace_partitions,
 )
+from quaywork.functions.columns import among
 from quaywork.operators.counting import count_by
-from quaywork.operators.lookup import fits_broadcast, lookup_join, narrow_to
+from quaywork.operators.lookup import lookup_join, narrow_to, split_off
 from quaywork.operators.picking import first_per_key, last_per_key
 from quaywork.schemas import HISTORY, HISTORY_COLUMNS
 from quaywork.sources.transactions import (
@@ -79,6 +81,18 @@ def merge_corrections(
         return Scratch(spark).store(applied.select("txnno", kind.alias("change_kind")))
 
 
+def with_change_kind(history: DataFrame, changes: Stored, load_dates: list[str]) -> DataFrame:
+    """Mark the rows of a history by the ``changes`` of merging ``load_dates``, or else as ``kept``.
+
+    A changed number is left on its line's date alone, so other dates stay out of the join.
+    """
+    # An empty load date is stored as null.
+    merged = among("load_dt", [*load_dates, None])
+    marked = lookup_join(history.where(merged), changes, ["txnno"])
+    rows = marked.unionByName(history.where(~merged), allowMissingColumns=True)
+    return rows.fillna({"change_kind": "kept"})
+
+
 def _rewrite_affected(history: DataFrame, applied: DataFrame, table: str, scratch: Scratch) -> None:
     """Rewrite the dates that get an ``applied`` row, or on which its number was ``held_on``."""
     old_days = applied.select(F.explode("held_on").alias("load_dt"))
@@ -86,13 +100,14 @@ def _rewrite_affected(history: DataFrame, applied: DataFrame, table: str, scratc
     corrected = applied.where(F.isnotnull("held_on")).selectExpr("txnno", "true AS corrected")
     corrected = scratch.store(corrected)
 
-    marked = lookup_join(history.where(F.col("load_dt").isin(affected)), corrected, ["txnno"])
+    rewritten = history.where(F.col("load_dt").isin(affected))
+    contested, untouched = split_off(rewritten, corrected, "txnno", scratch)
+    marked = lookup_join(contested, corrected, ["txnno"])
     kept = marked.where(F.isnull("corrected")).select(*history.columns)
     added = fit_to_table(applied.select(*HISTORY_COLUMNS), table)
-    # After a broadcast join the kept rows still lie by date, and only the added ones need to move.
-    in_place = fits_broadcast(corrected)
-    rows = kept.union(added.hint("rebalance", "load_dt") if in_place else added)
-    replace_partitions(rows, table, ["load_dt"], covering=affected, regroup=not in_place)
+    # The untouched rows still lie by date, and only the others need to move.
+    rows = untouched.union(regrouped(kept.union(added), ["load_dt"]))
+    replace_partitions(rows, table, ["load_dt"], covering=affected, regroup=False)
 
 
 def _numbered_lines(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from quaywork.catalog.tables import create_table
 from quaywork.functions.delimited import PLAIN_NULL
 from quaywork.functions.numbers import amount_sum
-from quaywork.operators.lookup import lookup_join
 from quaywork.plans.history.cycle import run_history_cycle
 from quaywork.plans.history.loads import (
     attach_history,
@@ -19,7 +18,7 @@ from quaywork.plans.history.loads import (
     reload_dates,
     text_history,
 )
-from quaywork.plans.history.merges import append_new_only, merge_corrections
+from quaywork.plans.history.merges import append_new_only, merge_corrections, with_change_kind
 from quaywork.queries.workspace import Workspace, with_one_stop
 from quaywork.schemas import HISTORY
 from quaywork.session import report_frame
@@ -125,5 +124,4 @@ def history_merge_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     space = Workspace(spark, sf_dir)
     waiting, history = space.transaction_files(), space.hold("txn_history", ["load_dt"])
     changes = merge_corrections(spark, waiting, history, space.table("rejected"))
-    merged = lookup_join(space.read("txn_history"), changes, ["txnno"])
-    return merged.fillna({"change_kind": "kept"})
+    return with_change_kind(space.read("txn_history"), changes, list_load_dates(spark, waiting))
