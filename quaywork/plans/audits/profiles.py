@@ -43,15 +43,23 @@ def profile_columns(history: DataFrame) -> DataFrame:
     """Profile every transaction column per load date, and overall under a null ``load_dt``.
 
     The history is scanned once and reduced to counts per value and date. Every measure, the
-    exact distinct counts included, is taken from those counts.
+    exact distinct counts included, is taken from those counts. Whole numbers share one count with
+    their 63 neighbours, with a bit for each that occurs, so an id column needs no entry per row.
     """
     cells = history.select("load_dt", F.inline(F.array(*map(_cell, TRANSACTION))))
-    daily = cells.groupBy("column_name", *_SLOTS, "load_dt").agg(F.count("*").alias("rows"))
-    overall = daily.groupBy("column_name", *_SLOTS).agg(F.sum("rows").alias("rows"))
+    bit = F.expr("shiftleft(1L, int(coalesce(whole, 0) & 63))")
+    cells = cells.withColumns({"whole": F.col("whole").bitwiseAND(-64), "bits": bit})
+    bits = F.bit_or("bits").alias("bits")
+    daily = cells.groupBy("column_name", *_SLOTS, "load_dt").agg(F.count("*").alias("rows"), bits)
+    overall = daily.groupBy("column_name", *_SLOTS).agg(F.sum("rows").alias("rows"), bits)
 
     is_null = F.isnull("text") & F.isnull("whole") & F.isnull("real")
     text_columns = [column.name for column in TRANSACTION if column.dataType == _SLOTS["text"]]
-    number = F.coalesce(F.col("whole").cast("double"), finite("real"))
+    digits = F.bin("bits")
+    lowest, highest = F.instr(F.reverse(digits), "1") - 1, F.length(digits) - 1
+
+    def number_at(place: Column) -> Column:
+        return F.coalesce((F.col("whole") + place).cast("double"), finite("real"))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
@@ -63,11 +71,11 @@ def profile_columns(history: DataFrame) -> DataFrame:
         .agg(
             F.sum("rows").alias("row_count"),
             rows_where(is_null).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
+            F.sum(F.when(~is_null, F.bit_count("bits")).otherwise(0)).alias("distinct_count"),
             blanks.alias("blank_count"),
             F.max(F.length("text")).alias("max_length"),
-            F.min(number).alias("min_number"),
-            F.max(number).alias("max_number"),
+            F.min(number_at(lowest)).alias("min_number"),
+            F.max(number_at(highest)).alias("max_number"),
         )
     )
 
