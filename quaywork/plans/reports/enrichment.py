@@ -25,6 +25,7 @@ def publish_enriched(
     Of a repeated id the row that sorts first is used, and ``known_customer`` tells whether there
     was one. The walk-in account's many rows never gather in one task. The history stays where it
     is if the customers measure at most ``broadcast_megabytes``, by default the session's limit.
+    Otherwise one shuffle serves both the join and the grouping by date.
     """
     spark = history.sparkSession
     details = one_per_key(customers, "id").select(
@@ -33,8 +34,9 @@ def publish_enriched(
     budget = {"spark.sql.autoBroadcastJoinThreshold": f"{broadcast_megabytes}m"}
     with Scratch(spark) as scratch, settings(spark, budget if broadcast_megabytes else {}):
         lookup = scratch.store(details)
-        enriched = lookup_join(history, lookup, ["custno"]).fillna({"known_customer": False})
-        regroup = not fits_broadcast(lookup) or worth_regrouping(history, ["load_dt"])
+        enriched = lookup_join(history, lookup, ["custno"], grouped_by="load_dt")
+        enriched = enriched.fillna({"known_customer": False})
+        regroup = fits_broadcast(lookup) and worth_regrouping(history, ["load_dt"])
         overwrite_table(enriched, table, ["load_dt"], regroup=regroup)
     reconcile_counts(history, read_table(spark, table), strict=True)
 
