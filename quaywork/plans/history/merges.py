@@ -95,13 +95,13 @@ def with_change_kind(history: DataFrame, changes: Stored, load_dates: list[str])
 
 def _rewrite_affected(history: DataFrame, applied: DataFrame, table: str, scratch: Scratch) -> None:
     """Rewrite the dates that get an ``applied`` row, or on which its number was ``held_on``."""
-    old_days = applied.select(F.explode("held_on").alias("load_dt"))
-    affected = list(count_by(old_days.union(applied.select("load_dt")), "load_dt"))
+    days = F.array_append(F.coalesce("held_on", F.array()), F.col("load_dt"))
+    affected = list(count_by(applied.select(F.explode(days).alias("load_dt")), "load_dt"))
     corrected = applied.where(F.isnotnull("held_on")).selectExpr("txnno", "true AS corrected")
     corrected = scratch.store(corrected)
 
     rewritten = history.where(F.col("load_dt").isin(affected))
-    contested, untouched = split_off(rewritten, corrected, "txnno", scratch)
+    contested, untouched = split_off(rewritten, corrected, "txnno", scratch, drop_certain=True)
     marked = lookup_join(contested, corrected, ["txnno"])
     kept = marked.where(F.isnull("corrected")).select(*history.columns)
     added = fit_to_table(applied.select(*HISTORY_COLUMNS), table)

@@ -9,12 +9,13 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """After the block: its ``shuffled_rows``, and the ``most_rows`` shuffled into one task."""
+    """After the block: ``read_rows``, ``shuffled_rows`` and ``most_rows`` shuffled into a task."""
     costs, before = Counter(), _stages(spark)
     newest = before.head().stageId() if before.nonEmpty() else -1
     yield costs
     stages, store = _stages(spark).iterator(), spark.sparkContext._jsc.sc().statusStore()
     while stages.hasNext() and (stage := stages.next()).stageId() > newest:
+        costs["read_rows"] += stage.inputRecords()
         costs["shuffled_rows"] += stage.shuffleWriteRecords()
         tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks() + 1).iterator()
         while stage.shuffleReadRecords() and tasks.hasNext():

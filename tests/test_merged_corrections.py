@@ -1,9 +1,11 @@
+import pytest
+
 from quaywork.catalog.tables import overwrite_table, read_table
 from quaywork.plans.history import merges
 from quaywork.session import settings
 from tests.comparing import assert_rows
 from tests.costs import measured
-from tests.files import numbered_history, put
+from tests.files import history_of, numbered_history, put
 
 
 def test_scattered_corrections_leave_the_other_rows_in_place(spark, db, tmp_path):
@@ -20,3 +22,33 @@ def test_scattered_corrections_leave_the_other_rows_in_place(spark, db, tmp_path
             expected = [(n, kinds.get(n, "kept")) for n in range(20_001)]
             assert_rows(marked.select("txnno", "change_kind"), expected)
         assert marking["shuffled_rows"] < 1000
+
+
+@pytest.mark.parametrize("limit", ["10m", "2k"], ids=["keys", "bitmap"])
+def test_the_history_is_read_once_to_match_and_once_to_rewrite(spark, db, tmp_path, limit):
+    table, waiting = f"{db}.history", tmp_path / "waiting"
+    overwrite_table(numbered_history(spark, 20_000), table, ["load_dt"])
+    put(waiting / "load_dt=2024-02-01" / "txns", *map(str, range(0, 20_000, 100)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}), measured(spark) as costs:
+        merges.merge_corrections(spark, str(waiting), table, f"{db}.rejected")
+    assert costs["read_rows"] < 2.5 * 20_000
+
+
+@pytest.mark.parametrize(
+    ("limit", "step"),
+    [("10m", 2), ("1k", 2), ("1k", 2000), ("-1", 2)],
+    ids=["keys", "bitmap", "blocks", "shuffle"],
+)
+def test_only_corrected_numbers_lose_their_rows(spark, db, tmp_path, limit, step):
+    table, waiting = f"{db}.history", tmp_path / "waiting"
+    old, day, later = "2024-01-01", "2024-02-01", "2024-03-01"
+    corrected = [-(2**63), *range(-20 * step, 20 * step, step), 2**63 - 2]
+    spared = 2 * [(None, old), (None, day), (1, later), *((n + 1, old) for n in corrected)]
+    held = history_of(spark, spared + 2 * [(n, old) for n in corrected])
+    overwrite_table(held, table, ["load_dt"])
+    put(waiting / f"load_dt={day}" / "txns", "", "1", *map(str, 2 * [*corrected, 10**9]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        changes = merges.merge_corrections(spark, str(waiting), table, f"{db}.rejected")
+    merged = [(n, day) for n in (*corrected, 10**9)]
+    assert_rows(read_table(spark, table).select("txnno", "load_dt"), spared + merged)
+    assert_rows(changes.rows, [*((n, "replaced") for n in corrected), (10**9, "inserted")])
