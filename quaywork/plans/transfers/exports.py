@@ -17,6 +17,7 @@ from quaywork.errors import DestinationExists
 from quaywork.functions.columns import among
 from quaywork.functions.dates import Stamp
 from quaywork.operators.counting import count_by
+from quaywork.operators.date_states import date_states
 from quaywork.operators.reconcile import require_equal
 from quaywork.operators.sequences import range_borders
 from quaywork.session import small_frame
@@ -65,16 +66,18 @@ def export_changed_dates(
 ) -> dict[str, Export]:
     """Publish as JSON Lines those load dates of the history that are new or have changed.
 
-    A date has changed if its row count or its set of data files has, which shows without reading
-    any column. Each date goes to ``txns_`` plus MMddyy, and is recorded in ``_exported`` only
-    after its folder was read back with the right count. ``load_dates`` limits the dates that are
-    looked at. Returns the exports by load date.
+    A date has changed if its row count or its set of data files has. Counts are recorded in
+    ``_counted``, so a date whose files are untouched is not opened. Each date goes to ``txns_``
+    plus MMddyy, and is recorded in ``_exported`` only after its folder was read back with the right
+    count. ``load_dates`` limits the dates that are looked at. Returns the exports by load date.
     """
     destination = Location(spark, destination_root)
     exported = Ledger(spark, (destination / "_exported").uri)
+    storage = describe_partitioned(spark, table, ["load_dt"]).storage
     history = read_table(spark, table)
-    stored = read_table(spark, describe_partitioned(spark, table, ["load_dt"]).storage)
-    states = _date_states(stored.where(among("load_dt", load_dates)) if load_dates else stored)
+    stored = history if storage == table else read_table(spark, storage)
+    stored = stored.where(among("load_dt", load_dates)) if load_dates else stored
+    states = date_states(stored, (destination / "_counted").uri)
     due = {day: state for day, state in states.items() if exported.entries.get(day) != state}
     if not due:
         return {}
@@ -128,12 +131,6 @@ def export_number_ranges(history: DataFrame, destination: str, ranges: int = 10)
     return small_frame(spark, manifest, summary.schema)
 
 
-def _date_states(history: DataFrame) -> dict[str, dict[str, int]]:
-    files = history.groupBy("load_dt", F.col("_metadata.file_name").alias("file")).count()
-    states = files.groupBy("load_dt").agg(F.sum("count"), F.bit_xor(F.xxhash64("file")))
-    return {day: {"rows": rows, "files": digest} for day, rows, digest in states.collect()}
-
-
 def _write_date_folders(
     history: DataFrame, destination: Location, days_by_folder: dict[str, list[str]]
 ) -> None:
