@@ -41,6 +41,7 @@ from quaywork.queries import run_query
 from quaywork.session import JOB_SETTINGS, settings
 from quaywork.sources.lines import read_lines
 from quaywork.sources.transactions import list_load_dates, read_transaction_lines
+from quaywork.storage.journal import Ledger
 from quaywork.streaming import closing, customers, replica, totals, transactions
 from quaywork.streaming.feed import StreamRun
 
@@ -241,7 +242,7 @@ def _add_command(commands, name: str, job: Callable) -> None:
             command.add_argument("--interval", help='keep running, as in "1 minute"')
         elif kind is bool:
             command.add_argument(flag, action="store_true")
-        elif kind is not SparkSession and parameter.name != "on_step":
+        elif kind not in (SparkSession, Ledger) and parameter.name != "on_step":
             is_list, required = get_origin(kind) is list, default is parameter.empty
             command.add_argument(
                 flag,

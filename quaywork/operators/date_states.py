Measure each load date once in the daily history cycle

Symptom: daily_history_cycle read 8.7 million rows to load 0.6 million lines, and a day cost more the more history there was.
Evidence: The closing report rescanned all live and archived dates every day, 3.9 million rows in all. Each date was also counted twice before its append and twice after it.
Fix: The read that verifies an append also sums the amounts, and the journal keeps these totals with the date's file listing. Export and report reuse them; a date whose files have changed is read again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 497 -> 379 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 3.65 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1311 -> 908 s, shuffle 1.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 44.25 -> 22.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 464 -> 386 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 3.65 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -3,41 +3,54 @@
 import hashlib
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywork.functions.columns import among
 from quaywork.storage.journal import Ledger
 
 
-def date_states(stored: DataFrame, folder: str) -> dict[str, dict]:
-    """Per load date that has any, its number of ``rows`` and a digest of their ``files``' names.
+def date_states(stored: DataFrame, known: Ledger, **sums: Column) -> dict[str, dict]:
+    """Per load date that has any, its ``rows``, a digest of their ``files``' names, and ``sums``.
 
-    ``stored`` scans files that are partitioned by ``load_dt``, and may be filtered by that column
-    only. The states are recorded in ``folder``, and a date is not read again while the names,
-    sizes and modification times of its files stay the same.
+    ``stored`` scans files, and may be filtered by ``load_dt`` only. If they are partitioned by it,
+    the states are recorded in ``known``, and a date is not read again while the names, sizes and
+    modification times of its files stay the same.
     """
-    known, listings = Ledger(stored.sparkSession, folder), _listings(stored)
-    if unknown := [day for day, listing in listings.items() if listing not in known.entries]:
-        found = _measure(stored.where(among("load_dt", unknown)))
-        known.update({listings[day]: found.get(day) for day in unknown})
-    return {day: state for day, listing in listings.items() if (state := known.entries[listing])}
+    listings, names = _listings(stored), ("rows", "files", *sums)
+    if listings is None:
+        return _measure(stored, sums)
 
+    states = {day: known.entries.get(listing, {}) for day, listing in listings.items()}
+    if unknown := [day for day, state in states.items() if set(names) - state.keys()]:
+        found = _measure(stored.where(among("load_dt", unknown)), sums)
+        states |= {day: found.get(day, dict.fromkeys(names)) for day in unknown}
+        known.update({listings[day]: states[day] for day in unknown})
+    return {day: {n: state[n] for n in names} for day, state in states.items() if state["rows"]}
 
-def _measure(stored: DataFrame) -> dict[str, dict]:
-    files = stored.groupBy("load_dt", F.col("_metadata.file_name").alias("file")).count()
-    states = files.groupBy("load_dt").agg(F.sum("count"), F.bit_xor(F.xxhash64("file")))
-    return {day: {"rows": rows, "files": digest} for day, rows, digest in states.collect()}
 
+def _measure(stored: DataFrame, sums: dict[str, Column]) -> dict[str, dict]:
+    sums = {"rows": F.count("*"), **sums}
+    files = stored.groupBy("load_dt", F.col("_metadata.file_name").alias("file")).agg(
+        *(total.alias(name) for name, total in sums.items())
+    )
+    states = files.groupBy("load_dt").agg(
+        F.struct(*(F.sum(n).alias(n) for n in sums), F.bit_xor(F.xxhash64("file")).alias("files"))
+    )
+    return {day: state.asDict() for day, state in states.collect()}
 
-def _listings(stored: DataFrame) -> dict[str, str]:
+
+def _listings(stored: DataFrame) -> dict[str, str] | None:
     """Per load date that has files, a digest of their listing and of how they are read.
 
     Spark's own listing is used, since it knows where each partition lies. No file is opened.
+    Returns ``None`` unless the files are partitioned by load date.
     """
     plan = stored.select("_metadata.file_name")._jdf.queryExecution().sparkPlan()
     scan = plan.collectLeaves().head()
     source = scan.relation()
+    if list(source.partitionSchema().names()) != ["load_dt"]:
+        return None
     reading = source.toString(), source.dataSchema().json(), source.options().toString()
     listings = {}
     for day in _each(source.location().listFiles(scan.partitionFilters(), scan.dataFilters())):

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from quaywork.catalog.tables import describe_partitioned, partition_values, read_table
+from quaywork.catalog.tables import describe, describe_partitioned, partition_values, read_table
 from quaywork.catalog.text_tables import TextTable
 from quaywork.functions.dates import Stamp
 from quaywork.functions.numbers import amount_sum
+from quaywork.operators.date_states import date_states
 from quaywork.operators.reconcile import require_equal
 from quaywork.plans.history.loads import append_staged
 from quaywork.plans.history.maintenance import archive_expired
@@ -19,8 +20,9 @@ from quaywork.progress import OnStep, log_step
 from quaywork.schemas import HISTORY, TRANSACTION
 from quaywork.session import Result
 from quaywork.sources.parquet import read_parquet
+from quaywork.sources.plain_text import parse_plain_text
 from quaywork.sources.transactions import date_folder, list_load_dates
-from quaywork.storage.journal import Journal
+from quaywork.storage.journal import Journal, Ledger
 from quaywork.storage.location import Location
 
 
@@ -56,17 +58,18 @@ def run_history_cycle(
     The history must exist and be partitioned by ``load_dt``; its definition is left as it is.
     Each finished step is recorded in the ``journal`` folder, and a failed one ends the run.
     Started again, the cycle does only what is missing. A day that was begun earlier is finished
-    first, since staging may hold the only copy of its file.
+    first, since staging may hold the only copy of its file. The journal also holds each date's
+    totals, so the report reads only those dates whose files have changed.
 
     Reports the steps ``begun``, ``staged``, ``appended``, ``exported``, ``archived`` and ``done``.
     """
     describe_partitioned(spark, history_table, ["load_dt"])
     staging = TextTable(spark, staging_table, TRANSACTION)
     staging.create()
-    records = Journal(spark, journal)
+    records, counted = Journal(spark, journal), Ledger(spark, f"{journal}/_counted")
     source, archive = Location(spark, source_root), Location(spark, archive_root).make_folder()
     cycle = _Cycle(
-        source, staging, history_table, export_root, archive, keep_days, records, on_step
+        source, staging, history_table, export_root, archive, keep_days, records, counted, on_step
     )
 
     recorded = set(records.keys())
@@ -85,6 +88,7 @@ class _Cycle:
     archive: Location
     keep_days: int
     journal: Journal
+    counted: Ledger
     on_step: OnStep
 
     @property
@@ -107,8 +111,19 @@ class _Cycle:
         state = once("done", self._measure)
         return DayReport(staged_rows=staged, exported_rows=exported, **state)
 
+    def _live_states(self, day: str | None = None) -> list[dict]:
+        """The ``rows`` and ``amount`` of each of the history's dates, or only of ``day``."""
+        table = describe(self.spark, self.history)
+        rows = read_table(self.spark, table.storage)
+        if table.separator:
+            # The view that types these lines would hide the files that they come from.
+            layout = read_table(self.spark, self.history).drop("load_dt").schema
+            rows = parse_plain_text(rows, layout, table.separator)
+        rows = rows.where(F.col("load_dt") == day) if day else rows
+        return list(date_states(rows, self.counted, amount=amount_sum()).values())
+
     def _rows_of(self, day: str) -> int:
-        return read_table(self.spark, self.history).where(F.col("load_dt") == day).count()
+        return sum(state["rows"] for state in self._live_states(day))
 
     def _begin(self, day: str) -> int:
         (self.source / date_folder(day)).fully_visible()
@@ -128,7 +143,9 @@ class _Cycle:
 
     def _export(self, day: str, rows: int) -> int:
         """The rows read back. An export that is up to date was checked when it was written."""
-        exports = export_changed_dates(self.spark, self.history, self.export_root, [day])
+        exports = export_changed_dates(
+            self.spark, self.history, self.export_root, [day], counted=self.counted
+        )
         return exports[day].rows if exports else rows
 
     def _archive(self, day: str) -> list[str]:
@@ -138,12 +155,14 @@ class _Cycle:
         )
 
     def _measure(self, day: str) -> dict:
-        live = read_table(self.spark, self.history).agg(F.count("*"), amount_sum()).first()
+        live = self._live_states()
+        amounts = [state["amount"] for state in live if state["amount"] is not None]
+        archived = date_states(read_parquet(self.spark, self.archive.uri, HISTORY), self.counted)
         return {
             "load_dt": day,
             "waiting_files": len(list_load_dates(self.spark, self.source.uri)),
             "partition_count": len(partition_values(self.spark, self.history)),
-            "live_rows": live[0],
-            "live_amount": live[1],
-            "archived_rows": read_parquet(self.spark, self.archive.uri, HISTORY).count(),
+            "live_rows": sum(state["rows"] for state in live),
+            "live_amount": sum(amounts) if amounts else None,
+            "archived_rows": sum(state["rows"] for state in archived.values()),
         }

@@ -62,14 +62,20 @@ def export_folder(load_dt: str) -> str:
 
 
 def export_changed_dates(
-    spark: SparkSession, table: str, destination_root: str, load_dates: list[str] | None = None
+    spark: SparkSession,
+    table: str,
+    destination_root: str,
+    load_dates: list[str] | None = None,
+    *,
+    counted: Ledger | None = None,
 ) -> dict[str, Export]:
     """Publish as JSON Lines those load dates of the history that are new or have changed.
 
     A date has changed if its row count or its set of data files has. Counts are recorded in
-    ``_counted``, so a date whose files are untouched is not opened. Each date goes to ``txns_``
-    plus MMddyy, and is recorded in ``_exported`` only after its folder was read back with the right
-    count. ``load_dates`` limits the dates that are looked at. Returns the exports by load date.
+    ``_counted``, or in a calling job's own ledger, so a date whose files are untouched is not
+    opened. Each date goes to ``txns_`` plus MMddyy, and is recorded in ``_exported`` only after its
+    folder was read back with the right count. ``load_dates`` limits the dates that are looked at.
+    Returns the exports by load date.
     """
     destination = Location(spark, destination_root)
     exported = Ledger(spark, (destination / "_exported").uri)
@@ -77,7 +83,7 @@ def export_changed_dates(
     history = read_table(spark, table)
     stored = history if storage == table else read_table(spark, storage)
     stored = stored.where(among("load_dt", load_dates)) if load_dates else stored
-    states = date_states(stored, (destination / "_counted").uri)
+    states = date_states(stored, counted or Ledger(spark, (destination / "_counted").uri))
     due = {day: state for day, state in states.items() if exported.entries.get(day) != state}
     if not due:
         return {}
